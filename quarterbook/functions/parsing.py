@@ -1,4 +1,8 @@
-"""Strict readers for delivered text. Whatever is not well formed becomes null, never an error."""
+"""Strict readers for delivered text. Whatever is not well formed becomes null, never an error.
+
+Trimming by a character set and matching patterns copy every value. The readers that run on facts
+therefore begin with a cheap test for the usual form, and take the general way only for the rest.
+"""
 
 from __future__ import annotations
 
@@ -14,52 +18,67 @@ _INTEGER = "[+-]?[0-9]++"
 _DECIMAL = "[+-]?(?:[0-9]++[.]?[0-9]*+|[.][0-9]++)(?:[eE][+-]?[0-9]++)?"
 _PLAIN_DECIMAL = r"^-?[0-9]{1,30}+[.]?[0-9]{0,30}+\z"
 _DAY = "(?!0000)[0-9]{8}"
+_DAYS_IN_MONTH = "31, 28, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31"
 _INSTANT = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
 
 
-def strip(text: str) -> str:
-    """The text without leading and trailing Unicode white space.
-
-    Trimming by a character set copies every character, so text that starts and ends in visible
-    ASCII, which is nearly all of it, is passed through untouched.
-    """
-    last_byte = f"substring(CAST({text} AS BINARY), -1)"
-    unpadded = f"{text} >= '!' AND {text} < '~' AND {last_byte} > X'20' AND {last_byte} < X'7F'"
-    return f"IF({unpadded}, {text}, btrim({text}, {quoted(WHITE_SPACE)}))"
+def _trimmed(text: str) -> str:
+    return f"btrim({text}, {quoted(WHITE_SPACE)})"
 
 
 def _looks_like(text: str, pattern: str) -> str:
     return rf"{text} RLIKE r'^\p{{IsWhite_Space}}*+{pattern}\p{{IsWhite_Space}}*+\z'"
 
 
+def strip(text: str) -> str:
+    """The text without leading and trailing Unicode white space."""
+    last_byte = f"substring(CAST({text} AS BINARY), -1)"
+    visible_ascii_ends = f"{text} >= '!' AND {text} < '~' AND {last_byte} > X'20' AND {last_byte} < X'7F'"
+    return f"IF({visible_ascii_ends}, {text}, {_trimmed(text)})"
+
+
 def to_integer(text: str, sql_type: str = "int") -> str:
     """An optional sign and digits that fit the type."""
-    return f"IF({_looks_like(text, _INTEGER)}, try_cast({strip(text)} AS {sql_type}), NULL)"
+    return f"IF({_looks_like(text, _INTEGER)}, try_cast({_trimmed(text)} AS {sql_type}), NULL)"
 
 
 def to_double(text: str) -> str:
     """A finite decimal number with optional sign, fraction and exponent."""
-    general = finite(f"try_cast(btrim({text}, {quoted(WHITE_SPACE)}) AS DOUBLE)")
+    general = finite(f"try_cast({_trimmed(text)} AS DOUBLE)")
     return (
         f"CASE WHEN {text} RLIKE r'{_PLAIN_DECIMAL}' THEN CAST({text} AS DOUBLE) "
         f"WHEN {_looks_like(text, _DECIMAL)} THEN {general} END"
     )
 
 
-def to_date(text: str) -> str:
-    """A real day written yyyyMMdd. Casting its ISO form is faster than a date pattern."""
-    iso = f"overlay(overlay({strip(text)} PLACING '-' FROM 7 FOR 0) PLACING '-' FROM 5 FOR 0)"
+def _any_date(text: str) -> str:
+    iso = f"overlay(overlay({_trimmed(text)} PLACING '-' FROM 7 FOR 0) PLACING '-' FROM 5 FOR 0)"
     return f"IF({_looks_like(text, _DAY)}, try_cast({iso} AS DATE), NULL)"
 
 
+def to_date(text: str) -> str:
+    """A real day written yyyyMMdd."""
+    number = f"try_cast({text} AS INT)"
+    year, month, day = f"{number} DIV 10000", f"{number} DIV 100 % 100", f"{number} % 100"
+    # Eight bytes that spell a number of eight digits hold nothing else.
+    eight_digits = f"{number} >= 10000000 AND octet_length({text}) = 8"
+    in_any_year = f"{day} > 0 AND {day} <= get(array(0, {_DAYS_IN_MONTH}), int({month}))"
+    return f"IF({eight_digits} AND {in_any_year}, make_date({year}, {month}, {day}), {_any_date(text)})"
+
+
 def to_timestamp(text: str) -> str:
     """A real instant written yyyy-MM-dd HH:mm:ss, in UTC whatever the session's time zone."""
-    return f"IF({_looks_like(text, _INSTANT)}, try_cast(concat({strip(text)}, 'Z') AS TIMESTAMP), NULL)"
+    return f"IF({_looks_like(text, _INSTANT)}, try_cast(concat({_trimmed(text)}, 'Z') AS TIMESTAMP), NULL)"
 
 
-def parse(text: str, sql_type: str) -> str:
-    """The text read as the given type."""
+def parse(text: str, sql_type: str, shortcuts: bool = True) -> str:
+    """The text read as the given type. Without `shortcuts` the formula is shorter and gives the same values."""
     if sql_type in ("int", "bigint"):
         return to_integer(text, sql_type)
-    readers = {"string": strip, "double": to_double, "date": to_date, "timestamp": to_timestamp}
+    readers = {
+        "string": strip if shortcuts else _trimmed,
+        "date": to_date if shortcuts else _any_date,
+        "double": to_double,
+        "timestamp": to_timestamp,
+    }
     return readers[sql_type](text)

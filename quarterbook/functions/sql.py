@@ -41,6 +41,11 @@ def choose(key: str, formulas: Mapping[str, str]) -> str:
     return f"CASE {key} {branches} END"
 
 
+def lookup(formulas: Mapping[str, str]) -> str:
+    """A map from each name to its formula's value."""
+    return "map(" + ", ".join(f"{quoted(name)}, {formula}" for name, formula in formulas.items()) + ")"
+
+
 def bit_mask(conditions: Iterable[str]) -> str:
     """A bigint whose bit n is set when the n-th condition is true."""
     return "(" + " | ".join(f"IF({condition}, {1 << bit}L, 0L)" for bit, condition in enumerate(conditions)) + ")"

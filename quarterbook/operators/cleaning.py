@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, NumericType
+from pyspark.sql.types import DataType, NumericType, StringType
 
 from quarterbook.catalog import TableSpec
 from quarterbook.functions.arithmetic import finite
@@ -24,6 +24,9 @@ NULL_TOKENS = (
     "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
+# With more columns, the parsing shortcuts would make the generated method too long for the JIT compiler.
+_WIDEST_WITH_SHORTCUTS = 12
+
 
 class SchemaError(ValueError):
     """A table lacks columns that it must have."""
@@ -49,22 +52,28 @@ def standardise(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return renamed.select("*", *named(absent)) if absent else renamed
 
 
-def converted(name: str, source: DataType, target: str) -> str:
+def converted(name: str, source: DataType, target: str, shortcuts: bool = True) -> str:
     """The formula that gives a column its cleaned type. Values that are typed already stay."""
-    if source.simpleString() == "string":
-        return parse(name, target)
     if isinstance(source, NumericType) and target == "double":
         return finite(f"double({name})")
-    if source.simpleString() == target or isinstance(source, NumericType) and target in ("int", "bigint"):
+    if isinstance(source, NumericType) and target in ("int", "bigint"):
         return f"try_cast({name} AS {target})"
-    return parse(f"string({name})", target)
+    if isinstance(source, StringType):
+        return parse(name, target, shortcuts)
+    return name if source.simpleString() == target else parse(f"string({name})", target, shortcuts)
+
+
+def cleaning_formulas(standard: DataFrame, spec: TableSpec) -> dict[str, str]:
+    """For each column of a standardised table, the formula for its cleaned value."""
+    shortcuts = len(spec.fields) <= _WIDEST_WITH_SHORTCUTS
+    sources = {field.name: field.dataType for field in standard.schema}
+    return {name: converted(name, sources[name], target, shortcuts) for name, target in spec.types.items()}
 
 
 def clean(rows: DataFrame, spec: TableSpec, keep: Sequence[str] = ("quarter",)) -> DataFrame:
-    """The table's cleaned columns, followed by the `keep` columns unchanged."""
+    """The table's cleaned columns, followed by the `keep` columns unchanged. Cleaning twice changes nothing."""
     standard = standardise(rows, spec)
-    formulas = {name: converted(name, standard.schema[name].dataType, target) for name, target in spec.types.items()}
-    return standard.select(*named(formulas), *keep)
+    return standard.select(*named(cleaning_formulas(standard, spec)), *keep)
 
 
 def null_out_tokens(rows: DataFrame, tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:

@@ -125,7 +125,13 @@ def history(kpis: DataFrame) -> DataFrame:
 
 def display(figures: DataFrame) -> DataFrame:
     """Statement figures as money, percent and multiple texts."""
-    return figures.select(*_PERIOD, "fiscal_label", *named({name: show(name) for name, show in HISTORY_FIGURES.items()}))
+    # One loop for each style keeps the generated code small enough for the JIT compiler.
+    styles, texts = {}, dict.fromkeys(HISTORY_FIGURES)
+    for show in dict.fromkeys(HISTORY_FIGURES.values()):
+        styled = [name for name, style in HISTORY_FIGURES.items() if style is show]
+        styles[show.__name__] = f"transform(array({', '.join(styled)}), figure -> {show('figure')})"
+        texts |= {name: f"{show.__name__}[{place}]" for place, name in enumerate(styled)}
+    return figures.select("*", *named(styles)).select(*_PERIOD, "fiscal_label", *named(texts))
 
 
 def dupont(kpis: DataFrame) -> DataFrame:

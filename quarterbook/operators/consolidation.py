@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -28,6 +28,7 @@ from quarterbook.operators.cleaning import Tables
 from quarterbook.operators.facts import FILING_KEY
 from quarterbook.operators.joins import join_null_safe
 from quarterbook.operators.ranking import first_rows, number_rows
+from quarterbook.sources.workspace import materialise
 from quarterbook.standard_tags import TagRule
 
 # Accounting identities in passes. Each fills only nulls and sees what earlier passes filled.
@@ -53,10 +54,18 @@ _STANDING = {"kpi_count": f"bit_count({PRESENT_KPIS})", "form_rank": f"CASE {_FO
 _MERIT = f"struct({_STANDING['kpi_count']} AS kpi_count, -{_STANDING['form_rank']} AS form, filing_id)"
 
 
-def spread(best: DataFrame, **more: str) -> DataFrame:
-    """One row per filing with a column for each reported KPI, and any `more` aggregates."""
-    cells = {kpi: f"max(IF(kpi = {quoted(kpi)}, reported_value, NULL))" for kpi in REPORTED_KPIS}
-    return best.groupBy(*FILING_KEY, *FILING_DETAILS).agg(*named(cells, **more))
+def spread(scored: DataFrame, with_sources: bool = False) -> DataFrame:
+    """One row per filing with the value of its best fact for each KPI, and optionally its `<kpi>_source`.
+
+    Choosing and spreading are one aggregation, so each task sends on one row per filing however many
+    facts the filing has.
+    """
+    best = {kpi: f"min(rank) FILTER (WHERE kpi = {quoted(kpi)})" for kpi in REPORTED_KPIS}
+    cells = {kpi: f"{kpi}.reported_value" for kpi in REPORTED_KPIS}
+    if with_sources:
+        cells |= {f"{kpi}_source": f"IF({cells[kpi]} IS NULL, NULL, {kpi}.source)" for kpi in REPORTED_KPIS}
+    filings = facts.per_filing(scored.select("*", *named(rank=facts.FACT_RANK))).agg(*named(best))
+    return filings.select(*FILING_KEY, *FILING_DETAILS, *named(cells))
 
 
 def derive(reported: DataFrame) -> DataFrame:
@@ -105,42 +114,49 @@ def merge_actions(stored: DataFrame, new: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Consolidation:
-    """The stages of consolidating all quarters of the cleaned tables. Each is a lazy DataFrame."""
+    """The stages of consolidating all quarters at once. Build one with `of`."""
 
-    cleaned: Tables
+    company_facts: DataFrame
+    used_tags: DataFrame
+    filings: DataFrame
+    labels: DataFrame
     dictionary: DataFrame
     rules: Sequence[TagRule]
 
-    @cached_property
-    def current_facts(self) -> DataFrame:
-        return facts.current_period_facts(self.cleaned[FACTS], self.cleaned[FILINGS])
+    @classmethod
+    def of(cls, cleaned: Tables, dictionary: DataFrame, rules: Sequence[TagRule]) -> Consolidation:
+        """The consolidation of the four cleaned tables."""
+        return cls(
+            company_facts=facts.whole_company_facts(cleaned[FACTS]),
+            used_tags=cleaned[FACTS].select(tag_mapping.TAG_KEY),
+            filings=facts.usable_filings(cleaned[FILINGS]),
+            labels=tag_mapping.label_texts(cleaned[PRESENTATION], cleaned[TAXONOMY], rules),
+            dictionary=dictionary,
+            rules=rules,
+        )
+
+    def with_facts(self, cleaned_facts: DataFrame) -> Consolidation:
+        """The consolidation of other facts against the same filings, labels and rules."""
+        used_tags = cleaned_facts.select(tag_mapping.TAG_KEY)
+        return replace(self, company_facts=facts.whole_company_facts(cleaned_facts), used_tags=used_tags)
 
     @cached_property
-    def labels(self) -> DataFrame:
-        return tag_mapping.label_texts(self.cleaned[PRESENTATION], self.cleaned[TAXONOMY], self.rules)
+    def current_facts(self) -> DataFrame:
+        """The whole-company facts of each filing's own period."""
+        return facts.in_own_period(self.company_facts, self.filings)
 
     @cached_property
     def tag_map(self) -> DataFrame:
-        """The mapping of every delivered tag, which takes a scan of two columns and no join to the filings."""
-        return tag_mapping.tag_map(self.cleaned[FACTS], self.labels, self.dictionary, self.rules)
+        """The mapping of every tag in use, current or not, which takes two columns of the facts and no join."""
+        return tag_mapping.tag_map(self.used_tags, self.labels, self.dictionary, self.rules)
 
     @cached_property
     def candidates(self) -> DataFrame:
-        """The facts that could supply a KPI."""
-        return facts.score_spans(self.current_facts.join(self.tag_map, tag_mapping.TAG_KEY))
-
-    @cached_property
-    def best_facts(self) -> DataFrame:
-        return facts.best_per_kpi(self.candidates)
+        """The facts that could supply a KPI. Unmapped facts are dropped before the join to the filings."""
+        mapped = tag_mapping.with_kpis(self.company_facts, materialise(self.tag_map), self.dictionary)
+        return facts.score_spans(facts.in_own_period(mapped, self.filings))
 
     @cached_property
     def filing_kpis(self) -> DataFrame:
-        return derive(spread(self.best_facts))
-
-    @cached_property
-    def kpis(self) -> DataFrame:
-        return one_per_period(self.filing_kpis)
-
-    def of_facts(self, other_facts: DataFrame) -> Consolidation:
-        """The consolidation of other cleaned facts against the same filings, labels and rules."""
-        return Consolidation({**self.cleaned, FACTS: other_facts}, self.dictionary, self.rules)
+        """One row of reported and derived KPIs per quarter and filing."""
+        return derive(spread(self.candidates))

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from quarterbook.catalog import KPIS
-from quarterbook.functions.sql import choose, named, quoted, rows_of
+from quarterbook.catalog import KPIS, REPORTED_KPIS
+from quarterbook.functions.sql import named, quoted, rows_of
 from quarterbook.operators.consolidation import derive, spread
 from quarterbook.operators.ranking import top_rows
 from quarterbook.operators.tag_mapping import RULE_PRIORITIES, TAG_KEY
@@ -13,22 +13,20 @@ from quarterbook.operators.tag_mapping import RULE_PRIORITIES, TAG_KEY
 _SOURCES = ("dictionary", *RULE_PRIORITIES)
 
 
-def kpi_sources(best: DataFrame) -> DataFrame:
+def kpi_sources(candidates: DataFrame) -> DataFrame:
     """Per quarter and KPI, how many filings got it from each kind of mapping, by derivation, or not at all."""
-    kpi_bit = choose("kpi", {kpi: str(1 << bit) for bit, kpi in enumerate(KPIS)})
-    supplied = {
-        f"{source}_kpis": f"bit_or(IF(source = {quoted(source)} AND reported_value IS NOT NULL, {kpi_bit}, 0))"
-        for source in _SOURCES
-    }
-    cells = rows_of({"kpi": quoted(kpi), "bit": str(bit), "value": kpi} for bit, kpi in enumerate(KPIS))
+    cells = rows_of(
+        {"kpi": quoted(kpi), "value": kpi, "source": f"{kpi}_source" if kpi in REPORTED_KPIS else "string(NULL)"}
+        for kpi in KPIS
+    )
     counts = {
         "filing_count": "count(*)",
-        **{f"from_{source}": f"sum(getbit({source}_kpis, bit))" for source in _SOURCES},
-        "derived": f"count_if(value IS NOT NULL AND getbit({' | '.join(supplied)}, bit) = 0)",
+        **{f"from_{source}": f"count_if(source = {quoted(source)})" for source in _SOURCES},
+        "derived": "count_if(source IS NULL AND value IS NOT NULL)",
         "missing": "count_if(value IS NULL)",
     }
-    filings = derive(spread(best, **supplied))
-    return filings.select("quarter", *supplied, cells).groupBy("quarter", "kpi").agg(*named(counts))
+    filings = derive(spread(candidates, with_sources=True))
+    return filings.select("quarter", cells).groupBy("quarter", "kpi").agg(*named(counts))
 
 
 def unmapped_tags(current_facts: DataFrame, tag_map: DataFrame, limit: int = 20) -> DataFrame:

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from quarterbook.catalog import FILING_DETAILS, STOCK_KPIS
 from quarterbook.functions.sql import named, quoted_list
-from quarterbook.operators.ranking import first_rows
+from quarterbook.operators.joins import join_null_safe
 
 PROPER_QUARTER = r"(quarter RLIKE r'^[0-9]{4}[qQ][0-9]\z')"
 WHOLE_COMPANY = "(coalesce(segment, '') = '' AND coalesce(co_registrant, '') = '')"
@@ -16,12 +16,13 @@ FACT_COLUMNS = ("financial_tag", "taxonomy_version", "quarters", "unit", "report
 
 _IS_STOCK = f"kpi IN ({quoted_list(STOCK_KPIS)})"
 
-# Total orders, so that neither input order nor partitioning can change a result.
 _RECORD_TIE_BREAKERS = ("company_id", "company_name", "report_period", "form_type", "fiscal_year", "fiscal_period")
-_FACT_PREFERENCE = (
-    "span_score, priority, unit <=> 'USD' DESC, quarters, financial_tag, taxonomy_version NULLS LAST, "
-    "reported_value DESC NULLS LAST, unit NULLS LAST"
-)
+
+# Of a filing's facts for one KPI, the one with the least of these structs is the best. The order is
+# total, so neither input order nor partitioning can change the choice.
+FACT_RANK = """struct(
+    span_score, priority, NOT unit <=> 'USD', quarters, financial_tag, taxonomy_version IS NULL, taxonomy_version,
+    reported_value IS NULL, -reported_value, unit IS NULL, unit, reported_value, source)"""
 
 
 def unique_filings(filings: DataFrame) -> DataFrame:
@@ -33,19 +34,22 @@ def unique_filings(filings: DataFrame) -> DataFrame:
 
 
 def whole_company_facts(facts: DataFrame) -> DataFrame:
-    """The facts of properly named quarters that are about no segment and no co-registrant."""
-    return facts.where(f"{WHOLE_COMPANY} AND {PROPER_QUARTER}").select(*FILING_KEY, "report_date", *FACT_COLUMNS)
+    """The facts that are about no segment and no co-registrant."""
+    return facts.where(WHOLE_COMPANY).select(*FILING_KEY, "report_date", *FACT_COLUMNS)
 
 
-def in_own_period(facts: DataFrame, unique: DataFrame) -> DataFrame:
-    """The facts dated at their filing's period, with the filing's details from `unique_filings`."""
-    details = unique.select(*FILING_KEY, *FILING_DETAILS)
-    return facts.withColumnRenamed("report_date", "report_period").join(details, [*FILING_KEY, "report_period"])
+def usable_filings(filings: DataFrame) -> DataFrame:
+    """The details of each of the `unique_filings` that has a period and came in a properly named quarter."""
+    usable = f"{PROPER_QUARTER} AND filing_id IS NOT NULL AND report_period IS NOT NULL"
+    return unique_filings(filings).where(usable).select(*FILING_KEY, *FILING_DETAILS)
 
 
-def current_period_facts(facts: DataFrame, filings: DataFrame) -> DataFrame:
-    """The whole-company facts of each filing's own period. Repeated filing records multiply nothing."""
-    return in_own_period(whole_company_facts(facts), unique_filings(filings))
+def in_own_period(facts: DataFrame, filings: DataFrame) -> DataFrame:
+    """The facts dated at their filing's period, with that filing's details from `usable_filings`."""
+    # The filings have no null key, so this matches like plain equality. Plain equality would make
+    # Catalyst add null and quarter filters to the facts, each of which cleans its column once more.
+    dated = facts.withColumnRenamed("report_date", "report_period")
+    return join_null_safe(dated, filings, [*FILING_KEY, "report_period"])
 
 
 def score_spans(mapped: DataFrame) -> DataFrame:
@@ -59,6 +63,17 @@ def score_spans(mapped: DataFrame) -> DataFrame:
     return usable.select("*", *named(span_score=f"int(quarters != {expected})"))
 
 
+def per_filing(facts: DataFrame, *more_keys: str) -> GroupedData:
+    """The facts grouped by filing, with its details.
+
+    Taking the least struct sorts each task's rows by group. Filing ids share long prefixes, so a
+    hash leads the key and settles nearly all comparisons.
+    """
+    leader = named(group_hash=f"xxhash64({', '.join([*FILING_KEY, *more_keys])})")
+    return facts.groupBy(*leader, *FILING_KEY, *FILING_DETAILS, *more_keys)
+
+
 def best_per_kpi(scored: DataFrame) -> DataFrame:
     """The one fact that supplies each KPI of each filing. Choosing again among earlier choices is sound."""
-    return first_rows(scored, ["filing_id", "quarter", "kpi"], _FACT_PREFERENCE)
+    chosen = [f"best.{name}" for name in (*FACT_COLUMNS, "priority", "source", "span_score")]
+    return per_filing(scored, "kpi").agg(*named(best=f"min({FACT_RANK})")).select(*FILING_KEY, *FILING_DETAILS, "kpi", *chosen)

@@ -1,233 +1,246 @@
 """Data checks per table and quarter. They report problems and never remove a row.
 
-Each check first reduces every table to rows of one small common shape and then aggregates their
-union, so four tables cost as many shuffles as one.
+The checks take tables as delivered and clean only what they need to. Each reduces every table to
+rows of one small common shape and aggregates their union, so four tables cost as many shuffles as one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from itertools import starmap
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 from quarterbook.catalog import FACTS, TableSpec
 from quarterbook.functions.arithmetic import share_in_percent
 from quarterbook.functions.parsing import strip
-from quarterbook.functions.sql import bit_mask, choose, named, quoted, quoted_list, rows_of
-from quarterbook.operators.cleaning import Tables, clean, converted, standardise
+from quarterbook.functions.sql import bit_mask, choose, lookup, named, quoted, quoted_list, record, rows_of
+from quarterbook.operators.cleaning import Tables, clean, cleaning_formulas, converted, standardise
 from quarterbook.operators.facts import WHOLE_COMPANY
 from quarterbook.operators.joins import union_all
 
 _PER_QUARTER = ("table_name", "quarter")
+_STAGES = ("before", "after")
+_DUPLICATE_CHECKS = ("duplicate_rows", "duplicate_keys")
 
 
 def _null_mask(columns: Sequence[str]) -> str:
     return bit_mask(f"{name} IS NULL" for name in columns)
 
 
-def _count_flags(tables: Tables, flags: Mapping[TableSpec, Mapping[str, str]]) -> DataFrame:
-    """Per table, quarter and named condition (`flag`): `row_count`, and `hits` where it is true.
+def _fingerprint(name: str, columns: Sequence[str]) -> dict[str, str]:
+    """Two hashes, 128 bits in all, that stand for the columns' values with null equal to null.
 
-    A row's conditions are packed into one bit mask. Few masks occur, so little is shuffled.
+    Comparing fingerprints keeps long texts out of the shuffle. Among a trillion rows, the chance of
+    any false match is about 1e-15. The null mask is an input because Spark's hash skips nulls.
     """
-    masks = union_all(
-        tables[spec].select("quarter", *named(table_name=quoted(spec.name), mask=bit_mask(conditions.values())))
-        for spec, conditions in flags.items()
-    )
-    names = choose("table_name", {spec.name: f"array({quoted_list(conditions)})" for spec, conditions in flags.items()})
-    return (
-        masks.groupBy(*_PER_QUARTER, "mask")
-        .agg(*named(copies="count(*)"))
-        .selectExpr("*", f"posexplode({names}) AS (bit, flag)")
-        .groupBy(*_PER_QUARTER, "flag")
-        .agg(*named(row_count="sum(copies)", hits="sum(copies * getbit(mask, bit))"))
-    )
+    inputs = [_null_mask(columns), *columns]
+    return {f"{name}_a": f"xxhash64({', '.join(inputs)})", f"{name}_b": f"xxhash64(1, {', '.join(inputs[::-1])})"}
 
 
-def _missing_counts(cleaned: Tables) -> DataFrame:
-    return _count_flags(cleaned, {spec: {name: f"{name} IS NULL" for name in spec.columns} for spec in cleaned})
+def _standardised(delivered: Tables) -> Tables:
+    return {spec: standardise(rows, spec) for spec, rows in delivered.items()}
 
 
-def missing_values(cleaned: Tables) -> DataFrame:
-    """The nulls of every column, as a count, a percentage and a rank within the table and quarter."""
-    return _missing_counts(cleaned).select(
-        *_PER_QUARTER,
-        *named(
-            column_name="flag",
-            missing_count="hits",
-            missing_percent=share_in_percent("hits", "row_count"),
-            position="row_number() OVER (PARTITION BY table_name, quarter ORDER BY hits DESC, flag)",
-        ),
-    )
+def _null_once_cleaned(standard: DataFrame, spec: TableSpec) -> dict[str, str]:
+    """For each column, the condition that its cleaned value is null. Text needs no trimming for that."""
+    formulas = cleaning_formulas(standard, spec)
+    return {name: f"{name if target == 'string' else formulas[name]} IS NULL" for name, target in spec.types.items()}
 
 
-def _fingerprint(name: str, columns: Sequence[str]) -> list[Column]:
-    """128 bits that stand for the columns' values. The mask is needed because hashing skips nulls."""
-    inputs = [_null_mask(columns), *columns]
-    return named({f"{name}_a": f"xxhash64({', '.join(inputs)})", f"{name}_b": f"xxhash64(1, {', '.join(inputs[::-1])})"})
+def _unreadable(standard: DataFrame, spec: TableSpec) -> dict[tuple[str, str], str]:
+    """For each (kind, column) under check, the condition that its delivered value gives no date or number."""
+    conditions = _null_once_cleaned(standard, spec)
+    for name in spec.checked_numbers:
+        if spec.types[name] == "string":
+            conditions[name] = f"{converted(name, standard.schema[name].dataType, 'double')} IS NULL"
+    checked = {"date": spec.checked_dates, "number": spec.checked_numbers}
+    return {(kind, name): conditions[name] for kind, names in checked.items() for name in names}
+
+
+def _row_print(spec: TableSpec, prefix: str = "") -> dict[str, str]:
+    """The fingerprints of a row's business `key` and of the `rest` of it, and its number of `nulls`."""
+    key = [prefix + name for name in spec.business_key]
+    rest = [prefix + name for name in spec.columns if name not in spec.business_key]
+    return {**_fingerprint("key", key), **_fingerprint("rest", rest), "nulls": f"bit_count({_null_mask(key + rest)})"}
 
 
-def _fingerprints(rows: DataFrame, spec: TableSpec, stage: str) -> DataFrame:
-    labels = named(table_name=quoted(spec.name), stage=quoted(stage), nulls=f"bit_count({_null_mask(spec.columns)})")
-    return rows.select("quarter", *labels, *_fingerprint("key", spec.business_key), *_fingerprint("row", spec.columns))
+def _count_duplicates(prints: DataFrame) -> DataFrame:
+    """Per numbered `source` and quarter of `_row_print` rows: rows, null cells, surplus copies, rows sharing a key.
+
+    Grouping by whole row before grouping by key spreads a hot key over all tasks.
+    """
+    key = "source", "quarter", "key_a", "key_b"
+    per_row = prints.groupBy(*key, "rest_a", "rest_b").agg(*named(copies="count(*)", nulls="sum(nulls)"))
+    per_key = per_row.groupBy(*key).agg(*named(key_rows="sum(copies)", distinct_rows="count(*)", nulls="sum(nulls)"))
+    counts = named(
+        row_count="sum(key_rows)",
+        null_cells="sum(nulls)",
+        duplicate_rows="sum(key_rows - distinct_rows)",
+        duplicate_keys="sum(IF(key_rows > 1, key_rows, 0))",
+    )
+    return per_key.groupBy("source", "quarter").agg(*counts)
 
 
-def _duplicate_counts(stages: Mapping[str, Tables]) -> DataFrame:
-    """Per table, quarter and stage: rows, null cells, surplus copies of rows, and rows sharing a key.
+def missing_values(delivered: Tables) -> DataFrame:
+    """The nulls of every cleaned column, as a count, a percentage and a rank within the table and quarter.
 
-    Rows and keys are compared by fingerprint, so long footnotes are never shuffled; among a trillion
-    rows the chance of any false match is about 1e-15. Grouping by row before grouping by key spreads
-    a hot key over all tasks.
+    A row's nulls are packed into one bit mask. Few masks occur, so little is shuffled.
     """
-    group = (*_PER_QUARTER, "stage")
-    rows = union_all(_fingerprints(rows, spec, stage) for stage, tables in stages.items() for spec, rows in tables.items())
-    per_row = rows.groupBy(*group, "key_a", "key_b", "row_a", "row_b").agg(*named(copies="count(*)", nulls="sum(nulls)"))
-    per_key = per_row.groupBy(*group, "key_a", "key_b").agg(
-        *named(key_rows="sum(copies)", distinct_rows="count(*)", nulls="sum(nulls)")
+
+    def masks(spec: TableSpec, standard: DataFrame) -> DataFrame:
+        mask = bit_mask(_null_once_cleaned(standard, spec).values())
+        return standard.select("quarter", *named(table_name=quoted(spec.name), mask=mask))
+
+    columns = choose("table_name", {spec.name: f"array({quoted_list(spec.columns)})" for spec in delivered})
+    ranked = named(
+        missing_percent=share_in_percent("missing_count", "row_count"),
+        position="row_number() OVER (PARTITION BY table_name, quarter ORDER BY missing_count DESC, column_name)",
     )
-    return per_key.groupBy(*group).agg(
-        *named(
-            row_count="sum(key_rows)",
-            null_cells="sum(nulls)",
-            duplicate_rows="sum(key_rows - distinct_rows)",
-            duplicate_keys="sum(IF(key_rows > 1, key_rows, 0))",
-        )
+    return (
+        union_all(starmap(masks, _standardised(delivered).items()))
+        .groupBy(*_PER_QUARTER, "mask")
+        .count()
+        .selectExpr("*", f"posexplode({columns}) AS (bit, column_name)")
+        .groupBy(*_PER_QUARTER, "column_name")
+        .agg(*named(row_count="sum(count)", missing_count="sum(count * getbit(mask, bit))"))
+        .select(*_PER_QUARTER, "column_name", "missing_count", *ranked)
     )
 
 
-def summary(cleaned: Tables) -> DataFrame:
-    """Size, null cells, duplicate rows and duplicate business keys of each table and quarter."""
-    column_count = choose("table_name", {spec.name: str(len(spec.columns)) for spec in cleaned})
-    return _duplicate_counts({"after": cleaned}).select(
-        *_PER_QUARTER, "row_count", *named(column_count=column_count), "null_cells", "duplicate_rows", "duplicate_keys"
+def summary(delivered: Tables) -> DataFrame:
+    """Size, null cells, surplus copies of rows and rows sharing a business key, per cleaned table and quarter."""
+    prints = union_all(
+        clean(rows, spec).select("quarter", *named(_row_print(spec), source=str(source)))
+        for source, (spec, rows) in enumerate(delivered.items())
+    )
+    table_name, column_count = named(
+        table_name=f"array({quoted_list(spec.name for spec in delivered)})[source]",
+        column_count=f"array({', '.join(str(len(spec.columns)) for spec in delivered)})[source]",
     )
+    counts = _count_duplicates(prints)
+    return counts.select(table_name, "quarter", "row_count", column_count, "null_cells", *_DUPLICATE_CHECKS)
 
 
 def repeated_fact_keys(facts: DataFrame) -> DataFrame:
-    """Business keys held by several facts. More than one whole-company value means a conflict."""
+    """Business keys held by several cleaned facts. More than one whole-company value means a conflict."""
     key = ("quarter", *FACTS.business_key)
-    rest = [name for name in FACTS.columns if name not in key]
-    own_value = named(own_value=f"IF({WHOLE_COMPANY}, reported_value, NULL)")
-    per_row = facts.groupBy(*key, *own_value, *_fingerprint("rest", rest)).agg(*named(repeats="count(*)"))
+    rest = _fingerprint("rest", [name for name in FACTS.columns if name not in key])
+    variant = named(rest, own_value=f"IF({WHOLE_COMPANY}, reported_value, NULL)")
+    per_row = facts.groupBy(*key, *variant).agg(*named(repeats="count(*)"))
     counts = named(copies="sum(repeats)", distinct_rows="count(*)", whole_company_values="count(DISTINCT own_value)")
     return per_row.groupBy(*key).agg(*counts).where("copies > 1")
 
 
-def _unreadable(standard: DataFrame, spec: TableSpec) -> dict[tuple[str, str], str]:
-    """For each (kind, column) under check, the condition that its delivered value gives no date or number."""
-    kinds = {**dict.fromkeys(spec.checked_dates, "date"), **dict.fromkeys(spec.checked_numbers, "number")}
-    targets = {name: "double" if spec.types[name] == "string" else spec.types[name] for name in kinds}
-    return {
-        (kind, name): f"{converted(name, standard.schema[name].dataType, targets[name])} IS NULL"
-        for name, kind in kinds.items()
-    }
-
-
 def invalid_values(delivered: Tables) -> DataFrame:
     """Per checked date or number column, how many values are absent, and how many absent or unreadable."""
 
-    def check(spec: TableSpec) -> DataFrame:
-        standard = standardise(delivered[spec], spec)
-        checks = _unreadable(standard, spec)
-        counts = standard.groupBy("quarter").agg(
-            *named({f"{name}_nulls": f"count_if({name} IS NULL)" for _, name in checks}),
-            *named({f"{name}_invalid": f"count_if({condition})" for (_, name), condition in checks.items()}),
-        )
-        results = rows_of(
-            {
-                "column_name": quoted(name),
-                "kind": quoted(kind),
-                "null_count": f"{name}_nulls",
-                "invalid_count": f"{name}_invalid",
-                "passed": f"{name}_invalid = 0",
-            }
-            for kind, name in checks
-        )
-        return counts.select(*named(table_name=quoted(spec.name)), "quarter", results)
-
-    return union_all(check(spec) for spec in delivered if spec.checked_dates or spec.checked_numbers)
-
-
-def _category_counts(tables: Tables) -> DataFrame:
-    """How often each value of each categorical column occurs per table and quarter."""
-    values = union_all(
-        rows.select(
-            *named(table_name=quoted(spec.name)),
-            "quarter",
-            rows_of({"column_name": quoted(name), "category": f"string({name})"} for name in spec.categories),
-        )
-        for spec, rows in tables.items()
-    )
-    return values.groupBy(*_PER_QUARTER, "column_name", "category").agg(*named(copies="count(*)"))
+    def check(spec: TableSpec, standard: DataFrame) -> DataFrame:
+        results = {
+            name: record(
+                {
+                    "column_name": quoted(name),
+                    "kind": quoted(kind),
+                    "null_count": f"count_if({name} IS NULL)",
+                    "invalid_count": f"count_if({condition})",
+                }
+            )
+            for (kind, name), condition in _unreadable(standard, spec).items()
+        }
+        counts = standard.groupBy("quarter").agg(*named(results))
+        return counts.selectExpr(f"{quoted(spec.name)} AS table_name", "quarter", f"inline(array({', '.join(results)}))")
 
+    checked = {spec: rows for spec, rows in _standardised(delivered).items() if spec.checked_dates + spec.checked_numbers}
+    return union_all(check(spec, rows) for spec, rows in checked.items()).select("*", *named(passed="invalid_count = 0"))
 
-def categorical_profile(cleaned: Tables, threshold: float = 0.5) -> DataFrame:
-    """Distinct and missing values of the categorical columns.
+
+def categorical_profile(delivered: Tables, threshold: float = 0.5) -> DataFrame:
+    """Distinct and missing values of the cleaned categorical columns.
 
     A column has low cardinality when its values, null included, are at most `threshold` of its rows.
     """
+
+    def categories(spec: TableSpec, standard: DataFrame) -> DataFrame:
+        # Few combinations of categories occur, so they are counted before they are trimmed and taken apart.
+        combinations = standard.groupBy("quarter", *spec.categories).count()
+        long = rows_of({"column_name": quoted(name), "category": strip(f"string({name})")} for name in spec.categories)
+        return combinations.select(*named(table_name=quoted(spec.name)), "quarter", "count", long)
+
     measures = named(
         row_count="sum(copies)",
         unique_values="count(category)",
         missing_values="sum(IF(category IS NULL, copies, 0))",
         low_cardinality=f"count(*) <= {float(threshold)}D * sum(copies)",
     )
-    return _category_counts(cleaned).groupBy(*_PER_QUARTER, "column_name").agg(*measures)
+    values = union_all(starmap(categories, _standardised(delivered).items()))
+    counts = values.groupBy(*_PER_QUARTER, "column_name", "category").agg(*named(copies="sum(count)"))
+    return counts.groupBy(*_PER_QUARTER, "column_name").agg(*measures)
 
 
 def validate(delivered: Tables) -> DataFrame:
-    """All checks at the stages 'before' and 'after' cleaning, one row per check and column.
+    """All checks at the stages 'before' and 'after' cleaning, one row per check and column, from two scans.
 
     `passed` is null for the checks that only describe: 'missing' and 'distinct'.
     Raises `SchemaError` if a table lacks a required column.
     """
-    standard = {spec: standardise(rows, spec) for spec, rows in delivered.items()}
-    cleaned = {spec: clean(rows, spec) for spec, rows in standard.items()}
-
-    duplicates = _duplicate_counts({"before": standard, "after": cleaned}).select(
-        *_PER_QUARTER,
-        "stage",
-        rows_of(
-            {"check_name": quoted(check), "column_name": "'*'", "value": check}
-            for check in ("duplicate_rows", "duplicate_keys")
-        ),
+    standard = _standardised(delivered)
+    passed = named(passed="IF(check_name IN ('missing', 'distinct'), NULL, value = 0)")
+    return _column_checks(standard).unionByName(_row_checks(standard)).select("*", *passed)
+
+
+def _row_checks(standard: Tables) -> DataFrame:
+    """The duplicate checks of both stages."""
+
+    def prints(table_no: int, spec: TableSpec) -> DataFrame:
+        cleaned = {f"clean_{name}": formula for name, formula in cleaning_formulas(standard[spec], spec).items()}
+        before = {"source": str(2 * table_no), **_row_print(spec)}
+        after = {"source": str(2 * table_no + 1), **_row_print(spec, prefix="clean_")}
+        return standard[spec].select("*", *named(cleaned)).select("quarter", rows_of([before, after]))
+
+    labels = named(
+        table_name=f"array({quoted_list(spec.name for spec in standard)})[shiftright(source, 1)]",
+        stage=f"array({quoted_list(_STAGES)})[source % 2]",
+        column_name="'*'",
     )
-    distinct = (
-        _category_counts(standard)
-        .groupBy(*_PER_QUARTER, "column_name")
-        .agg(*named(before="count(category)", after=f"count(DISTINCT {strip('category')})"))
-        .select(
-            *_PER_QUARTER,
-            "column_name",
-            rows_of({"stage": quoted(stage), "check_name": "'distinct'", "value": stage} for stage in ("before", "after")),
-        )
+    checks = rows_of({"check_name": quoted(check), "value": check} for check in _DUPLICATE_CHECKS)
+    return _count_duplicates(union_all(starmap(prints, enumerate(standard)))).select("quarter", *labels, checks)
+
+
+def _value_tests(standard: DataFrame, spec: TableSpec) -> dict[str, str]:
+    """The conditions on single values that are counted, each under the line `<stage>/<check>/<column>`."""
+    tests = {f"before/missing/{name}": f"{name} IS NULL" for name in spec.columns}
+    tests |= {f"after/missing/{name}": test for name, test in _null_once_cleaned(standard, spec).items()}
+    for (kind, name), test in _unreadable(standard, spec).items():
+        tests |= {f"{stage}/invalid_{kind}/{name}": test for stage in _STAGES}
+    return tests
+
+
+def _column_checks(standard: Tables) -> DataFrame:
+    """The missing, invalid and distinct values of both stages.
+
+    The outcomes of a row's tests are packed into a bit mask, which is counted like one more category.
+    """
+    values, bit_of_line = [], {}
+    for spec, rows in standard.items():
+        lines = _value_tests(rows, spec)
+        tests = list(dict.fromkeys(lines.values()))
+        bit_of_line[spec.name] = lookup({line: str(tests.index(test)) for line, test in lines.items()})
+        parts = [{"column_name": quoted(name), "category": f"string({name})", "mask": "0L"} for name in spec.categories]
+        parts.append({"column_name": "''", "category": "''", "mask": "outcomes"})
+        combinations = rows.groupBy("quarter", *spec.categories, *named(outcomes=bit_mask(tests))).count()
+        values.append(combinations.select(*named(table_name=quoted(spec.name)), "quarter", "count", rows_of(parts)))
+
+    counts = named(copies="sum(count)", before="count(DISTINCT category)", after=f"count(DISTINCT {strip('category')})")
+    from_mask = f"transform_values({choose('table_name', bit_of_line)}, (line, bit) -> copies * getbit(mask, bit))"
+    from_category = "map('before/distinct/' || column_name, before, 'after/distinct/' || column_name, after)"
+    line = named(
+        stage="split_part(line, '/', 1)", check_name="split_part(line, '/', 2)", column_name="split_part(line, '/', 3)"
     )
-    passed = named(passed="IF(check_name IN ('missing', 'distinct'), NULL, value = 0)")
-    report = union_all([_value_checks(standard), duplicates, distinct])
-    return report.select(*_PER_QUARTER, "stage", "check_name", "column_name", "value", *passed)
-
-
-def _value_checks(standard: Tables) -> DataFrame:
-    """The missing and invalid counts of both stages from one scan. Flags are named `stages/check/column`."""
-
-    def flags(spec: TableSpec) -> dict[str, str]:
-        rows, conditions = standard[spec], {}
-        for name, target in spec.types.items():
-            if target == "string":
-                conditions[f"before,after/missing/{name}"] = f"{name} IS NULL"
-            else:
-                conditions[f"before/missing/{name}"] = f"{name} IS NULL"
-                conditions[f"after/missing/{name}"] = f"{converted(name, rows.schema[name].dataType, target)} IS NULL"
-        for (kind, name), condition in _unreadable(rows, spec).items():
-            conditions[f"before,after/invalid_{kind}/{name}"] = condition
-        return conditions
-
-    return _count_flags(standard, {spec: flags(spec) for spec in standard}).select(
-        *_PER_QUARTER,
-        *named(
-            stage="explode(split(split_part(flag, '/', 1), ','))",
-            check_name="split_part(flag, '/', 2)",
-            column_name="split_part(flag, '/', 3)",
-            value="hits",
-        ),
+    return (
+        union_all(values)
+        .groupBy(*_PER_QUARTER, "column_name", "mask")
+        .agg(*counts)
+        .selectExpr(*_PER_QUARTER, f"explode(IF(column_name = '', {from_mask}, {from_category})) AS (line, hits)")
+        .groupBy(*_PER_QUARTER, *line)
+        .agg(*named(value="sum(hits)"))
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from quarterbook.functions.arithmetic import clamp
 from quarterbook.functions.sql import named, quoted, record, rows_of
 from quarterbook.operators.joins import join_null_safe
+from quarterbook.sources.literals import small_table
 from quarterbook.sources.workspace import materialise
 
 # A sketch's rank error is at most the row count over this number.
@@ -82,15 +83,10 @@ def describe(rows: DataFrame, columns: Sequence[str], rows_per_task: int = ROWS_
     }
     first_pass = rows.agg(*named({name: record(measures).replace("{}", name) for name in columns})).first()
 
-    def literal(number: float | None) -> str:
-        return "double(NULL)" if number is None else f"double('{number!r}')"
-
-    summaries, banded = [], []
+    banded = []
     for name, found in first_pass.asDict().items():
-        counted = {"column_name": quoted(name), "value_count": f"{found.value_count}L"}
-        summaries.append({**counted, **{key: literal(found[key]) for key in ("min_value", "max_value", "std_dev")}})
-        banded.append({**counted, "value": clamp(name, *map(literal, found.band or (0, 0)))})
-
+        low, high = (f"double('{edge!r}')" for edge in found.band or (0, 0))
+        banded.append({"column_name": quoted(name), "value_count": f"{found.value_count}L", "value": clamp(name, low, high)})
     values = rows.select(rows_of(banded)).where("value IS NOT NULL")
     band = values.groupBy("column_name", "value_count", "value").agg(*named(copies="count(*)"))
     if max(found.value_count for found in first_pass) * 4 * margin <= rows_per_task:
@@ -99,4 +95,9 @@ def describe(rows: DataFrame, columns: Sequence[str], rows_per_task: int = ROWS_
         ranked = number_rows(band, ["column_name"], ["value"], weight="copies")
     middle = ranked.where("2 * position >= value_count AND 2 * (position - copies) <= value_count")
     medians = middle.groupBy("column_name").agg(*named(median="min(value) / 2 + max(value) / 2"))
-    return rows.sparkSession.range(1, numPartitions=1).select(rows_of(summaries)).join(medians, "column_name", "left")
+    summaries = small_table(
+        rows.sparkSession,
+        [(name, *found[:-1]) for name, found in first_pass.asDict().items()],
+        "column_name string, value_count bigint, min_value double, max_value double, std_dev double",
+    )
+    return summaries.join(medians, "column_name", "left")

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quarterbook.functions.sql import named, quoted, quoted_list, record
 from quarterbook.operators.joins import union_all
@@ -19,6 +20,11 @@ TAG_KEY = ["quarter", "financial_tag"]
 # The priority that each kind of rule gives a tag. Lower is better, and dictionary tags start at 0.
 RULE_PRIORITIES = {"plabel": 90, "tlabel": 95, "tag": 99}
 
+BROADCAST_BYTES = 64 * 1024 * 1024
+
+# What an entry of the map takes in memory besides its tag.
+_ENTRY_BYTES = 160
+
 
 def _finds(pattern: str) -> str:
     # (?i) ignores the case of ASCII letters only; (?d) makes LF the only line ending for `.` and `$`.
@@ -45,6 +51,13 @@ def label_texts(presentation: DataFrame, taxonomy: DataFrame, rules: Sequence[Ta
     return printed.unionByName(defined)
 
 
+def telling_labels(labels: DataFrame, rules: Sequence[TagRule]) -> DataFrame:
+    """The distinct `label_texts` that meet some rule. They are few, and give the same mappings as all of them."""
+    meets_any = " OR ".join(["false", *map(_meets, rules)])
+    # Tying the test to the count keeps Catalyst from moving it below the aggregation, onto every row.
+    return labels.groupBy(labels.columns).count().where(f"IF({meets_any}, count, 0) > 0").drop("count")
+
+
 def _distinct_texts(facts: DataFrame, labels: DataFrame) -> DataFrame:
     """Labels and tag names together. A tag's own name is present exactly when some fact uses the tag."""
     names = facts.select(*TAG_KEY, *named(statement_type="''", applies_to="'tag'", text="string(NULL)"))
@@ -108,3 +121,19 @@ def tag_map(facts: DataFrame, labels: DataFrame, dictionary: DataFrame, rules: S
         .select(*TAG_KEY, *named({name: f"coalesce(listed.{name}, {name})" for name in ("kpi", "priority", "source")}))
         .where("kpi IS NOT NULL")
     )
+
+
+def with_kpis(
+    facts: DataFrame, mapping: DataFrame, dictionary: DataFrame, broadcast_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
+    """The facts that a stored `tag_map` maps, each with its `kpi`, `priority` and `source`.
+
+    Filers coin their own tags, so the map grows with the data and is measured before it is
+    broadcast. Beyond the limit, the dictionary still maps the standard tags, which are the hot
+    ones, where they lie, and only the remaining facts are shuffled to meet the map.
+    """
+    size = mapping.selectExpr(f"sum(octet_length(financial_tag) + {_ENTRY_BYTES})").first()[0] or 0
+    if size <= broadcast_bytes:
+        return facts.join(F.broadcast(mapping), TAG_KEY)
+    standard = facts.join(dictionary.withColumn("source", F.lit("dictionary")), "financial_tag")
+    return standard.unionByName(facts.join(dictionary, "financial_tag", "left_anti").join(mapping, TAG_KEY))

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.catalog import KPI_TABLE_KEY
 from quarterbook.operators import consolidation, integrity
-from quarterbook.operators.consolidation import Consolidation
 from quarterbook.operators.joins import join_null_safe
 from quarterbook.plans.kpis.stages import consolidation_of
 from quarterbook.plans.loading.archives import ingest_archives
@@ -21,24 +20,24 @@ from quarterbook.sources.workspace import Scratch, materialise, output_folder
 log = logging.getLogger(__name__)
 
 
-def _store_kpis(run: Consolidation, table: KeyedTable, stamp: str | None = None) -> None:
+def _store_kpis(source: DataFolder, settings: DataFolder, table: KeyedTable, stamp: str | None = None) -> None:
     """Replace the table with a consolidation's rows, unless there are none, and report on the run."""
     with Scratch(table.spark) as scratch:
-        filing_kpis = scratch.keep(run.filing_kpis)
+        filing_kpis = scratch.keep(consolidation_of(source, settings).filing_kpis)
         if filing_kpis.isEmpty():
             log.warning("No quarter yields any KPI; nothing is written")
         else:
             table.replace(consolidation.one_per_period(filing_kpis), stamp)
         if log.isEnabledFor(logging.INFO):
-            for skipped in sorted(integrity.quarter_inventory(run.cleaned).where("status != 'ready'").collect()):
+            for skipped in sorted(integrity.quarter_inventory(source.all_cleaned()).where("status != 'ready'").collect()):
                 log.info("Skipped folder %s: %s", skipped.quarter, skipped.status)
             log.info("Consolidated: %s", consolidation.summarise(filing_kpis).first().asDict())
 
 
 def consolidate_kpis(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Turn all quarters into the stored KPI table, one row per company and period, and return it."""
-    table = kpi_table(output_folder(spark, output))
-    _store_kpis(consolidation_of(DataFolder(spark, data_dir)), table)
+    source, table = DataFolder(spark, data_dir), kpi_table(output_folder(spark, output))
+    _store_kpis(source, source, table)
     return table.read()
 
 
@@ -62,7 +61,7 @@ def archives_to_kpis(spark: SparkSession, data_dir: str, output: str | None = No
     def consolidate() -> None:
         stamp = f"{loads} {source.fingerprint('kpi_tags', 'kpi_rules')}"
         if not table.made_from(stamp):
-            _store_kpis(consolidation_of(loaded, settings=source), table, stamp)
+            _store_kpis(loaded, source, table, stamp)
 
     run_together(spark, check, consolidate)
     return table.read()
@@ -78,7 +77,10 @@ def merge_deliveries(source: DataFolder, table: KeyedTable, stamp: str | None =
         if not table.exists():
             table.replace(consolidation.one_per_period(source.kpis()))
 
-    _, new = run_together(source.spark, start, lambda: materialise(consolidation_of(source).kpis))
+    def consolidate() -> DataFrame:
+        return materialise(consolidation.one_per_period(consolidation_of(source).filing_kpis))
+
+    _, new = run_together(source.spark, start, consolidate)
     outcomes = materialise(consolidation.merge_actions(table.read(table.partitions_of(new)), new))
     table.upsert(outcomes.where("action != 'kept'").drop("action"), stamp)
     return outcomes

@@ -13,7 +13,7 @@ from quarterbook.sources.data_folder import DataFolder
 def consolidation_of(source: DataFolder, settings: DataFolder | None = None) -> Consolidation:
     """The consolidation of a folder's tables, by its own dictionary and rules or by those of `settings`."""
     settings = settings or source
-    return Consolidation(source.all_cleaned(), settings.tag_dictionary(), settings.tag_rules())
+    return Consolidation.of(source.all_cleaned(), settings.tag_dictionary(), settings.tag_rules())
 
 
 def unique_filings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +24,7 @@ def unique_filings(spark: SparkSession, data_dir: str) -> DataFrame:
 def current_period_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the facts that describe the whole company in the filing's own period."""
     cleaned = DataFolder(spark, data_dir).all_cleaned([FILINGS, FACTS])
-    current = facts.current_period_facts(cleaned[FACTS], cleaned[FILINGS])
+    current = facts.in_own_period(facts.whole_company_facts(cleaned[FACTS]), facts.usable_filings(cleaned[FILINGS]))
     return current.select(*facts.FILING_KEY, "company_name", "form_type", "report_period", *facts.FACT_COLUMNS)
 
 
@@ -43,12 +43,13 @@ def tag_map(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the one fact that supplies each KPI of each filing, and show where it came from."""
     columns = "kpi", "financial_tag", "priority", "span_score", "quarters", "unit", "reported_value"
-    return consolidation_of(DataFolder(spark, data_dir)).best_facts.select(*facts.FILING_KEY, *columns)
+    best = facts.best_per_kpi(consolidation_of(DataFolder(spark, data_dir)).candidates)
+    return best.select(*facts.FILING_KEY, *columns)
 
 
 def filing_kpis_reported(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spread the chosen facts into one wide row of 17 KPIs per filing, as reported."""
-    return consolidation.spread(consolidation_of(DataFolder(spark, data_dir)).best_facts)
+    return consolidation.spread(consolidation_of(DataFolder(spark, data_dir)).candidates)
 
 
 def filing_kpis_derived(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +69,7 @@ def consolidation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per quarter how much of each KPI comes from the dictionary, rules or identities, or stays missing."""
-    return coverage.kpi_sources(consolidation_of(DataFolder(spark, data_dir)).best_facts)
+    return coverage.kpi_sources(consolidation_of(DataFolder(spark, data_dir)).candidates)
 
 
 def top_unmapped_tags(spark: SparkSession, data_dir: str) -> DataFrame:

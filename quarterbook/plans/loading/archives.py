@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from quarterbook.catalog import FACTS, TABLES, TableSpec, select_tables
 from quarterbook.functions.sql import choose, named
-from quarterbook.operators import quality
 from quarterbook.operators.cleaning import clean
 from quarterbook.operators.joins import union_all
+from quarterbook.operators.quality import validate
 from quarterbook.session import run_together
 from quarterbook.sources import archives
 from quarterbook.sources.data_folder import DataFolder
@@ -58,7 +58,7 @@ def load_archives(deliveries: DataFrame, warehouse: Warehouse, specs: Sequence[T
         run_together(
             warehouse.spark,
             *(partial(store, spec) for spec in specs),
-            lambda: load.add_records(VALIDATION, quality.validate(delivered)),
+            lambda: load.add_records(VALIDATION, validate(delivered)),
             lambda: load.add_records(QUARANTINE, archives.malformed_lines(blocks)),
             lambda: load.add_records(MANIFEST, archives.manifest(blocks)),
         )

@@ -9,6 +9,7 @@ from quarterbook.operators import companies, missingness
 from quarterbook.sources.csv_export import CsvExport
 from quarterbook.sources.data_folder import DataFolder
 from quarterbook.sources.files import Location
+from quarterbook.sources.literals import small_table
 from quarterbook.sources.workspace import output_folder
 
 _STATISTICS = "company_missingness"
@@ -64,5 +65,5 @@ def company_search(spark: SparkSession, data_dir: str, text: str | None = None)
     if text is None:
         searches = DataFolder(spark, data_dir).name_searches()
     else:
-        searches = spark.range(1, 2, numPartitions=1).select(F.col("id").alias("search_id"), F.lit(text).alias("search_text"))
+        searches = small_table(spark, [(1, text)], "search_id bigint, search_text string")
     return missingness.search(_totals(spark, data_dir), searches)

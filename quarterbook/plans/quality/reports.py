@@ -36,12 +36,12 @@ def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each cleaned table and quarter: size, null cells, duplicate rows and duplicate keys."""
-    return quality.summary(DataFolder(spark, data_dir).all_cleaned())
+    return quality.summary(DataFolder(spark, data_dir).all_delivered())
 
 
 def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and rank the missing values of every column of every cleaned table and quarter."""
-    return quality.missing_values(DataFolder(spark, data_dir).all_cleaned())
+    return quality.missing_values(DataFolder(spark, data_dir).all_delivered())
 
 
 def duplicate_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ def invalid_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def categorical_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count distinct and missing values of the categorical columns and mark those of low cardinality."""
-    return quality.categorical_profile(DataFolder(spark, data_dir).all_cleaned())
+    return quality.categorical_profile(DataFolder(spark, data_dir).all_delivered())
 
 
 def null_token_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,6 +36,8 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
     Waits for all of them and returns their results in order, or raises the first failure.
     """
+    if len(actions) <= 1:
+        return [action() for action in actions]
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from quarterbook.catalog import TABLES, TableSpec
 from quarterbook.functions.parsing import strip
-from quarterbook.functions.sql import choose, named, quoted, quoted_list
+from quarterbook.functions.sql import choose, lookup, named, quoted, quoted_list
 from quarterbook.sources import unzip
 from quarterbook.sources.files import Location
 
@@ -63,9 +63,7 @@ def member_blocks(archives: DataFrame, headers_only: bool = False) -> DataFrame:
 
 
 def _standard_names(header: str) -> str:
-    renames = {
-        spec.name: "map(" + ", ".join(quoted_list(pair) for pair in spec.renames.items()) + ")" for spec in TABLES
-    }
+    renames = {spec.name: lookup({raw: quoted(name) for raw, name in spec.renames.items()}) for spec in TABLES}
     names = f"transform(split({header}, '\t'), name -> lower(replace({strip('name')}, ' ', '_')))"
     return f"transform({names}, name -> coalesce(try_element_at({choose('table_name', renames)}, name), name))"
 

@@ -21,9 +21,9 @@ class CsvExport(Published):
     """A folder of CSV files, each with a header, that each run replaces."""
 
     def replace(self, rows: DataFrame) -> None:
-        self.replace_with(rows.write.format("csv").options(**_DIALECT).save)
+        self.replace_with(lambda folder: rows.write.csv(folder.path, **_DIALECT))
 
     def read(self, schema: StructType | str) -> DataFrame:
         # An empty field is null either way. Naming another null text keeps a quoted "" as empty text.
         reader = self.spark.read.options(**_DIALECT, nullValue="\0", multiLine=True, mode="FAILFAST")
-        return reader.schema(schema).csv(self.path("CSV export"))
+        return reader.schema(schema).csv(self.folder("CSV export").path)

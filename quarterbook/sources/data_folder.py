@@ -8,17 +8,18 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.catalog import ARCHIVES_SCHEMA, KPI_TABLE_SCHEMA, TABLES, TableSpec
-from quarterbook.functions.sql import quoted, rows_of
 from quarterbook.operators.cleaning import Tables, clean
+from quarterbook.session import run_together
 from quarterbook.sources.files import Location, fingerprint
+from quarterbook.sources.literals import no_rows, small_table
 from quarterbook.sources.published import kpi_table
 from quarterbook.sources.warehouse import Warehouse
-from quarterbook.sources.workspace import no_rows
 from quarterbook.standard_tags import STANDARD_RULES, STANDARD_TAGS, TagRule
 
 # Rules are settings that become part of the query, not data to be joined.
@@ -31,16 +32,20 @@ class DataFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.root = Location(spark, path)
+        self._delivered: dict[TableSpec, DataFrame] = {}
 
     def delivered(self, spec: TableSpec) -> DataFrame:
         """A table as delivered (`raw_<name>.parquet`). An absent optional table has no rows."""
-        name = f"raw_{spec.name}"
-        if spec.optional and not self._place(name).exists():
-            return no_rows(self.spark, spec.schema)
-        return self.spark.read.parquet(self._require(name).path)
+        if spec not in self._delivered:
+            name = f"raw_{spec.name}"
+            absent = spec.optional and not self._place(name).exists()
+            rows = no_rows(self.spark, spec.schema) if absent else self.spark.read.parquet(self._require(name).path)
+            self._delivered[spec] = rows
+        return self._delivered[spec]
 
     def all_delivered(self, specs: Sequence[TableSpec] = TABLES) -> Tables:
-        return {spec: self.delivered(spec) for spec in specs}
+        """The delivered tables. Their files are listed and their footers read at the same time."""
+        return dict(zip(specs, run_together(self.spark, *(partial(self.delivered, spec) for spec in specs))))
 
     def cleaned(self, spec: TableSpec) -> DataFrame:
         """A table in cleaned form: as stored if the folder holds loaded tables, else cleaned on reading."""
@@ -77,14 +82,11 @@ class DataFolder:
 
     def tag_dictionary(self) -> DataFrame:
         """The folder's `kpi_tags` (financial_tag, kpi, priority), or the standard dictionary."""
+        schema = "financial_tag string, kpi string, priority int"
         if self._place("kpi_tags").exists():
-            return self._read("kpi_tags", "financial_tag string, kpi string, priority int")
-        entries = rows_of(
-            {"financial_tag": quoted(tag), "kpi": quoted(kpi), "priority": str(priority)}
-            for kpi, tags in STANDARD_TAGS.items()
-            for priority, tag in enumerate(tags)
-        )
-        return self.spark.range(1, numPartitions=1).select(entries)
+            return self._read("kpi_tags", schema)
+        entries = [(tag, kpi, priority) for kpi, tags in STANDARD_TAGS.items() for priority, tag in enumerate(tags)]
+        return small_table(self.spark, entries, schema)
 
     def tag_rules(self) -> Sequence[TagRule]:
         """The folder's `kpi_rules`, or the standard rules."""

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from quarterbook.catalog import KPI_TABLE_KEY, KPI_TABLE_SCHEMA
 from quarterbook.operators.joins import join_null_safe
 from quarterbook.sources.files import Location
-from quarterbook.sources.workspace import no_rows
+from quarterbook.sources.literals import no_rows
 
 
 @dataclass(frozen=True)
@@ -57,29 +57,29 @@ class Published:
         edition = Edition(base.number + 1, list(folders), stamp)
         (self.root / "_published" / f"{edition.number:012d}.json").create_text(json.dumps(asdict(edition)))
 
-    def replace_with(self, write: Callable[[str], None], stamp: str | None = None) -> None:
+    def replace_with(self, write: Callable[[Location], None], stamp: str | None = None) -> None:
         """Let `write` fill a new folder, then publish that folder as the whole output."""
         base = self.edition()
         name = base.next_name()
-        write((self.root / name).path)
+        write(self.root / name)
         self.publish(base, [name], stamp)
 
-    def path(self, what: str) -> str:
+    def folder(self, what: str) -> Location:
         """The folder last published by `replace_with`; `what` names it in the error if there is none."""
         folders = self.edition().folders
         if not folders:
             raise FileNotFoundError(f"No {what} at {self.root.path}; run the job that writes it first")
-        return (self.root / folders[0]).path
+        return self.root / folders[0]
 
 
 class ReportTable(Published):
     """A Parquet table that each run replaces."""
 
     def replace(self, rows: DataFrame, stamp: str | None = None) -> None:
-        self.replace_with(rows.write.option("compression", "snappy").parquet, stamp)
+        self.replace_with(lambda folder: rows.write.parquet(folder.path, compression="snappy"), stamp)
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("table"))
+        return self.spark.read.parquet(self.folder("table").path)
 
 
 class KeyedTable(Published):

@@ -17,7 +17,6 @@ import zipfile
 import zlib
 from collections.abc import Iterable, Iterator
 from itertools import islice
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -25,6 +24,7 @@ from pyarrow import fs
 BLOCK_BYTES = 32 * 1024
 _COPY_BYTES = 1024 * 1024
 _ROWS_PER_BATCH = 512
+_PATH_ESCAPES = {ord(character): f"%{ord(character):02X}" for character in "%/\\\0"}
 
 # What zipfile raises for damaged, encrypted or unsupported content.
 _UNREADABLE = (
@@ -133,7 +133,7 @@ def _extract_once(system: fs.FileSystem, folder: str, content: bytes) -> list |
 
 def _safe_name(name: str) -> str:
     """A path component that cannot leave its folder, whatever an archive calls its members."""
-    return quote(name, safe=" ") if name.strip(".") else "%" + name
+    return name.translate(_PATH_ESCAPES) if name.strip(".") else "%" + name
 
 
 def _save(system: fs.FileSystem, path: str, source: io.BufferedIOBase) -> tuple[int, str]:

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from quarterbook.catalog import TableSpec
 from quarterbook.sources.files import Location
+from quarterbook.sources.literals import no_rows
 from quarterbook.sources.published import Published
-from quarterbook.sources.workspace import no_rows
 
 MANIFEST = "manifest"
 QUARANTINE = "quarantine"

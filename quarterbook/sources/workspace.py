@@ -62,8 +62,3 @@ class Scratch(Location):
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them until the application ends."""
     return Scratch(rows.sparkSession).keep(rows)
-
-
-def no_rows(spark: SparkSession, schema: str) -> DataFrame:
-    """An empty table that the optimiser knows to be empty."""
-    return spark.range(0).selectExpr(f"inline(CAST(NULL AS ARRAY<STRUCT<{schema}>>))").limit(0)

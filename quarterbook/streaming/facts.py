@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.catalog import FACTS, FILING_DETAILS, FILINGS, KPI_TABLE_KEY
@@ -10,12 +12,14 @@ from quarterbook.operators import facts, integrity
 from quarterbook.operators.cleaning import clean
 from quarterbook.operators.consolidation import Consolidation, derive, one_per_period, spread
 from quarterbook.operators.joins import join_null_safe
+from quarterbook.operators.tag_mapping import telling_labels
 from quarterbook.plans.kpis.stages import consolidation_of
 from quarterbook.session import run_together
 from quarterbook.sources.data_folder import DataFolder
 from quarterbook.sources.files import Location
+from quarterbook.sources.literals import no_rows
 from quarterbook.sources.published import PERIOD_YEAR, KeyedTable, ReportTable, kpi_table
-from quarterbook.sources.workspace import Scratch, no_rows, output_folder
+from quarterbook.sources.workspace import Scratch, materialise, output_folder
 from quarterbook.streaming.drain import drain
 
 DELIVERED_FACTS_SCHEMA = (
@@ -26,7 +30,7 @@ DELIVERED_FACTS_SCHEMA = (
 _QUALITY_COUNTS = ("row_count", "invalid_dates", "invalid_values", "orphan_rows")
 
 _CHOICE_TYPES = {
-    **dict.fromkeys((*facts.FILING_KEY, "kpi"), "string"),
+    **dict.fromkeys((*facts.FILING_KEY, "kpi", "source"), "string"),
     **{name: FILINGS.types[name] for name in FILING_DETAILS},
     **{name: FACTS.types[name] for name in facts.FACT_COLUMNS},
     "priority": "int",
@@ -74,7 +78,7 @@ def upsert_kpis(folder: Location, batch: Consolidation) -> None:
     schema = ", ".join(f"{name} {sql_type}" for name, sql_type in _CHOICE_TYPES.items())
     choices = KeyedTable(folder / "chosen_facts", schema, (*facts.FILING_KEY, "kpi"), PERIOD_YEAR)
     with Scratch(folder.spark) as scratch:
-        chosen = scratch.keep(batch.best_facts.select(*_CHOICE_TYPES))
+        chosen = scratch.keep(facts.best_per_kpi(batch.candidates))
         years = choices.partitions_of(chosen)
         if choices.exists():
             rivals = join_null_safe(choices.read(years), chosen.select(*KPI_TABLE_KEY).distinct(), KPI_TABLE_KEY, "left_semi")
@@ -92,6 +96,12 @@ def stream_kpi_upsert(
     """Keep the stored KPI table equal to a consolidation of all facts so far, and return it."""
     source, folder = DataFolder(spark, data_dir), output_folder(spark, output)
     static = consolidation_of(source)
-    arriving = _arriving_facts(source, files_per_batch).where(facts.WHOLE_COMPANY).drop("footnote")
-    drain(arriving.writeStream.foreachBatch(lambda batch, _: upsert_kpis(folder, static.of_facts(batch))), folder, "kpis")
+    # What does not depend on the facts is worked out once, not for every batch.
+    filings, labels = run_together(
+        spark, lambda: materialise(static.filings), lambda: materialise(telling_labels(static.labels, static.rules))
+    )
+    static = replace(static, filings=filings, labels=labels)
+    arriving = source.stream("raw_num", DELIVERED_FACTS_SCHEMA, files_per_batch)
+    writer = arriving.writeStream.foreachBatch(lambda batch, _: upsert_kpis(folder, static.with_facts(clean(batch, FACTS))))
+    drain(writer, folder, "kpis")
     return kpi_table(folder).read()

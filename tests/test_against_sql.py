@@ -1,4 +1,4 @@
-"""Every job that has a DuckDB statement gives that statement's rows on the sample data."""
+"""Every job that has a DuckDB statement gives that statement's rows."""
 
 from __future__ import annotations
 
@@ -6,15 +6,23 @@ import pytest
 
 from quarterbook import check_sql
 from quarterbook.cli import jobs
+from tests.awkward_data import write_awkward_data
 from tests.compare import AS_IF_LARGE, assert_same_rows, in_duckdb, settings
 
 STATED = [name for name in jobs() if name in check_sql.names()]
 
 
+@pytest.fixture(scope="module")
+def awkward(tmp_path_factory) -> str:
+    return write_awkward_data(tmp_path_factory.mktemp("awkward"))
+
+
 def check(spark, folder, name):
-    found, wanted = jobs()[name](spark, str(folder)), in_duckdb(folder, name)
+    found, wanted = jobs()[name](spark, folder), in_duckdb(folder, name)
     assert found.columns == wanted.columns
     assert_same_rows(found, wanted.fetchall())
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not any(node in plan for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"))
 
 
 @pytest.mark.parametrize("name", STATED)
@@ -23,8 +31,6 @@ def test_sample_data(spark, sample, name):
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_nulls_and_repeats_with_shuffled_joins(spark, data_root, name):
-    if not (data_root / "odd").is_dir():
-        pytest.skip("the sample data has no copy with nulls and repeats")
+def test_awkward_data_with_shuffled_joins(spark, awkward, name):
     with settings(spark, AS_IF_LARGE):
-        check(spark, data_root / "odd", name)
+        check(spark, awkward, name)
