@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from quarterbook.functions.sql import named
+from quarterbook.operators.joins import join_null_safe
 from quarterbook.sources.workspace import Scratch
 
 
@@ -39,7 +40,8 @@ def _large_star(links: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every node, and its other parents too, to its lowest parent."""
     lowest = links.groupBy("node").agg(*named(lowest="min(parent)"))
-    return links.join(lowest, "node").selectExpr("IF(parent = lowest, node, parent) AS node", "lowest AS parent").distinct()
+    relinked = named(node="IF(parent = lowest, node, parent)", parent="lowest")
+    return join_null_safe(links, lowest, ["node"]).select(*relinked).distinct()
 
 
 def identity_groups(mentions: DataFrame) -> DataFrame:

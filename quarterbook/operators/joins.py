@@ -15,7 +15,11 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner, left, semi or anti equi-join in which null matches null. The key comes from the left."""
+    """An inner, left, semi or anti equi-join in which null matches null. The key comes from the left.
+
+    Spark shuffles both sides afresh for such a join. Adaptive execution can therefore split a hot key
+    on the left even when the right is an aggregate on that key, which it cannot in a plain join.
+    """
     other = {name: f"_other_{name}" for name in key}
     same_key = " AND ".join(f"{name} <=> {other_name}" for name, other_name in other.items())
     return left.join(right.withColumnsRenamed(other), F.expr(same_key), how).drop(*other.values())

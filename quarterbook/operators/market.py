@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Mapping, Sequence
+from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -135,12 +136,11 @@ def _by_metric(quarterly: DataFrame, ranked: Sequence[str], looks: Mapping[str,
 
 def _steadiness() -> dict[str, str]:
     values = ["current_value", *_TRAILING]
-    mean = f"(({' + '.join(values)}) / {len(values)})"
-    squares = " + ".join(f"({value} - {mean}) * ({value} - {mean})" for value in values)
-    all_equal = " AND ".join(f"{value} = current_value" for value in _TRAILING)
+    # Summing over pairs needs no mean, so it loses no digits on close values and is exactly 0 on equal ones.
+    squares = " + ".join(f"({one} - {other}) * ({one} - {other})" for one, other in combinations(values, 2))
     return {
         "mean_abs": f"({' + '.join(f'abs({value})' for value in values)}) / {len(values)}",
-        "std_dev": f"IF({all_equal}, 0D, sqrt(({squares}) / {len(values) - 1}))",
+        "std_dev": f"sqrt(({squares}) / {len(values) * (len(values) - 1)})",
     }
 
 

@@ -17,7 +17,7 @@ from quarterbook.sources.literals import small_table
 from quarterbook.sources.workspace import materialise
 
 # A sketch's rank error is at most the row count over this number.
-SKETCH_ACCURACY = 10_000
+SKETCH_ACCURACY = 2_000
 
 # The most rows that are left to one task to sort.
 ROWS_PER_TASK = 1_000_000

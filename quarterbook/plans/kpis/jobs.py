@@ -13,32 +13,41 @@ from quarterbook.plans.kpis.stages import consolidation_of
 from quarterbook.plans.loading.archives import ingest_archives
 from quarterbook.session import run_together
 from quarterbook.sources.data_folder import DataFolder
-from quarterbook.sources.published import KeyedTable, ReportTable, kpi_table
+from quarterbook.sources.files import Location
+from quarterbook.sources.published import KeyedTable, Published, ReportTable, kpi_table
 from quarterbook.sources.warehouse import Warehouse
 from quarterbook.sources.workspace import Scratch, materialise, output_folder
 
 log = logging.getLogger(__name__)
 
 
-def _store_kpis(source: DataFolder, settings: DataFolder, table: KeyedTable, stamp: str | None = None) -> None:
-    """Replace the table with a consolidation's rows, unless there are none, and report on the run."""
-    with Scratch(table.spark) as scratch:
-        filing_kpis = scratch.keep(consolidation_of(source, settings).filing_kpis)
+def _store_kpis(source: DataFolder, settings: DataFolder, folder: Location, stamp: str | None = None) -> None:
+    """Replace the folder's KPI table and its `consolidation_report`, unless no quarter yields a row."""
+    spark = folder.spark
+    run = consolidation_of(source, settings)
+    inventory = integrity.quarter_inventory(source.all_cleaned())
+    with Scratch(spark) as scratch:
+        filing_kpis, quarters = run_together(spark, lambda: scratch.keep(run.filing_kpis), inventory.collect)
+        skipped = {row.quarter: row.status for row in sorted(quarters) if row.status != "ready"}
+        if skipped:
+            log.warning("Folders left out of the consolidation: %s", skipped)
         if filing_kpis.isEmpty():
             log.warning("No quarter yields any KPI; nothing is written")
-        else:
-            table.replace(consolidation.one_per_period(filing_kpis), stamp)
-        if log.isEnabledFor(logging.INFO):
-            for skipped in sorted(integrity.quarter_inventory(source.all_cleaned()).where("status != 'ready'").collect()):
-                log.info("Skipped folder %s: %s", skipped.quarter, skipped.status)
-            log.info("Consolidated: %s", consolidation.summarise(filing_kpis).first().asDict())
+            return
+
+        def report() -> None:
+            findings = {**consolidation.summarise(filing_kpis).first().asDict(), "skipped_folders": skipped}
+            log.info("Consolidated: %s", findings)
+            Published(folder / "consolidation_report").replace_with(lambda new: (new / "report.json").create_json(findings))
+
+        run_together(spark, lambda: kpi_table(folder).replace(consolidation.one_per_period(filing_kpis), stamp), report)
 
 
 def consolidate_kpis(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Turn all quarters into the stored KPI table, one row per company and period, and return it."""
-    source, table = DataFolder(spark, data_dir), kpi_table(output_folder(spark, output))
-    _store_kpis(source, source, table)
-    return table.read()
+    source, folder = DataFolder(spark, data_dir), output_folder(spark, output)
+    _store_kpis(source, source, folder)
+    return kpi_table(folder).read()
 
 
 def archives_to_kpis(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -49,8 +58,11 @@ def archives_to_kpis(spark: SparkSession, data_dir: str, output: str | None = No
     source, folder = DataFolder(spark, data_dir), output_folder(spark, output)
     ingest_archives(spark, data_dir, folder.path)
     loaded = DataFolder(spark, folder.path)
-    loads = str(Warehouse(folder).edition().stamp)
+    loads = Warehouse(folder).edition().stamp
     verdicts, table = ReportTable(folder / "integrity"), kpi_table(folder)
+    if loads is None:
+        log.warning("No archive has been delivered to %s", data_dir)
+        return table.read()
 
     def check() -> None:
         if not verdicts.made_from(loads):
@@ -61,7 +73,7 @@ def archives_to_kpis(spark: SparkSession, data_dir: str, output: str | None = No
     def consolidate() -> None:
         stamp = f"{loads} {source.fingerprint('kpi_tags', 'kpi_rules')}"
         if not table.made_from(stamp):
-            _store_kpis(loaded, source, table, stamp)
+            _store_kpis(loaded, source, folder, stamp)
 
     run_together(spark, check, consolidate)
     return table.read()

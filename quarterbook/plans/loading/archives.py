@@ -27,28 +27,39 @@ log = logging.getLogger(__name__)
 BACKFILL_CUTOFF = datetime(2025, 1, 1, tzinfo=timezone.utc)
 
 
+def _pending(
+    deliveries: DataFrame, warehouse: Warehouse, specs: Sequence[TableSpec], scratch: Scratch
+) -> DataFrame | None:
+    """The archives with the `tables` that the manifest does not list for them yet, or None if there are none."""
+    wanted = archives.wanting(deliveries, specs)
+    if not warehouse.exists():
+        return None if wanted.isEmpty() else wanted
+    # This is worked out without reading any archive's content.
+    done = warehouse.records(MANIFEST).groupBy("archive_id").agg(*named(done="collect_set(table_name)"))
+    left_to_do = named(tables="coalesce(array_except(tables, done), tables)")
+    todo = wanted.join(done, "archive_id", "left").select("archive_id", "received_at", *left_to_do)
+    todo = scratch.keep(todo.where("size(tables) > 0"))
+    (earliest,) = todo.selectExpr("unix_micros(min(received_at))").first()
+    if earliest is None:
+        return None
+    # The filter reaches the scan, which can then skip the files of older deliveries.
+    recent = deliveries.where(f"received_at >= timestamp_micros({earliest})")
+    return recent.join(todo.drop("received_at"), "archive_id")
+
+
 def load_archives(deliveries: DataFrame, warehouse: Warehouse, specs: Sequence[TableSpec] = TABLES) -> str | None:
     """Load the members of `zip_deliveries` that the warehouse's manifest does not list yet.
 
-    Each archive is inflated once. Tables, quarantine, validation report and manifest are then
-    written side by side and published together. Returns the load's name, or None if nothing was new.
+    The archives are inflated into a table of blocks. From that, the cleaned tables, quarantine,
+    validation report and manifest are written side by side and published together. Returns the
+    load's name, or None if nothing was new.
     """
     load = Load(warehouse)
     with Scratch(warehouse.spark) as scratch:
-        pending = archives.wanting(deliveries, specs)
-        if warehouse.exists():
-            # What is left to do is worked out on ids alone, so finished archives are never shuffled.
-            done = warehouse.records(MANIFEST).groupBy("archive_id").agg(*named(done="collect_set(table_name)"))
-            still_wanted = named(tables="coalesce(array_except(tables, done), tables)")
-            todo = pending.join(done, "archive_id", "left").select("archive_id", *still_wanted).where("size(tables) > 0")
-            todo = scratch.keep(todo)
-            pending = deliveries.join(todo, "archive_id")
-        else:
-            todo = pending
-        if todo.isEmpty():
+        pending = _pending(deliveries, warehouse, specs, scratch)
+        if pending is None:
             log.info("No archive is waiting to be loaded")
             return None
-
         blocks = scratch.keep(archives.member_blocks(pending), partition_by="table_name")
         delivered = {spec: archives.table_rows(blocks, spec) for spec in specs}
 
@@ -57,8 +68,8 @@ def load_archives(deliveries: DataFrame, warehouse: Warehouse, specs: Sequence[T
 
         run_together(
             warehouse.spark,
-            *(partial(store, spec) for spec in specs),
             lambda: load.add_records(VALIDATION, validate(delivered)),
+            *(partial(store, spec) for spec in specs),
             lambda: load.add_records(QUARANTINE, archives.malformed_lines(blocks)),
             lambda: load.add_records(MANIFEST, archives.manifest(blocks)),
         )
@@ -146,7 +157,8 @@ def archive_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_archive_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read cleaned facts straight from the archives, across old and new column layouts."""
-    rows = archives.table_rows(_blocks(spark, data_dir, [FACTS]), FACTS)
+    # Rebalancing the blocks spreads the lines of a very large archive over all tasks.
+    rows = archives.table_rows(_blocks(spark, data_dir, [FACTS]).hint("rebalance"), FACTS)
     return clean(rows, FACTS, keep=("archive_id", "quarter")).select("archive_id", "quarter", *FACTS.columns)
 
 

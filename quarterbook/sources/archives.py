@@ -27,10 +27,11 @@ _REQUIRED = choose("table_name", {spec.name: f"array({quoted_list(spec.required)
 
 
 def zip_deliveries(files: DataFrame, quarter: str | None = None) -> DataFrame:
-    """The delivered files named `<quarter>.zip`, as (archive_id, quarter, content)."""
+    """The delivered files named `<quarter>.zip`, as (archive_id, quarter, received_at, content)."""
     name = F.col("file_name")
     wanted = name.endswith(".zip") if quarter is None else name == f"{quarter}.zip"
-    return files.where(wanted).selectExpr("archive_id", "left(file_name, length(file_name) - 4) AS quarter", "content")
+    stem = named(quarter="left(file_name, length(file_name) - 4)")
+    return files.where(wanted).select("archive_id", *stem, "received_at", "content")
 
 
 def wanting(archives: DataFrame, specs: Sequence[TableSpec] = TABLES) -> DataFrame:

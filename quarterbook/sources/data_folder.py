@@ -27,12 +27,13 @@ MOST_RULES = 2_000
 
 
 class DataFolder:
-    """The tables of one folder, on any file system that Spark can read."""
+    """The tables of one folder. Each delivered table is listed once, so a job sees one state of it."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.root = Location(spark, path)
         self._delivered: dict[TableSpec, DataFrame] = {}
+        self._cleaned: dict[TableSpec, DataFrame] = {}
 
     def delivered(self, spec: TableSpec) -> DataFrame:
         """A table as delivered (`raw_<name>.parquet`). An absent optional table has no rows."""
@@ -53,9 +54,14 @@ class DataFolder:
 
     def all_cleaned(self, specs: Sequence[TableSpec] = TABLES) -> Tables:
         warehouse = Warehouse(self.root)
-        if warehouse.exists():
-            return {spec: warehouse.table(spec).select(*spec.columns, "quarter") for spec in specs}
-        return {spec: clean(rows, spec) for spec, rows in self.all_delivered(specs).items()}
+        is_loaded = warehouse.exists()
+
+        def read(spec: TableSpec) -> DataFrame:
+            return warehouse.table(spec).select(*spec.columns, "quarter") if is_loaded else clean(self.delivered(spec), spec)
+
+        unread = [spec for spec in specs if spec not in self._cleaned]
+        self._cleaned.update(zip(unread, run_together(self.spark, *(partial(read, spec) for spec in unread))))
+        return {spec: self._cleaned[spec] for spec in specs}
 
     def archives(self) -> DataFrame:
         """The delivered files: the `quarter_zips` table, or else every zip file below the folder."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import SparkSession
@@ -45,21 +46,21 @@ class Location:
         found = system.globStatus(path)
         return found[len(found) - 1].getPath().getName() if found else None
 
-    def read_text(self) -> str:
+    def read_json(self) -> dict:
         system, path = self._open()
         stream = system.open(path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return json.loads(bytes(stream.readAllBytes()))
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> None:
+    def create_json(self, content: dict) -> None:
         """Create a small file that appears whole or not at all, and never replaces another."""
         system, path = self._open()
         _, draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}.draft")._open()
         stream = system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(json.dumps(content, indent=1).encode())
         finally:
             stream.close()
         if system.exists(path) or not system.rename(draft, path):

@@ -7,7 +7,6 @@ leaves the earlier output in force, and nothing is ever overwritten or deleted.
 
 from __future__ import annotations
 
-import json
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
@@ -44,7 +43,7 @@ class Published:
     def edition(self) -> Edition:
         """The edition in force; number 0 when nothing has been published."""
         name = (self.root / "_published").last_name("*.json")
-        return Edition(**json.loads((self.root / "_published" / name).read_text())) if name else Edition()
+        return Edition(**(self.root / "_published" / name).read_json()) if name else Edition()
 
     def exists(self) -> bool:
         return self.edition().number > 0
@@ -55,7 +54,7 @@ class Published:
     def publish(self, base: Edition, folders: Sequence[str], stamp: str | None = None) -> None:
         """Make the folders the successor of `base`. Fails if another run published one first."""
         edition = Edition(base.number + 1, list(folders), stamp)
-        (self.root / "_published" / f"{edition.number:012d}.json").create_text(json.dumps(asdict(edition)))
+        (self.root / "_published" / f"{edition.number:012d}.json").create_json(asdict(edition))
 
     def replace_with(self, write: Callable[[Location], None], stamp: str | None = None) -> None:
         """Let `write` fill a new folder, then publish that folder as the whole output."""
