@@ -30,4 +30,5 @@ def statement(name: str) -> str:
             steps[step] = text
 
     add(name)
-    return "WITH RECURSIVE " + ",\n".join(f"{step} AS (\n{text})" for step, text in steps.items()) + f"\nSELECT * FROM {name}"
+    definitions = ",\n".join(f"{step} AS (\n{text})" for step, text in steps.items())
+    return f"WITH RECURSIVE {definitions}\nSELECT * FROM {name}"

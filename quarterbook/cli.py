@@ -49,6 +49,7 @@ _OPTION_HELP = {
     "table": "only this table: sub, num, tag or pre",
     "company": "only the company of exactly this name",
     "text": "search for this text instead of the folder's name_searches",
+    "pattern": "search for this regular expression instead",
     "statistics": "output folder of an earlier company_missingness",
     "metric": "only this ranking metric",
     "current": "only this quarter, such as 2022Q3",

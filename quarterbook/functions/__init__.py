@@ -2,6 +2,6 @@
 
 Each function takes SQL text (usually a column name) and returns SQL text for `selectExpr`,
 `where` or `expr`. A wide projection then reaches the JVM in one call instead of one call per
-operator, and everything stays inside whole-stage code generation. Values that come from users or
-from the data never pass through these helpers; operators hand them to Spark as literals.
+operator, and everything stays inside whole-stage code generation. Text values enter a formula only
+through `sql.quoted`.
 """

@@ -38,6 +38,16 @@ def export_file(name: str) -> str:
     return f"concat(replace(lower({name}), ' ', '_'), '_financial_report.csv')"
 
 
+def website(name: str) -> str:
+    """A guess at the company's web address from its first word."""
+    return f"concat('https://www.', {first_word(name)}, '.com')"
+
+
+def registry_link(company_id: str) -> str:
+    """The company's page in the public register of filings."""
+    return f"concat('https://www.sec.gov/cgi-bin/browse-edgar?action=getcompany&CIK=', {company_id})"
+
+
 def contains_any(text: str, parts: Iterable[str]) -> str:
     """Whether any of the upper-case parts occurs anywhere in the upper-cased text."""
     return "(" + " OR ".join(f"contains(upper({text}), {quoted(part)})" for part in parts) + ")"

@@ -72,7 +72,9 @@ def timelines(kpis: DataFrame, compared: Sequence[str] = KPIS) -> DataFrame:
     """
     whole_company = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
     # An undated row sorts after the oldest period, but is not that period's predecessor.
-    earlier = {name: f"lead(IF({_DATED}, {name}, NULL)) OVER ({_NEWEST_FIRST})" for name in ("report_period", *compared)}
+    earlier = {
+        name: f"lead(IF({_DATED}, {name}, NULL)) OVER ({_NEWEST_FIRST})" for name in ("report_period", *compared)
+    }
     context = named(
         seen=f"bit_or(present) OVER ({_NEWEST_FIRST} {whole_company})",
         is_latest=f"row_number() OVER ({_NEWEST_FIRST}) = 1",

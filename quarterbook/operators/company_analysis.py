@@ -52,7 +52,11 @@ GROWTH_METRICS = (
 
 CHARTS = {
     "income": {"revenue": "revenue", "gross_profit": "gross_profit", "net_income": "net_income"},
-    "cash": {"operating_cash_flow": "operating_cash_flow", "capex_outflow": f"0 - {or_zero('capex')}", "fcf": FREE_CASH_FLOW},
+    "cash": {
+        "operating_cash_flow": "operating_cash_flow",
+        "capex_outflow": f"0 - {or_zero('capex')}",
+        "fcf": FREE_CASH_FLOW,
+    },
     "capital": {"total_liabilities": "total_liabilities", "equity": "equity"},
 }
 
@@ -228,6 +232,8 @@ def scorecard(assessed: DataFrame) -> DataFrame:
         fcf_conversion=percentage("fcf_conversion_pct"),
         accruals=percentage("accrual_pct", decimals=2, plus=True),
         roe=percentage("nullif(roe_pct, 0)", decimals=2),
+        website=names.website("company_name"),
+        registry_link=names.registry_link("company_id"),
     )
     return assessed.select("company_name", "company_id", "form_type", "report_period", *texts)
 

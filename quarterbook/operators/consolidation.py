@@ -22,7 +22,7 @@ from quarterbook.catalog import (
 from quarterbook.functions.arithmetic import or_zero
 from quarterbook.functions.finance import PRESENT_KPIS
 from quarterbook.functions.names import contains_any
-from quarterbook.functions.sql import named, quoted
+from quarterbook.functions.sql import first_name_where, named, quoted
 from quarterbook.operators import facts, tag_mapping
 from quarterbook.operators.cleaning import Tables
 from quarterbook.operators.facts import FILING_KEY
@@ -48,10 +48,11 @@ _FORM_RANKS = {0: ("10-K", "20-F"), 1: ("10-Q",), 2: ("6-K",), 4: ("8-K",)}
 _OTHER_FORM_RANK = 3
 
 _FORM_BRANCHES = " ".join(f"WHEN {contains_any('form_type', forms)} THEN {rank}" for rank, forms in _FORM_RANKS.items())
-_STANDING = {"kpi_count": f"bit_count({PRESENT_KPIS})", "form_rank": f"CASE {_FORM_BRANCHES} ELSE {_OTHER_FORM_RANK} END"}
+_FORM_RANK = f"CASE {_FORM_BRANCHES} ELSE {_OTHER_FORM_RANK} END"
+_KPI_COUNT = f"bit_count({PRESENT_KPIS})"
 
 # Of two filings for one period, the one with the greater merit is kept.
-_MERIT = f"struct({_STANDING['kpi_count']} AS kpi_count, -{_STANDING['form_rank']} AS form, filing_id)"
+_MERIT = f"struct({_KPI_COUNT} AS kpi_count, -{_FORM_RANK} AS form, filing_id)"
 
 
 def spread(scored: DataFrame, with_sources: bool = False) -> DataFrame:
@@ -83,7 +84,8 @@ def one_per_period(filing_kpis: DataFrame) -> DataFrame:
 
 def rank_within_period(filing_kpis: DataFrame) -> DataFrame:
     """Every filing's place among its company period's filings, and which one `one_per_period` keeps."""
-    entrants = filing_kpis.select(*FILING_KEY, *KPI_TABLE_KEY, "form_type", *named(_STANDING))
+    standing = named(kpi_count=_KPI_COUNT, form_rank=_FORM_RANK)
+    entrants = filing_kpis.select(*FILING_KEY, *KPI_TABLE_KEY, "form_type", *standing)
     # All unnamed filers of a period form one group, so groups are not assumed to be small.
     order = ["kpi_count", "form_rank", "filing_id", "quarter"]
     ranked = number_rows(entrants, KPI_TABLE_KEY, order, descending=["kpi_count", "filing_id"])
@@ -108,7 +110,7 @@ def summarise(filing_kpis: DataFrame) -> DataFrame:
 def merge_actions(stored: DataFrame, new: DataFrame) -> DataFrame:
     """The new rows with their `action`: 'inserted', 'replaced', or 'kept' where the stored row is as good."""
     rivals = stored.select(*KPI_TABLE_KEY, *named(stored_merit=_MERIT))
-    action = f"CASE WHEN stored_merit IS NULL THEN 'inserted' WHEN {_MERIT} > stored_merit THEN 'replaced' ELSE 'kept' END"
+    action = first_name_where({"inserted": "stored_merit IS NULL", "replaced": f"{_MERIT} > stored_merit"}, "kept")
     return join_null_safe(new, rivals, KPI_TABLE_KEY, "left").select(*KPI_TABLE_COLUMNS, *named(action=action))
 
 

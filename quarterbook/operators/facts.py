@@ -29,7 +29,8 @@ def unique_filings(filings: DataFrame) -> DataFrame:
     """One record per quarter and filing, the one filed and accepted last, with its number of `copies`."""
     newest_first = ["-unix_date(filing_date)", "-unix_micros(accepted)"]
     nulls_last = ", ".join(f"{key} IS NULL, {key}" for key in (*newest_first, *_RECORD_TIE_BREAKERS))
-    chosen = filings.groupBy(*FILING_KEY).agg(*named(record=f"min(struct({nulls_last}, filing_date))", copies="count(*)"))
+    summary = named(record=f"min(struct({nulls_last}, filing_date))", copies="count(*)")
+    chosen = filings.groupBy(*FILING_KEY).agg(*summary)
     return chosen.select(*FILING_KEY, *(f"record.{name}" for name in (*FILING_DETAILS, "filing_date")), "copies")
 
 
@@ -76,4 +77,5 @@ def per_filing(facts: DataFrame, *more_keys: str) -> GroupedData:
 def best_per_kpi(scored: DataFrame) -> DataFrame:
     """The one fact that supplies each KPI of each filing. Choosing again among earlier choices is sound."""
     chosen = [f"best.{name}" for name in (*FACT_COLUMNS, "priority", "source", "span_score")]
-    return per_filing(scored, "kpi").agg(*named(best=f"min({FACT_RANK})")).select(*FILING_KEY, *FILING_DETAILS, "kpi", *chosen)
+    choices = per_filing(scored, "kpi").agg(*named(best=f"min({FACT_RANK})"))
+    return choices.select(*FILING_KEY, *FILING_DETAILS, "kpi", *chosen)

@@ -29,7 +29,8 @@ def _row_counts(tables: Tables, key: Sequence[str]) -> DataFrame:
 
 def quarter_inventory(tables: Tables) -> DataFrame:
     """Every quarter with its row counts, and whether consolidation finds it 'ready', 'incomplete' or 'ignored'."""
-    status = first_name_where({"ignored": f"NOT {PROPER_QUARTER}", "incomplete": "sub_rows = 0 OR num_rows = 0"}, "ready")
+    obstacles = {"ignored": f"NOT {PROPER_QUARTER}", "incomplete": "sub_rows = 0 OR num_rows = 0"}
+    status = first_name_where(obstacles, otherwise="ready")
     counts = _row_counts(tables, ["quarter"])
     return counts.select("quarter", *named(status=status), *counts.columns[1:])
 

@@ -188,7 +188,10 @@ def _entrants(kpis: DataFrame, metric: str | None, current: str | None, prior: s
 
 
 def _leaders(entrants: DataFrame) -> DataFrame:
-    return top_rows(entrants, ["quarter_label", "metric", "board"], "standing, company_name", BOARD_SIZE)
+    # Every entrant is sorted by its board, and one number compares faster than three texts.
+    metric_no = f"array_position(array({quoted_list(RANKING_METRICS)}), metric)"
+    board_no = named(board_no=f"(quarter_no * {len(RANKING_METRICS)} + {metric_no}) * 2 + int(board = 'rising')")
+    return top_rows(entrants.select("*", *board_no), ["board_no"], "standing, company_name", BOARD_SIZE)
 
 
 def boards(
@@ -208,7 +211,8 @@ def matrix(
 ) -> DataFrame:
     """All metrics of one quarter's board leaders, by default the latest's, as cells with a text and a tone."""
     entrants = _entrants(kpis, metric, current, prior)
-    leaders = _leaders(entrants if current else entrants.where("recency = 1")).withColumnRenamed("metric", "rank_metric")
+    one_quarter = entrants if current else entrants.where("recency = 1")
+    leaders = _leaders(one_quarter).withColumnRenamed("metric", "rank_metric")
     values = {**{name: name for name in METRICS}, "delta": "score"}
     cells = (
         leaders.select("*", *named(short_name=short_name("company_name")))
@@ -229,3 +233,13 @@ def matrix(
     tone = first_name_where({"good": f"{lean} > 0", "bad": f"{lean} < 0"}, otherwise="neutral")
     columns = "rank_metric", "board", "position", "metric", "company_name", "short_name", "value"
     return cells.select(*columns, *named(display=display, tone=tone))
+
+
+def matrix_table(cells: DataFrame) -> DataFrame:
+    """The cells of a `matrix` as printed: one line per metric, led by the short names, and one column per place."""
+    lines = ("company", "delta", *METRICS)
+    texts = rows_of([{"line": "metric", "text": "display"}, {"line": "'company'", "text": "short_name"}])
+    places = [f"place_{position}" for position in range(1, BOARD_SIZE + 1)]
+    line_no = named(line_no=f"int(array_position(array({quoted_list(lines)}), line))")
+    long = cells.select("rank_metric", "board", *named(place="concat('place_', position)"), texts)
+    return long.groupBy("rank_metric", "board", *line_no, "line").pivot("place", places).agg(F.max("text"))

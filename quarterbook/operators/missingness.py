@@ -13,6 +13,7 @@ from quarterbook.functions.parsing import strip
 from quarterbook.functions.sql import first_name_where, named, names_where, quoted, rows_of
 from quarterbook.operators.companies import TOO_MANY_MISSING
 from quarterbook.operators.ranking import top_rows
+from quarterbook.sources.literals import small_table
 
 STATISTICS_SCHEMA = (
     "company_name string, total_filings bigint, fully_missing_kpis_count int, "
@@ -57,7 +58,7 @@ def _grouped_by_missing(totals: DataFrame, counts: Sequence[int], limit: int | N
     """The companies that never report that many KPIs, or the first of each count by name, with `group_size`."""
     group = "fully_missing_kpis_count"
     companies = totals.select("company_name", "total_filings", group).where(F.col(group).isin(*counts))
-    # At most one row for each possible count.
+    # At most one row for each possible count. Using `total_filings` lets this side reuse the other's shuffle.
     sizes = F.broadcast(companies.groupBy(group).agg(*named(group_size="count_if(total_filings > 0)")))
     if limit is None:
         return companies.join(sizes, group)
@@ -74,7 +75,8 @@ def empty_companies(totals: DataFrame) -> DataFrame:
 def sparse_companies(totals: DataFrame, limit: int = 10) -> DataFrame:
     """The ineligible companies grouped by how many KPIs they lack, with the first of each group by name."""
     found = _grouped_by_missing(totals, range(TOO_MANY_MISSING, len(KPIS) + 1), limit)
-    return found.select("fully_missing_kpis_count", "position", "company_name", "total_filings", "group_size", "not_shown")
+    columns = "fully_missing_kpis_count", "position", "company_name", "total_filings", "group_size", "not_shown"
+    return found.select(*columns)
 
 
 def complete_companies(totals: DataFrame, limit: int = 30) -> DataFrame:
@@ -92,7 +94,8 @@ def search(totals: DataFrame, searches: DataFrame, limit: int = 15) -> DataFrame
     """
     asked = searches.select("search_id", *named(needle=f"upper({strip('search_text')})"))
     needles = asked.select("needle", *named(gram=f"left(needle, {_GRAM_LENGTH})")).distinct()
-    pieces = ", ".join(f"regexp_extract_all(haystack, '(?s)(?=(.{{{size}}}))', 1)" for size in range(1, _GRAM_LENGTH + 1))
+    sizes = range(1, _GRAM_LENGTH + 1)
+    pieces = ", ".join(f"regexp_extract_all(haystack, '(?s)(?=(.{{{size}}}))', 1)" for size in sizes)
     matches = (
         totals.select("company_name", "total_filings", *named(haystack="upper(company_name)"))
         .select("*", *named(gram=f"explode(array_distinct(concat(array(''), {pieces})))"))
@@ -100,6 +103,17 @@ def search(totals: DataFrame, searches: DataFrame, limit: int = 15) -> DataFrame
         .where("contains(haystack, needle)")
         .select("needle", "company_name", "total_filings")
     )
+    return _answers(asked, matches, limit)
+
+
+def search_pattern(totals: DataFrame, pattern: str, limit: int = 15) -> DataFrame:
+    """Like `search`, for one regular expression that is looked for anywhere in the name, ignoring case."""
+    asked = small_table(totals.sparkSession, [(1, pattern)], "search_id bigint, needle string")
+    matches = totals.where(F.col("company_name").rlike(f"(?iu){pattern}")).withColumn("needle", F.lit(pattern))
+    return _answers(asked, matches, limit)
+
+
+def _answers(asked: DataFrame, matches: DataFrame, limit: int) -> DataFrame:
     counts = matches.groupBy("needle").agg(*named(matches="count(*)"))
     answers = top_rows(matches, ["needle"], "company_name", limit).join(counts, "needle")
     return asked.join(answers, "needle", "left").select(

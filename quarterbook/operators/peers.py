@@ -52,5 +52,6 @@ def compare(kpis: DataFrame, requests: DataFrame, preferred_peers: Sequence[str]
     metrics = rows_of(
         {"metric": quoted(name), "focus_value": f"focus.{name}", "peer_value": f"peer.card.{name}"} for name in COMPARED
     )
-    answers = pairs.where("peer IS NOT NULL").select("request_id", "focus_name", *named(peer_name="peer.company_name"), metrics)
+    chosen = named(peer_name="peer.company_name")
+    answers = pairs.where("peer IS NOT NULL").select("request_id", "focus_name", *chosen, metrics)
     return answers.select("request_id", "metric", "focus_name", "peer_name", "focus_value", "peer_value")

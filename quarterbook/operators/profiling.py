@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from quarterbook.catalog import TableSpec
@@ -11,6 +9,7 @@ from quarterbook.functions.arithmetic import clamp
 from quarterbook.functions.sql import first_name_where, named, quoted, quoted_list, record, rows_of
 from quarterbook.operators.cleaning import NULL_TOKENS, Tables, standard_name
 from quarterbook.operators.joins import union_all
+from quarterbook.sources.literals import small_table
 
 # A sketch of 2**14 registers has a standard error of 0.8% and takes at most 16 KB.
 _SKETCH_BITS = 14
@@ -76,12 +75,12 @@ def approximate_cardinality(cleaned: Tables) -> DataFrame:
 
     def sketches(spec: TableSpec, rows: DataFrame) -> DataFrame:
         # Sketching hashes lets one kind of sketch serve every type and count empty text as a value.
-        sketch = {name: f"hll_sketch_agg(nvl2({name}, xxhash64({name}), NULL), {_SKETCH_BITS})" for name in spec.columns}
+        hashes = {name: f"nvl2({name}, xxhash64({name}), NULL)" for name in spec.columns}
         shards = rows.select("*", *named(shard=f"spark_partition_id() % {_SKETCH_MERGE_TASKS}")).groupBy("shard")
         partial = shards.agg(
             *named(row_count="count(*)"),
             *named({f"{name}_values": f"count({name})" for name in spec.columns}),
-            *named({f"{name}_sketch": formula for name, formula in sketch.items()}),
+            *named({f"{name}_sketch": f"hll_sketch_agg({hashed}, {_SKETCH_BITS})" for name, hashed in hashes.items()}),
         )
         columns = rows_of(
             {"column_name": quoted(name), "value_count": f"{name}_values", "sketch": f"{name}_sketch"}
@@ -89,10 +88,11 @@ def approximate_cardinality(cleaned: Tables) -> DataFrame:
         )
         return partial.select(*named(table_name=quoted(spec.name)), "row_count", columns)
 
-    spark = next(iter(cleaned.values())).sparkSession
-    every_column = spark.range(1, numPartitions=1).select(
-        rows_of({"table_name": quoted(spec.name), "column_name": quoted(name)} for spec in cleaned for name in spec.columns),
-        *named(row_count="0L", value_count="0L", sketch="binary(NULL)"),
+    # Starting every column from nothing gives the columns of an empty table their rows too.
+    every_column = small_table(
+        next(iter(cleaned.values())).sparkSession,
+        [(spec.name, name, 0, 0, None) for spec in cleaned for name in spec.columns],
+        "table_name string, column_name string, row_count bigint, value_count bigint, sketch binary",
     )
     measures = named(
         row_count="sum(row_count)",
@@ -122,7 +122,8 @@ def integer_ranges(cleaned: Tables) -> DataFrame:
         columns = rows_of(
             {"column_name": quoted(name), "min_value": f"{name}_min", "max_value": f"{name}_max"} for name in integers
         )
-        return rows.groupBy("quarter").agg(*named(ends)).select(*named(table_name=quoted(spec.name)), "quarter", columns)
+        quarters = rows.groupBy("quarter").agg(*named(ends))
+        return quarters.select(*named(table_name=quoted(spec.name)), "quarter", columns)
 
     all_ranges = union_all(ranges(spec, rows) for spec, rows in cleaned.items())
     return all_ranges.select("*", *named(storage_type=_smallest_integer_type("min_value", "max_value")))

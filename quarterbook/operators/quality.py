@@ -18,6 +18,7 @@ from quarterbook.functions.sql import bit_mask, choose, lookup, named, quoted, q
 from quarterbook.operators.cleaning import Tables, clean, cleaning_formulas, converted, standardise
 from quarterbook.operators.facts import WHOLE_COMPANY
 from quarterbook.operators.joins import union_all
+from quarterbook.sources.workspace import materialise
 
 _PER_QUARTER = ("table_name", "quarter")
 _STAGES = ("before", "after")
@@ -123,11 +124,17 @@ def summary(delivered: Tables) -> DataFrame:
 
 
 def repeated_fact_keys(facts: DataFrame) -> DataFrame:
-    """Business keys held by several cleaned facts. More than one whole-company value means a conflict."""
+    """Business keys held by several cleaned facts. More than one whole-company value means a conflict.
+
+    Most keys occur once. Counting bare hashes first spares those facts the exact grouping.
+    """
     key = ("quarter", *FACTS.business_key)
+    hashed = facts.select("*", *named(key_hash=f"xxhash64({', '.join(key)})"))
+    repeated = materialise(hashed.groupBy("key_hash").count().where("count > 1").select("key_hash"))
     rest = _fingerprint("rest", [name for name in FACTS.columns if name not in key])
     variant = named(rest, own_value=f"IF({WHOLE_COMPANY}, reported_value, NULL)")
-    per_row = facts.groupBy(*key, *variant).agg(*named(repeats="count(*)"))
+    suspects = hashed.select("key_hash", *key, *variant).join(repeated, "key_hash")
+    per_row = suspects.groupBy(*key, *rest, "own_value").agg(*named(repeats="count(*)"))
     counts = named(copies="sum(repeats)", distinct_rows="count(*)", whole_company_values="count(DISTINCT own_value)")
     return per_row.groupBy(*key).agg(*counts).where("copies > 1")
 
@@ -148,10 +155,12 @@ def invalid_values(delivered: Tables) -> DataFrame:
             for (kind, name), condition in _unreadable(standard, spec).items()
         }
         counts = standard.groupBy("quarter").agg(*named(results))
-        return counts.selectExpr(f"{quoted(spec.name)} AS table_name", "quarter", f"inline(array({', '.join(results)}))")
+        long = f"inline(array({', '.join(results)}))"
+        return counts.selectExpr(f"{quoted(spec.name)} AS table_name", "quarter", long)
 
-    checked = {spec: rows for spec, rows in _standardised(delivered).items() if spec.checked_dates + spec.checked_numbers}
-    return union_all(check(spec, rows) for spec, rows in checked.items()).select("*", *named(passed="invalid_count = 0"))
+    checked = [spec for spec in delivered if spec.checked_dates or spec.checked_numbers]
+    reports = union_all(check(spec, standardise(delivered[spec], spec)) for spec in checked)
+    return reports.select("*", *named(passed="invalid_count = 0"))
 
 
 def categorical_profile(delivered: Tables, threshold: float = 0.5) -> DataFrame:

@@ -86,7 +86,9 @@ def describe(rows: DataFrame, columns: Sequence[str], rows_per_task: int = ROWS_
     banded = []
     for name, found in first_pass.asDict().items():
         low, high = (f"double('{edge!r}')" for edge in found.band or (0, 0))
-        banded.append({"column_name": quoted(name), "value_count": f"{found.value_count}L", "value": clamp(name, low, high)})
+        banded.append(
+            {"column_name": quoted(name), "value_count": f"{found.value_count}L", "value": clamp(name, low, high)}
+        )
     values = rows.select(rows_of(banded)).where("value IS NOT NULL")
     band = values.groupBy("column_name", "value_count", "value").agg(*named(copies="count(*)"))
     if max(found.value_count for found in first_pass) * 4 * margin <= rows_per_task:

@@ -6,13 +6,13 @@ Rules are compiled into literal patterns and run once per distinct text, never p
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.functions.sql import named, quoted, quoted_list, record
-from quarterbook.operators.joins import union_all
+from quarterbook.functions.sql import choose, named, quoted, quoted_list
 from quarterbook.standard_tags import TagRule
 
 TAG_KEY = ["quarter", "financial_tag"]
@@ -31,11 +31,19 @@ def _finds(pattern: str) -> str:
     return f"text RLIKE {quoted('(?id)' + pattern)}"
 
 
+def _might_find(pattern: str) -> str:
+    """A substring test on `lower_text` that spares most texts the pattern, if that is a choice of plain words."""
+    if not re.fullmatch(r"([A-Za-z |^$]|\.\*)*", pattern):
+        return "true"
+    words = {max(re.split("[^a-z ]", choice), key=len) for choice in pattern.lower().split("|")}
+    return "(" + " OR ".join(f"contains(lower_text, {quoted(word)})" for word in sorted(words)) + ")"
+
+
 def _meets(rule: TagRule) -> str:
     conditions = [f"applies_to = {quoted(rule.applies_to)}"]
     if rule.applies_to == "plabel":
         conditions.append("false" if rule.stmt is None else f"statement_type = {quoted(rule.stmt)}")
-    conditions.append(_finds(rule.pattern))
+    conditions += [_might_find(rule.pattern), _finds(rule.pattern)]
     if rule.unless_pattern is not None:
         conditions.append(f"NOT {_finds(rule.unless_pattern)}")
     return " AND ".join(conditions)
@@ -54,69 +62,60 @@ def label_texts(presentation: DataFrame, taxonomy: DataFrame, rules: Sequence[Ta
 def telling_labels(labels: DataFrame, rules: Sequence[TagRule]) -> DataFrame:
     """The distinct `label_texts` that meet some rule. They are few, and give the same mappings as all of them."""
     meets_any = " OR ".join(["false", *map(_meets, rules)])
+    distinct = labels.groupBy(labels.columns).count().select("*", *named(lower_text="lower(text)"))
     # Tying the test to the count keeps Catalyst from moving it below the aggregation, onto every row.
-    return labels.groupBy(labels.columns).count().where(f"IF({meets_any}, count, 0) > 0").drop("count")
+    return distinct.where(f"IF({meets_any}, count, 0) > 0").select(labels.columns)
 
 
 def _distinct_texts(facts: DataFrame, labels: DataFrame) -> DataFrame:
     """Labels and tag names together. A tag's own name is present exactly when some fact uses the tag."""
     names = facts.select(*TAG_KEY, *named(statement_type="''", applies_to="'tag'", text="string(NULL)"))
-    texts = union_all([labels, names]).distinct()
-    return texts.select(*TAG_KEY, "statement_type", "applies_to", *named(text="IF(applies_to = 'tag', financial_tag, text)"))
+    text = "IF(applies_to = 'tag', financial_tag, text)"
+    forms = named(text=text, lower_text=f"coalesce(lower({text}), '')")
+    return labels.unionByName(names).distinct().select(*TAG_KEY, "statement_type", "applies_to", *forms)
 
 
-_USES = "count_if(applies_to = 'tag' AND financial_tag IS NOT NULL)"
+def _per_used_tag(texts: DataFrame, **aggregates: str) -> DataFrame:
+    uses = "count_if(applies_to = 'tag' AND financial_tag IS NOT NULL)"
+    return texts.groupBy(TAG_KEY).agg(*named(aggregates, uses=uses)).where("uses > 0")
 
 
-def _rule_table(records: Sequence[dict[str, str]], struct_type: str) -> str:
-    return f"CAST(array({', '.join(map(record, records))}) AS ARRAY<STRUCT<{struct_type}>>)"
+def _rule_at_place(rules: Sequence[TagRule]) -> dict[str, str]:
+    """Formulas for the number, kind and KPI of the rule whose index is in the column `place`."""
+    return {
+        "rule_no": f"bigint(get(array({', '.join(f'{rule.rule_no:d}L' for rule in rules)}), place))",
+        "applies_to": f"string(get(array({quoted_list(rule.applies_to for rule in rules)}), place))",
+        "kpi": f"string(get(array({quoted_list(rule.kpi for rule in rules)}), place))",
+    }
 
 
 def rule_matches(facts: DataFrame, labels: DataFrame, rules: Sequence[TagRule]) -> DataFrame:
     """Every rule that each quarter's tags meet, before any precedence. `labels` is from `label_texts`."""
     hits = ", ".join(["-1", *(f"IF({_meets(rule)}, {place}, -1)" for place, rule in enumerate(rules))])
-    table = _rule_table(
-        [{"rule_no": f"{rule.rule_no:d}L", "applies_to": quoted(rule.applies_to), "kpi": quoted(rule.kpi)} for rule in rules],
-        "rule_no bigint, applies_to string, kpi string",
-    )
-    return (
-        _distinct_texts(facts, labels)
-        .select("*", *named(place=f"explode_outer(array_remove(array({hits}), -1))"))
-        .groupBy(TAG_KEY)
-        .agg(*named(places="collect_set(place)", uses=_USES))
-        .where("uses > 0")
-        .selectExpr(*TAG_KEY, f"inline(transform(places, place -> get({table}, place)))")
-    )
+    met = _distinct_texts(facts, labels).select("*", *named(place=f"explode_outer(array_remove(array({hits}), -1))"))
+    tags = _per_used_tag(met, places="collect_set(place)")
+    return tags.selectExpr(*TAG_KEY, "explode(places) AS place").select(*TAG_KEY, *named(_rule_at_place(rules)))
 
 
-def map_by_rules(facts: DataFrame, labels: DataFrame, rules: Sequence[TagRule]) -> DataFrame:
+def _map_by_rules(facts: DataFrame, labels: DataFrame, rules: Sequence[TagRule]) -> DataFrame:
     """Each quarter's tags with the `kpi`, `priority` and `source` of their first rule; null if they meet none."""
     ranked = sorted(
         (rule for rule in rules if rule.applies_to in RULE_PRIORITIES),
         key=lambda rule: (RULE_PRIORITIES[rule.applies_to], rule.rule_no),
     )
-    first_hit = " ".join(f"WHEN {_meets(rule)} THEN {place}" for place, rule in enumerate(ranked))
-    table = _rule_table(
-        [
-            {"kpi": quoted(rule.kpi), "priority": str(RULE_PRIORITIES[rule.applies_to]), "source": quoted(rule.applies_to)}
-            for rule in ranked
-        ],
-        "kpi string, priority int, source string",
-    )
-    return (
-        _distinct_texts(facts, labels)
-        .groupBy(TAG_KEY)
-        .agg(*named(place=f"min(CASE WHEN text IS NULL THEN int(NULL) {first_hit} END)", uses=_USES))
-        .where("uses > 0")
-        .select(*TAG_KEY, *named({name: f"get({table}, place).{name}" for name in ("kpi", "priority", "source")}))
-    )
+    branches = " ".join(f"WHEN {_meets(rule)} THEN {place}" for place, rule in enumerate(ranked))
+    first_hit = f"min(CASE WHEN text IS NULL THEN int(NULL) {branches} END)"
+    rule = _rule_at_place(ranked)
+    priority = choose(rule["applies_to"], {source: str(number) for source, number in RULE_PRIORITIES.items()})
+    outcome = named(kpi=rule["kpi"], priority=priority, source=rule["applies_to"])
+    return _per_used_tag(_distinct_texts(facts, labels), place=first_hit).select(*TAG_KEY, *outcome)
 
 
 def tag_map(facts: DataFrame, labels: DataFrame, dictionary: DataFrame, rules: Sequence[TagRule]) -> DataFrame:
     """One row per quarter and tag of the facts that reaches a KPI, with its `priority` and `source`."""
     listed = dictionary.selectExpr("financial_tag", "struct(kpi, priority, 'dictionary' AS source) AS listed")
     return (
-        map_by_rules(facts, labels, rules)
+        _map_by_rules(facts, labels, rules)
         .join(listed, "financial_tag", "left")
         .select(*TAG_KEY, *named({name: f"coalesce(listed.{name}, {name})" for name in ("kpi", "priority", "source")}))
         .where("kpi IS NOT NULL")

@@ -38,7 +38,8 @@ def _store_kpis(source: DataFolder, settings: DataFolder, folder: Location, stam
         def report() -> None:
             findings = {**consolidation.summarise(filing_kpis).first().asDict(), "skipped_folders": skipped}
             log.info("Consolidated: %s", findings)
-            Published(folder / "consolidation_report").replace_with(lambda new: (new / "report.json").create_json(findings))
+            reports = Published(folder / "consolidation_report")
+            reports.replace_with(lambda edition: (edition / "report.json").create_json(findings))
 
         run_together(spark, lambda: kpi_table(folder).replace(consolidation.one_per_period(filing_kpis), stamp), report)
 

@@ -17,7 +17,9 @@ from quarterbook.operators.joins import union_all
 from quarterbook.operators.quality import validate
 from quarterbook.session import run_together
 from quarterbook.sources import archives
-from quarterbook.sources.data_folder import DataFolder
+from quarterbook.sources.data_folder import EXTRACTED, DataFolder
+from quarterbook.sources.delimited import read_text_tables
+from quarterbook.sources.literals import no_rows
 from quarterbook.sources.published import ReportTable
 from quarterbook.sources.warehouse import MANIFEST, QUARANTINE, VALIDATION, Load, Warehouse
 from quarterbook.sources.workspace import Scratch, materialise, output_folder
@@ -83,7 +85,8 @@ def _log_load(warehouse: Warehouse, name: str) -> None:
         return
     this_load = F.col("load") == name
     totals = named(members="count(*)", rows="sum(rows_written)", rejected="sum(lines_rejected)")
-    for line in sorted(warehouse.records(MANIFEST).where(this_load).groupBy("table_name", "status").agg(*totals).collect()):
+    members = warehouse.records(MANIFEST).where(this_load)
+    for line in sorted(members.groupBy("table_name", "status").agg(*totals).collect()):
         log.info("%s %s: %d members, %d rows written, %d lines quarantined", *line)
     checks = warehouse.records(VALIDATION).where(this_load).where("stage = 'after' AND check_name != 'distinct'")
     for line in sorted(checks.groupBy("table_name", "check_name").sum("value").collect()):
@@ -142,7 +145,15 @@ def unpack_archives(
     Corrupt archives are listed as such and leave no files. Extracted ones are not touched again.
     """
     deliveries = archives.zip_deliveries(DataFolder(spark, data_dir).archives(), quarter)
-    return materialise(archives.extract_members(deliveries, output_folder(spark, output) / "extracted"))
+    return materialise(archives.extract_members(deliveries, output_folder(spark, output) / EXTRACTED))
+
+
+def read_extracted_facts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Extract the archives and read cleaned facts from the text files, which many tasks can share."""
+    folder = output_folder(spark, output)
+    if unpack_archives(spark, data_dir, folder.path).where("status = 'extracted'").isEmpty():
+        return no_rows(spark, FACTS.schema)
+    return clean(read_text_tables(folder / EXTRACTED, FACTS), FACTS)
 
 
 def _blocks(spark: SparkSession, data_dir: str, specs: Sequence[TableSpec], headers_only: bool = False) -> DataFrame:

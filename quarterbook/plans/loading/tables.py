@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from quarterbook.catalog import FACTS, FILINGS, PRESENTATION, TABLES, TAXONOMY, TableSpec, select_tables
 from quarterbook.functions.sql import choose, named, quoted
-from quarterbook.operators.cleaning import clean, null_out_tokens
+from quarterbook.operators.cleaning import clean, null_out_tokens, standardise
 from quarterbook.operators.joins import union_all
 from quarterbook.operators.profiling import narrow_types
+from quarterbook.operators.quality import validate
 from quarterbook.session import run_together
 from quarterbook.sources.data_folder import DataFolder
-from quarterbook.sources.warehouse import Load, Warehouse
+from quarterbook.sources.warehouse import VALIDATION, Load, Warehouse
 from quarterbook.sources.workspace import output_folder
 
 log = logging.getLogger(__name__)
@@ -29,31 +30,51 @@ ROLLOUT: Sequence[Selection] = (("2024q1", "num"), ("2024q1", None), ("1999q1",
 
 
 def load_delivered(
-    source: DataFolder, warehouse: Warehouse, quarter: str | None = None, table: str | None = None
+    source: DataFolder, warehouse: Warehouse, quarter: str | None = None, table: str | None = None, checks: bool = False
 ) -> str | None:
     """Store the cleaned form of each selected table and quarter that has rows and is not stored yet.
 
-    Returns the load's name, or None if there was nothing to store. A table that lacks a required
-    column raises `SchemaError` before anything is written.
+    With `checks`, the validation report on those rows is stored too. Returns the load's name, or
+    None if there was nothing to store. A table that lacks a required column raises `SchemaError`
+    before anything is written.
     """
-    cleaned = {spec: clean(rows, spec) for spec, rows in source.all_delivered(select_tables(table)).items()}
-    load = Load(warehouse)
+    standard = {spec: standardise(rows, spec) for spec, rows in source.all_delivered(select_tables(table)).items()}
+    load, loaded = Load(warehouse), {}
 
     def store(spec: TableSpec) -> None:
         stored = warehouse.quarters(spec)
         if quarter in stored:
             log.info("Quarter %s of %s is stored already", quarter, spec.name)
             return
-        rows = cleaned[spec].where(~F.col("quarter").isin(*stored) if quarter is None else F.col("quarter") == quarter)
+        rows = standard[spec].where(~F.col("quarter").isin(*stored) if quarter is None else F.col("quarter") == quarter)
         if not rows.isEmpty():
-            load.add_table(spec, rows)
+            load.add_table(spec, clean(rows, spec))
+            loaded[spec] = rows
         elif quarter is not None:
             log.warning("Quarter %s of %s was not delivered", quarter, spec.name)
 
-    run_together(source.spark, *(partial(store, spec) for spec in cleaned))
+    run_together(source.spark, *(partial(store, spec) for spec in standard))
+    if checks and loaded:
+        load.add_records(VALIDATION, validate(loaded))
     return load.name if load.publish() else None
 
 
+def _stored_rows(warehouse: Warehouse) -> DataFrame:
+    """The rows of each stored table and quarter, with the `load` that wrote them."""
+    rows = (warehouse.table(spec).select(*named(table_name=quoted(spec.name)), "quarter", "load") for spec in TABLES)
+    return union_all(rows).groupBy("table_name", "quarter", "load").agg(*named(rows_stored="count(*)"))
+
+
+def load_tables(
+    spark: SparkSession, data_dir: str, output: str | None = None, quarter: str | None = None, table: str | None = None
+) -> DataFrame:
+    """Validate, clean and store the delivered tables, or one quarter or table of them, and list what is stored."""
+    warehouse = Warehouse(output_folder(spark, output))
+    name = load_delivered(DataFolder(spark, data_dir), warehouse, quarter, table, checks=True)
+    is_new = F.col("load").eqNullSafe(name).alias("is_new")
+    return _stored_rows(warehouse).select("table_name", "quarter", is_new, "rows_stored")
+
+
 def load_selected_quarters(
     spark: SparkSession, data_dir: str, output: str | None = None, selections: Sequence[Selection] = ROLLOUT
 ) -> DataFrame:
@@ -62,17 +83,8 @@ def load_selected_quarters(
     calls = {}
     for call, (quarter, table) in enumerate(selections, 1):
         calls[load_delivered(source, warehouse, quarter, table) or ""] = str(call)
-    stored = union_all(warehouse.table(spec).select(*named(table_name=quoted(spec.name)), "quarter", "load") for spec in TABLES)
-    counts = stored.groupBy("table_name", "quarter", "load").count()
-    return counts.select("table_name", "quarter", *named(written_by_call=choose("load", calls), rows_stored="count"))
-
-
-def load_tables(
-    spark: SparkSession, data_dir: str, output: str | None = None, quarter: str | None = None, table: str | None = None
-) -> DataFrame:
-    """Clean and store the delivered tables, or one quarter or table of them, and list what is stored."""
-    stored = load_selected_quarters(spark, data_dir, output, [(quarter, table)])
-    return stored.selectExpr("table_name", "quarter", "written_by_call IS NOT NULL AS is_new", "rows_stored")
+    written_by_call = named(written_by_call=choose("load", calls))
+    return _stored_rows(warehouse).select("table_name", "quarter", *written_by_call, "rows_stored")
 
 
 def _clean_and_store(spark: SparkSession, data_dir: str, output: str | None, spec: TableSpec) -> DataFrame:

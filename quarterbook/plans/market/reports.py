@@ -22,6 +22,13 @@ def metric_matrix(
     return market.matrix(DataFolder(spark, data_dir).kpis(), metric, current, prior)
 
 
+def leader_tables(
+    spark: SparkSession, data_dir: str, metric: str | None = None, current: str | None = None, prior: str | None = None
+) -> DataFrame:
+    """Print each board of the latest or chosen quarter as a table: metrics down, the ten leaders across."""
+    return market.matrix_table(metric_matrix(spark, data_dir, metric, current, prior))
+
+
 def market_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the 14 market metrics and the calendar quarter for every company and period."""
     return market.metrics(DataFolder(spark, data_dir).kpis())

@@ -60,8 +60,15 @@ def complete_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     return missingness.complete_companies(_totals(spark, data_dir))
 
 
-def company_search(spark: SparkSession, data_dir: str, text: str | None = None) -> DataFrame:
-    """Answer the folder's name searches, or one search for `text`, with no match, one, or a short list."""
+def company_search(
+    spark: SparkSession, data_dir: str, text: str | None = None, pattern: str | None = None
+) -> DataFrame:
+    """Answer name searches, each with no match, one match or a short list.
+
+    The searches are the folder's `name_searches`, or else one literal `text` or one regular expression `pattern`.
+    """
+    if pattern is not None:
+        return missingness.search_pattern(_totals(spark, data_dir), pattern)
     if text is None:
         searches = DataFolder(spark, data_dir).name_searches()
     else:

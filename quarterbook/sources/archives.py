@@ -16,15 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from quarterbook.catalog import TABLES, TableSpec
-from quarterbook.functions.parsing import strip
-from quarterbook.functions.sql import choose, lookup, named, quoted, quoted_list
-from quarterbook.sources import unzip
+from quarterbook.functions.sql import named, quoted
+from quarterbook.sources import delimited, unzip
 from quarterbook.sources.files import Location
 
 cloudpickle.register_pickle_by_value(unzip)
 
-_REQUIRED = choose("table_name", {spec.name: f"array({quoted_list(spec.required)})" for spec in TABLES})
-
 
 def zip_deliveries(files: DataFrame, quarter: str | None = None) -> DataFrame:
     """The delivered files named `<quarter>.zip`, as (archive_id, quarter, received_at, content)."""
@@ -54,21 +51,13 @@ def member_blocks(archives: DataFrame, headers_only: bool = False) -> DataFrame:
     read = partial(unzip.read_blocks, headers_only=headers_only)
     wanted = archives.select("archive_id", "quarter", "content", "tables")
     return (
-        wanted.mapInArrow(read, from_arrow_schema(unzip.BLOCKS))
-        .select("*", *named(column_names=_standard_names("header")))
-        .select("*", *named(missing_columns=f"array_except({_REQUIRED}, column_names)"))
+        delimited.read_headers(wanted.mapInArrow(read, from_arrow_schema(unzip.BLOCKS)))
         .select("*", *named(status="coalesce(problem, IF(size(missing_columns) > 0, 'schema_failed', 'loaded'))"))
         .withColumn("text", F.expr("IF(status = 'loaded', text, NULL)"))
-        .drop("header", "problem")
+        .drop("problem")
     )
 
 
-def _standard_names(header: str) -> str:
-    renames = {spec.name: lookup({raw: quoted(name) for raw, name in spec.renames.items()}) for spec in TABLES}
-    names = f"transform(split({header}, '\t'), name -> lower(replace({strip('name')}, ' ', '_')))"
-    return f"transform({names}, name -> coalesce(try_element_at({choose('table_name', renames)}, name), name))"
-
-
 def header_check(blocks: DataFrame) -> DataFrame:
     """Per readable member, its standardised header with the missing and the additional columns."""
     return blocks.where("first_line_no = 2").selectExpr(
@@ -76,26 +65,16 @@ def header_check(blocks: DataFrame) -> DataFrame:
         "table_name",
         "column_names",
         "missing_columns",
-        f"sort_array(array_except(column_names, {_REQUIRED})) AS unexpected_columns",
+        f"sort_array(array_except(column_names, {delimited.REQUIRED_COLUMNS})) AS unexpected_columns",
         "size(missing_columns) = 0 AS passed",
     )
 
 
 def table_rows(blocks: DataFrame, spec: TableSpec) -> DataFrame:
-    """The well-formed lines of one table as text columns under their cleaned names.
-
-    Fields are found by header name, once per block, so layouts may differ from member to member.
-    """
-    places = {f"{name}_at": f"int(array_position(column_names, {quoted(name)})) - 1" for name in spec.columns}
-    return (
-        blocks.where(f"table_name = {quoted(spec.name)} AND status = 'loaded'")
-        .select("archive_id", "quarter", "text", *named(places, expected_fields="size(column_names)"))
-        .selectExpr("*", "explode(split(text, '\n')) AS line")
-        # A generator of one element keeps the filter below from splitting each line a second time.
-        .selectExpr("*", "explode(array(split(line, '\t'))) AS fields")
-        .where("size(fields) = expected_fields")
-        .select("archive_id", "quarter", *named({name: f"nullif(get(fields, {name}_at), '')" for name in spec.columns}))
-    )
+    """The well-formed lines of one table as text columns under their cleaned names."""
+    loaded = delimited.locate_fields(blocks.where(f"table_name = {quoted(spec.name)} AND status = 'loaded'"), spec)
+    lines = loaded.selectExpr("*", "explode(split(text, '\n')) AS line")
+    return delimited.split_lines(lines, spec, "archive_id", "quarter")
 
 
 def _measured_lines(blocks: DataFrame) -> DataFrame:

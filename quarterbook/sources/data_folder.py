@@ -16,12 +16,15 @@ from pyspark.sql import functions as F
 from quarterbook.catalog import ARCHIVES_SCHEMA, KPI_TABLE_SCHEMA, TABLES, TableSpec
 from quarterbook.operators.cleaning import Tables, clean
 from quarterbook.session import run_together
+from quarterbook.sources.delimited import read_text_tables
 from quarterbook.sources.files import Location, fingerprint
 from quarterbook.sources.literals import no_rows, small_table
 from quarterbook.sources.published import kpi_table
 from quarterbook.sources.warehouse import Warehouse
 from quarterbook.standard_tags import STANDARD_RULES, STANDARD_TAGS, TagRule
 
+EXTRACTED = "extracted"
+
 # Rules are settings that become part of the query, not data to be joined.
 MOST_RULES = 2_000
 
@@ -36,12 +39,12 @@ class DataFolder:
         self._cleaned: dict[TableSpec, DataFrame] = {}
 
     def delivered(self, spec: TableSpec) -> DataFrame:
-        """A table as delivered (`raw_<name>.parquet`). An absent optional table has no rows."""
+        """A table as delivered: `raw_<name>.parquet`, or else the text files under `extracted`.
+
+        An optional table that is absent has no rows.
+        """
         if spec not in self._delivered:
-            name = f"raw_{spec.name}"
-            absent = spec.optional and not self._place(name).exists()
-            rows = no_rows(self.spark, spec.schema) if absent else self.spark.read.parquet(self._require(name).path)
-            self._delivered[spec] = rows
+            self._delivered[spec] = self._find_delivered(spec)
         return self._delivered[spec]
 
     def all_delivered(self, specs: Sequence[TableSpec] = TABLES) -> Tables:
@@ -57,7 +60,9 @@ class DataFolder:
         is_loaded = warehouse.exists()
 
         def read(spec: TableSpec) -> DataFrame:
-            return warehouse.table(spec).select(*spec.columns, "quarter") if is_loaded else clean(self.delivered(spec), spec)
+            if is_loaded:
+                return warehouse.table(spec).select(*spec.columns, "quarter")
+            return clean(self.delivered(spec), spec)
 
         unread = [spec for spec in specs if spec not in self._cleaned]
         self._cleaned.update(zip(unread, run_together(self.spark, *(partial(read, spec) for spec in unread))))
@@ -128,6 +133,16 @@ class DataFolder:
             state += Warehouse(self.root).edition().folders
         return hashlib.sha256(" ".join(state).encode()).hexdigest()[:24]
 
+    def _find_delivered(self, spec: TableSpec) -> DataFrame:
+        place, texts = self._place(f"raw_{spec.name}"), self.root / EXTRACTED
+        if place.exists():
+            return self.spark.read.parquet(place.path)
+        if texts.exists():
+            return read_text_tables(texts, spec)
+        if spec.optional:
+            return no_rows(self.spark, spec.schema)
+        raise FileNotFoundError(f"No table raw_{spec.name} at {place.path}")
+
     def _place(self, name: str) -> Location:
         return self.root / f"{name}.parquet"
 

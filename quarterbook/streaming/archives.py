@@ -27,9 +27,11 @@ def stream_archive_ingest(
     arriving = zip_deliveries(DataFolder(spark, data_dir).stream("quarter_zips", ARCHIVES_SCHEMA, files_per_batch))
     drain(arriving.writeStream.foreachBatch(lambda batch, _: load_archives(batch, warehouse)), folder, "archives")
 
-    members = warehouse.records(MANIFEST).where("status = 'loaded'").selectExpr("quarter", "table_name", "true AS is_member")
+    loaded = warehouse.records(MANIFEST).where("status = 'loaded'")
+    members = loaded.selectExpr("quarter", "table_name", "true AS is_member")
     rows = (
-        warehouse.table(spec).select("quarter", *named(table_name=quoted(spec.name), is_member="false")) for spec in TABLES
+        warehouse.table(spec).select("quarter", *named(table_name=quoted(spec.name), is_member="false"))
+        for spec in TABLES
     )
     counts = named(archives_loaded="count_if(is_member)", rows_stored="count_if(NOT is_member)")
     return union_all([members, *rows]).groupBy("quarter", "table_name").agg(*counts)

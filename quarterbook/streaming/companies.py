@@ -20,7 +20,9 @@ from quarterbook.streaming.drain import drain
 _COMPANY_BUCKETS = 16
 
 _PERIOD = "struct(report_period, filing_id, revenue, gross_profit, operating_income)"
-_PERIOD_TYPE = "struct<report_period date, filing_id string, revenue double, gross_profit double, operating_income double>"
+_PERIOD_TYPE = (
+    "struct<report_period date, filing_id string, revenue double, gross_profit double, operating_income double>"
+)
 _ALERTS_SCHEMA = (
     f"company_name string, seen bigint, latest {_PERIOD_TYPE}, previous {_PERIOD_TYPE}, "
     "report_period date, previous_period date, revenue_growth_pct double, opex_growth_pct double, "
@@ -81,7 +83,8 @@ def stream_risk_scores(
     """
     source, folder = DataFolder(spark, data_dir), output_folder(spark, output)
     arriving = distress.serving_inputs(source.stream("kpi_history", KPI_TABLE_SCHEMA, files_per_batch))
-    scores = saved_model(source, model).score(arriving).select("filing_id", "risk_label", "predicted_label", *PROBABILITIES)
+    scored = saved_model(source, model).score(arriving)
+    scores = scored.select("filing_id", "risk_label", "predicted_label", *PROBABILITIES)
     path = (folder / "filing_scores").path
     drain(scores.writeStream.format("parquet").option("path", path), folder, "filing_scores")
     return spark.read.schema(scores.schema).parquet(path)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarterbook.catalog import FACTS, FILING_DETAILS, FILINGS, KPI_TABLE_KEY
 from quarterbook.functions.sql import named
@@ -38,10 +39,6 @@ _CHOICE_TYPES = {
 }
 
 
-def _arriving_facts(source: DataFolder, files_per_batch: int | None) -> DataFrame:
-    return clean(source.stream("raw_num", DELIVERED_FACTS_SCHEMA, files_per_batch), FACTS)
-
-
 def add_fact_quality(totals: ReportTable, batch: DataFrame, batch_id: int, filings: DataFrame) -> None:
     """Add a batch's counts to the stored totals. These carry the batch's number, so a replay adds nothing."""
     stamp = f"batch {batch_id}"
@@ -60,7 +57,8 @@ def stream_fact_quality(
     """Keep running counts per quarter of facts, and of those without a date, a value or a filing."""
     source, folder = DataFolder(spark, data_dir), output_folder(spark, output)
     totals, filings = ReportTable(folder / "fact_quality"), source.cleaned(FILINGS)
-    arriving = _arriving_facts(source, files_per_batch).select(*facts.FILING_KEY, "report_date", "reported_value")
+    cleaned = clean(source.stream("raw_num", DELIVERED_FACTS_SCHEMA, files_per_batch), FACTS)
+    arriving = cleaned.select(*facts.FILING_KEY, "report_date", "reported_value")
     writer = arriving.writeStream.foreachBatch(lambda batch, number: add_fact_quality(totals, batch, number, filings))
     drain(writer, folder, "fact_quality")
     if totals.exists():
@@ -81,7 +79,8 @@ def upsert_kpis(folder: Location, batch: Consolidation) -> None:
         chosen = scratch.keep(facts.best_per_kpi(batch.candidates))
         years = choices.partitions_of(chosen)
         if choices.exists():
-            rivals = join_null_safe(choices.read(years), chosen.select(*KPI_TABLE_KEY).distinct(), KPI_TABLE_KEY, "left_semi")
+            periods = chosen.select(*KPI_TABLE_KEY).distinct()
+            rivals = join_null_safe(choices.read(years), periods, KPI_TABLE_KEY, "left_semi")
             chosen = scratch.keep(facts.best_per_kpi(chosen.unionByName(rivals)))
         run_together(
             folder.spark,
@@ -101,7 +100,11 @@ def stream_kpi_upsert(
         spark, lambda: materialise(static.filings), lambda: materialise(telling_labels(static.labels, static.rules))
     )
     static = replace(static, filings=filings, labels=labels)
-    arriving = source.stream("raw_num", DELIVERED_FACTS_SCHEMA, files_per_batch)
-    writer = arriving.writeStream.foreachBatch(lambda batch, _: upsert_kpis(folder, static.with_facts(clean(batch, FACTS))))
-    drain(writer, folder, "kpis")
+    # A batch's columns are fixed when it is handed over, so footnotes are dropped before that and never read.
+    arriving = source.stream("raw_num", DELIVERED_FACTS_SCHEMA, files_per_batch).withColumn("footnote", F.lit(""))
+
+    def upsert(batch: DataFrame, _batch_id: int) -> None:
+        upsert_kpis(folder, static.with_facts(clean(batch, FACTS)))
+
+    drain(arriving.writeStream.foreachBatch(upsert), folder, "kpis")
     return kpi_table(folder).read()

@@ -25,7 +25,8 @@ OWN_TAGS = ["OwnSales", "ProceedsFromSales", "OwnWear", "OwnPlant", "assets", "O
 LABELS = ["Depreciation", "Total revenues", "Cost of SALES", "Property, plant and equipment", "Other", "NA", None]
 AMOUNTS = [None, None, 0.0, 1.0, -1.0, 0.125, 2.0, 1000.0, -2500.5, 250_000.0, 999_999.5, 4.5e6, -1.005e9, 1e12]
 PERIODS = [
-    "2019-06-30", "2021-03-31", "2021-06-30", "2021-09-30", "2021-12-31", "2022-01-31", "2022-03-31", "2022-09-30", None,
+    "2019-06-30", "2021-03-31", "2021-06-30", "2021-09-30", "2021-12-31", "2022-01-31", "2022-03-31", "2022-09-30",
+    None,
 ]
 
 
@@ -87,6 +88,9 @@ def write_awkward_data(folder: Path, seed: int = 1) -> str:
             for priority, tag in enumerate(listed)
         ],
         kpi_rules=[rule._asdict() for rule in STANDARD_RULES],
-        peer_requests=[{"request_id": n, "focus_name": pick(NAMES), "peer_name": pick(NAMES + [None] * 20)} for n in range(150)],
+        peer_requests=[
+            {"request_id": number, "focus_name": pick(NAMES), "peer_name": pick(NAMES + [None] * 20)}
+            for number in range(150)
+        ],
         name_searches=[{"search_id": number, "search_text": text} for number, text in enumerate(searches)],
     )

@@ -45,14 +45,16 @@ def deliver(folder: Path, **tables: Iterable[Mapping]) -> str:
     """Add one Parquet file of rows to each named table of a data folder, and return the folder."""
     for name, rows in tables.items():
         schema = pa.schema({column: _TYPES.get(column, pa.string()) for column in _COLUMNS[name]})
-        (folder / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
-        pq.write_table(pa.Table.from_pylist(list(rows), schema), folder / f"{name}.parquet" / f"{next(_serial)}.parquet")
+        table = folder / f"{name}.parquet"
+        table.mkdir(parents=True, exist_ok=True)
+        pq.write_table(pa.Table.from_pylist(list(rows), schema), table / f"{next(_serial)}.parquet")
     return str(folder)
 
 
 def filing(adsh: str = "f1", **fields) -> dict:
     usual = {"cik": 1, "name": "ACME INC", "period": "20240331", "fy": "2024", "fp": "Q1", "form": "10-Q"}
-    return {**usual, "filed": "20240501", "accepted": "2024-05-01 10:00:00", "quarter": "2024q2", "adsh": adsh, **fields}
+    delivery = {"filed": "20240501", "accepted": "2024-05-01 10:00:00", "quarter": "2024q2"}
+    return {**usual, **delivery, "adsh": adsh, **fields}
 
 
 def fact(tag: str | None, value, adsh: str | None = "f1", **fields) -> dict:
@@ -78,7 +80,8 @@ def kpi_row(name: str | None, period: str | None, others: float | None = 1.0, **
 
 def tab_separated(spec: TableSpec, rows: Iterable[Mapping], ending: str = "\n") -> str:
     """Rows as the text of an archive member."""
-    lines = [list(spec.renames), *(["" if row.get(name) is None else str(row[name]) for name in spec.renames] for row in rows)]
+    data = (["" if row.get(name) is None else str(row[name]) for name in spec.renames] for row in rows)
+    lines = [list(spec.renames), *data]
     return "".join("\t".join(line) + ending for line in lines)
 
 

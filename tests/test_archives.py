@@ -84,15 +84,20 @@ GOOD = {"sub.txt": tab_separated(FILINGS, [filing()]), "num.txt": tab_separated(
 def odd_archives(tmp_path_factory) -> str:
     # The damage to these archives is made up for the test.
     long_facts = [fact(f"Tag{number}", number, footnote="é" * (number % 50)) for number in range(3000)]
-    long_text = tab_separated(FACTS, long_facts, "\r\n").replace("Tag2900\t", "Tag2900\t\t").replace("Tag7\t", "\r\n\r\n")
-    old_layout = ' VALUE \tDesk  Note\tadsh\ttag\tversion\tcoreg\tddate\tqtrs\tuom\tfootnote\n1\t"a\tf1\tNA\t \t\tx\t1\tUSD\ta\rb'
+    long_text = tab_separated(FACTS, long_facts, "\r\n")
+    long_text = long_text.replace("Tag2900\t", "Tag2900\t\t").replace("Tag7\t", "\r\n\r\n")
+    old_layout = (
+        " VALUE \tDesk  Note\tadsh\ttag\tversion\tcoreg\tddate\tqtrs\tuom\tfootnote\n"
+        '1\t"a\tf1\tNA\t \t\tx\t1\tUSD\ta\rb'
+    )
+    stray_lines = GOOD["num.txt"] + "\n \n\t\n" + "x" * 100_000
     stored = zipped({**GOOD, "readme.htm": "all is well"}, zipfile.ZIP_STORED)
     contents = [
         zipped(GOOD),
         zipped(GOOD),
         zipped({"num.txt": long_text}),
-        zipped({"num.txt": old_layout, "sub.txt": "adsh\tcik\nf1\t1\n", "tag.txt": "", "notes/": "", "notes/a b.txt": "x"}),
-        zipped({"num.txt": GOOD["num.txt"] + "\n \n\t\n" + "x" * 100_000, "pre.txt": tab_separated(PRESENTATION, [], "")}),
+        zipped({"num.txt": old_layout, "sub.txt": "adsh\tcik\nf1\t1\n", "tag.txt": "", "d/": "", "d/a b.txt": "x"}),
+        zipped({"num.txt": stray_lines, "pre.txt": tab_separated(PRESENTATION, [], "")}),
         zipped({}),
         b"",
         b"not a zip",
@@ -100,7 +105,8 @@ def odd_archives(tmp_path_factory) -> str:
         stored.replace(b"all is well", b"all is lost"),
     ]
     files = [archive(number, content, year=2024 + number % 2) for number, content in enumerate(contents)]
-    files += [archive(20 + number, zipped(GOOD), name) for number, name in enumerate(["a.ZIP", "a.zip.tmp", ".zip", "b c.zip"])]
+    names = ["a.ZIP", "a.zip.tmp", ".zip", "b c.zip"]
+    files += [archive(number, zipped(GOOD), name) for number, name in enumerate(names, 20)]
     return deliver(tmp_path_factory.mktemp("archives"), quarter_zips=files)
 
 
@@ -114,13 +120,15 @@ def test_reading(spark, folder):
     assert_same_rows(jobs.unpack_archives(spark, folder), plain.members)
     assert_same_rows(jobs.archive_schema_check(spark, folder), plain.headers)
     assert_same_rows(jobs.read_archive_facts(spark, folder), plain.facts)
+    assert_same_rows(jobs.read_extracted_facts(spark, folder), [(*row[2:], row[1] or "%") for row in plain.facts])
     assert_same_rows(jobs.quarantine_malformed_lines(spark, folder), plain.quarantine)
 
 
 def test_loading_in_several_runs(spark, folder, tmp_path):
     plain = PlainReading.of(folder)
     ledger = by(jobs.resume_archive_ingest(spark, folder, str(tmp_path)), "archive_id")
-    received = {row["archive_id"]: row["received_at"] for row in pq.read_table(f"{folder}/quarter_zips.parquet").to_pylist()}
+    files = pq.read_table(f"{folder}/quarter_zips.parquet").to_pylist()
+    received = {file["archive_id"]: file["received_at"] for file in files}
     written = Counter()
     for archive_id, _, quarter, status, rows_written, _ in plain.manifest:
         run = None if status == "corrupt" else 1 if received[archive_id].year < 2025 else 2
@@ -148,7 +156,8 @@ def test_a_stopped_load_counts_for_nothing(spark, tmp_path, monkeypatch):
     warehouse = Warehouse(Location(spark, output))
     assert list(output.rglob("*.parquet")) and warehouse.table(FACTS).isEmpty()
 
-    report = by(jobs.archive_validation_report(spark, folder, str(output)), "table_name", "stage", "check_name", "column_name")
+    lines = jobs.archive_validation_report(spark, folder, str(output))
+    report = by(lines, "table_name", "stage", "check_name", "column_name")
     assert warehouse.table(FACTS).count() == 2
     assert report["num", "after", "duplicate_rows", "*"].value == 1
     assert report["num", "before", "missing", "segment"].value == 2
@@ -157,7 +166,8 @@ def test_a_stopped_load_counts_for_nothing(spark, tmp_path, monkeypatch):
 def test_one_quarter_and_table_then_the_rest(spark, tmp_path):
     folder = deliver(tmp_path / "in", quarter_zips=[archive(1, zipped(GOOD)), archive(2, zipped(GOOD), "2024q3.zip")])
     output = str(tmp_path / "out")
-    assert_same_rows(jobs.ingest_archives(spark, folder, output, "2024q3", "num"), [(2, "num", "2024q3", "loaded", 2, 0)])
+    first = jobs.ingest_archives(spark, folder, output, "2024q3", "num")
+    assert_same_rows(first, [(2, "num", "2024q3", "loaded", 2, 0)])
     assert_same_rows(jobs.ingest_archives(spark, folder, output), PlainReading.of(folder).manifest)
     assert Warehouse(Location(spark, output)).table(FACTS).count() == 4
 

@@ -11,8 +11,10 @@ from quarterbook.catalog import FACTS, FILINGS
 from quarterbook.operators.cleaning import SchemaError, clean, standard_name
 from quarterbook.plans.loading.tables import clean_facts, compact_table, load_tables
 from quarterbook.sources.data_folder import DataFolder
-from tests.builders import deliver, fact, files_under, filing
-from tests.compare import assert_same_rows
+from quarterbook.sources.files import Location
+from quarterbook.sources.warehouse import VALIDATION, Warehouse
+from tests.builders import deliver, fact, files_under, filing, tab_separated
+from tests.compare import assert_same_rows, settings
 
 
 def test_header_names_are_standardised():
@@ -21,7 +23,8 @@ def test_header_names_are_standardised():
 
 
 def test_text_is_trimmed_and_never_reinterpreted(spark, tmp_path):
-    folder = deliver(tmp_path, raw_sub=[filing(name="\xa0Acme  Inc ", countryba="NA", zipba="00701", bas2=" ", fy="n/a")])
+    padded = filing(name="\xa0Acme  Inc ", countryba="NA", zipba="00701", bas2=" ", fy="n/a")
+    folder = deliver(tmp_path, raw_sub=[padded])
     row = DataFolder(spark, folder).cleaned(FILINGS).first()
     assert (row.company_name, row.country, row.zip_code, row.address_line2) == ("Acme  Inc", "NA", "00701", "")
     assert (row.fiscal_year, row.report_period) == (None, date(2024, 3, 31))
@@ -59,7 +62,8 @@ def test_stored_as_snappy_by_quarter(spark, tmp_path):
 
 def test_selective_loads_leave_stored_quarters_alone(spark, tmp_path, caplog):
     output = tmp_path / "out"
-    folder = deliver(tmp_path / "in", raw_sub=[filing()], raw_num=[fact("Assets", 5), fact("Assets", 6, quarter="2024q3")])
+    facts = [fact("Assets", 5), fact("Assets", 6, quarter="2024q3")]
+    folder = deliver(tmp_path / "in", raw_sub=[filing()], raw_num=facts)
 
     assert load_tables(spark, folder, str(output), quarter="1999q1").isEmpty()
     assert "1999q1 of num was not delivered" in caplog.text and not output.exists()
@@ -75,6 +79,20 @@ def test_selective_loads_leave_stored_quarters_alone(spark, tmp_path, caplog):
         load_tables(spark, folder, str(output), table="numbers")
 
 
+def test_text_files_stand_in_for_delivered_tables(spark, tmp_path):
+    quarter = tmp_path / "my data" / "extracted" / "2024q2"
+    quarter.mkdir(parents=True)
+    (quarter / "sub.txt").write_text(tab_separated(FILINGS, [filing()]), encoding="utf-8-sig")
+    (quarter / "num.txt").write_text(tab_separated(FACTS, [fact("Assets", n) for n in range(2000)], "\r\n"))
+    output = tmp_path / "out"
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "10k"}):
+        stored = load_tables(spark, str(tmp_path / "my data"), str(output))
+    assert_same_rows(stored, [("sub", "2024q2", True, 1), ("num", "2024q2", True, 2000)])
+    report = Warehouse(Location(spark, output)).records(VALIDATION)
+    failed = report.where("NOT passed").select("table_name", "stage", "check_name", "value")
+    assert_same_rows(failed, [("num", stage, "duplicate_keys", 2000) for stage in ("before", "after")])
+
+
 def test_compact_table_narrows_only_what_fits(spark, tmp_path):
     small = compact_table(spark, deliver(tmp_path / "small", raw_num=[fact("A", 1.1, footnote="n/a"), fact("NA", 2.2)]))
     assert (dict(small.dtypes)["quarters"], dict(small.dtypes)["reported_value"]) == ("tinyint", "float")

@@ -47,7 +47,8 @@ def test_overview(spark, folder):
     overview = by(reports.company_overview(spark, folder), "company_name")
     assert set(overview) == {"ZORBA SOFTWARE INC", "FOUR AEROSPACE"}
     zorba, four = overview["ZORBA SOFTWARE INC"], overview["FOUR AEROSPACE"]
-    assert (zorba.net_income_change_pct, zorba.accrual_pct, zorba.roe_pct, zorba.fcf_conversion_pct) == (150, -1, 20, 40)
+    assert (zorba.net_income_change_pct, zorba.accrual_pct) == (150, -1)
+    assert (zorba.roe_pct, zorba.fcf_conversion_pct) == (20, 40)
     assert zorba.strengths == ["earnings_quality", "strong_roe", "high_ebitda_margin"]
     assert zorba.concerns == ["high_leverage", "margin_compression", "negative_leverage", "sales_contraction"]
     assert (four.company_type, four.accrual_status, four.alert_count) == ("SPAC / Shell Entity", "INSUFFICIENT DATA", 0)
@@ -68,17 +69,20 @@ def test_an_undated_row_is_nobodys_previous_period(spark, folder):
 
 def test_scorecard(spark, folder):
     cards = by(reports.company_scorecard(spark, folder), "display_name")
-    assert cards["Zorba Software Inc"][5:] == (
+    assert cards["Zorba Software Inc"][5:-2] == (
         "FY2022 Q1", "$100,000", "+150.0%", "$2.00 M", "$1.00 M", "40.0%", "25.0%", "10.0%", "3.00x", "40.0%",
         "-1.00%", "20.00%",
     )
+    assert cards["Zorba Software Inc"].website == "https://www.zorba.com"
+    assert cards["Zorba Software Inc"].registry_link.endswith("CIK=1")
     assert (cards["Four Aerospace"].revenue, cards["Four Aerospace"].roe) == ("$0", "N/A")
 
 
 def test_commentary_states_the_figures(spark, folder):
     lines = sorted(reports.company_commentary(spark, folder, "ZORBA SOFTWARE INC").collect())
     assert [line.position for line in lines] == list(range(1, 11))
-    assert [line.section for line in lines] == ["type", "data_gaps", "earnings_quality"] + ["strength"] * 3 + ["concern"] * 4
+    sections = ["type", "data_gaps", "earnings_quality"] + ["strength"] * 3 + ["concern"] * 4
+    assert [line.section for line in lines] == sections
     text = {line.code: line.sentence for line in lines}
     assert text["Service / Technology Firm"].startswith("Zorba Software Inc reports no inventory")
     assert "2022-06-30 lacks inventory" in text["expected"]
@@ -113,8 +117,10 @@ def test_export_keeps_each_company_together_and_in_order(spark, sample, tmp_path
 def test_choice_of_peer(spark, tmp_path):
     pairs = [("B", "A"), ("A", None), ("C", "C"), ("B", "unknown"), ("a", "B"), (None, "B")]
     requests = [{"request_id": n, "focus_name": focus, "peer_name": peer} for n, (focus, peer) in enumerate(pairs)]
-    folder = deliver(tmp_path / "three", kpi_history=[kpi_row(name, "2022-03-31") for name in "ABC"], peer_requests=requests)
-    chosen = reports.peer_comparison(spark, folder, preferred_peers=["absent", "C"]).groupBy("request_id", "peer_name").count()
+    history = [kpi_row(name, "2022-03-31") for name in "ABC"]
+    folder = deliver(tmp_path / "three", kpi_history=history, peer_requests=requests)
+    answers = reports.peer_comparison(spark, folder, preferred_peers=["absent", "C"])
+    chosen = answers.groupBy("request_id", "peer_name").count()
     assert_same_rows(chosen, [(0, "A", 11), (1, "C", 11), (2, "A", 11), (3, "C", 11)])
     alone = deliver(tmp_path / "one", kpi_history=[kpi_row("A", "2022-03-31")], peer_requests=requests)
     assert reports.peer_comparison(spark, alone).isEmpty()
@@ -123,6 +129,8 @@ def test_choice_of_peer(spark, tmp_path):
 def test_one_search(spark, folder):
     assert_same_rows(missing_data.company_search(spark, folder, " soft"), [(1, 1, "one", 1, "ZORBA SOFTWARE INC", 3)])
     assert_same_rows(missing_data.company_search(spark, folder, "Z.RBA"), [(1, 0, "none", 0, None, None)])
+    by_pattern = missing_data.company_search(spark, folder, pattern="^(three|z.rba)").select("position", "company_name")
+    assert_same_rows(by_pattern, [(1, "THREE"), (2, "ZORBA SOFTWARE INC")])
 
 
 def test_gaps_come_from_the_statistics_file(spark, folder, tmp_path):

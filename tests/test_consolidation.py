@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 import pytest
 
 from quarterbook.catalog import FACTS, FILINGS, PRESENTATION
@@ -11,7 +9,7 @@ from quarterbook.operators import tag_mapping
 from quarterbook.plans.kpis import jobs, stages
 from quarterbook.sources.data_folder import DataFolder
 from quarterbook.sources.files import Location
-from quarterbook.sources.published import KeyedTable, ReportTable, kpi_table
+from quarterbook.sources.published import KeyedTable, Published, ReportTable, kpi_table
 from quarterbook.sources.workspace import materialise
 from tests.builders import (
     archive,
@@ -130,11 +128,13 @@ def test_consolidation_replaces_the_table_unless_nothing_comes_of_it(spark, tmp_
         folder = deliver(tmp_path / str(value), raw_sub=[filing(name=str(value))], raw_num=[fact("Revenues", value)])
         assert [row.revenue for row in jobs.consolidate_kpis(spark, folder, output).collect()] == [value]
     before = files_under(tmp_path / "out")
-    stray = deliver(tmp_path / "stray", raw_sub=[filing(), filing(quarter="old")], raw_num=[fact("Revenues", 3, quarter="old")])
-    with caplog.at_level(logging.INFO, "quarterbook"):
-        jobs.consolidate_kpis(spark, stray, output)
+    filings = [filing(), filing(quarter="old")]
+    stray = deliver(tmp_path / "stray", raw_sub=filings, raw_num=[fact("Revenues", 3, quarter="old")])
+    jobs.consolidate_kpis(spark, stray, output)
     assert files_under(tmp_path / "out") == before
-    assert "old: ignored" in caplog.text and "2024q2: incomplete" in caplog.text
+    assert "{'2024q2': 'incomplete', 'old': 'ignored'}" in caplog.text
+    report = (Published(Location(spark, output) / "consolidation_report").folder("report") / "report.json").read_json()
+    assert (report["kept_rows"], report["company_count"], report["removed_rows"]) == (1, 1, 0)
 
 
 def test_merging_into_history(spark, tmp_path, monkeypatch):
@@ -156,9 +156,11 @@ def test_merging_into_history(spark, tmp_path, monkeypatch):
     )
     output = tmp_path / "out"
 
+    def publish_only_the_start(table, base, *rest):
+        return stop() if base.number else Published.publish(table, base, *rest)
+
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        publish = KeyedTable.publish
-        patch.setattr(KeyedTable, "publish", lambda table, base, *rest: (stop if base.number else publish)(table, base, *rest))
+        patch.setattr(KeyedTable, "publish", publish_only_the_start)
         jobs.merge_kpi_history(spark, folder, str(output))
     assert_same_rows(kpi_table(Location(spark, output)).read(), DataFolder(spark, folder).kpis())
 
@@ -190,7 +192,8 @@ def test_from_archives_to_kpis_with_a_stop_between_stages(spark, tmp_path, monke
         jobs.archives_to_kpis(spark, folder, str(output))
     loaded = files_under(output / "cleaned")
 
-    assert_same_rows(jobs.archives_to_kpis(spark, folder, str(output)).select("filing_id", "gross_profit"), [("f1", 5.0)])
+    kpis = jobs.archives_to_kpis(spark, folder, str(output))
+    assert_same_rows(kpis.select("filing_id", "gross_profit"), [("f1", 5.0)])
     assert files_under(output / "cleaned") == loaded
     verdicts = ReportTable(Location(spark, output / "integrity")).read().select("quarter", "status")
     assert_same_rows(verdicts, [("2024q2", "FAIL"), ("notes", "SKIPPED")])

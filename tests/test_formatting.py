@@ -33,7 +33,8 @@ def compact_money(size: float) -> str:
 
 
 def evaluate(spark, values, sql_type, formula) -> list:
-    return [row[0] for row in small_table(spark, [(value,) for value in values], f"x {sql_type}").selectExpr(formula).collect()]
+    table = small_table(spark, [(value,) for value in values], f"x {sql_type}")
+    return [row[0] for row in table.selectExpr(formula).collect()]
 
 
 @pytest.mark.parametrize(

@@ -41,7 +41,8 @@ def test_equal_values_have_no_spread_at_all(spark, folder):
 def test_boards_for_a_chosen_metric_and_pair_of_quarters(spark, folder):
     boards = reports.market_overview(spark, folder, metric="revenue", current="2021Q4", prior="2020Q4")
     rising = boards.where("board = 'rising'").select("quarter_label", "position", "company_name", "score")
-    assert_same_rows(rising, [("2021Q4", 1, "ROCKET", 50.0), ("2021Q4", 2, "STEADY", 0.0), ("2021Q4", 3, "SKIPPER", -50.0)])
+    wanted = [("2021Q4", 1, "ROCKET", 50.0), ("2021Q4", 2, "STEADY", 0.0), ("2021Q4", 3, "SKIPPER", -50.0)]
+    assert_same_rows(rising, wanted)
 
 
 def test_matrix_of_an_earlier_quarter(spark, folder):
@@ -50,6 +51,16 @@ def test_matrix_of_an_earlier_quarter(spark, folder):
     assert (cells["Rocket", "revenue"].display, cells["Rocket", "revenue"].tone) == ("$1K", "neutral")
 
 
+def test_leader_tables(spark, folder):
+    lines = by(reports.leader_tables(spark, folder, metric="revenue"), "board", "line_no")
+    assert [lines["rising", number][3:7] for number in (1, 2, 3)] == [
+        ("company", "Rocket", "Steady", None),
+        ("delta", "+999.00%", "0.00%", None),
+        ("revenue", "$600K", "$200K", None),
+    ]
+    assert len(lines) == 16 + 15 and ("consistent", 2) not in lines
+
+
 @pytest.mark.parametrize(
     "choice", [{"metric": "equity"}, {"current": "Q4"}, {"prior": "2020Q4"}, {"current": "2020Q4", "prior": "2020Q4"}]
 )

@@ -16,10 +16,11 @@ ODD_TEXTS = [
     "", "0", "-0", "+7", "007", "2147483647", "2147483648", "-2147483648", "9223372036854775808", "1.5", "-.5", "5.",
     ".", "+", "--1", "12E+3", "1e-400", "1e308", "1e309", "9" * 400, "1,250", "(500)", "12d", "3f", "0x1p3", "NaN",
     "Infinity", "inf", "1 2", "1\x01", "\x1f1", "١٢٣", "1_000", "20240229", "20230229", "00000101", "00010101",
-    "99991231", "2024131", "+2024013", "+20240131", "020240131", "2024-01-31", "~x~", "é", "NA", "a  b", "​x",
+    "99991231", "2024131", "+2024013", "+20240131", "020240131", "2024-01-31", "~x~", "é", "NA", "a  b", "\u200bx",
     "2024-03-10 02:30:00", "2024-02-30 10:00:00", "2024-05-01 24:00:00", "2024-05-01T10:00:00", "2024-05-01 10:00:00.5",
 ]
-PADDED = [None, *(left + text + right for text in ODD_TEXTS for left, right in [("", ""), (" ", "\n"), ("\xa0", "　")])]
+PADDINGS = [("", ""), (" ", "\n"), ("\xa0", "\N{IDEOGRAPHIC SPACE}")]
+PADDED = [None, *(left + text + right for text in ODD_TEXTS for left, right in PADDINGS)]
 
 
 def in_python(text: str | None, sql_type: str):
@@ -57,7 +58,8 @@ def test_odd_texts(spark, sql_type, shortcuts):
 
 
 def test_every_month_and_day_number(spark):
-    texts = [f"{year}{month:02d}{day:02d}" for year in (1900, 2000, 2023, 2024) for month in range(15) for day in range(34)]
+    years = 1900, 2000, 2023, 2024
+    texts = [f"{year}{month:02d}{day:02d}" for year in years for month in range(15) for day in range(34)]
     assert in_spark(spark, texts, "date") == {text: in_python(text, "date") for text in texts}
 
 

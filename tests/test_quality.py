@@ -19,7 +19,7 @@ def test_validation_before_and_after_cleaning(spark, tmp_path):
     lines = by(report, "stage", "check_name", "column_name")
 
     def both_stages(check, column):
-        return [(lines[stage, check, column].value, lines[stage, check, column].passed) for stage in ("before", "after")]
+        return [lines[stage, check, column][-2:] for stage in ("before", "after")]
 
     assert both_stages("duplicate_rows", "*") == [(1, False), (2, False)]
     assert both_stages("duplicate_keys", "*") == [(3, False), (3, False)]
@@ -32,7 +32,8 @@ def test_validation_before_and_after_cleaning(spark, tmp_path):
 
 
 def test_rows_that_differ_only_in_where_the_null_is_are_not_duplicates(spark, tmp_path):
-    facts = [fact("A", 1, segments="x"), fact("A", 1, coreg="x"), fact("A", 1, footnote="x"), fact("A", 1, segments="x", coreg="")]
+    differences = [{"segments": "x"}, {"coreg": "x"}, {"footnote": "x"}, {"segments": "x", "coreg": ""}]
+    facts = [fact("A", 1, **difference) for difference in differences]
     summary = reports.quality_summary(spark, deliver(tmp_path, raw_sub=[], raw_num=facts)).first()
     assert (summary.duplicate_rows, summary.duplicate_keys) == (0, 4)
 
@@ -52,7 +53,10 @@ def test_quarter_verdicts(spark, tmp_path):
     folder = deliver(
         tmp_path,
         raw_sub=[filing(quarter=quarter) for quarter in [*checked, "repeat", "no lines"]],
-        raw_num=[*(fact("A", 1, quarter=quarter) for quarter in [*checked, "no lines"]), fact("A", 1, None, quarter="orphan")],
+        raw_num=[
+            *(fact("A", 1, quarter=quarter) for quarter in [*checked, "no lines"]),
+            fact("A", 1, None, quarter="orphan"),
+        ],
         raw_pre=[statement_line("A", "a", quarter=quarter) for quarter in checked],
         raw_tag=[definition("A", "a", quarter="only tags")],
     )
@@ -70,7 +74,8 @@ def test_quarter_verdicts(spark, tmp_path):
 
 def test_estimated_cardinalities_are_close(spark, sample):
     cells = in_duckdb(sample, "cleaned_cells")
-    exact = cells.aggregate("table_name, column_name, count(*), count(*) - count(cell), count(DISTINCT cell)").fetchall()
+    measures = "count(*), count(*) - count(cell), count(DISTINCT cell)"
+    exact = cells.aggregate(f"table_name, column_name, {measures}").fetchall()
     found = by(reports.approx_cardinality_profile(spark, sample), "table_name", "column_name")
     assert len(found) == len(exact) == sum(len(spec.fields) for spec in TABLES)
     for table, column, row_count, null_count, distinct in exact:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 import statistics
+from collections import defaultdict
+from itertools import count
 
 import pytest
 
@@ -15,11 +17,9 @@ from tests.compare import AS_IF_LARGE, assert_same_rows, by, settings
 def test_groups_that_span_many_slices(spark):
     rng = random.Random(2)
     rows = [(rng.choice([None, None, "hot", "hot", f"g{rng.randrange(50)}"]), rng.randrange(5), n) for n in range(3000)]
-    wanted = [
-        (*row, place)
-        for group in {row[0] for row in rows}
-        for place, row in enumerate(sorted((row for row in rows if row[0] == group), key=lambda row: (-row[1], row[2])), 1)
-    ]
+    in_order = sorted(rows, key=lambda row: (-row[1], row[2]))
+    places = defaultdict(lambda: count(1))
+    wanted = [(*row, next(places[row[0]])) for row in in_order]
     with settings(spark, AS_IF_LARGE):
         table = small_table(spark, rows, "team string, score int, id int")
         assert_same_rows(number_rows(table, ["team"], ["score", "id"], descending=["score"]), wanted)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import logging
+import json
 from collections import Counter, defaultdict
 from statistics import mean
 
@@ -48,7 +48,8 @@ def test_labels_and_features_of_odd_rows(spark, tmp_path):
         "loss only": {**strong, "net_income": -1.0},
         "overflow": {"total_assets": 1e300, "equity": 1e-300},
     }
-    folder = deliver(tmp_path, kpi_history=[kpi_row("A", None, None, filing_id=name, **row) for name, row in cases.items()])
+    history = [kpi_row("A", None, None, filing_id=name, **row) for name, row in cases.items()]
+    folder = deliver(tmp_path, kpi_history=history)
     labels = by(features.distress_labels(spark, folder), "filing_id")
     assert [labels[name].risk_label for name in cases] == [2, 0, 1, 2, 2, 0, 2]
     ratios = by(features.distress_features(spark, folder), "filing_id")
@@ -69,13 +70,15 @@ def test_the_split_is_exact_even_and_repeatable(spark):
 
 def test_held_out_accuracy(spark, sample, saved, trained):
     assert_sound_scores(trained)
-    assert_same_rows((row[:3] for row in trained), features.stratified_split(spark, sample).drop("class_rows", "class_test_rows"))
+    split = features.stratified_split(spark, sample).select("filing_id", "risk_label", "split")
+    assert_same_rows((row[:3] for row in trained), split)
     confusion = Counter((row.risk_label, row.predicted_label) for row in trained if row.split == "test")
     report = by(model.distress_model_report(spark, sample, saved), "risk_label")
     for label, row in report.items():
         assert list(row[2:5]) == [confusion[label, guess] for guess in range(3)]
         assert row.recall == pytest.approx(confusion[label, label] / row.support)
-        assert row.precision == pytest.approx(confusion[label, label] / sum(confusion[true, label] for true in range(3)))
+        guessed = sum(confusion[true, label] for true in range(3))
+        assert row.precision == pytest.approx(confusion[label, label] / guessed)
         assert row.f1 == pytest.approx(2 / (1 / row.precision + 1 / row.recall))
     assert report[0].accuracy >= 0.8 and mean(row.recall for row in report.values()) >= 0.7
 
@@ -152,23 +155,27 @@ def test_approximate_medians_are_near_the_middle(spark, sample):
         assert max(sum(v < middle for v in listed), sum(v > middle for v in listed)) <= 0.501 * len(listed) + 1
 
 
-def test_refresh_goes_on_after_a_stop(spark, tmp_path, monkeypatch, caplog):
+def test_refresh_goes_on_after_a_stop(spark, tmp_path, monkeypatch):
     history = [kpi_row(f"FIRM {n}", "2022-03-31", equity=n % 2 * 2 - 1.0) for n in range(20)]
-    folder = deliver(tmp_path / "in", kpi_history=history, raw_sub=[filing(name="FIRM 1")], raw_num=[fact("Revenues", 5)])
+    deliveries = {"raw_sub": [filing(name="FIRM 1")], "raw_num": [fact("Revenues", 5)]}
+    folder = deliver(tmp_path / "in", kpi_history=history, **deliveries)
     output = tmp_path / "out"
 
     def stop(*_):
         raise InterruptedError
 
-    with monkeypatch.context() as patch, caplog.at_level(logging.INFO, "quarterbook"), pytest.raises(InterruptedError):
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(distress, "latest_serving_inputs", stop)
         model.refresh_risk_scores(spark, folder, str(output))
-    assert "High Risk: 11 filings" in caplog.text
+    report = json.loads(next(output.glob("distress_model/*/report.json")).read_text())
+    assert [line["row_count"] for line in report["classes"]] == [10, 0, 11]
+    assert [line["support"] for line in report["test_rows"]] == [2, 0, 2]
     finished = files_under(output)
 
     monkeypatch.delattr(RiskModel, "fit")
     scores = by(model.refresh_risk_scores(spark, folder, str(output)), "company_name")
     assert_sound_scores(scores.values())
     assert len(scores) == 20 and scores["FIRM 1"].filing_id == "f1"
-    assert {path.relative_to(output).parts[0] for path in files_under(output).keys() - finished.keys()} == {"risk_scores"}
+    added = files_under(output).keys() - finished.keys()
+    assert {path.relative_to(output).parts[0] for path in added} == {"risk_scores"}
     assert ReportTable(Location(spark, output / "risk_scores")).read().count() == 20

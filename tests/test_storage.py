@@ -49,7 +49,8 @@ def test_two_runs_cannot_publish_the_same_edition(spark, tmp_path):
 
 
 def test_csv_reads_back_exactly(spark, tmp_path):
-    texts = ["", None, " padded ", 'a "quote", a comma', '""', "two\nlines", "cr\r\nlf", "cr\r", "#hash", "\\", "null", "é"]
+    texts = ["", None, " padded ", 'a "quote", a comma', '""', "#hash", "\\", "null", "é"]
+    texts += ["two\nlines", "cr\r\nlf", "cr\r"]
     rows = [(text, 0.1 + number / 3, text) for number, text in enumerate(texts)] + [("x", None, None)]
     export, schema = CsvExport(Location(spark, tmp_path)), "first string, amount double, last string"
     export.replace(small_table(spark, rows, schema))
