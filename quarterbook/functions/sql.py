@@ -59,3 +59,11 @@ def record(fields: Mapping[str, str]) -> str:
 def rows_of(records: Iterable[Mapping[str, str]]) -> Column:
     """A generator that turns each input row into one row per record, for wide-to-long reshaping."""
     return F.expr(f"inline(array({', '.join(map(record, records))}))")
+
+
+def computed_once(**formulas: str) -> Column:
+    """Columns that later filters cannot be pushed through, made by a generator of exactly one row.
+
+    Catalyst otherwise copies a column's formula into every filter on it, and a costly one then runs twice.
+    """
+    return rows_of([formulas])

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,9 +25,10 @@ from quarterbook.functions.sql import first_name_where, named, quoted
 from quarterbook.operators import facts, tag_mapping
 from quarterbook.operators.cleaning import Tables
 from quarterbook.operators.facts import FILING_KEY
-from quarterbook.operators.joins import join_null_safe
+from quarterbook.operators.joins import Lookup, join_null_safe, look_up, measured
 from quarterbook.operators.ranking import first_rows, number_rows
-from quarterbook.sources.workspace import materialise
+from quarterbook.session import run_together
+from quarterbook.sources.workspace import Scratch, materialise
 from quarterbook.standard_tags import TagRule
 
 # Accounting identities in passes. Each fills only nulls and sees what earlier passes filled.
@@ -55,6 +55,11 @@ _KPI_COUNT = f"bit_count({PRESENT_KPIS})"
 _MERIT = f"struct({_KPI_COUNT} AS kpi_count, -{_FORM_RANK} AS form, filing_id)"
 
 
+def current_period_facts(cleaned_facts: DataFrame, usable_filings: DataFrame) -> DataFrame:
+    """The whole-company facts of each filing's own period, with the filing's details."""
+    return facts.in_own_period(facts.whole_company_facts(cleaned_facts), measured(materialise(usable_filings)))
+
+
 def spread(scored: DataFrame, with_sources: bool = False) -> DataFrame:
     """One row per filing with the value of its best fact for each KPI, and optionally its `<kpi>_source`.
 
@@ -90,7 +95,8 @@ def rank_within_period(filing_kpis: DataFrame) -> DataFrame:
     order = ["kpi_count", "form_rank", "filing_id", "quarter"]
     ranked = number_rows(entrants, KPI_TABLE_KEY, order, descending=["kpi_count", "filing_id"])
     winners = ranked.where("position = 1").select(*KPI_TABLE_KEY, *named(kept_filing_id="filing_id"))
-    return join_null_safe(ranked.withColumn("position", F.expr("int(position)")), winners, KPI_TABLE_KEY)
+    places = ranked.withColumn("position", F.expr("int(position)"))
+    return look_up(places, measured(materialise(winners)), KPI_TABLE_KEY)
 
 
 def summarise(filing_kpis: DataFrame) -> DataFrame:
@@ -118,47 +124,52 @@ def merge_actions(stored: DataFrame, new: DataFrame) -> DataFrame:
 class Consolidation:
     """The stages of consolidating all quarters at once. Build one with `of`."""
 
-    company_facts: DataFrame
-    used_tags: DataFrame
+    cleaned_facts: DataFrame
     filings: DataFrame
     labels: DataFrame
     dictionary: DataFrame
     rules: Sequence[TagRule]
+    stored_filings: Lookup | None = None
 
     @classmethod
     def of(cls, cleaned: Tables, dictionary: DataFrame, rules: Sequence[TagRule]) -> Consolidation:
         """The consolidation of the four cleaned tables."""
-        return cls(
-            company_facts=facts.whole_company_facts(cleaned[FACTS]),
-            used_tags=cleaned[FACTS].select(tag_mapping.TAG_KEY),
-            filings=facts.usable_filings(cleaned[FILINGS]),
-            labels=tag_mapping.label_texts(cleaned[PRESENTATION], cleaned[TAXONOMY], rules),
-            dictionary=dictionary,
-            rules=rules,
+        labels = tag_mapping.label_texts(cleaned[PRESENTATION], cleaned[TAXONOMY], rules)
+        return cls(cleaned[FACTS], facts.usable_filings(cleaned[FILINGS]), labels, dictionary, rules)
+
+    def prepared(self) -> Consolidation:
+        """The same with everything stored that does not depend on the facts, for use with many batches of them."""
+        filings, labels = run_together(
+            self.filings.sparkSession,
+            lambda: measured(materialise(self.filings)),
+            lambda: materialise(tag_mapping.telling_labels(self.labels, self.rules)),
         )
+        return replace(self, stored_filings=filings, labels=labels)
 
     def with_facts(self, cleaned_facts: DataFrame) -> Consolidation:
         """The consolidation of other facts against the same filings, labels and rules."""
-        used_tags = cleaned_facts.select(tag_mapping.TAG_KEY)
-        return replace(self, company_facts=facts.whole_company_facts(cleaned_facts), used_tags=used_tags)
+        return replace(self, cleaned_facts=cleaned_facts)
 
-    @cached_property
     def current_facts(self) -> DataFrame:
         """The whole-company facts of each filing's own period."""
-        return facts.in_own_period(self.company_facts, self.filings)
+        return current_period_facts(self.cleaned_facts, self.filings)
 
-    @cached_property
     def tag_map(self) -> DataFrame:
         """The mapping of every tag in use, current or not, which takes two columns of the facts and no join."""
-        return tag_mapping.tag_map(self.used_tags, self.labels, self.dictionary, self.rules)
-
-    @cached_property
-    def candidates(self) -> DataFrame:
-        """The facts that could supply a KPI. Unmapped facts are dropped before the join to the filings."""
-        mapped = tag_mapping.with_kpis(self.company_facts, materialise(self.tag_map), self.dictionary)
-        return facts.score_spans(facts.in_own_period(mapped, self.filings))
+        return tag_mapping.tag_map(self.cleaned_facts, self.labels, self.dictionary, self.rules)
+
+    def candidates(self, scratch: Scratch | None = None) -> DataFrame:
+        """The facts that could supply a KPI. The tag map and the filings are stored and measured first."""
+        scratch = scratch or Scratch(self.filings.sparkSession)
+        mapping, filings = run_together(
+            scratch.spark,
+            lambda: measured(scratch.keep(self.tag_map())),
+            lambda: self.stored_filings or measured(scratch.keep(self.filings)),
+        )
+        company_facts = facts.whole_company_facts(self.cleaned_facts)
+        mapped = tag_mapping.with_kpis(company_facts, mapping, self.dictionary)
+        return facts.candidates(mapped, filings, counted=company_facts)
 
-    @cached_property
-    def filing_kpis(self) -> DataFrame:
+    def filing_kpis(self, scratch: Scratch | None = None) -> DataFrame:
         """One row of reported and derived KPIs per quarter and filing."""
-        return derive(spread(self.candidates))
+        return derive(spread(self.candidates(scratch)))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, GroupedData
 
 from quarterbook.catalog import FILING_DETAILS, STOCK_KPIS
 from quarterbook.functions.sql import named, quoted_list
-from quarterbook.operators.joins import join_null_safe
+from quarterbook.operators.joins import Lookup, look_up
 
 PROPER_QUARTER = r"(quarter RLIKE r'^[0-9]{4}[qQ][0-9]\z')"
 WHOLE_COMPANY = "(coalesce(segment, '') = '' AND coalesce(co_registrant, '') = '')"
@@ -14,10 +14,14 @@ WHOLE_COMPANY = "(coalesce(segment, '') = '' AND coalesce(co_registrant, '') = '
 FILING_KEY = ("quarter", "filing_id")
 FACT_COLUMNS = ("financial_tag", "taxonomy_version", "quarters", "unit", "reported_value")
 
-_IS_STOCK = f"kpi IN ({quoted_list(STOCK_KPIS)})"
-
 _RECORD_TIE_BREAKERS = ("company_id", "company_name", "report_period", "form_type", "fiscal_year", "fiscal_period")
 
+# A stock is measured at a point in time. A flow is expected over four quarters in a 10-K and over
+# one in any other form.
+_IS_STOCK = f"kpi IN ({quoted_list(STOCK_KPIS)})"
+_POSSIBLE_SPAN = f"IF({_IS_STOCK}, quarters = 0, quarters > 0)"
+_EXPECTED_SPAN = f"CASE WHEN {_IS_STOCK} THEN 0 WHEN form_type = '10-K' THEN 4 ELSE 1 END"
+
 # Of a filing's facts for one KPI, the one with the least of these structs is the best. The order is
 # total, so neither input order nor partitioning can change the choice.
 FACT_RANK = """struct(
@@ -34,48 +38,40 @@ def unique_filings(filings: DataFrame) -> DataFrame:
     return chosen.select(*FILING_KEY, *(f"record.{name}" for name in (*FILING_DETAILS, "filing_date")), "copies")
 
 
-def whole_company_facts(facts: DataFrame) -> DataFrame:
-    """The facts that are about no segment and no co-registrant."""
-    return facts.where(WHOLE_COMPANY).select(*FILING_KEY, "report_date", *FACT_COLUMNS)
-
-
 def usable_filings(filings: DataFrame) -> DataFrame:
     """The details of each of the `unique_filings` that has a period and came in a properly named quarter."""
     usable = f"{PROPER_QUARTER} AND filing_id IS NOT NULL AND report_period IS NOT NULL"
     return unique_filings(filings).where(usable).select(*FILING_KEY, *FILING_DETAILS)
 
 
-def in_own_period(facts: DataFrame, filings: DataFrame) -> DataFrame:
-    """The facts dated at their filing's period, with that filing's details from `usable_filings`."""
-    # The filings have no null key, so this matches like plain equality. Plain equality would make
-    # Catalyst add null and quarter filters to the facts, each of which cleans its column once more.
-    dated = facts.withColumnRenamed("report_date", "report_period")
-    return join_null_safe(dated, filings, [*FILING_KEY, "report_period"])
+def whole_company_facts(facts: DataFrame) -> DataFrame:
+    """The facts that are about no segment and no co-registrant. Their date is called `report_period` from here on."""
+    return facts.where(WHOLE_COMPANY).selectExpr(*FILING_KEY, "report_date AS report_period", *FACT_COLUMNS)
 
 
-def score_spans(mapped: DataFrame) -> DataFrame:
-    """Drop facts whose span cannot be their KPI's, and add `span_score`: 0 for the expected span, else 1.
+def in_own_period(facts: DataFrame, filings: Lookup, counted: DataFrame | None = None) -> DataFrame:
+    """The facts dated at their filing's period, with that filing's details from `usable_filings`."""
+    return look_up(facts, filings, [*FILING_KEY, "report_period"], counted=counted)
 
-    A stock is measured at a point in time. A flow is expected over a year in a 10-K and over one
-    quarter in any other form.
-    """
-    expected = f"CASE WHEN {_IS_STOCK} THEN 0 WHEN form_type = '10-K' THEN 4 ELSE 1 END"
-    usable = mapped.where(f"IF({_IS_STOCK}, quarters = 0, quarters > 0)")
-    return usable.select("*", *named(span_score=f"int(quarters != {expected})"))
+
+def candidates(mapped: DataFrame, filings: Lookup, counted: DataFrame | None = None) -> DataFrame:
+    """The mapped facts that could supply their KPI, with a `span_score` of 0 for the expected span and else 1."""
+    current = in_own_period(mapped.where(_POSSIBLE_SPAN), filings, counted)
+    return current.select("*", *named(span_score=f"int(quarters != {_EXPECTED_SPAN})"))
 
 
 def per_filing(facts: DataFrame, *more_keys: str) -> GroupedData:
     """The facts grouped by filing, with its details.
 
     Taking the least struct sorts each task's rows by group. Filing ids share long prefixes, so a
-    hash leads the key and settles nearly all comparisons.
+    hash leads the key and settles most comparisons at once.
     """
     leader = named(group_hash=f"xxhash64({', '.join([*FILING_KEY, *more_keys])})")
     return facts.groupBy(*leader, *FILING_KEY, *FILING_DETAILS, *more_keys)
 
 
 def best_per_kpi(scored: DataFrame) -> DataFrame:
-    """The one fact that supplies each KPI of each filing. Choosing again among earlier choices is sound."""
+    """The one of the `candidates` that supplies each KPI of each filing. Choosing again among choices is sound."""
     chosen = [f"best.{name}" for name in (*FACT_COLUMNS, "priority", "source", "span_score")]
     choices = per_filing(scored, "kpi").agg(*named(best=f"min({FACT_RANK})"))
     return choices.select(*FILING_KEY, *FILING_DETAILS, "kpi", *chosen)

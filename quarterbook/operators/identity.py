@@ -10,18 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from quarterbook.functions.sql import named
-from quarterbook.operators.joins import join_null_safe
+from quarterbook.operators.joins import Lookup, look_up, measured
 from quarterbook.sources.workspace import Scratch
 
 
-def connected_roots(links: DataFrame, scratch: Scratch) -> DataFrame:
+def connected_roots(links: DataFrame, scratch: Scratch) -> Lookup:
     """For links (node, parent) with parent < node, every non-root node with the smallest node it is connected to."""
+    # No table below has more rows than the first links, so one measurement holds for all passes.
+    links, is_small = measured(scratch.keep(links))
     while True:
-        links = scratch.keep(links)
         neighbourhoods = scratch.keep(_neighbourhoods(links))
         if neighbourhoods.where("unsettled").isEmpty():
-            return links
-        links = _small_star(_large_star(links, neighbourhoods))
+            return Lookup(links, is_small)
+        links = scratch.keep(_small_star(_large_star(links, neighbourhoods, is_small), is_small))
 
 
 def _neighbourhoods(links: DataFrame) -> DataFrame:
@@ -31,17 +32,17 @@ def _neighbourhoods(links: DataFrame) -> DataFrame:
     return summary.where("lowest IS NOT NULL")
 
 
-def _large_star(links: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, neighbourhoods: DataFrame, is_small: bool) -> DataFrame:
     """Move every link from its parent on to that parent's lowest parent."""
-    above = neighbourhoods.selectExpr("node AS parent", "lowest")
-    return links.join(above, "parent", "left").selectExpr("node", "coalesce(lowest, parent) AS parent")
+    above = Lookup(neighbourhoods.selectExpr("node AS parent", "lowest"), is_small)
+    return look_up(links, above, ["parent"], "left").selectExpr("node", "coalesce(lowest, parent) AS parent")
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, is_small: bool) -> DataFrame:
     """Link every node, and its other parents too, to its lowest parent."""
-    lowest = links.groupBy("node").agg(*named(lowest="min(parent)"))
+    lowest = Lookup(links.groupBy("node").agg(*named(lowest="min(parent)")), is_small)
     relinked = named(node="IF(parent = lowest, node, parent)", parent="lowest")
-    return join_null_safe(links, lowest, ["node"]).select(*relinked).distinct()
+    return look_up(links, lowest, ["node"]).select(*relinked).distinct()
 
 
 def identity_groups(mentions: DataFrame) -> DataFrame:
@@ -51,12 +52,15 @@ def identity_groups(mentions: DataFrame) -> DataFrame:
     a name shared by very many ids adds that many links and not all their pairs.
     """
     scratch = Scratch(mentions.sparkSession)
-    pairs = scratch.keep(mentions.where("company_name != ''").select("company_id", "company_name").distinct())
-    first_ids = scratch.keep(pairs.groupBy("company_name").agg(*named(first_id="min(company_id)")))
-    anchored = pairs.join(first_ids, "company_name")
-    links = anchored.where("first_id < company_id").selectExpr("company_id AS node", "first_id AS parent").distinct()
-    roots = connected_roots(links, scratch).selectExpr("node AS company_id", "parent AS root")
-    grouped = anchored.join(roots, "company_id", "left").select("*", *named(group_id="coalesce(root, company_id)"))
+    distinct = mentions.where("company_name != ''").select("company_id", "company_name").distinct()
+    # There are no more names or groups than pairs.
+    pairs, is_small = measured(scratch.keep(distinct))
+    first_ids = Lookup(pairs.groupBy("company_name").agg(*named(first_id="min(company_id)")), is_small)
+    anchored = look_up(pairs, first_ids, ["company_name"]).selectExpr("*", "company_id AS node")
+
+    links = anchored.where("first_id < node").selectExpr("node", "first_id AS parent").distinct()
+    rooted = look_up(anchored, connected_roots(links, scratch), ["node"], "left")
+    grouped = scratch.keep(rooted.select(*pairs.columns, "first_id", *named(group_id="coalesce(parent, node)")))
+
     counts = named(id_count="count(DISTINCT company_id)", name_count="count_if(company_id = first_id)")
-    sizes = scratch.keep(grouped.groupBy("group_id").agg(*counts))
-    return grouped.join(sizes, "group_id").select("company_id", "company_name", "group_id", "id_count", "name_count")
+    return look_up(grouped, Lookup(grouped.groupBy("group_id").agg(*counts), is_small), ["group_id"]).drop("first_id")

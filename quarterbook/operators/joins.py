@@ -4,10 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarterbook.functions.sql import named
+
+BROADCAST_BYTES = 128 * 1024 * 1024
+
+# What a row and each of its fields take in a hash table, besides their text.
+_ROW_BYTES = 48
+_FIELD_BYTES = 16
+
+# A key is split into one part for every so many rows.
+ROWS_PER_SALT = 10_000
+
+# Only so many keys are split. Any other holds less than that share of the rows, and is joined whole.
+_MOST_HOT_KEYS = 10_000
+
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of the tables, matching columns by name."""
@@ -15,11 +30,53 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner, left, semi or anti equi-join in which null matches null. The key comes from the left.
-
-    Spark shuffles both sides afresh for such a join. Adaptive execution can therefore split a hot key
-    on the left even when the right is an aggregate on that key, which it cannot in a plain join.
-    """
+    """An inner, left, semi or anti equi-join in which null matches null. The key comes from the left."""
     other = {name: f"_other_{name}" for name in key}
     same_key = " AND ".join(f"{name} <=> {other_name}" for name, other_name in other.items())
     return left.join(right.withColumnsRenamed(other), F.expr(same_key), how).drop(*other.values())
+
+
+class Lookup(NamedTuple):
+    """The side of a join that has one row per key, and whether it is known to be small enough to broadcast."""
+
+    rows: DataFrame
+    is_small: bool
+
+
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether a stored table of flat columns is small in memory, where it can be many times its files' size."""
+    texts = [f"coalesce(octet_length({name}), 0L)" for name, sql_type in stored.dtypes if sql_type == "string"]
+    row_bytes = " + ".join([str(_ROW_BYTES + _FIELD_BYTES * len(stored.columns)), *texts])
+    (size,) = stored.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()
+    return size <= BROADCAST_BYTES
+
+
+def measured(stored: DataFrame) -> Lookup:
+    """A stored table that grows with the data. It never counts as small where broadcast joins are turned off."""
+    turned_off = stored.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return Lookup(stored, not turned_off and fits_broadcast(stored))
+
+
+def look_up(
+    rows: DataFrame, lookup: Lookup, key: Sequence[str], how: str = "inner", counted: DataFrame | None = None
+) -> DataFrame:
+    """An inner or left join of many rows to their one row each, in which a hot key overloads no task.
+
+    A small lookup is broadcast. Otherwise the keys are counted, in `counted` if that is a cheaper
+    table with the same hot keys. The rows of a hot key are then salted by the partition they lie in,
+    and its lookup row is copied for every salt. Null matches null, which also keeps Catalyst from
+    adding null filters that would compute the key columns a second time.
+    """
+    if lookup.is_small:
+        return join_null_safe(rows, F.broadcast(lookup.rows), key, how)
+    counts = (rows if counted is None else counted).groupBy(*key).count()
+    hot = counts.where(f"count > {ROWS_PER_SALT}").orderBy(F.desc("count"), *key).limit(_MOST_HOT_KEYS)
+    most_salts = 8 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.broadcast(hot.select(*key, *named(_salts=f"least(ceil(count / {ROWS_PER_SALT}), {most_salts})")))
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        return join_null_safe(side, salts, key, "left").select(*side.columns, *named(_salt=salt))
+
+    scattered = salted(rows, "spark_partition_id() % coalesce(_salts, 1)")
+    copies = salted(lookup.rows, "explode(sequence(0, coalesce(_salts, 1) - 1))")
+    return join_null_safe(scattered, copies, [*key, "_salt"], how).drop("_salt")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quarterbook.catalog import KPIS
 from quarterbook.functions.arithmetic import share_in_percent
 from quarterbook.functions.parsing import strip
-from quarterbook.functions.sql import first_name_where, named, names_where, quoted, rows_of
+from quarterbook.functions.sql import first_name_where, named, quoted, quoted_list, rows_of
 from quarterbook.operators.companies import TOO_MANY_MISSING
 from quarterbook.operators.ranking import top_rows
 from quarterbook.sources.literals import small_table
@@ -27,8 +27,9 @@ _GRAM_LENGTH = 3
 def statistics(kpis: DataFrame) -> DataFrame:
     """Per company, each KPI's missing count and percentage, and the KPIs missing always or sometimes."""
     counts = named(total_filings="count(*)", **{kpi: f"count(*) - count({kpi})" for kpi in KPIS})
-    always = names_where({kpi: f"{kpi} = total_filings" for kpi in KPIS})
-    sometimes = names_where({kpi: f"{kpi} > 0 AND {kpi} < total_filings" for kpi in KPIS})
+    names, missing = f"array({quoted_list(KPIS)})", f"array({', '.join(KPIS)})[place]"
+    always = f"filter({names}, (kpi, place) -> {missing} = total_filings)"
+    sometimes = f"filter({names}, (kpi, place) -> {missing} NOT IN (0, total_filings))"
     columns = {
         "fully_missing_kpis_count": f"size({always})",
         "always_missing_kpis": f"nullif(array_join({always}, ', '), '')",

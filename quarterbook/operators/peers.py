@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.functions.sql import named, quoted, record, rows_of
+from quarterbook.functions.sql import named, quoted, rows_of
 from quarterbook.operators.companies import latest_rows
 from quarterbook.operators.company_analysis import display, statement_figures
+from quarterbook.operators.joins import Lookup, look_up, measured
 from quarterbook.sources.workspace import materialise
 
 COMPARED = (
@@ -34,24 +35,23 @@ def compare(kpis: DataFrame, requests: DataFrame, preferred_peers: Sequence[str]
     `preferred_peers`, or else by name. Requests for an unknown focus get no rows.
     """
     latest = latest_rows(kpis, [name for name in kpis.columns if name != "company_name"])
-    card = record({metric: f"string({metric})" for metric in COMPARED})
-    # As a stored table the cards have a known size, and if they are too large to broadcast, Spark's
-    # skew handling can split the requests for a popular company in both joins.
-    cards = materialise(display(statement_figures(latest)).select("company_name", *named(card=card)))
+    texts = named({metric: f"string({metric})" for metric in COMPARED})
+    cards, is_small = measured(materialise(display(statement_figures(latest)).select("company_name", *texts)))
 
     # Only the first two candidates can ever be a default: the second is for when the first is the focus.
     preference = F.struct(*(F.col("company_name") != name for name in preferred_peers), "company_name")
     leading = cards.select(preference.alias("preference"), *named(peer="struct(*)")).orderBy("preference").limit(2)
     defaults = leading.selectExpr("sort_array(collect_list(struct(preference, peer))).peer").scalar()
 
-    focus = cards.selectExpr("company_name AS focus_name", "card AS focus")
-    requested = cards.selectExpr("company_name AS peer_name", "struct(*) AS requested")
+    focus = Lookup(cards.selectExpr("company_name AS focus_name", "struct(*) AS focus"), is_small)
+    requested = Lookup(cards.selectExpr("company_name AS peer_name", "struct(*) AS requested"), is_small)
     choices = [F.col("requested"), F.get(defaults, 0), F.get(defaults, 1)]
     peer = F.coalesce(*(F.when(choice["company_name"] != F.col("focus_name"), choice) for choice in choices))
-    pairs = requests.join(focus, "focus_name").join(requested, "peer_name", "left").withColumn("peer", peer)
+    pairs = look_up(look_up(requests, focus, ["focus_name"]), requested, ["peer_name"], "left", counted=requests)
     metrics = rows_of(
-        {"metric": quoted(name), "focus_value": f"focus.{name}", "peer_value": f"peer.card.{name}"} for name in COMPARED
+        {"metric": quoted(name), "focus_value": f"focus.{name}", "peer_value": f"peer.{name}"} for name in COMPARED
     )
     chosen = named(peer_name="peer.company_name")
-    answers = pairs.where("peer IS NOT NULL").select("request_id", "focus_name", *chosen, metrics)
+    answerable = pairs.withColumn("peer", peer).where("peer IS NOT NULL")
+    answers = answerable.select("request_id", "focus_name", *chosen, metrics)
     return answers.select("request_id", "metric", "focus_name", "peer_name", "focus_value", "peer_value")

@@ -204,7 +204,9 @@ def _row_checks(standard: Tables) -> DataFrame:
         cleaned = {f"clean_{name}": formula for name, formula in cleaning_formulas(standard[spec], spec).items()}
         before = {"source": str(2 * table_no), **_row_print(spec)}
         after = {"source": str(2 * table_no + 1), **_row_print(spec, prefix="clean_")}
-        return standard[spec].select("*", *named(cleaned)).select("quarter", rows_of([before, after]))
+        both = named(before=record(before), after=record(after))
+        rows = standard[spec].select("*", *named(cleaned)).select("quarter", *both)
+        return rows.selectExpr("quarter", "inline(array(before, after))")
 
     labels = named(
         table_name=f"array({quoted_list(spec.name for spec in standard)})[shiftright(source, 1)]",

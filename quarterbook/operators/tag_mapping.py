@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.functions.sql import choose, named, quoted, quoted_list
+from quarterbook.functions.sql import choose, computed_once, named, quoted, quoted_list
+from quarterbook.operators.joins import Lookup, fits_broadcast, look_up
 from quarterbook.standard_tags import TagRule
 
 TAG_KEY = ["quarter", "financial_tag"]
@@ -20,11 +21,6 @@ TAG_KEY = ["quarter", "financial_tag"]
 # The priority that each kind of rule gives a tag. Lower is better, and dictionary tags start at 0.
 RULE_PRIORITIES = {"plabel": 90, "tlabel": 95, "tag": 99}
 
-BROADCAST_BYTES = 64 * 1024 * 1024
-
-# What an entry of the map takes in memory besides its tag.
-_ENTRY_BYTES = 160
-
 
 def _finds(pattern: str) -> str:
     # (?i) ignores the case of ASCII letters only; (?d) makes LF the only line ending for `.` and `$`.
@@ -62,9 +58,9 @@ def label_texts(presentation: DataFrame, taxonomy: DataFrame, rules: Sequence[Ta
 def telling_labels(labels: DataFrame, rules: Sequence[TagRule]) -> DataFrame:
     """The distinct `label_texts` that meet some rule. They are few, and give the same mappings as all of them."""
     meets_any = " OR ".join(["false", *map(_meets, rules)])
-    distinct = labels.groupBy(labels.columns).count().select("*", *named(lower_text="lower(text)"))
-    # Tying the test to the count keeps Catalyst from moving it below the aggregation, onto every row.
-    return distinct.where(f"IF({meets_any}, count, 0) > 0").select(labels.columns)
+    # Catalyst would otherwise move the test below the de-duplication, onto every row.
+    distinct = labels.distinct().select("*", computed_once(lower_text="lower(text)"))
+    return distinct.where(f"({meets_any}) IS TRUE").select(labels.columns)
 
 
 def _distinct_texts(facts: DataFrame, labels: DataFrame) -> DataFrame:
@@ -122,17 +118,16 @@ def tag_map(facts: DataFrame, labels: DataFrame, dictionary: DataFrame, rules: S
     )
 
 
-def with_kpis(
-    facts: DataFrame, mapping: DataFrame, dictionary: DataFrame, broadcast_bytes: int = BROADCAST_BYTES
-) -> DataFrame:
-    """The facts that a stored `tag_map` maps, each with its `kpi`, `priority` and `source`.
+def with_kpis(facts: DataFrame, mapping: Lookup, dictionary: DataFrame) -> DataFrame:
+    """The facts that a `tag_map` maps, each with its `kpi`, `priority` and `source`.
 
-    Filers coin their own tags, so the map grows with the data and is measured before it is
-    broadcast. Beyond the limit, the dictionary still maps the standard tags, which are the hot
-    ones, where they lie, and only the remaining facts are shuffled to meet the map.
+    Filers coin their own tags, so the map grows with the data. When it is too large to broadcast,
+    the dictionary still maps the standard tags, which are the hot ones, where they lie, and only the
+    remaining facts are shuffled to meet the map.
     """
-    size = mapping.selectExpr(f"sum(octet_length(financial_tag) + {_ENTRY_BYTES})").first()[0] or 0
-    if size <= broadcast_bytes:
-        return facts.join(F.broadcast(mapping), TAG_KEY)
-    standard = facts.join(dictionary.withColumn("source", F.lit("dictionary")), "financial_tag")
-    return standard.unionByName(facts.join(dictionary, "financial_tag", "left_anti").join(mapping, TAG_KEY))
+    if mapping.is_small:
+        return look_up(facts, mapping, TAG_KEY)
+    listed = dictionary.withColumn("source", F.lit("dictionary"))
+    listed = F.broadcast(listed) if fits_broadcast(listed) else listed
+    unlisted = facts.join(listed, "financial_tag", "left_anti")
+    return facts.join(listed, "financial_tag").unionByName(look_up(unlisted, mapping, TAG_KEY))

@@ -6,8 +6,10 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarterbook.catalog import KPI_TABLE_KEY
+from quarterbook.catalog import KPI_TABLE_KEY, TABLES
 from quarterbook.operators import consolidation, integrity
+from quarterbook.operators.cleaning import Tables
+from quarterbook.operators.consolidation import Consolidation
 from quarterbook.operators.joins import join_null_safe
 from quarterbook.plans.kpis.stages import consolidation_of
 from quarterbook.plans.loading.archives import ingest_archives
@@ -21,13 +23,13 @@ from quarterbook.sources.workspace import Scratch, materialise, output_folder
 log = logging.getLogger(__name__)
 
 
-def _store_kpis(source: DataFolder, settings: DataFolder, folder: Location, stamp: str | None = None) -> None:
+def _store_kpis(cleaned: Tables, settings: DataFolder, folder: Location, stamp: str | None = None) -> None:
     """Replace the folder's KPI table and its `consolidation_report`, unless no quarter yields a row."""
     spark = folder.spark
-    run = consolidation_of(source, settings)
-    inventory = integrity.quarter_inventory(source.all_cleaned())
+    run = Consolidation.of(cleaned, settings.tag_dictionary(), settings.tag_rules())
+    inventory = integrity.quarter_inventory(cleaned)
     with Scratch(spark) as scratch:
-        filing_kpis, quarters = run_together(spark, lambda: scratch.keep(run.filing_kpis), inventory.collect)
+        filing_kpis, quarters = run_together(spark, lambda: scratch.keep(run.filing_kpis(scratch)), inventory.collect)
         skipped = {row.quarter: row.status for row in sorted(quarters) if row.status != "ready"}
         if skipped:
             log.warning("Folders left out of the consolidation: %s", skipped)
@@ -47,7 +49,7 @@ def _store_kpis(source: DataFolder, settings: DataFolder, folder: Location, stam
 def consolidate_kpis(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Turn all quarters into the stored KPI table, one row per company and period, and return it."""
     source, folder = DataFolder(spark, data_dir), output_folder(spark, output)
-    _store_kpis(source, source, folder)
+    _store_kpis(source.all_cleaned(), source, folder)
     return kpi_table(folder).read()
 
 
@@ -58,8 +60,8 @@ def archives_to_kpis(spark: SparkSession, data_dir: str, output: str | None = No
     """
     source, folder = DataFolder(spark, data_dir), output_folder(spark, output)
     ingest_archives(spark, data_dir, folder.path)
-    loaded = DataFolder(spark, folder.path)
-    loads = Warehouse(folder).edition().stamp
+    warehouse = Warehouse(folder)
+    loads, loaded = warehouse.edition().stamp, {spec: warehouse.table(spec) for spec in TABLES}
     verdicts, table = ReportTable(folder / "integrity"), kpi_table(folder)
     if loads is None:
         log.warning("No archive has been delivered to %s", data_dir)
@@ -67,7 +69,7 @@ def archives_to_kpis(spark: SparkSession, data_dir: str, output: str | None = No
 
     def check() -> None:
         if not verdicts.made_from(loads):
-            verdicts.replace(integrity.verdicts(loaded.all_cleaned()), loads)
+            verdicts.replace(integrity.verdicts(loaded), loads)
         for failed in verdicts.read().where("status = 'FAIL'").collect():
             log.warning("Integrity check failed: %s", failed.asDict())
 
@@ -91,7 +93,7 @@ def merge_deliveries(source: DataFolder, table: KeyedTable, stamp: str | None =
             table.replace(consolidation.one_per_period(source.kpis()))
 
     def consolidate() -> DataFrame:
-        return materialise(consolidation.one_per_period(consolidation_of(source).filing_kpis))
+        return materialise(consolidation.one_per_period(consolidation_of(source).filing_kpis()))
 
     _, new = run_together(source.spark, start, consolidate)
     outcomes = materialise(consolidation.merge_actions(table.read(table.partitions_of(new)), new))

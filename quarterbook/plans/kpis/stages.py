@@ -10,10 +10,9 @@ from quarterbook.operators.consolidation import Consolidation
 from quarterbook.sources.data_folder import DataFolder
 
 
-def consolidation_of(source: DataFolder, settings: DataFolder | None = None) -> Consolidation:
-    """The consolidation of a folder's tables, by its own dictionary and rules or by those of `settings`."""
-    settings = settings or source
-    return Consolidation.of(source.all_cleaned(), settings.tag_dictionary(), settings.tag_rules())
+def consolidation_of(source: DataFolder) -> Consolidation:
+    """The consolidation of a folder's tables by its dictionary and rules."""
+    return Consolidation.of(source.all_cleaned(), source.tag_dictionary(), source.tag_rules())
 
 
 def unique_filings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,37 +23,37 @@ def unique_filings(spark: SparkSession, data_dir: str) -> DataFrame:
 def current_period_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the facts that describe the whole company in the filing's own period."""
     cleaned = DataFolder(spark, data_dir).all_cleaned([FILINGS, FACTS])
-    current = facts.in_own_period(facts.whole_company_facts(cleaned[FACTS]), facts.usable_filings(cleaned[FILINGS]))
+    current = consolidation.current_period_facts(cleaned[FACTS], facts.usable_filings(cleaned[FILINGS]))
     return current.select(*facts.FILING_KEY, "company_name", "form_type", "report_period", *facts.FACT_COLUMNS)
 
 
 def tag_rule_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find every label rule and name rule that each tag meets in each quarter, before any precedence."""
     run = consolidation_of(DataFolder(spark, data_dir))
-    return tag_mapping.rule_matches(run.current_facts, run.labels, run.rules)
+    return tag_mapping.rule_matches(run.current_facts(), run.labels, run.rules)
 
 
 def tag_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map each quarter's reported tags to KPIs by dictionary, then statement label, taxonomy label and name."""
     run = consolidation_of(DataFolder(spark, data_dir))
-    return tag_mapping.tag_map(run.current_facts, run.labels, run.dictionary, run.rules)
+    return tag_mapping.tag_map(run.current_facts(), run.labels, run.dictionary, run.rules)
 
 
 def best_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the one fact that supplies each KPI of each filing, and show where it came from."""
     columns = "kpi", "financial_tag", "priority", "span_score", "quarters", "unit", "reported_value"
-    best = facts.best_per_kpi(consolidation_of(DataFolder(spark, data_dir)).candidates)
+    best = facts.best_per_kpi(consolidation_of(DataFolder(spark, data_dir)).candidates())
     return best.select(*facts.FILING_KEY, *columns)
 
 
 def filing_kpis_reported(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spread the chosen facts into one wide row of 17 KPIs per filing, as reported."""
-    return consolidation.spread(consolidation_of(DataFolder(spark, data_dir)).candidates)
+    return consolidation.spread(consolidation_of(DataFolder(spark, data_dir)).candidates())
 
 
 def filing_kpis_derived(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill each filing's missing KPIs by accounting identities and derive EBITDA."""
-    return consolidation_of(DataFolder(spark, data_dir)).filing_kpis
+    return consolidation_of(DataFolder(spark, data_dir)).filing_kpis()
 
 
 def period_filing_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,10 +68,10 @@ def consolidation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per quarter how much of each KPI comes from the dictionary, rules or identities, or stays missing."""
-    return coverage.kpi_sources(consolidation_of(DataFolder(spark, data_dir)).candidates)
+    return coverage.kpi_sources(consolidation_of(DataFolder(spark, data_dir)).candidates())
 
 
 def top_unmapped_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each quarter's twenty most widely used tags that reach no KPI, as candidates for the dictionary."""
     run = consolidation_of(DataFolder(spark, data_dir))
-    return coverage.unmapped_tags(run.current_facts, run.tag_map)
+    return coverage.unmapped_tags(run.current_facts(), run.tag_map())

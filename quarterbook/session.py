@@ -15,11 +15,15 @@ TUNING = {
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2,000 shuffle partitions Spark averages block sizes, which would hide skew from adaptive execution.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Delivered text packs to a few bytes a row, so even a small file is worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
     # A task meets few quarters; one open file for each spares it sorting its rows.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
     "spark.sql.optimizer.plannedWrite.enabled": "false",
+    # Less bookkeeping for each query: the jobs run many small ones with long formulas.
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

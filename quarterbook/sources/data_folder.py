@@ -7,7 +7,7 @@ serves as the data folder of the next: its stored tables stand in for those they
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,40 +41,36 @@ class DataFolder:
     def delivered(self, spec: TableSpec) -> DataFrame:
         """A table as delivered: `raw_<name>.parquet`, or else the text files under `extracted`.
 
-        An optional table that is absent has no rows.
+        Failing both, the table as it was loaded into this folder stands in. An optional table that is
+        nowhere has no rows.
         """
         if spec not in self._delivered:
             self._delivered[spec] = self._find_delivered(spec)
         return self._delivered[spec]
 
-    def all_delivered(self, specs: Sequence[TableSpec] = TABLES) -> Tables:
-        """The delivered tables. Their files are listed and their footers read at the same time."""
-        return dict(zip(specs, run_together(self.spark, *(partial(self.delivered, spec) for spec in specs))))
-
     def cleaned(self, spec: TableSpec) -> DataFrame:
-        """A table in cleaned form: as stored if the folder holds loaded tables, else cleaned on reading."""
-        return self.all_cleaned([spec])[spec]
-
-    def all_cleaned(self, specs: Sequence[TableSpec] = TABLES) -> Tables:
-        warehouse = Warehouse(self.root)
-        is_loaded = warehouse.exists()
+        """A delivered table in cleaned form."""
+        rows = self.delivered(spec)
+        if spec not in self._cleaned:
+            self._cleaned[spec] = clean(rows, spec)
+        return self._cleaned[spec]
 
-        def read(spec: TableSpec) -> DataFrame:
-            if is_loaded:
-                return warehouse.table(spec).select(*spec.columns, "quarter")
-            return clean(self.delivered(spec), spec)
+    def all_delivered(self, specs: Sequence[TableSpec] = TABLES) -> Tables:
+        return self._each(self.delivered, specs)
 
-        unread = [spec for spec in specs if spec not in self._cleaned]
-        self._cleaned.update(zip(unread, run_together(self.spark, *(partial(read, spec) for spec in unread))))
-        return {spec: self._cleaned[spec] for spec in specs}
+    def all_cleaned(self, specs: Sequence[TableSpec] = TABLES) -> Tables:
+        return self._each(self.cleaned, specs)
 
     def archives(self) -> DataFrame:
-        """The delivered files: the `quarter_zips` table, or else every zip file below the folder."""
+        """The delivered files: the `quarter_zips` table, or else every zip file below the folder.
+
+        A file's id comes from its path within the folder, so it survives moving the folder.
+        """
         if self._place("quarter_zips").exists():
             return self._read("quarter_zips", ARCHIVES_SCHEMA)
         files = self.spark.read.load(self.root.path, "binaryFile", pathGlobFilter="*.zip", recursiveFileLookup=True)
         return files.selectExpr(
-            "abs(shiftright(xxhash64(path), 1)) AS archive_id",
+            f"shiftrightunsigned(xxhash64(substring(path, {len(self.root.qualified()) + 1})), 1) AS archive_id",
             "substring_index(path, '/', -1) AS file_name",
             "modificationTime AS received_at",
             "content",
@@ -133,12 +129,20 @@ class DataFolder:
             state += Warehouse(self.root).edition().folders
         return hashlib.sha256(" ".join(state).encode()).hexdigest()[:24]
 
+    def _each(self, read: Callable[[TableSpec], DataFrame], specs: Sequence[TableSpec]) -> Tables:
+        """Several tables, with their files listed and their footers read at the same time."""
+        return dict(zip(specs, run_together(self.spark, *(partial(read, spec) for spec in specs))))
+
     def _find_delivered(self, spec: TableSpec) -> DataFrame:
         place, texts = self._place(f"raw_{spec.name}"), self.root / EXTRACTED
         if place.exists():
             return self.spark.read.parquet(place.path)
         if texts.exists():
             return read_text_tables(texts, spec)
+        warehouse = Warehouse(self.root)
+        if warehouse.exists():
+            self._cleaned[spec] = warehouse.table(spec).drop("archive_id", "load")
+            return self._cleaned[spec]
         if spec.optional:
             return no_rows(self.spark, spec.schema)
         raise FileNotFoundError(f"No table raw_{spec.name} at {place.path}")

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 
 from quarterbook.catalog import TABLES, TableSpec
 from quarterbook.functions.parsing import strip
-from quarterbook.functions.sql import choose, lookup, named, quoted, quoted_list
+from quarterbook.functions.sql import choose, computed_once, lookup, named, quoted, quoted_list
+from quarterbook.operators.joins import look_up, measured
 from quarterbook.sources.files import Location
 from quarterbook.sources.workspace import materialise
 
@@ -43,8 +44,7 @@ def locate_fields(headers: DataFrame, spec: TableSpec) -> DataFrame:
 def split_lines(lines: DataFrame, spec: TableSpec, *keep: str) -> DataFrame:
     """The table's columns from each `line` that has as many fields as its header. An empty field is null."""
     values = named({name: f"nullif(get(fields, {name}_at), '')" for name in spec.columns})
-    # A generator of one element keeps the filter from splitting each line a second time.
-    split = lines.selectExpr("*", "explode(array(split(line, '\t'))) AS fields")
+    split = lines.select("*", computed_once(fields="split(line, '\t')"))
     return split.where("size(fields) = expected_fields").select(*values, *keep)
 
 
@@ -74,5 +74,6 @@ def read_text_tables(root: Location, spec: TableSpec) -> DataFrame:
     unusable, example = headers.where("size(missing_columns) > 0").selectExpr("count(*)", "min(file)").first()
     if unusable:
         log.warning("Left out %d files that lack required columns, such as %s", unusable, example)
-    data = lines.join(headers.where("size(missing_columns) = 0"), "file").where("line != first_line")
+    usable = measured(headers.where("size(missing_columns) = 0").drop("column_names", "missing_columns"))
+    data = look_up(lines, usable, ["file"]).where("line != first_line")
     return split_lines(data, spec, "quarter")

@@ -22,9 +22,14 @@ class Location:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
-    def uri(self) -> str:
+    def qualified(self) -> str:
         """The absolute path with its scheme, which means the same on every machine."""
         system, path = self._open()
+        return system.makeQualified(path).toString()
+
+    def uri(self) -> str:
+        """The qualified path, percent-encoded."""
+        system, path = self._open()
         return system.makeQualified(path).toUri().toASCIIString()
 
     def exists(self) -> bool:

@@ -18,12 +18,13 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 def shared_folder(spark: SparkSession) -> Location:
     """The folder that all executors can reach. Only a local session may do without the setting."""
-    path = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    path = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not path:
-        if spark.sparkContext.master.split("[")[0] != "local":
+        if context.master.split("[")[0] != "local":
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-        path = tempfile.mkdtemp(prefix="quarterbook-")
-        spark.conf.set(SHARED_FOLDER_SETTING, path)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="quarterbook-"))
+        path = context.getCheckpointDir()
     return Location(spark, path)
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,14 +11,13 @@ from quarterbook.operators import facts, integrity
 from quarterbook.operators.cleaning import clean
 from quarterbook.operators.consolidation import Consolidation, derive, one_per_period, spread
 from quarterbook.operators.joins import join_null_safe
-from quarterbook.operators.tag_mapping import telling_labels
 from quarterbook.plans.kpis.stages import consolidation_of
 from quarterbook.session import run_together
 from quarterbook.sources.data_folder import DataFolder
 from quarterbook.sources.files import Location
 from quarterbook.sources.literals import no_rows
 from quarterbook.sources.published import PERIOD_YEAR, KeyedTable, ReportTable, kpi_table
-from quarterbook.sources.workspace import Scratch, materialise, output_folder
+from quarterbook.sources.workspace import Scratch, output_folder
 from quarterbook.streaming.drain import drain
 
 DELIVERED_FACTS_SCHEMA = (
@@ -76,7 +73,7 @@ def upsert_kpis(folder: Location, batch: Consolidation) -> None:
     schema = ", ".join(f"{name} {sql_type}" for name, sql_type in _CHOICE_TYPES.items())
     choices = KeyedTable(folder / "chosen_facts", schema, (*facts.FILING_KEY, "kpi"), PERIOD_YEAR)
     with Scratch(folder.spark) as scratch:
-        chosen = scratch.keep(facts.best_per_kpi(batch.candidates))
+        chosen = scratch.keep(facts.best_per_kpi(batch.candidates(scratch)))
         years = choices.partitions_of(chosen)
         if choices.exists():
             periods = chosen.select(*KPI_TABLE_KEY).distinct()
@@ -94,12 +91,7 @@ def stream_kpi_upsert(
 ) -> DataFrame:
     """Keep the stored KPI table equal to a consolidation of all facts so far, and return it."""
     source, folder = DataFolder(spark, data_dir), output_folder(spark, output)
-    static = consolidation_of(source)
-    # What does not depend on the facts is worked out once, not for every batch.
-    filings, labels = run_together(
-        spark, lambda: materialise(static.filings), lambda: materialise(telling_labels(static.labels, static.rules))
-    )
-    static = replace(static, filings=filings, labels=labels)
+    static = consolidation_of(source).prepared()
     # A batch's columns are fixed when it is handed over, so footnotes are dropped before that and never read.
     arriving = source.stream("raw_num", DELIVERED_FACTS_SCHEMA, files_per_batch).withColumn("footnote", F.lit(""))
 

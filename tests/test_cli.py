@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import logging
+import os
+import subprocess
+import sys
+from pathlib import Path
 
 import pytest
 
+from quarterbook.catalog import FACTS
 from quarterbook.cli import main
-from tests.builders import deliver, fact, filing
+from tests.builders import deliver, fact, filing, tab_separated, zipped
 
 
 @pytest.fixture(autouse=True)
@@ -20,6 +25,7 @@ def test_from_deliveries_to_one_company(spark, tmp_path, capsys):
     facts = [fact("Revenues", 2_500_000), fact("NetIncomeLoss", 100)]
     folder, output = deliver(tmp_path / "in", raw_sub=[filing()], raw_num=facts), str(tmp_path / "out")
     main(["load_tables", folder, "--output", output])
+    main(["quality_summary", output])
     main(["consolidate_kpis", output, "--output", output, "--save", str(tmp_path / "copy")])
     assert spark.read.parquet(str(tmp_path / "copy")).count() == 1
     main(["company_scorecard", output, "--company", "ACME INC"])
@@ -31,3 +37,13 @@ def test_a_missing_table_ends_with_a_message(tmp_path, capsys):
     with pytest.raises(SystemExit) as ending:
         main(["market_overview", str(tmp_path)])
     assert ending.value.code == 1 and "No KPI table" in capsys.readouterr().err
+
+
+def test_a_fresh_session_without_any_settings(tmp_path):
+    (tmp_path / "2024q2.zip").write_bytes(zipped({"num.txt": tab_separated(FACTS, [fact("Assets", 5)])}))
+    # Only the main process can import the package here, as on a cluster where it is not installed.
+    program = f"import sys; sys.path.append({str(Path(__file__).parents[1])!r}); import quarterbook.cli as c; c.main()"
+    command = [sys.executable, "-c", program, "read_extracted_facts", "."]
+    environment = {**os.environ, "SPARK_CONF_DIR": str(tmp_path), "PYTHONPATH": ""}
+    finished = subprocess.run(command, cwd=tmp_path, env=environment, capture_output=True, text=True, timeout=300)
+    assert finished.returncode == 0 and "|Assets" in finished.stdout, finished.stderr

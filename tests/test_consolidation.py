@@ -5,12 +5,11 @@ from __future__ import annotations
 import pytest
 
 from quarterbook.catalog import FACTS, FILINGS, PRESENTATION
-from quarterbook.operators import tag_mapping
+from quarterbook.operators import joins
 from quarterbook.plans.kpis import jobs, stages
 from quarterbook.sources.data_folder import DataFolder
 from quarterbook.sources.files import Location
 from quarterbook.sources.published import KeyedTable, Published, ReportTable, kpi_table
-from quarterbook.sources.workspace import materialise
 from tests.builders import (
     archive,
     definition,
@@ -23,7 +22,7 @@ from tests.builders import (
     tab_separated,
     zipped,
 )
-from tests.compare import assert_same_rows, by
+from tests.compare import assert_same_rows, by, final_plan
 
 
 def stop(*_):
@@ -105,12 +104,12 @@ def test_no_rules_leaves_the_dictionary(spark, tmp_path):
     assert_same_rows(stages.tag_map(spark, folder), [("2024q2", "Revenues", "revenue", 0, "dictionary")])
 
 
-def test_a_map_too_large_to_broadcast_gives_the_same_facts(spark, sample):
-    run = stages.consolidation_of(DataFolder(spark, sample))
-    mapping = materialise(run.tag_map)
-    small = tag_mapping.with_kpis(run.company_facts, mapping, run.dictionary)
-    large = tag_mapping.with_kpis(run.company_facts, mapping, run.dictionary, broadcast_bytes=0)
-    assert_same_rows(large.select(small.columns), small)
+def test_sides_too_large_to_broadcast_give_the_same_facts(spark, sample, monkeypatch):
+    small = stages.best_facts(spark, sample)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
+    large = stages.best_facts(spark, sample)
+    assert "_salt" in final_plan(large) and "_salt" not in final_plan(small)
+    assert_same_rows(large, small)
 
 
 def test_which_filing_holds_the_period(spark, tmp_path):

@@ -112,6 +112,14 @@ def test_importances_and_contributions(spark, sample, saved):
         wanted += [(*line, place) for place, line in enumerate(lines, 1)]
     assert_same_rows(model.risk_contributions(spark, sample, saved), wanted)
 
+    summaries = by(model.risk_summary(spark, sample, saved), "company_name")
+    for score in model.score_company_risk(spark, sample, saved).collect():
+        summary, lines = summaries[score.company_name], [line for line in wanted if line[0] == score.company_name]
+        assert summary.main_risk == next((line[1] for line in lines if line[5] > 0), None)
+        assert summary.main_support == next((line[1] for line in lines if line[5] < 0), None)
+        assert summary.confidence == f"{100 * max(score.p_low, score.p_medium, score.p_high):.1f}%"
+        assert summary.risk_name == score.risk_name and summary.advice
+
 
 @pytest.mark.usefixtures("trained")
 def test_streamed_scores_equal_batch_scores_across_a_restart(spark, saved, tmp_path):

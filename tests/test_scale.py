@@ -4,22 +4,19 @@ from __future__ import annotations
 
 import re
 
+import pytest
+from pyspark.sql import functions as F
+
 from quarterbook.catalog import FACTS
+from quarterbook.operators.joins import look_up, measured
 from quarterbook.plans.companies import reports as companies
 from quarterbook.plans.kpis import stages
+from quarterbook.plans.loading import archives
 from quarterbook.plans.market import reports as market
 from quarterbook.plans.quality import reports as quality
 from quarterbook.sources.data_folder import DataFolder
-from tests.builders import deliver, fact, filing, kpi_row
-from tests.compare import AS_IF_LARGE, final_plan, settings
-
-# Thresholds at which a few thousand rows count as a skewed partition.
-SKEW_AT_SMALL_SIZE = {
-    **AS_IF_LARGE,
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-}
+from tests.builders import deliver, fact, filing
+from tests.compare import AS_IF_LARGE, assert_same_rows, final_plan, settings
 
 
 def shuffles(plan: str) -> int:
@@ -46,26 +43,50 @@ def test_one_company_is_picked_in_the_scan(spark, sample):
     assert "EqualTo(company_name,HALDRIMOVE CORP)" in plan
 
 
-def test_a_hot_filing_is_split_in_the_join_and_shrunk_before_the_shuffle(spark, tmp_path):
-    folder = deliver(tmp_path, raw_sub=[filing(f"f{number}") for number in range(40)])
+@pytest.mark.parametrize("changed", [{}, AS_IF_LARGE], ids=["broadcast", "shuffled"])
+@pytest.mark.parametrize(
+    "report",
+    [
+        archives.read_archive_facts,
+        quality.validation_report,
+        quality.duplicate_fact_keys,
+        stages.current_period_facts,
+        stages.tag_map,
+        stages.filing_kpis_derived,
+        companies.company_history_display,
+        market.market_overview,
+    ],
+)
+def test_generated_code_is_short_enough_for_the_jit_compiler(spark, sample, capsys, report, changed):
+    with settings(spark, changed):
+        result = report(spark, sample)
+        final_plan(result)
+        result.explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8000
+
+
+def test_a_hot_filing_shrinks_to_one_row_per_task_before_it_is_shuffled(spark, tmp_path):
     for part in range(4):
         hot = [fact("Revenues", part * 10_000 + number) for number in range(3000)]
         deliver(tmp_path, raw_num=hot + [fact("Assets", part, f"f{number}", qtrs=0) for number in range(40)])
-    with settings(spark, SKEW_AT_SMALL_SIZE):
-        result = stages.filing_kpis_reported(spark, folder)
-        plan = final_plan(result)
-    assert "SortMergeJoin(skew=true)" in plan and "partial_min" in plan
+    folder = deliver(tmp_path, raw_sub=[filing(f"f{number}") for number in range(40)])
+    result = stages.filing_kpis_reported(spark, folder)
+    (below_the_shuffle,) = re.findall(r"- Exchange .*\n(.*)", final_plan(result))
+    assert "partial_min" in below_the_shuffle
     assert {row.filing_id: row.revenue for row in result.collect() if row.revenue} == {"f1": 32_999}
-
-
-def test_requests_for_a_popular_company_are_split(spark, tmp_path):
-    folder = deliver(tmp_path, kpi_history=[kpi_row(f"FIRM {number}", "2022-03-31") for number in range(40)])
-    for part in range(4):
-        names = [("FIRM 0", None)] * 3000 + [(f"FIRM {number}", f"FIRM {39 - number}") for number in range(40)]
-        requests = [
-            {"request_id": number, "focus_name": focus, "peer_name": peer}
-            for number, (focus, peer) in enumerate(names, part * 10_000)
-        ]
-        deliver(tmp_path, peer_requests=requests)
-    with settings(spark, SKEW_AT_SMALL_SIZE):
-        assert final_plan(companies.peer_comparison(spark, folder)).count("SortMergeJoin(skew=true)") == 2
+    with settings(spark, AS_IF_LARGE):
+        assert_same_rows(stages.filing_kpis_reported(spark, folder), result)
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_hot_keys_are_spread_without_adaptive_execution(spark, how):
+    key = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN NULL ELSE id END AS key"
+    rows = spark.range(600_000, numPartitions=20).selectExpr("id", key)
+    lookup = spark.range(100_000).selectExpr("id AS key", "id * 2 AS doubled")
+    with settings(spark, {**AS_IF_LARGE, "spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "40"}):
+        joined = look_up(rows, measured(lookup), ["key"], how)
+        loads = joined.groupBy(F.spark_partition_id()).count().collect()
+        plain = rows.join(lookup, "key", how).select(joined.columns)
+        assert joined.exceptAll(plain).isEmpty() and joined.count() == plain.count()
+    assert max(load for _, load in loads) < 100_000
