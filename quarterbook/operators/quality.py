@@ -60,23 +60,23 @@ def _unreadable(standard: DataFrame, spec: TableSpec) -> dict[tuple[str, str], s
 
 
 def _row_print(spec: TableSpec, prefix: str = "") -> dict[str, str]:
-    """The fingerprints of a row's business `key` and of the `rest` of it, and its number of `nulls`."""
+    """The fingerprints of a row's business `key` and of the `rest` of it."""
     key = [prefix + name for name in spec.business_key]
     rest = [prefix + name for name in spec.columns if name not in spec.business_key]
-    return {**_fingerprint("key", key), **_fingerprint("rest", rest), "nulls": f"bit_count({_null_mask(key + rest)})"}
+    return {**_fingerprint("key", key), **_fingerprint("rest", rest)}
 
 
-def _count_duplicates(prints: DataFrame) -> DataFrame:
-    """Per numbered `source` and quarter of `_row_print` rows: rows, null cells, surplus copies, rows sharing a key.
+def _count_duplicates(prints: DataFrame, *summed: str) -> DataFrame:
+    """Per numbered `source` and quarter of `_row_print` rows: the rows, surplus copies, and rows sharing a key.
 
     Grouping by whole row before grouping by key spreads a hot key over all tasks.
     """
-    key = "source", "quarter", "key_a", "key_b"
-    per_row = prints.groupBy(*key, "rest_a", "rest_b").agg(*named(copies="count(*)", nulls="sum(nulls)"))
-    per_key = per_row.groupBy(*key).agg(*named(key_rows="sum(copies)", distinct_rows="count(*)", nulls="sum(nulls)"))
+    key, sums = ("source", "quarter", "key_a", "key_b"), {name: f"sum({name})" for name in summed}
+    per_row = prints.groupBy(*key, "rest_a", "rest_b").agg(*named(sums, copies="count(*)"))
+    per_key = per_row.groupBy(*key).agg(*named(sums, key_rows="sum(copies)", distinct_rows="count(*)"))
     counts = named(
+        sums,
         row_count="sum(key_rows)",
-        null_cells="sum(nulls)",
         duplicate_rows="sum(key_rows - distinct_rows)",
         duplicate_keys="sum(IF(key_rows > 1, key_rows, 0))",
     )
@@ -111,15 +111,16 @@ def missing_values(delivered: Tables) -> DataFrame:
 
 def summary(delivered: Tables) -> DataFrame:
     """Size, null cells, surplus copies of rows and rows sharing a business key, per cleaned table and quarter."""
-    prints = union_all(
-        clean(rows, spec).select("quarter", *named(_row_print(spec), source=str(source)))
-        for source, (spec, rows) in enumerate(delivered.items())
-    )
+
+    def prints(source: int, spec: TableSpec) -> DataFrame:
+        columns = named(_row_print(spec), source=str(source), null_cells=f"bit_count({_null_mask(spec.columns)})")
+        return clean(delivered[spec], spec).select("quarter", *columns)
+
     table_name, column_count = named(
         table_name=f"array({quoted_list(spec.name for spec in delivered)})[source]",
         column_count=f"array({', '.join(str(len(spec.columns)) for spec in delivered)})[source]",
     )
-    counts = _count_duplicates(prints)
+    counts = _count_duplicates(union_all(starmap(prints, enumerate(delivered))), "null_cells")
     return counts.select(table_name, "quarter", "row_count", column_count, "null_cells", *_DUPLICATE_CHECKS)
 
 
@@ -204,9 +205,7 @@ def _row_checks(standard: Tables) -> DataFrame:
         cleaned = {f"clean_{name}": formula for name, formula in cleaning_formulas(standard[spec], spec).items()}
         before = {"source": str(2 * table_no), **_row_print(spec)}
         after = {"source": str(2 * table_no + 1), **_row_print(spec, prefix="clean_")}
-        both = named(before=record(before), after=record(after))
-        rows = standard[spec].select("*", *named(cleaned)).select("quarter", *both)
-        return rows.selectExpr("quarter", "inline(array(before, after))")
+        return standard[spec].select("*", *named(cleaned)).select("quarter", rows_of([before, after]))
 
     labels = named(
         table_name=f"array({quoted_list(spec.name for spec in standard)})[shiftright(source, 1)]",

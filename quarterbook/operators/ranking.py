@@ -1,16 +1,14 @@
-"""Exact ranks and order statistics that never sort a whole group in one task.
-
-An order is SQL text as it would follow ORDER BY, such as "score DESC, company_name".
-"""
+"""Exact ranks and order statistics that never sort a whole group in one task."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import starmap
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from quarterbook.functions.arithmetic import clamp
+from quarterbook.functions.arithmetic import finite
 from quarterbook.functions.sql import named, quoted, record, rows_of
 from quarterbook.operators.joins import join_null_safe
 from quarterbook.sources.literals import small_table
@@ -18,6 +16,7 @@ from quarterbook.sources.workspace import materialise
 
 # A sketch's rank error is at most the row count over this number.
 SKETCH_ACCURACY = 2_000
+_BAND_MARGIN = 2 / SKETCH_ACCURACY
 
 # The most rows that are left to one task to sort.
 ROWS_PER_TASK = 1_000_000
@@ -29,7 +28,7 @@ def _over(groups: Sequence[str], order: str, frame: str = "") -> str:
 
 
 def top_rows(rows: DataFrame, groups: Sequence[str], order: str, limit: int) -> DataFrame:
-    """The first rows of each group, numbered from 1 in `position`.
+    """The first rows of each group, numbered from 1 in `position`. `order` is SQL, such as "score DESC, name".
 
     Spark applies the limit in every map task too, so a hot group sends only `limit` rows from each.
     """
@@ -68,38 +67,39 @@ def number_rows(
 
 
 def describe(rows: DataFrame, columns: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
-    """Per double column: `value_count`, `min_value`, `max_value`, sample `std_dev` and the exact `median`.
+    """Per column of finite doubles: `value_count`, `min_value`, `max_value`, sample `std_dev` and exact `median`.
 
-    The first pass also sketches a narrow band of values that is certain to hold the middle. The
-    second counts each value, moving those outside the band to its edges, so only the band is shuffled.
+    The first pass also sketches a narrow band of values that holds the middle, and the second pass
+    shuffles only the values within that band.
     """
-    margin = 2 / SKETCH_ACCURACY
     measures = {
         "value_count": "count({})",
         "min_value": "min({})",
         "max_value": "max({})",
         "std_dev": "stddev_samp({})",
-        "band": f"percentile_approx({{}}, array({0.5 - margin}, {0.5 + margin}), {SKETCH_ACCURACY})",
+        "band": f"percentile_approx({{}}, array({0.5 - _BAND_MARGIN}, {0.5 + _BAND_MARGIN}), {SKETCH_ACCURACY})",
     }
-    first_pass = rows.agg(*named({name: record(measures).replace("{}", name) for name in columns})).first()
-
-    banded = []
-    for name, found in first_pass.asDict().items():
-        low, high = (f"double('{edge!r}')" for edge in found.band or (0, 0))
-        banded.append(
-            {"column_name": quoted(name), "value_count": f"{found.value_count}L", "value": clamp(name, low, high)}
-        )
-    values = rows.select(rows_of(banded)).where("value IS NOT NULL")
-    band = values.groupBy("column_name", "value_count", "value").agg(*named(copies="count(*)"))
-    if max(found.value_count for found in first_pass) * 4 * margin <= rows_per_task:
-        ranked = band.selectExpr("*", f"sum(copies) {_over(['column_name'], 'value')} AS position")
-    else:
-        ranked = number_rows(band, ["column_name"], ["value"], weight="copies")
-    middle = ranked.where("2 * position >= value_count AND 2 * (position - copies) <= value_count")
-    medians = middle.groupBy("column_name").agg(*named(median="min(value) / 2 + max(value) / 2"))
+    found = rows.agg(*named({name: record(measures).replace("{}", name) for name in columns})).first().asDict()
     summaries = small_table(
         rows.sparkSession,
-        [(name, *found[:-1]) for name, found in first_pass.asDict().items()],
+        [(name, *summary[:-1]) for name, summary in found.items()],
         "column_name string, value_count bigint, min_value double, max_value double, std_dev double",
     )
-    return summaries.join(medians, "column_name", "left")
+    return summaries.join(_medians(rows, found, rows_per_task), "column_name", "left")
+
+
+def _medians(rows: DataFrame, summaries: Mapping[str, Row], rows_per_task: int) -> DataFrame:
+    def banded(name: str, summary: Row) -> dict[str, str]:
+        low, high = (f"double('{edge!r}')" for edge in summary.band or (0, 0))
+        value = f"CASE WHEN {name} < {low} THEN double('-inf') WHEN {name} > {high} THEN double('inf') ELSE {name} END"
+        return {"column_name": quoted(name), "total": f"{summary.value_count}L", "value": value}
+
+    values = rows.select(rows_of(starmap(banded, summaries.items()))).where("value IS NOT NULL")
+    counted = values.groupBy("column_name", "total", "value").agg(*named(copies="count(*)"))
+    if max(summary.value_count for summary in summaries.values()) * 4 * _BAND_MARGIN <= rows_per_task:
+        ranked = counted.selectExpr("*", f"sum(copies) {_over(['column_name'], 'value')} AS position")
+    else:
+        ranked = number_rows(counted, ["column_name"], ["value"], weight="copies")
+    middle = ranked.where("2 * position >= total AND 2 * (position - copies) <= total")
+    median = finite("min(value) / 2 + max(value) / 2", otherwise="raise_error('The band missed the median')")
+    return middle.groupBy("column_name").agg(*named(median=median))

@@ -57,7 +57,7 @@ def label_texts(presentation: DataFrame, taxonomy: DataFrame, rules: Sequence[Ta
 
 def telling_labels(labels: DataFrame, rules: Sequence[TagRule]) -> DataFrame:
     """The distinct `label_texts` that meet some rule. They are few, and give the same mappings as all of them."""
-    meets_any = " OR ".join(["false", *map(_meets, rules)])
+    meets_any = " OR ".join(["false", *(_meets(rule) for rule in rules if rule.applies_to != "tag")])
     # Catalyst would otherwise move the test below the de-duplication, onto every row.
     distinct = labels.distinct().select("*", computed_once(lower_text="lower(text)"))
     return distinct.where(f"({meets_any}) IS TRUE").select(labels.columns)

@@ -63,7 +63,8 @@ def load_archives(deliveries: DataFrame, warehouse: Warehouse, specs: Sequence[T
             log.info("No archive is waiting to be loaded")
             return None
         blocks = scratch.keep(archives.member_blocks(pending), partition_by="table_name")
-        delivered = {spec: archives.table_rows(blocks, spec) for spec in specs}
+        tables = run_together(warehouse.spark, *(partial(archives.table_rows, blocks, spec) for spec in specs))
+        delivered = dict(zip(specs, tables))
 
         def store(spec: TableSpec) -> None:
             load.add_table(spec, clean(delivered[spec], spec, keep=("archive_id", "quarter")))

@@ -9,12 +9,14 @@ from collections import Counter
 from dataclasses import dataclass, field
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from quarterbook.catalog import FACTS, FILINGS, PRESENTATION, TABLES, TableSpec
 from quarterbook.operators.cleaning import standard_name
 from quarterbook.plans.loading import archives as jobs
+from quarterbook.sources import unzip
 from quarterbook.sources.files import Location
 from quarterbook.sources.warehouse import QUARANTINE, Load, Warehouse
 from quarterbook.streaming.archives import stream_archive_ingest
@@ -124,6 +126,19 @@ def test_reading(spark, folder):
     assert_same_rows(jobs.quarantine_malformed_lines(spark, folder), plain.quarantine)
 
 
+@pytest.mark.parametrize("method", [zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA])
+def test_no_damage_to_an_archive_raises_or_alters_its_text(method):
+    # Every byte of a made-up archive is spoiled in turn, and it is cut off at every length.
+    whole = zipped(GOOD, method)
+    damaged = [whole[:place] for place in range(len(whole))]
+    for flip in (1, 8, 255):
+        damaged += [whole[:place] + bytes([byte ^ flip]) + whole[place + 1 :] for place, byte in enumerate(whole)]
+    rows = [{"archive_id": 1, "quarter": "q", "content": content, "tables": ["num"]} for content in damaged]
+    blocks = pa.Table.from_batches(unzip.read_blocks([pa.RecordBatch.from_pylist(rows)])).to_pylist()
+    outcomes = {block["problem"] or block["header"] + "\n" + block["text"] for block in blocks}
+    assert len(blocks) == len(damaged) and outcomes <= {"corrupt", "missing", GOOD["num.txt"]}
+
+
 def test_loading_in_several_runs(spark, folder, tmp_path):
     plain = PlainReading.of(folder)
     ledger = by(jobs.resume_archive_ingest(spark, folder, str(tmp_path)), "archive_id")
