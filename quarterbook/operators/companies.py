@@ -1,4 +1,4 @@
-"""Which companies the analyses cover, and the three views of the KPI table that they start from.
+"""Which companies the analyses cover, and the views of the KPI table that they start from.
 
 A company is a non-null name, compared exactly. It is eligible unless it never reports 15 or more
 of the KPIs, as funds and empty shells tend to do.
@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame
 from quarterbook.catalog import KPIS
 from quarterbook.functions.finance import PRESENT_KPIS
 from quarterbook.functions.sql import named, record
+from quarterbook.operators.ranking import top_rows
 
 TOO_MANY_MISSING = 15
 
 _NAMED = "company_name IS NOT NULL"
 _DATED = "report_period IS NOT NULL"
-_NEWEST_FIRST = "PARTITION BY company_name ORDER BY report_period DESC NULLS LAST, filing_id DESC"
+_NEWEST_FIRST = "report_period DESC, filing_id DESC"
+_BY_COMPANY = f"PARTITION BY company_name ORDER BY {_NEWEST_FIRST}"
 
 
 def never_reported(seen: str) -> str:
@@ -45,14 +47,18 @@ def eligible_companies(kpis: DataFrame) -> DataFrame:
     return company_totals(kpis).where(f"fully_missing_kpis_count < {TOO_MANY_MISSING}")
 
 
+def _ineligible(kpis: DataFrame) -> DataFrame:
+    return company_totals(kpis).where(f"fully_missing_kpis_count >= {TOO_MANY_MISSING}")
+
+
 def eligible_rows(kpis: DataFrame, dated: bool = True) -> DataFrame:
     """The rows of eligible companies, for analyses that look at one row at a time.
 
     The few ineligible names are the small side of an anti-join, so the rows themselves need no
     shuffle for as long as Spark finds that side small enough to broadcast.
     """
-    ineligible = company_totals(kpis).where(f"fully_missing_kpis_count >= {TOO_MANY_MISSING}")
-    return kpis.where(f"{_NAMED} AND {_DATED}" if dated else _NAMED).join(ineligible, "company_name", "left_anti")
+    rows = kpis.where(f"{_NAMED} AND {_DATED}" if dated else _NAMED)
+    return rows.join(_ineligible(kpis), "company_name", "left_anti")
 
 
 def latest_rows(kpis: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -63,22 +69,18 @@ def latest_rows(kpis: DataFrame, columns: Sequence[str]) -> DataFrame:
     return companies.where(f"{is_eligible('seen')} AND latest IS NOT NULL").select("company_name", "latest.*")
 
 
-def timelines(kpis: DataFrame, compared: Sequence[str] = KPIS) -> DataFrame:
-    """The dated rows of eligible companies, partitioned by company, for analyses across periods.
+def with_previous(periods: DataFrame, compared: Sequence[str] = KPIS) -> DataFrame:
+    """Add `previous`, a struct with the company's next earlier period and its `compared` columns.
 
-    Adds `is_latest`, and `previous` with the next earlier period and its `compared` columns; what goes
-    unused is pruned. The table has one row per company and period, so the calendar bounds every
-    window. Unnamed rows, which have no such bound, are dropped before the shuffle.
+    The rows must be named and dated. The KPI table has one row per company and period, so the
+    calendar then bounds the window. Catalyst prunes the fields that go unused.
     """
-    whole_company = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-    # An undated row sorts after the oldest period, but is not that period's predecessor.
-    earlier = {
-        name: f"lead(IF({_DATED}, {name}, NULL)) OVER ({_NEWEST_FIRST})" for name in ("report_period", *compared)
-    }
-    context = named(
-        seen=f"bit_or(present) OVER ({_NEWEST_FIRST} {whole_company})",
-        is_latest=f"row_number() OVER ({_NEWEST_FIRST}) = 1",
-        previous=record(earlier),
-    )
-    rows = kpis.where(_NAMED).select("*", *named(present=PRESENT_KPIS)).select("*", *context)
-    return rows.where(f"{is_eligible('seen')} AND {_DATED}").drop("present", "seen")
+    earlier = {name: f"lead({name}) OVER ({_BY_COMPANY})" for name in ("report_period", *compared)}
+    return periods.select("*", *named(previous=record(earlier)))
+
+
+def latest_with_previous(kpis: DataFrame, compared: Sequence[str] = KPIS) -> DataFrame:
+    """Each eligible company's latest dated row `with_previous`. A task shuffles at most two rows per company."""
+    last_two = top_rows(kpis.where(f"{_NAMED} AND {_DATED}"), ["company_name"], _NEWEST_FIRST, 2)
+    latest = with_previous(last_two, compared).where("position = 1").drop("position")
+    return latest.join(_ineligible(kpis), "company_name", "left_anti")

@@ -18,7 +18,13 @@ from quarterbook.functions.finance import (
 )
 from quarterbook.functions.formatting import money, multiple, percentage
 from quarterbook.functions.sql import first_name_where, named, names_where, quoted, quoted_list, rows_of
-from quarterbook.operators.companies import eligible_companies, eligible_rows, latest_rows, timelines
+from quarterbook.operators.companies import (
+    eligible_companies,
+    eligible_rows,
+    latest_rows,
+    latest_with_previous,
+    with_previous,
+)
 from quarterbook.operators.ranking import number_rows
 
 _PERIOD = ("company_name", "report_period")
@@ -150,7 +156,7 @@ def accruals(kpis: DataFrame) -> DataFrame:
 
 def alerts(kpis: DataFrame) -> DataFrame:
     """Margin compression, negative operating leverage and shrinking sales, per company and period."""
-    return timelines(kpis).select(*_PERIOD, *named(ALERT_REPORT))
+    return with_previous(eligible_rows(kpis)).select(*_PERIOD, *named(ALERT_REPORT))
 
 
 def trends(kpis: DataFrame) -> DataFrame:
@@ -168,7 +174,7 @@ def growth(kpis: DataFrame) -> DataFrame:
     metrics = rows_of(
         {"metric": quoted(name), "current_value": name, "previous_value": f"previous.{name}"} for name in GROWTH_METRICS
     )
-    latest = timelines(kpis.select("*", *named(_MEASURES)), GROWTH_METRICS).where("is_latest")
+    latest = latest_with_previous(kpis.select("*", *named(_MEASURES)), GROWTH_METRICS)
     change = percent_change("current_value", "previous_value")
     return latest.select(*_PERIOD, *named(previous_period="previous.report_period"), metrics).select(
         "company_name",
@@ -206,14 +212,14 @@ def _findings(conditions: dict[str, str], if_none: str) -> str:
 
 
 def assessment(kpis: DataFrame) -> DataFrame:
-    """Each company's latest row with every measure and finding of the company page, in one shuffle."""
+    """Each company's latest row with every measure and finding of the company page."""
     measures = named(
         {**_MEASURES, **ACCRUALS, **ALERT_REPORT},
         roe_pct=DUPONT["roe_pct"],
         net_income_change_pct=percent_change("net_income", "previous.net_income"),
     )
     findings = named(strengths=_findings(STRENGTHS, "stable_baseline"), concerns=_findings(CONCERNS, "no_alerts"))
-    return _with_type(timelines(kpis).where("is_latest").select("*", *measures).select("*", *findings))
+    return _with_type(latest_with_previous(kpis).select("*", *measures).select("*", *findings))
 
 
 def scorecard(assessed: DataFrame) -> DataFrame:

@@ -168,7 +168,7 @@ class Consolidation:
         )
         company_facts = facts.whole_company_facts(self.cleaned_facts)
         mapped = tag_mapping.with_kpis(company_facts, mapping, self.dictionary)
-        return facts.candidates(mapped, filings, counted=company_facts)
+        return facts.candidates(mapped, filings, before_mapping=company_facts)
 
     def filing_kpis(self, scratch: Scratch | None = None) -> DataFrame:
         """One row of reported and derived KPIs per quarter and filing."""

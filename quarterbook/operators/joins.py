@@ -58,18 +58,18 @@ def measured(stored: DataFrame) -> Lookup:
 
 
 def look_up(
-    rows: DataFrame, lookup: Lookup, key: Sequence[str], how: str = "inner", counted: DataFrame | None = None
+    rows: DataFrame, lookup: Lookup, key: Sequence[str], how: str = "inner", counts: DataFrame | None = None
 ) -> DataFrame:
     """An inner or left join of many rows to their one row each, in which a hot key overloads no task.
 
-    A small lookup is broadcast. Otherwise the keys are counted, in `counted` if that is a cheaper
-    table with the same hot keys. The rows of a hot key are then salted by the partition they lie in,
-    and its lookup row is copied for every salt. Null matches null, which also keeps Catalyst from
-    adding null filters that would compute the key columns a second time.
+    A small lookup is broadcast. Otherwise the hot keys are found from each key's `count`, which the
+    caller may supply or estimate in `counts`. The rows of a hot key are then salted by the partition
+    they lie in, and its lookup row is copied for every salt. Null matches null, which also keeps
+    Catalyst from adding null filters that would compute the key columns a second time.
     """
     if lookup.is_small:
         return join_null_safe(rows, F.broadcast(lookup.rows), key, how)
-    counts = (rows if counted is None else counted).groupBy(*key).count()
+    counts = rows.groupBy(*key).count() if counts is None else counts
     hot = counts.where(f"count > {ROWS_PER_SALT}").orderBy(F.desc("count"), *key).limit(_MOST_HOT_KEYS)
     most_salts = 8 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salts = F.broadcast(hot.select(*key, *named(_salts=f"least(ceil(count / {ROWS_PER_SALT}), {most_salts})")))

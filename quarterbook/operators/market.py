@@ -1,7 +1,7 @@
 """The market page: metrics by calendar quarter, movers, steady performers and their leader boards.
 
-Everything across quarters works on one partitioning by company. Metrics stay side by side in one
-row until after the windows, and only then turn into a row each.
+Periods are averaged per quarter before any window, so a company brings at most four rows a year to
+one. Metrics stay side by side in one row until after the windows, and only then turn into a row each.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from quarterbook.functions.finance import FREE_CASH_FLOW, PRESENT_KPIS, RATIOS
 from quarterbook.functions.formatting import compact_money, multiple, percentage
 from quarterbook.functions.names import short_name
 from quarterbook.functions.sql import first_name_where, named, quoted, quoted_list, rows_of
-from quarterbook.operators.companies import eligible_rows, is_eligible, timelines
+from quarterbook.operators.companies import eligible_rows, is_eligible
 from quarterbook.operators.ranking import top_rows
 
 # Given a metric's name, the formula for the company's value of it in some earlier quarter.
@@ -74,7 +74,7 @@ def metrics(kpis: DataFrame) -> DataFrame:
 
 def _snapshot(kpis: DataFrame) -> DataFrame:
     means = {"period_count": "count(*)", **{name: f"avg({formula})" for name, formula in METRICS.items()}}
-    quarters = timelines(kpis, compared=()).groupBy("company_name", *named(quarter_no=_QUARTER_NO)).agg(*named(means))
+    quarters = eligible_rows(kpis).groupBy("company_name", *named(quarter_no=_QUARTER_NO)).agg(*named(means))
     return quarters.select("company_name", "quarter_no", *named(quarter_label=_label("quarter_no")), *means)
 
 

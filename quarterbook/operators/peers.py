@@ -47,7 +47,8 @@ def compare(kpis: DataFrame, requests: DataFrame, preferred_peers: Sequence[str]
     requested = Lookup(cards.selectExpr("company_name AS peer_name", "struct(*) AS requested"), is_small)
     choices = [F.col("requested"), F.get(defaults, 0), F.get(defaults, 1)]
     peer = F.coalesce(*(F.when(choice["company_name"] != F.col("focus_name"), choice) for choice in choices))
-    pairs = look_up(look_up(requests, focus, ["focus_name"]), requested, ["peer_name"], "left", counted=requests)
+    focused = look_up(requests, focus, ["focus_name"])
+    pairs = look_up(focused, requested, ["peer_name"], "left", counts=requests.groupBy("peer_name").count())
     metrics = rows_of(
         {"metric": quoted(name), "focus_value": f"focus.{name}", "peer_value": f"peer.{name}"} for name in COMPARED
     )

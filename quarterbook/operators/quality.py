@@ -17,7 +17,7 @@ from quarterbook.functions.parsing import strip
 from quarterbook.functions.sql import bit_mask, choose, lookup, named, quoted, quoted_list, record, rows_of
 from quarterbook.operators.cleaning import Tables, clean, cleaning_formulas, converted, standardise
 from quarterbook.operators.facts import WHOLE_COMPANY
-from quarterbook.operators.joins import union_all
+from quarterbook.operators.joins import look_up, measured, union_all
 from quarterbook.sources.workspace import materialise
 
 _PER_QUARTER = ("table_name", "quarter")
@@ -131,10 +131,10 @@ def repeated_fact_keys(facts: DataFrame) -> DataFrame:
     """
     key = ("quarter", *FACTS.business_key)
     hashed = facts.select("*", *named(key_hash=f"xxhash64({', '.join(key)})"))
-    repeated = materialise(hashed.groupBy("key_hash").count().where("count > 1").select("key_hash"))
+    repeated = materialise(hashed.groupBy("key_hash").count().where("count > 1"))
     rest = _fingerprint("rest", [name for name in FACTS.columns if name not in key])
     variant = named(rest, own_value=f"IF({WHOLE_COMPANY}, reported_value, NULL)")
-    suspects = hashed.select("key_hash", *key, *variant).join(repeated, "key_hash")
+    suspects = look_up(hashed.select("key_hash", *key, *variant), measured(repeated), ["key_hash"], counts=repeated)
     per_row = suspects.groupBy(*key, *rest, "own_value").agg(*named(repeats="count(*)"))
     counts = named(copies="sum(repeats)", distinct_rows="count(*)", whole_company_values="count(DISTINCT own_value)")
     return per_row.groupBy(*key).agg(*counts).where("copies > 1")

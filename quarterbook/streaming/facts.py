@@ -10,7 +10,7 @@ from quarterbook.functions.sql import named
 from quarterbook.operators import facts, integrity
 from quarterbook.operators.cleaning import clean
 from quarterbook.operators.consolidation import Consolidation, derive, one_per_period, spread
-from quarterbook.operators.joins import join_null_safe
+from quarterbook.operators.joins import look_up, measured
 from quarterbook.plans.kpis.stages import consolidation_of
 from quarterbook.session import run_together
 from quarterbook.sources.data_folder import DataFolder
@@ -76,8 +76,8 @@ def upsert_kpis(folder: Location, batch: Consolidation) -> None:
         chosen = scratch.keep(facts.best_per_kpi(batch.candidates(scratch)))
         years = choices.partitions_of(chosen)
         if choices.exists():
-            periods = chosen.select(*KPI_TABLE_KEY).distinct()
-            rivals = join_null_safe(choices.read(years), periods, KPI_TABLE_KEY, "left_semi")
+            periods = measured(scratch.keep(chosen.select(*KPI_TABLE_KEY).distinct()))
+            rivals = look_up(choices.read(years), periods, KPI_TABLE_KEY)
             chosen = scratch.keep(facts.best_per_kpi(chosen.unionByName(rivals)))
         run_together(
             folder.spark,

@@ -33,9 +33,11 @@ def test_integrity_reads_two_columns_and_joins_nothing(spark, sample):
     assert "Join" not in plan
 
 
-def test_analyses_across_periods_shuffle_once(spark, sample):
-    for report in (companies.company_overview, companies.company_growth, market.market_movers_year_ago):
-        assert shuffles(final_plan(report(spark, sample))) == 1
+@pytest.mark.parametrize("report", [companies.company_overview, companies.company_growth, market.quarter_snapshot])
+def test_a_companys_rows_are_reduced_before_every_shuffle(spark, sample, report):
+    below_shuffles = re.findall(r"- Exchange .*\n(.*)", final_plan(report(spark, sample)))
+    assert len(below_shuffles) == 2
+    assert all(re.search("partial_|WindowGroupLimit .* Partial", node) for node in below_shuffles)
 
 
 def test_one_company_is_picked_in_the_scan(spark, sample):
