@@ -14,13 +14,13 @@ import pyarrow.parquet as pq
 
 from quarterbook.catalog import KPIS, TABLES, TableSpec
 
-_WHOLE_NUMBERS = {
+WHOLE_NUMBERS = {
     **dict.fromkeys(("cik", "company_id", "archive_id", "request_id", "search_id", "rule_no"), pa.int64()),
     **dict.fromkeys(("sic", "qtrs", "custom", "abstract", "report", "line", "inpth"), pa.int32()),
     **dict.fromkeys(("fiscal_year", "priority"), pa.int32()),
 }
 _TYPES = {
-    **_WHOLE_NUMBERS,
+    **WHOLE_NUMBERS,
     **dict.fromkeys(KPIS, pa.float64()),
     "report_period": pa.date32(),
     "received_at": pa.timestamp("us", "UTC"),

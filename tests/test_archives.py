@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import io
 import zipfile
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 from pathlib import Path
 
@@ -15,13 +15,14 @@ import pytest
 
 from quarterbook.catalog import FACTS, FILINGS, PRESENTATION, TABLES, TableSpec
 from quarterbook.operators.cleaning import standard_name
+from quarterbook.plans.kpis.jobs import archives_to_kpis
 from quarterbook.plans.loading import archives as jobs
 from quarterbook.sources import unzip
 from quarterbook.sources.files import Location
 from quarterbook.sources.warehouse import QUARANTINE, Load, Warehouse
 from quarterbook.streaming.archives import stream_archive_ingest
-from tests.builders import archive, deliver, fact, files_under, filing, tab_separated, zipped
-from tests.compare import assert_same_rows, by
+from tests.builders import WHOLE_NUMBERS, archive, deliver, fact, files_under, filing, tab_separated, zipped
+from tests.compare import assert_same_rows, by, in_duckdb
 from tests.test_parsing import in_python
 
 
@@ -34,6 +35,7 @@ class PlainReading:
     manifest: list = field(default_factory=list)
     quarantine: list = field(default_factory=list)
     facts: list = field(default_factory=list)
+    delivered: dict = field(default_factory=lambda: defaultdict(list))
 
     @classmethod
     def of(cls, folder: str) -> PlainReading:
@@ -72,12 +74,17 @@ class PlainReading:
                 counts[len(fields) == len(names)] += 1
                 if len(fields) != len(names):
                     self.quarantine.append((archive_id, spec.name, line_no, len(names), len(fields), line))
-                elif spec is FACTS:
-                    values = dict(zip(names, fields))
-                    cleaned = (in_python(values.get(name) or None, sql_type) for name, sql_type in spec.types.items())
-                    self.facts.append((archive_id, quarter, *cleaned))
+                else:
+                    self._add_row(archive_id, quarter, spec, {name: text or None for name, text in zip(names, fields)})
         return "loaded", counts[True], counts[False]
 
+    def _add_row(self, archive_id: int, quarter: str, spec: TableSpec, texts: dict) -> None:
+        cleaned = {name: in_python(texts.get(name), sql_type) for name, sql_type in spec.types.items()}
+        row = {raw: (cleaned if raw in WHOLE_NUMBERS else texts).get(name) for raw, name in spec.renames.items()}
+        self.delivered[f"raw_{spec.name}"].append({**row, "quarter": quarter})
+        if spec is FACTS:
+            self.facts.append((archive_id, quarter, *cleaned.values()))
+
 
 GOOD = {"sub.txt": tab_separated(FILINGS, [filing()]), "num.txt": tab_separated(FACTS, [fact("Assets", 5)] * 2)}
 
@@ -159,6 +166,12 @@ def test_loading_in_several_runs(spark, folder, tmp_path):
     assert_same_rows(warehouse.records(QUARANTINE).drop("load"), plain.quarantine)
 
 
+def test_kpis_from_archives_are_those_of_their_tables(spark, sample, tmp_path):
+    mapping = {name: pq.read_table(f"{sample}/{name}.parquet").to_pylist() for name in ("kpi_tags", "kpi_rules")}
+    tables = deliver(tmp_path, **PlainReading.of(sample).delivered, **mapping)
+    assert_same_rows(archives_to_kpis(spark, sample), in_duckdb(tables, "consolidate_kpis").fetchall())
+
+
 def test_a_stopped_load_counts_for_nothing(spark, tmp_path, monkeypatch):
     folder, output = deliver(tmp_path / "in", quarter_zips=[archive(1, zipped(GOOD))]), tmp_path / "out"
 
