@@ -89,7 +89,7 @@ _CC_KINDS = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
 # The parts of a one-sentence notice before the licence's name. An empty part is one that may be left out.
 _SUBJECTS = ("", "This work is", "This project is", "This software is")
 _VERBS = ("licensed under", "released under", "distributed under")
-_ARTICLES = ("", "the", "a", "the terms of the")
+_ARTICLES = ("", "the", "the terms of the")
 
 
 def _names() -> dict[str, list[str]]:
@@ -101,8 +101,9 @@ def _names() -> dict[str, list[str]]:
             names[f"{family}-{version}-only"] = [f"{title} {number}" for title in titles for number in numbers]
     for kind in _CC_KINDS:
         title = f"Creative Commons {'-'.join(_CC_TERMS[term] for term in kind.split('-'))}"
-        names[f"CC-{kind}-3.0"] = [f"{title} 3.0", f"{title} 3.0 Unported"]
-        names[f"CC-{kind}-4.0"] = [f"{title} 4.0", f"{title} 4.0 International"]
+        for version, reach in (("3.0", "Unported"), ("4.0", "International")):
+            forms = f"CC {kind} {version}", f"{title} {version}", f"{title} {version} {reach}"
+            names[f"CC-{kind}-{version}"] = [f"{article} {form}" for article in ("", "a") for form in forms]
     return names
 
 
