@@ -35,7 +35,8 @@ def test_thresholds_equal_a_search_of_the_whole_grid(spark):
     centres = {"low": -2, "high": 3, None: 0}
     scored = [(s, random.gauss(centre + 2 * y - 1, 0.7), y) for s, centre in centres.items() for y in [0, 1] * 80]
     scored.append(("one row", 1.7, 0))
-    found = dict(rows(best_thresholds(small_table(spark, scored, "segment string, score double, label int"), 0, 0.25, 1)))
+    table = small_table(spark, scored, "segment string, score double, label int")
+    found = dict(rows(best_thresholds(table, default=0, step=0.25, pull=1)))
 
     def cost(segment, threshold):
         errors = sum((score >= threshold) != label for name, score, label in scored if name == segment)

@@ -27,7 +27,7 @@ def test_entire_texts_paragraphs_and_lines(spark):
         (MIT.replace("free of charge", "for a fee"), None, []),
         (f"{MIT} Only for schools.", None, []),
         ("Ba ko.\nLicensed under CC BY-NC 4.0.\nDi.\nReleased under the MIT License.", None, ["CC-BY-NC-4.0", "MIT"]),
-        ("Ba.\n\n# This work is licenced under the GNU General\n# Public License, version 3.\n", None, ["GPL-3.0-only"]),
+        ("Ba.\n\n# Licenced under the GNU General\n# Public License, version 3.\n", None, ["GPL-3.0-only"]),
         ("It is not released under the MIT License.", None, []),
     ]
     found = scan_licences(documents(spark, [text for text, *_ in cases]))

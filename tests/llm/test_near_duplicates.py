@@ -23,7 +23,8 @@ def plain_fingerprint(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
     shingles = [" ".join(words[start : start + 3]) for start in range(max(len(words) - 2, min(len(words), 1)))]
     hashes = np.array([xxhash.xxh64(shingle.encode(), 42).intdigest() for shingle in shingles], np.uint64)
-    return signed(sum(1 << bit for bit in range(64) if 2 * np.count_nonzero(hashes & np.uint64(1 << bit)) > len(hashes)))
+    ones = [np.count_nonzero(hashes & np.uint64(1 << bit)) for bit in range(64)]
+    return signed(sum(1 << bit for bit in range(64) if 2 * ones[bit] > len(hashes)))
 
 
 def distance(one, other):
@@ -85,4 +86,5 @@ def test_exactly_one_row_of_each_group_stays(spark):
 
 
 def test_no_documents(spark):
-    assert near_duplicate_groups(documents(spark, [])).count() == drop_near_duplicates(documents(spark, [])).count() == 0
+    empty = documents(spark, [])
+    assert near_duplicate_groups(empty).count() == drop_near_duplicates(empty).count() == 0

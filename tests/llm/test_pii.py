@@ -61,7 +61,7 @@ def found_texts(tagger, text):
 
 def test_patterns_equal_their_plain_definitions():
     random, kinds = Random(0), set()
-    pieces = ["a", "@", ".", "-", "_", " ", "+", "(", "0", "1", "255.", "256", "007.", "4242", "a@b.c", "é", "٣", "+12345"]
+    pieces = [*"a@.-_ +(01", "255.", "256", "007.", "4242", "a@b.c", "é", "٣", "+12345"]
     for _ in range(20_000):
         text = "".join(random.choices(pieces, k=random.randrange(16)))
         assert sorted(pattern_spans(text)) == sorted(plain_spans(text)), text

@@ -21,8 +21,9 @@ def test_each_stage_takes_effect(spark, tmp_path):
     random = Random(0)
     texts, truth = labelled_texts(300, seed=5)
     item, original = prose(random, 30), prose(random, 80)
+    planted = [(900, original), (901, original.replace(" ", "\n")), (902, f"ba {item} ko")]
     # The address is made up for the test.
-    planted = [(900, original), (901, original.replace(" ", "\n")), (902, f"ba {item} ko"), (903, "ba kim@mail.example ko")]
+    planted.append((903, "ba kim@mail.example ko"))
     docs = [row for row in odd_rows() if row[0] != 6] + [(100 + n, text) for n, text in enumerate(texts)] + planted
     labels = [(100 + number, int(label)) for number, label in enumerate(truth)]
     folder = write_folder(spark, tmp_path, [(*row[:2], "en", None) for row in docs], labels, [(0, item)])

@@ -12,7 +12,7 @@ import pytest
 
 from quarterbook.llm.quality_rules import COUNTS, apply_quality_rules, fit_log_ratios
 from tests.compare import by
-from tests.llm.corpora import documents, odd_documents, odd_rows, prose, with_clashing_columns
+from tests.llm.corpora import documents, odd_documents, odd_rows, with_clashing_columns
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 

@@ -11,7 +11,7 @@ import pytest
 from quarterbook.llm.repeats import RepeatSearch, remove_repeats, repeat_groups
 from quarterbook.llm.suffix_array import cut_segments, enhanced_suffix_array, maximal_repeats
 from tests.compare import AS_IF_LARGE, assert_same_rows, settings
-from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns
+from tests.llm.corpora import documents, odd_rows, with_clashing_columns
 
 
 def plain_removal(docs, window):
@@ -87,7 +87,8 @@ def test_removal_equals_brute_force(spark, search, plan):
 def test_odd_rows_and_the_exact_length(spark):
     odd = odd_rows()
     passage = "".join(Random(1).choices("abcdefgh", k=100))
-    docs = odd[3:5] + odd[:3] + odd[5:] + [(9, odd[3][1]), (10, passage), (11, f"<{passage}>"), (12, f"({passage[1:]})")]
+    docs = odd[3:5] + odd[:3] + odd[5:]
+    docs += [(9, odd[3][1]), (10, passage), (11, f"<{passage}>"), (12, f"({passage[1:]})")]
     wanted = plain_removal(docs, 100)
     assert [kept for *_, kept in wanted[-4:]] == [b"", passage.encode(), b"<>", f"({passage[1:]})".encode()]
     assert_same_rows(remove_repeats(with_clashing_columns(documents(spark, docs))), wanted)

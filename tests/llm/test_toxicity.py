@@ -59,7 +59,8 @@ def test_wider_filters_learn_word_order():
 
 def test_each_language_gets_its_own_threshold(spark):
     cases = [("de", 0.6, 0), ("de", 0.9, 1), ("fr", 0.02, 0), ("fr", 0.1, 1), (None, 0.1, 0), (None, 0.9, 1)] * 10
-    scores = small_table(spark, [(n, *case[:2]) for n, case in enumerate(cases)], "doc_id long, lang string, score double")
+    scores = [(number, lang, score) for number, (lang, score, _) in enumerate(cases)]
+    scores = small_table(spark, scores, "doc_id long, lang string, score double")
     found = dict(rows(language_thresholds(scores, labels(spark, [(n, case[2]) for n, case in enumerate(cases)]))))
     assert 0.6 < found["de"] <= 0.9 and 0.02 < found["fr"] <= 0.1 and found[None] == 0.3
 
