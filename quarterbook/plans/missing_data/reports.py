@@ -27,12 +27,14 @@ def company_kpi_gaps(
 ) -> DataFrame:
     """Report for every company, or one, which KPIs are always missing, sometimes missing or complete.
 
-    `statistics` is the output folder of an earlier `company_missingness`; without it that job runs first.
+    `statistics` is the output folder of an earlier `company_missingness`. Without it the data folder's
+    statistics are read, and only if it has none does that job run first.
     """
-    if statistics is None:
+    export = CsvExport(Location(spark, statistics or data_dir) / _STATISTICS)
+    if statistics is None and not export.exists():
         rows = company_missingness(spark, data_dir)
     else:
-        rows = CsvExport(Location(spark, statistics) / _STATISTICS).read(missingness.STATISTICS_SCHEMA)
+        rows = export.read(missingness.STATISTICS_SCHEMA)
     return missingness.kpi_gaps(rows if company is None else rows.where(F.col("company_name") == company))
 
 
