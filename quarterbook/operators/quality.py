@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from itertools import starmap
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StringType
 
 from quarterbook.catalog import FACTS, TableSpec
 from quarterbook.functions.arithmetic import share_in_percent
@@ -24,6 +25,11 @@ _PER_QUARTER = ("table_name", "quarter")
 _STAGES = ("before", "after")
 _DUPLICATE_CHECKS = ("duplicate_rows", "duplicate_keys")
 
+_PLAIN_LENGTHS = {"date": len("yyyyMMdd"), "timestamp": len("yyyy-MM-dd HH:mm:ss")}
+
+# No needless sign or leading zero, and at most 15 significant digits, which a double always tells apart.
+_PLAIN_AMOUNT = r"^(?:-?[1-9][0-9]{0,12}|0)(?:\.[0-9]{1,2}0{0,8})?\z"
+
 
 def _null_mask(columns: Sequence[str]) -> str:
     return bit_mask(f"{name} IS NULL" for name in columns)
@@ -198,22 +204,63 @@ def validate(delivered: Tables) -> DataFrame:
     return _column_checks(standard).unionByName(_row_checks(standard)).select("*", *passed)
 
 
+def _spelling(standard: DataFrame, spec: TableSpec, columns: Sequence[str]) -> str:
+    """A small number that, with their cleaned values, tells exactly how some columns were delivered, or null.
+
+    It exists if no text was padded and every date and number is written plainly, and it is the number
+    of decimals that the amount was written with.
+    """
+    plain, decimals = [], "0"
+    for name in columns:
+        cleaned, target = f"clean_{name}", spec.types[name]
+        if standard.schema[name].dataType.simpleString() == target:
+            test = f"{name} = {cleaned}"
+        elif standard.schema[name].dataType != StringType() or target in ("int", "bigint"):
+            test = f"string({name}) = string({cleaned})"
+        elif target in _PLAIN_LENGTHS:
+            test = f"{cleaned} IS NOT NULL AND octet_length({name}) = {_PLAIN_LENGTHS[target]}"
+        elif decimals == "0" and name not in spec.business_key:
+            test = f"{name} RLIKE r'{_PLAIN_AMOUNT}'"
+            decimals = f"coalesce(octet_length({name}) - nullif(instr({name}, '.'), 0), 0)"
+        else:
+            test = "false"
+        plain.append(f"({name} IS NULL OR {test})")
+    return f"IF({' AND '.join(plain)}, {decimals}, NULL)"
+
+
 def _row_checks(standard: Tables) -> DataFrame:
-    """The duplicate checks of both stages."""
+    """The duplicate checks of both stages.
+
+    Most rows have a `_spelling`, and then one fingerprint serves both stages. Only the others send a second.
+    """
 
-    def prints(table_no: int, spec: TableSpec) -> DataFrame:
+    def prints(source: int, spec: TableSpec) -> DataFrame:
         cleaned = {f"clean_{name}": formula for name, formula in cleaning_formulas(standard[spec], spec).items()}
-        before = {"source": str(2 * table_no), **_row_print(spec)}
-        after = {"source": str(2 * table_no + 1), **_row_print(spec, prefix="clean_")}
-        return standard[spec].select("*", *named(cleaned)).select("quarter", rows_of([before, after]))
-
-    labels = named(
-        table_name=f"array({quoted_list(spec.name for spec in standard)})[shiftright(source, 1)]",
-        stage=f"array({quoted_list(_STAGES)})[source % 2]",
-        column_name="'*'",
+        spelling = _spelling(standard[spec], spec, spec.columns)
+        after = record({**_row_print(spec, prefix="clean_"), "spelling": spelling, "after": "1"})
+        delivered = {name: f"~{hashed}" for name, hashed in _row_print(spec).items()}
+        # A plainly written key must meet its equals, however the rest of its row is written.
+        plain_key = f"{_spelling(standard[spec], spec, spec.business_key)} IS NOT NULL"
+        delivered |= {name: f"IF({plain_key}, print.{name}, {delivered[name]})" for name in ("key_a", "key_b")}
+        before = record({**delivered, "spelling": "0", "after": "0"})
+        rows = standard[spec].select("*", *named(cleaned)).select("*", *named(print=after))
+        stages = f"inline(IF(print.spelling IS NULL, array(print, {before}), array(print)))"
+        return rows.selectExpr(f"{source} AS source", "quarter", stages)
+
+    key = "source", "quarter", "key_a", "key_b"
+    copies = named(before="count(spelling)", after="sum(after)", spellings="bit_or(shiftleft(1, spelling))")
+    per_row = union_all(starmap(prints, enumerate(standard))).groupBy(*key, "rest_a", "rest_b").agg(*copies)
+    distinct = {"before_distinct": "sum(bit_count(coalesce(spellings, 0)))", "after_distinct": "count_if(after > 0)"}
+    per_key = per_row.groupBy(*key).agg(*named(distinct, before="sum(before)", after="sum(after)"))
+    formulas = {"duplicate_rows": "sum({0} - {0}_distinct)", "duplicate_keys": "sum(IF({0} > 1, {0}, 0))"}
+    counts = {f"{stage}_{check}": formula.format(stage) for stage in _STAGES for check, formula in formulas.items()}
+    lines = rows_of(
+        {"stage": quoted(stage), "check_name": quoted(check), "value": f"{stage}_{check}"}
+        for stage in _STAGES
+        for check in formulas
     )
-    checks = rows_of({"check_name": quoted(check), "value": check} for check in _DUPLICATE_CHECKS)
-    return _count_duplicates(union_all(starmap(prints, enumerate(standard)))).select("quarter", *labels, checks)
+    labels = named(table_name=f"array({quoted_list(spec.name for spec in standard)})[source]", column_name="'*'")
+    return per_key.groupBy("source", "quarter").agg(*named(counts)).select("quarter", *labels, lines)
 
 
 def _value_tests(standard: DataFrame, spec: TableSpec) -> dict[str, str]:
