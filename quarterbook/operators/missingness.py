@@ -12,8 +12,10 @@ from quarterbook.functions.arithmetic import share_in_percent
 from quarterbook.functions.parsing import strip
 from quarterbook.functions.sql import first_name_where, named, quoted, quoted_list, rows_of
 from quarterbook.operators.companies import TOO_MANY_MISSING
+from quarterbook.operators.joins import look_up, measured
 from quarterbook.operators.ranking import top_rows
 from quarterbook.sources.literals import small_table
+from quarterbook.sources.workspace import materialise
 
 STATISTICS_SCHEMA = (
     "company_name string, total_filings bigint, fully_missing_kpis_count int, "
@@ -91,19 +93,17 @@ def search(totals: DataFrame, searches: DataFrame, limit: int = 15) -> DataFrame
 
     Text is literal and case is ignored. Searches meet names in an equi-join: a name can contain a
     text only if it contains the text's first three characters, so each name is listed once under
-    each of its pieces of up to three. Equal searches are worked out once.
+    each of its pieces of up to three. Equal searches are worked out once. Pieces such as INC are hot, so
+    the join is salted where the searches are too many to broadcast.
     """
     asked = searches.select("search_id", *named(needle=f"upper({strip('search_text')})"))
     needles = asked.select("needle", *named(gram=f"left(needle, {_GRAM_LENGTH})")).distinct()
     sizes = range(1, _GRAM_LENGTH + 1)
     pieces = ", ".join(f"regexp_extract_all(haystack, '(?s)(?=(.{{{size}}}))', 1)" for size in sizes)
-    matches = (
-        totals.select("company_name", "total_filings", *named(haystack="upper(company_name)"))
-        .select("*", *named(gram=f"explode(array_distinct(concat(array(''), {pieces})))"))
-        .join(needles, "gram")
-        .where("contains(haystack, needle)")
-        .select("needle", "company_name", "total_filings")
-    )
+    names = totals.select("company_name", "total_filings", *named(haystack="upper(company_name)"))
+    grams = names.select("*", *named(gram=f"explode(array_distinct(concat(array(''), {pieces})))"))
+    met = look_up(grams, measured(materialise(needles)), ["gram"]).where("contains(haystack, needle)")
+    matches = materialise(met.select("needle", "company_name", "total_filings"))
     return _answers(asked, matches, limit)
 
 
