@@ -1,6 +1,6 @@
 """The command line: `python -m quarterbook <job> <data folder> [options]`.
 
-Every job is a subcommand, and its optional text and number arguments are the options.
+Every job is a subcommand, and its optional arguments are the options.
 """
 
 from __future__ import annotations
@@ -48,6 +48,11 @@ _OPTION_HELP = {
     "quarter": "only this delivered quarter, such as 2024q1",
     "table": "only this table: sub, num, tag or pre",
     "company": "only the company of exactly this name",
+    "companies": "only the companies of exactly these names",
+    "peer": "the company to compare it with",
+    "expected": "the quarters that should have been delivered",
+    "keep_extra": "also store the delivered columns that the catalogue does not know",
+    "load_bytes": "publish a load after about so many bytes of archives",
     "text": "search for this text instead of the folder's name_searches",
     "pattern": "search for this regular expression instead",
     "statistics": "output folder of an earlier company_missingness",
@@ -58,6 +63,15 @@ _OPTION_HELP = {
     "files_per_batch": "most input files in one batch",
 }
 
+# How the options that are not one text are read.
+_OPTION_KINDS = {
+    "companies": {"nargs": "+"},
+    "expected": {"nargs": "+"},
+    "keep_extra": {"action": "store_true"},
+    "load_bytes": {"type": int},
+    "files_per_batch": {"type": int},
+}
+
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of (spark, data_dir), by name."""
@@ -84,9 +98,9 @@ def _parser() -> argparse.ArgumentParser:
             if option in _OPTION_HELP:
                 command.add_argument(
                     f"--{option.replace('_', '-')}",
-                    type=int if option == "files_per_batch" else str,
                     default=argparse.SUPPRESS,
                     help=_OPTION_HELP[option],
+                    **_OPTION_KINDS.get(option, {}),
                 )
     return parser
 

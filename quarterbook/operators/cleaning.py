@@ -13,11 +13,16 @@ from pyspark.sql.types import DataType, NumericType, StringType
 
 from quarterbook.catalog import TableSpec
 from quarterbook.functions.arithmetic import finite
-from quarterbook.functions.parsing import WHITE_SPACE, parse
-from quarterbook.functions.sql import named
+from quarterbook.functions.parsing import WHITE_SPACE, parse, strip
+from quarterbook.functions.sql import lookup, named
 
 Tables = Mapping[TableSpec, DataFrame]
 
+# The column that holds, by name, the delivered columns that the catalogue does not know. As a map it
+# takes any name, and gives tables of all layouts one schema.
+EXTRA = "extra_columns"
+EXTRA_TYPE = "map<string, string>"
+
 # Texts that common CSV readers take for a missing value.
 NULL_TOKENS = (
     "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>",
@@ -76,6 +81,15 @@ def clean(rows: DataFrame, spec: TableSpec, keep: Sequence[str] = ("quarter",))
     return standard.select(*named(cleaning_formulas(standard, spec)), *keep)
 
 
+def with_extra_columns(standard: DataFrame, spec: TableSpec) -> DataFrame:
+    """Add `EXTRA` to a standardised table that lacks it, with its unknown columns as trimmed text."""
+    if EXTRA in standard.columns:
+        return standard
+    unknown = [name for name in standard.columns if name not in (*spec.columns, "quarter")]
+    texts = lookup({name: strip(f"string(`{name.replace('`', '``')}`)") for name in unknown})
+    return standard.withColumn(EXTRA, F.expr(texts).cast(EXTRA_TYPE))
+
+
 def null_out_tokens(rows: DataFrame, tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
     """Read the usual missing-value words as null. This is opt-in, since NA is also a country."""
     texts = [name for name, sql_type in rows.dtypes if sql_type == "string" and name != "quarter"]

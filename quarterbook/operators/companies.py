@@ -47,7 +47,7 @@ def eligible_companies(kpis: DataFrame) -> DataFrame:
     return company_totals(kpis).where(f"fully_missing_kpis_count < {TOO_MANY_MISSING}")
 
 
-def _ineligible(kpis: DataFrame) -> DataFrame:
+def ineligible(kpis: DataFrame) -> DataFrame:
     return company_totals(kpis).where(f"fully_missing_kpis_count >= {TOO_MANY_MISSING}")
 
 
@@ -58,7 +58,7 @@ def eligible_rows(kpis: DataFrame, dated: bool = True) -> DataFrame:
     shuffle for as long as Spark finds that side small enough to broadcast.
     """
     rows = kpis.where(f"{_NAMED} AND {_DATED}" if dated else _NAMED)
-    return rows.join(_ineligible(kpis), "company_name", "left_anti")
+    return rows.join(ineligible(kpis), "company_name", "left_anti")
 
 
 def latest_rows(kpis: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -83,4 +83,4 @@ def latest_with_previous(kpis: DataFrame, compared: Sequence[str] = KPIS) -> Dat
     """Each eligible company's latest dated row `with_previous`. A task shuffles at most two rows per company."""
     last_two = top_rows(kpis.where(f"{_NAMED} AND {_DATED}"), ["company_name"], _NEWEST_FIRST, 2)
     latest = with_previous(last_two, compared).where("position = 1").drop("position")
-    return latest.join(_ineligible(kpis), "company_name", "left_anti")
+    return latest.join(ineligible(kpis), "company_name", "left_anti")

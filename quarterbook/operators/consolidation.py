@@ -14,6 +14,7 @@ from quarterbook.catalog import (
     FILINGS,
     KPI_TABLE_COLUMNS,
     KPI_TABLE_KEY,
+    KPIS,
     PRESENTATION,
     REPORTED_KPIS,
     TAXONOMY,
@@ -21,11 +22,11 @@ from quarterbook.catalog import (
 from quarterbook.functions.arithmetic import or_zero
 from quarterbook.functions.finance import PRESENT_KPIS
 from quarterbook.functions.names import contains_any
-from quarterbook.functions.sql import first_name_where, named, quoted
+from quarterbook.functions.sql import first_name_where, named, names_where, quoted
 from quarterbook.operators import facts, tag_mapping
 from quarterbook.operators.cleaning import Tables
-from quarterbook.operators.facts import FILING_KEY
-from quarterbook.operators.joins import Lookup, join_null_safe, look_up, measured
+from quarterbook.operators.facts import FILING_KEY, PERIOD_KEY, PROPER_QUARTER
+from quarterbook.operators.joins import Lookup, estimated_counts, join_null_safe, look_up, measured, might_match
 from quarterbook.operators.ranking import first_rows, number_rows
 from quarterbook.session import run_together
 from quarterbook.sources.workspace import Scratch, materialise
@@ -99,6 +100,31 @@ def rank_within_period(filing_kpis: DataFrame) -> DataFrame:
     return look_up(places, measured(materialise(winners)), KPI_TABLE_KEY)
 
 
+def versions(filing_kpis: DataFrame, unique_filings: DataFrame) -> DataFrame:
+    """Every filing that held its company period for a time, if only those filed so far compete on each day.
+
+    Adds its `version`, `valid_from`, `valid_to`, and the `changed_kpis` since the version before. Only each
+    day's best filing reaches the windows, so the calendar bounds them.
+    """
+    days = unique_filings.where("filing_date IS NOT NULL").selectExpr(*FILING_KEY, "filing_date AS valid_from")
+    dated = filing_kpis.join(days, list(FILING_KEY)).select("*", *named(merit=_MERIT))
+    period, best_first = f"PARTITION BY {', '.join(KPI_TABLE_KEY)}", "merit DESC, quarter"
+    in_time = f"OVER ({period} ORDER BY valid_from)"
+    holders = (
+        first_rows(dated, [*KPI_TABLE_KEY, "valid_from"], best_first)
+        .select("*", *named(place=f"row_number() OVER ({period} ORDER BY {best_first})"))
+        .select("*", *named(best_so_far=f"min(place) {in_time}"))
+        .where("place = best_so_far")
+    )
+    history = named(
+        version=f"row_number() {in_time}",
+        valid_to=f"lead(valid_from) {in_time}",
+        before=f"lag(struct({', '.join(KPIS)})) {in_time}",
+    )
+    changed = named(changed_kpis=names_where({kpi: f"version > 1 AND NOT {kpi} <=> before.{kpi}" for kpi in KPIS}))
+    return holders.select("*", *history).select(*filing_kpis.columns, "version", "valid_from", "valid_to", *changed)
+
+
 def summarise(filing_kpis: DataFrame) -> DataFrame:
     """One row: how many quarters, filings, company periods and companies a consolidation has."""
     kept = f"count(DISTINCT struct({', '.join(KPI_TABLE_KEY)}))"
@@ -133,9 +159,10 @@ class Consolidation:
 
     @classmethod
     def of(cls, cleaned: Tables, dictionary: DataFrame, rules: Sequence[TagRule]) -> Consolidation:
-        """The consolidation of the four cleaned tables."""
-        labels = tag_mapping.label_texts(cleaned[PRESENTATION], cleaned[TAXONOMY], rules)
-        return cls(cleaned[FACTS], facts.usable_filings(cleaned[FILINGS]), labels, dictionary, rules)
+        """The consolidation of the four cleaned tables. Stray folders are left behind in the scans."""
+        labels = tag_mapping.label_texts(cleaned[PRESENTATION], cleaned[TAXONOMY], rules).where(PROPER_QUARTER)
+        filings = facts.usable_filings(cleaned[FILINGS])
+        return cls(cleaned[FACTS].where(PROPER_QUARTER), filings, labels, dictionary, rules)
 
     def prepared(self) -> Consolidation:
         """The same with everything stored that does not depend on the facts, for use with many batches of them."""
@@ -148,7 +175,7 @@ class Consolidation:
 
     def with_facts(self, cleaned_facts: DataFrame) -> Consolidation:
         """The consolidation of other facts against the same filings, labels and rules."""
-        return replace(self, cleaned_facts=cleaned_facts)
+        return replace(self, cleaned_facts=cleaned_facts.where(PROPER_QUARTER))
 
     def current_facts(self) -> DataFrame:
         """The whole-company facts of each filing's own period."""
@@ -159,7 +186,11 @@ class Consolidation:
         return tag_mapping.tag_map(self.cleaned_facts, self.labels, self.dictionary, self.rules)
 
     def candidates(self, scratch: Scratch | None = None) -> DataFrame:
-        """The facts that could supply a KPI. The tag map and the filings are stored and measured first."""
+        """The facts that could supply a KPI. The tag map and the filings are stored and measured first.
+
+        If either is too large to broadcast, the facts are still scanned only once more: those that may
+        be mapped are stored in a few columns, and the hot keys are estimated from a sample of these.
+        """
         scratch = scratch or Scratch(self.filings.sparkSession)
         mapping, filings = run_together(
             scratch.spark,
@@ -167,8 +198,20 @@ class Consolidation:
             lambda: self.stored_filings or measured(scratch.keep(self.filings)),
         )
         company_facts = facts.whole_company_facts(self.cleaned_facts)
-        mapped = tag_mapping.with_kpis(company_facts, mapping, self.dictionary)
-        return facts.candidates(mapped, filings, before_mapping=company_facts)
+        if mapping.is_small and filings.is_small:
+            return facts.candidates(tag_mapping.with_kpis(company_facts, mapping, self.dictionary), filings)
+
+        likely = scratch.keep(might_match(company_facts, mapping.rows, tag_mapping.TAG_KEY))
+        if self.stored_filings and not filings.is_small:
+            # One batch of facts names few filings, so the others need not be shuffled for each.
+            periods = measured(scratch.keep(likely.select(*PERIOD_KEY).distinct()))
+            filings = measured(scratch.keep(look_up(filings.rows, periods, PERIOD_KEY)))
+        hot_tags, hot_filings = run_together(
+            scratch.spark,
+            lambda: scratch.keep(estimated_counts(likely, tag_mapping.TAG_KEY)),
+            lambda: scratch.keep(estimated_counts(likely, PERIOD_KEY)),
+        )
+        return facts.candidates(tag_mapping.with_kpis(likely, mapping, self.dictionary, hot_tags), filings, hot_filings)
 
     def filing_kpis(self, scratch: Scratch | None = None) -> DataFrame:
         """One row of reported and derived KPIs per quarter and filing."""

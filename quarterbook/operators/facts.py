@@ -14,7 +14,7 @@ WHOLE_COMPANY = "(coalesce(segment, '') = '' AND coalesce(co_registrant, '') = '
 FILING_KEY = ("quarter", "filing_id")
 FACT_COLUMNS = ("financial_tag", "taxonomy_version", "quarters", "unit", "reported_value")
 
-_PERIOD_KEY = (*FILING_KEY, "report_period")
+PERIOD_KEY = (*FILING_KEY, "report_period")
 _RECORD_TIE_BREAKERS = ("company_id", "company_name", "report_period", "form_type", "fiscal_year", "fiscal_period")
 
 # A stock is measured at a point in time. A flow is expected over four quarters in a 10-K and over
@@ -52,16 +52,15 @@ def whole_company_facts(facts: DataFrame) -> DataFrame:
 
 def in_own_period(facts: DataFrame, filings: Lookup) -> DataFrame:
     """The facts dated at their filing's period, with that filing's details from `usable_filings`."""
-    return look_up(facts, filings, _PERIOD_KEY)
+    return look_up(facts, filings, PERIOD_KEY)
 
 
-def candidates(mapped: DataFrame, filings: Lookup, before_mapping: DataFrame) -> DataFrame:
+def candidates(mapped: DataFrame, filings: Lookup, counts: DataFrame | None = None) -> DataFrame:
     """The mapped facts that could supply their KPI, with a `span_score` of 0 for the expected span and else 1.
 
-    Hot filings are looked for among the facts `before_mapping`, so that the mapping runs only once.
+    `counts` names the hot values of `PERIOD_KEY`, which spares a second run of the mapping to find them.
     """
-    counts = before_mapping.groupBy(*_PERIOD_KEY).count()
-    current = look_up(mapped.where(_POSSIBLE_SPAN), filings, _PERIOD_KEY, counts=counts)
+    current = look_up(mapped.where(_POSSIBLE_SPAN), filings, PERIOD_KEY, counts=counts)
     return current.select("*", *named(span_score=f"int(quarters != {_EXPECTED_SPAN})"))
 
 

@@ -14,9 +14,10 @@ from quarterbook.catalog import FACTS, FILINGS, PRESENTATION, TAXONOMY
 from quarterbook.functions.sql import first_name_where, named, names_where, quoted, rows_of
 from quarterbook.operators.cleaning import Tables
 from quarterbook.operators.facts import PROPER_QUARTER
-from quarterbook.operators.joins import union_all
+from quarterbook.operators.joins import look_up, measured, union_all
+from quarterbook.sources.workspace import Scratch
 
-_LINKED_TABLES = (FILINGS, FACTS, PRESENTATION)
+LINKED_TABLES = (FILINGS, FACTS, PRESENTATION)
 _ORPHAN = "(filing_id IS NULL OR sub_rows = 0)"
 
 
@@ -37,7 +38,7 @@ def quarter_inventory(tables: Tables) -> DataFrame:
 
 def orphans(cleaned: Tables) -> DataFrame:
     """The filing ids that facts or statement lines name but their quarter's filings lack."""
-    counts = _row_counts({spec: cleaned[spec] for spec in _LINKED_TABLES}, ["quarter", "filing_id"])
+    counts = _row_counts({spec: cleaned[spec] for spec in LINKED_TABLES}, ["quarter", "filing_id"])
     children = rows_of({"table_name": quoted(name), "orphan_rows": f"{name}_rows"} for name in ("num", "pre"))
     found = counts.where(_ORPHAN).select("quarter", "filing_id", children).where("orphan_rows > 0")
     return found.select("table_name", "quarter", "filing_id", "orphan_rows")
@@ -47,7 +48,7 @@ def verdicts(cleaned: Tables) -> DataFrame:
     """Per quarter: 'SKIPPED' if a linked table is absent, 'FAIL' on repeated filing ids or orphans, else 'PASS'."""
     # The taxonomy is not checked, but a quarter that has nothing else still gets its verdict.
     tables = {**cleaned, TAXONOMY: cleaned[TAXONOMY].select("quarter", *named(filing_id="string(NULL)"))}
-    sizes = [f"{spec.name}_rows" for spec in _LINKED_TABLES]
+    sizes = [f"{spec.name}_rows" for spec in LINKED_TABLES]
     faults = {
         "duplicate_filing_ids": "sum(greatest(sub_rows - 1, 0))",
         "num_orphans": f"sum(IF({_ORPHAN}, num_rows, 0))",
@@ -60,21 +61,26 @@ def verdicts(cleaned: Tables) -> DataFrame:
         "quarter",
         *named(
             status=first_name_where({"SKIPPED": skipped, "FAIL": f"{' + '.join(faults)} > 0"}, otherwise="PASS"),
-            missing_tables=names_where({spec.name: f"{spec.name}_rows = 0" for spec in _LINKED_TABLES}),
+            missing_tables=names_where({spec.name: f"{spec.name}_rows = 0" for spec in LINKED_TABLES}),
         ),
         *sizes,
         *named({fault: f"IF({skipped}, NULL, {fault})" for fault in faults}),
     )
 
 
-def fact_quality(facts: DataFrame, filings: DataFrame) -> DataFrame:
-    """Per quarter, the facts and how many lack a date, a value or a filing. The counts add up across batches."""
+def fact_quality(facts: DataFrame, filing_keys: DataFrame, scratch: Scratch) -> DataFrame:
+    """Per quarter, the facts and how many lack a date, a value or a filing. The counts add up across batches.
+
+    The distinct (quarter, filing_id) of all filings are not shuffled while the batch names few filings.
+    """
     counts = {
         "row_count": "count(*)",
         "invalid_dates": "count_if(report_date IS NULL)",
         "invalid_values": "count_if(reported_value IS NULL)",
     }
     key = ["quarter", "filing_id"]
-    per_filing = facts.groupBy(key).agg(*named(counts)).join(_row_counts({FILINGS: filings}, key), key, "left")
-    totals = named({name: f"sum({name})" for name in counts}, orphan_rows="sum(IF(sub_rows IS NULL, row_count, 0))")
-    return per_filing.groupBy("quarter").agg(*totals)
+    per_filing = measured(scratch.keep(facts.groupBy(key).agg(*named(counts))))
+    filed = look_up(filing_keys, per_filing, key).groupBy("quarter").agg(*named(filed="sum(row_count)"))
+    totals = per_filing.rows.groupBy("quarter").agg(*named({name: f"sum({name})" for name in counts}))
+    orphans = named(orphan_rows="row_count - coalesce(filed, 0)")
+    return totals.join(filed, "quarter", "left").select("quarter", *counts, *orphans)

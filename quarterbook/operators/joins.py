@@ -23,6 +23,12 @@ ROWS_PER_SALT = 10_000
 # Only so many keys are split. Any other holds less than that share of the rows, and is joined whole.
 _MOST_HOT_KEYS = 10_000
 
+# Hot keys are looked for in one row out of so many.
+_SAMPLE_EVERY = 100
+
+# The size of a key filter in 64-bit words, which is its bound as a broadcast.
+_FILTER_WORDS = 1 << 20
+
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of the tables, matching columns by name."""
@@ -57,6 +63,24 @@ def measured(stored: DataFrame) -> Lookup:
     return Lookup(stored, not turned_off and fits_broadcast(stored))
 
 
+def estimated_counts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The `count` of each key that looks hot in a sample. Store it for `look_up`, where it changes only the plan."""
+    sampled = rows.select(*key).sample(1 / _SAMPLE_EVERY, seed=0)
+    return sampled.groupBy(*key).agg(*named(count=f"count(*) * {_SAMPLE_EVERY}")).where(f"count > {ROWS_PER_SALT}")
+
+
+def might_match(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Without a shuffle of the rows, drop most of those whose key is not among any number of keys.
+
+    The keys are hashed into a bit set of fixed size. It lets more rows through as it fills, and never loses one.
+    """
+    hashed = f"xxhash64({', '.join(key)})"
+    word = named(_word=f"pmod(shiftright({hashed}, 6), {_FILTER_WORDS})")
+    bit = f"shiftleft(1L, int({hashed} & 63))"
+    words = F.broadcast(keys.groupBy(*word).agg(*named(_bits=f"bit_or({bit})")))
+    return rows.select("*", *word).join(words, "_word").where(f"_bits & {bit} != 0").select(rows.columns)
+
+
 def look_up(
     rows: DataFrame, lookup: Lookup, key: Sequence[str], how: str = "inner", counts: DataFrame | None = None
 ) -> DataFrame:

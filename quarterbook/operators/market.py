@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Mapping, Sequence
+from datetime import date, timedelta
 from itertools import combinations
 
 from pyspark.sql import DataFrame
@@ -18,8 +19,10 @@ from quarterbook.functions.finance import FREE_CASH_FLOW, PRESENT_KPIS, RATIOS
 from quarterbook.functions.formatting import compact_money, multiple, percentage
 from quarterbook.functions.names import short_name
 from quarterbook.functions.sql import first_name_where, named, quoted, quoted_list, rows_of
-from quarterbook.operators.companies import eligible_rows, is_eligible
+from quarterbook.operators.companies import eligible_rows, ineligible, is_eligible
 from quarterbook.operators.ranking import top_rows
+from quarterbook.sources.literals import small_table
+from quarterbook.sources.workspace import materialise
 
 # Given a metric's name, the formula for the company's value of it in some earlier quarter.
 LookBack = Callable[[str], str]
@@ -53,6 +56,8 @@ _MATERIAL = "mean_abs > IF(metric = 'revenue', 1e5, 1e-2)"
 _QUARTER_NO = "(year(report_period) * 4 + quarter(report_period) - 1)"
 _OLDEST_FIRST = "PARTITION BY company_name ORDER BY quarter_no"
 
+_LATEST = "latest"
+
 
 def _label(quarter_no: str) -> str:
     return f"concat({quarter_no} DIV 4, 'Q', {quarter_no} % 4 + 1)"
@@ -72,15 +77,36 @@ def metrics(kpis: DataFrame) -> DataFrame:
     return eligible_rows(kpis).select("company_name", "report_period", *columns)
 
 
-def _snapshot(kpis: DataFrame) -> DataFrame:
+def _snapshot(kpis: DataFrame, excluded: DataFrame | None = None) -> DataFrame:
+    """The quarterly means of all companies but the `excluded`, by default those that these rows leave ineligible."""
     means = {"period_count": "count(*)", **{name: f"avg({formula})" for name, formula in METRICS.items()}}
-    quarters = eligible_rows(kpis).groupBy("company_name", *named(quarter_no=_QUARTER_NO)).agg(*named(means))
+    rows = kpis.where("company_name IS NOT NULL AND report_period IS NOT NULL")
+    rows = rows.join(ineligible(kpis) if excluded is None else excluded, "company_name", "left_anti")
+    quarters = rows.groupBy("company_name", *named(quarter_no=_QUARTER_NO)).agg(*named(means))
     return quarters.select("company_name", "quarter_no", *named(quarter_label=_label("quarter_no")), *means)
 
 
-def snapshot(kpis: DataFrame) -> DataFrame:
-    """Per eligible company and calendar quarter, the mean of each metric over its periods there."""
-    return _snapshot(kpis).drop("quarter_no")
+def _in_quarters(kpis: DataFrame, quarter_nos: Sequence[int]) -> DataFrame:
+    """The rows of some quarters, chosen by ranges of days so that the filter reaches the scan."""
+
+    def first_day(quarter_no: int) -> date:
+        return date(quarter_no // 4, quarter_no % 4 * 3 + 1, 1)
+
+    wanted = F.lit(False)
+    for number in quarter_nos:
+        wanted |= F.col("report_period").between(first_day(number), first_day(number + 1) - timedelta(days=1))
+    return kpis.where(wanted)
+
+
+def snapshot(kpis: DataFrame, current: str | None = None) -> DataFrame:
+    """Per eligible company and calendar quarter, or for one quarter, the mean of each metric over its periods."""
+    rows = kpis if current is None else _in_quarters(kpis, [quarter_number(current)])
+    return _snapshot(rows, ineligible(kpis)).drop("quarter_no")
+
+
+def _company_quarters(kpis: DataFrame) -> DataFrame:
+    reported = named(eligible=is_eligible(f"bit_or({PRESENT_KPIS})"), quarters=f"collect_set({_QUARTER_NO})")
+    return kpis.where("company_name IS NOT NULL").groupBy("company_name").agg(*reported)
 
 
 def calendar(kpis: DataFrame) -> DataFrame:
@@ -88,9 +114,11 @@ def calendar(kpis: DataFrame) -> DataFrame:
 
     There are at most four a year. That bounds each company's set and the one window over all of them.
     """
-    reported = named(seen=f"bit_or({PRESENT_KPIS})", quarters=f"collect_set({_QUARTER_NO})")
-    companies = kpis.where("company_name IS NOT NULL").groupBy("company_name").agg(*reported).where(is_eligible("seen"))
-    quarters = companies.selectExpr("explode(quarters) AS quarter_no").groupBy("quarter_no").count()
+    return _calendar(_company_quarters(kpis))
+
+
+def _calendar(companies: DataFrame) -> DataFrame:
+    quarters = companies.where("eligible").selectExpr("explode(quarters) AS quarter_no").groupBy("quarter_no").count()
     label, newest_first = _label("quarter_no"), "ORDER BY quarter_no DESC"
     trailing = f"ROWS BETWEEN CURRENT ROW AND {TRAILING_QUARTERS - 1} FOLLOWING"
     return quarters.select(
@@ -119,19 +147,46 @@ def _quarters_back(quarters: int) -> LookBack:
 _TRAILING = {f"back_{steps}": _steps_back(steps) for steps in range(1, TRAILING_QUARTERS)}
 
 
-def _with_calendar(kpis: DataFrame) -> DataFrame:
-    quarters = calendar(kpis).selectExpr("quarter_label", "prior_label", "position AS recency")
-    return _snapshot(kpis).join(F.broadcast(quarters), "quarter_label")
+def _with_calendar(kpis: DataFrame, current: str | None = None, back: int = 0, also: str | None = None) -> DataFrame:
+    """The snapshot with each quarter's `prior_label`, its `recency`, and whether it is `wanted` in the result.
+
+    With `current`, a quarter or `_LATEST`, only that one is wanted. Then one scan finds the calendar and
+    the eligible companies, and the second reads just that quarter, so many `back` from it, and `also`.
+    """
+    columns = "quarter_label", "prior_label", "position AS recency"
+    if current is None:
+        return _snapshot(kpis).join(F.broadcast(calendar(kpis).selectExpr(*columns, "true AS wanted")), "quarter_label")
+    companies = materialise(_company_quarters(kpis))
+    quarters = sorted(_calendar(companies).selectExpr(*columns).collect(), key=lambda quarter: quarter.recency)
+    numbers = [quarter_number(quarter.quarter_label) for quarter in quarters]
+    wanted = max(numbers, default=0) if current == _LATEST else quarter_number(current)
+    needed = [number for number in numbers if number <= wanted][: back + 1] + ([quarter_number(also)] if also else [])
+    marked = [(*quarter, number == wanted) for quarter, number in zip(quarters, numbers)]
+    schema = "quarter_label string, prior_label string, recency int, wanted boolean"
+    rows = _snapshot(_in_quarters(kpis, needed), companies.where("NOT eligible"))
+    return rows.join(F.broadcast(small_table(kpis.sparkSession, marked, schema)), "quarter_label")
+
+
+def _ranked(metric: str | None) -> Sequence[str]:
+    if metric not in (None, *RANKING_METRICS):
+        raise ValueError(f"Unknown ranking metric {metric!r}; choose one of {list(RANKING_METRICS)}")
+    return [metric] if metric else RANKING_METRICS
+
+
+def _distance(current: str | None, prior: str) -> int:
+    if current in (None, _LATEST) or quarter_number(prior) >= quarter_number(current):
+        raise ValueError("A prior quarter needs a current quarter that is later")
+    return quarter_number(current) - quarter_number(prior)
 
 
 def _by_metric(quarterly: DataFrame, ranked: Sequence[str], looks: Mapping[str, LookBack]) -> DataFrame:
-    """One row per company, quarter and `metric`, with its `current_value` and a column for each look back."""
+    """One row per company, wanted quarter and `metric`, with its `current_value` and a column for each look back."""
     earlier = {f"{name}_{metric}": look(metric) for name, look in looks.items() for metric in ranked}
     long = rows_of(
         {"metric": quoted(metric), "current_value": metric, **{name: f"{name}_{metric}" for name in looks}}
         for metric in ranked
     )
-    return quarterly.select("*", *named(earlier)).select(*quarterly.columns, long)
+    return quarterly.select("*", *named(earlier)).where("wanted").select(*quarterly.columns, long)
 
 
 def _steadiness() -> dict[str, str]:
@@ -144,40 +199,43 @@ def _steadiness() -> dict[str, str]:
     }
 
 
-def movers(kpis: DataFrame, quarters_back: int | None = None) -> DataFrame:
-    """Every company's change in each ranking metric.
+def movers(
+    kpis: DataFrame,
+    quarters_back: int | None = None,
+    metric: str | None = None,
+    current: str | None = None,
+    prior: str | None = None,
+) -> DataFrame:
+    """Every company's change in each ranking metric, or in one `metric`, for all quarters or the `current` one.
 
     The comparison is with the market's nearest earlier quarter, or with the one exactly
-    `quarters_back` calendar quarters earlier.
+    `quarters_back` calendar quarters earlier, or with `prior`.
     """
+    quarters_back = quarters_back if prior is None else _distance(current, prior)
     if quarters_back is None:
-        quarterly, prior = _with_calendar(kpis), _steps_back(1)
+        quarterly, look = _with_calendar(kpis, current, back=1), _steps_back(1)
     else:
-        quarterly = _snapshot(kpis).select("*", *named(prior_label=_label(f"(quarter_no - {quarters_back:d})")))
-        prior = _quarters_back(quarters_back)
-    compared = _by_metric(quarterly, RANKING_METRICS, {"prior_value": prior})
+        rows, wanted = kpis, "true"
+        if current is not None:
+            number = quarter_number(current)
+            rows, wanted = _in_quarters(kpis, [number, number - quarters_back]), f"quarter_no = {number}"
+        marks = named(prior_label=_label(f"(quarter_no - {quarters_back:d})"), wanted=wanted)
+        quarterly, look = _snapshot(rows, ineligible(kpis)).select("*", *marks), _quarters_back(quarters_back)
+    compared = _by_metric(quarterly, _ranked(metric), {"prior_value": look})
     columns = "quarter_label", "metric", "company_name", "prior_label", "current_value", "prior_value"
     return compared.select(*columns, *named(delta=_DELTA)).where("delta IS NOT NULL")
 
 
-def stability(kpis: DataFrame) -> DataFrame:
-    """The spread of each ranking metric over every unbroken run of four market quarters."""
-    trailing = _by_metric(_with_calendar(kpis), RANKING_METRICS, _TRAILING)
+def stability(kpis: DataFrame, metric: str | None = None, current: str | None = None) -> DataFrame:
+    """The spread of each ranking metric over every unbroken run of four market quarters, or that up to `current`."""
+    trailing = _by_metric(_with_calendar(kpis, current, len(_TRAILING)), _ranked(metric), _TRAILING)
     return trailing.select("quarter_label", "metric", "company_name", *named(_steadiness())).where(_MATERIAL)
 
 
 def _entrants(kpis: DataFrame, metric: str | None, current: str | None, prior: str | None) -> DataFrame:
     """Every company's `score` on every board that it qualifies for, beside its metrics of the quarter."""
-    if metric not in (None, *RANKING_METRICS):
-        raise ValueError(f"Unknown ranking metric {metric!r}; choose one of {list(RANKING_METRICS)}")
-    look = _steps_back(1)
-    if prior is not None:
-        if current is None or quarter_number(prior) >= quarter_number(current):
-            raise ValueError("A prior quarter needs a current quarter that is later")
-        look = _quarters_back(quarter_number(current) - quarter_number(prior))
-    rows = _by_metric(_with_calendar(kpis), [metric] if metric else RANKING_METRICS, {"prior_value": look, **_TRAILING})
-    if current is not None:
-        rows = rows.where(F.col("quarter_no") == quarter_number(current))
+    ranked, look = _ranked(metric), _steps_back(1) if prior is None else _quarters_back(_distance(current, prior))
+    rows = _by_metric(_with_calendar(kpis, current, len(_TRAILING), prior), ranked, {"prior_value": look, **_TRAILING})
     scores = rows_of(
         [
             {"board": "'rising'", "score": "delta", "standing": "0 - delta"},
@@ -210,9 +268,7 @@ def matrix(
     kpis: DataFrame, metric: str | None = None, current: str | None = None, prior: str | None = None
 ) -> DataFrame:
     """All metrics of one quarter's board leaders, by default the latest's, as cells with a text and a tone."""
-    entrants = _entrants(kpis, metric, current, prior)
-    one_quarter = entrants if current else entrants.where("recency = 1")
-    leaders = _leaders(one_quarter).withColumnRenamed("metric", "rank_metric")
+    leaders = _leaders(_entrants(kpis, metric, current or _LATEST, prior)).withColumnRenamed("metric", "rank_metric")
     values = {**{name: name for name in METRICS}, "delta": "score"}
     cells = (
         leaders.select("*", *named(short_name=short_name("company_name")))

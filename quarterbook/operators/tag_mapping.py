@@ -1,7 +1,7 @@
 """Mapping reported tags to KPIs: by dictionary, then statement label, then taxonomy label, then name.
 
 A mapping holds for a whole quarter, since one filer's label is taken to explain the tag for all.
-Rules are compiled into literal patterns and run once per distinct text, never per fact.
+Rules are compiled into literal patterns, some at a time, and run once per distinct text, never per fact.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.functions.sql import choose, computed_once, named, quoted, quoted_list
-from quarterbook.operators.joins import Lookup, fits_broadcast, look_up
+from quarterbook.operators.joins import Lookup, fits_broadcast, look_up, union_all
 from quarterbook.standard_tags import TagRule
 
 TAG_KEY = ["quarter", "financial_tag"]
@@ -21,6 +21,9 @@ TAG_KEY = ["quarter", "financial_tag"]
 # The priority that each kind of rule gives a tag. Lower is better, and dictionary tags start at 0.
 RULE_PRIORITIES = {"plabel": 90, "tlabel": 95, "tag": 99}
 
+# The most rules in one expression, which keeps its generated code within the limits of the JVM.
+_RULES_PER_CHUNK = 200
+
 
 def _finds(pattern: str) -> str:
     # (?i) ignores the case of ASCII letters only; (?d) makes LF the only line ending for `.` and `$`.
@@ -45,6 +48,12 @@ def _meets(rule: TagRule) -> str:
     return " AND ".join(conditions)
 
 
+def _chunks(rules: Sequence[TagRule]) -> list[dict[int, str]]:
+    """The rules' conditions under their places in the list, in at least one chunk."""
+    conditions = list(enumerate(map(_meets, rules)))
+    return [dict(conditions[first : first + _RULES_PER_CHUNK]) for first in range(0, len(rules) or 1, _RULES_PER_CHUNK)]
+
+
 def label_texts(presentation: DataFrame, taxonomy: DataFrame, rules: Sequence[TagRule]) -> DataFrame:
     """The statement and taxonomy labels that some rule could apply to."""
     statements = sorted({rule.stmt for rule in rules if rule.applies_to == "plabel" and rule.stmt is not None})
@@ -56,11 +65,12 @@ def label_texts(presentation: DataFrame, taxonomy: DataFrame, rules: Sequence[Ta
 
 
 def telling_labels(labels: DataFrame, rules: Sequence[TagRule]) -> DataFrame:
-    """The distinct `label_texts` that meet some rule. They are few, and give the same mappings as all of them."""
-    meets_any = " OR ".join(["false", *(_meets(rule) for rule in rules if rule.applies_to != "tag")])
+    """The `label_texts` that meet some rule. They are few, and give the same mappings as all of them."""
+    chunks = _chunks([rule for rule in rules if rule.applies_to != "tag"])
     # Catalyst would otherwise move the test below the de-duplication, onto every row.
     distinct = labels.distinct().select("*", computed_once(lower_text="lower(text)"))
-    return distinct.where(f"({meets_any}) IS TRUE").select(labels.columns)
+    met = (distinct.where(f"({' OR '.join(['false', *chunk.values()])}) IS TRUE") for chunk in chunks)
+    return union_all(met).select(labels.columns)
 
 
 def _distinct_texts(facts: DataFrame, labels: DataFrame) -> DataFrame:
@@ -87,9 +97,13 @@ def _rule_at_place(rules: Sequence[TagRule]) -> dict[str, str]:
 
 def rule_matches(facts: DataFrame, labels: DataFrame, rules: Sequence[TagRule]) -> DataFrame:
     """Every rule that each quarter's tags meet, before any precedence. `labels` is from `label_texts`."""
-    hits = ", ".join(["-1", *(f"IF({_meets(rule)}, {place}, -1)" for place, rule in enumerate(rules))])
-    met = _distinct_texts(facts, labels).select("*", *named(place=f"explode_outer(array_remove(array({hits}), -1))"))
-    tags = _per_used_tag(met, places="collect_set(place)")
+    texts = _distinct_texts(facts, labels)
+
+    def met(chunk: dict[int, str]) -> DataFrame:
+        hits = ", ".join(["-1", *(f"IF({condition}, {place}, -1)" for place, condition in chunk.items())])
+        return texts.select("*", *named(place=f"explode_outer(array_remove(array({hits}), -1))"))
+
+    tags = _per_used_tag(union_all(map(met, _chunks(rules))), places="collect_set(place)")
     return tags.selectExpr(*TAG_KEY, "explode(places) AS place").select(*TAG_KEY, *named(_rule_at_place(rules)))
 
 
@@ -99,12 +113,16 @@ def _map_by_rules(facts: DataFrame, labels: DataFrame, rules: Sequence[TagRule])
         (rule for rule in rules if rule.applies_to in RULE_PRIORITIES),
         key=lambda rule: (RULE_PRIORITIES[rule.applies_to], rule.rule_no),
     )
-    branches = " ".join(f"WHEN {_meets(rule)} THEN {place}" for place, rule in enumerate(ranked))
-    first_hit = f"min(CASE WHEN text IS NULL THEN int(NULL) {branches} END)"
+    texts = _distinct_texts(facts, labels)
+
+    def first_met(chunk: dict[int, str]) -> DataFrame:
+        branches = " ".join(f"WHEN {condition} THEN {place}" for place, condition in chunk.items())
+        return texts.select("*", *named(place=f"CASE WHEN text IS NULL THEN int(NULL) {branches} END"))
+
     rule = _rule_at_place(ranked)
     priority = choose(rule["applies_to"], {source: str(number) for source, number in RULE_PRIORITIES.items()})
     outcome = named(kpi=rule["kpi"], priority=priority, source=rule["applies_to"])
-    return _per_used_tag(_distinct_texts(facts, labels), place=first_hit).select(*TAG_KEY, *outcome)
+    return _per_used_tag(union_all(map(first_met, _chunks(ranked))), place="min(place)").select(*TAG_KEY, *outcome)
 
 
 def tag_map(facts: DataFrame, labels: DataFrame, dictionary: DataFrame, rules: Sequence[TagRule]) -> DataFrame:
@@ -118,16 +136,16 @@ def tag_map(facts: DataFrame, labels: DataFrame, dictionary: DataFrame, rules: S
     )
 
 
-def with_kpis(facts: DataFrame, mapping: Lookup, dictionary: DataFrame) -> DataFrame:
+def with_kpis(facts: DataFrame, mapping: Lookup, dictionary: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """The facts that a `tag_map` maps, each with its `kpi`, `priority` and `source`.
 
     Filers coin their own tags, so the map grows with the data. When it is too large to broadcast,
     the dictionary still maps the standard tags, which are the hot ones, where they lie, and only the
-    remaining facts are shuffled to meet the map.
+    remaining facts are shuffled to meet the map. `counts` names the hot tags among them.
     """
     if mapping.is_small:
         return look_up(facts, mapping, TAG_KEY)
     listed = dictionary.withColumn("source", F.lit("dictionary"))
     listed = F.broadcast(listed) if fits_broadcast(listed) else listed
     unlisted = facts.join(listed, "financial_tag", "left_anti")
-    return facts.join(listed, "financial_tag").unionByName(look_up(unlisted, mapping, TAG_KEY))
+    return facts.join(listed, "financial_tag").unionByName(look_up(unlisted, mapping, TAG_KEY, counts=counts))

@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarterbook.catalog import FILINGS
-from quarterbook.operators import commentary, company_analysis, identity, peers
+from quarterbook.operators import commentary, company_analysis, identity, peers, trailing
 from quarterbook.sources.csv_export import CsvExport
 from quarterbook.sources.data_folder import DataFolder
+from quarterbook.sources.literals import small_table
 from quarterbook.sources.workspace import output_folder
 
 # The companies offered as a peer, in this order, when a request names none.
@@ -85,10 +87,31 @@ def trend_series(spark: SparkSession, data_dir: str, company: str | None = None)
     return company_analysis.trends(DataFolder(spark, data_dir).kpis(company))
 
 
-def peer_comparison(spark: SparkSession, data_dir: str, preferred_peers: Sequence[str] = PREFERRED_PEERS) -> DataFrame:
-    """Put two companies' latest figures side by side for every request, choosing a peer where needed."""
+def trailing_year_income(spark: SparkSession, data_dir: str, company: str | None = None) -> DataFrame:
+    """Turn mixed annual and quarterly income figures into single-quarter and trailing-year ones."""
+    return trailing.income(DataFolder(spark, data_dir).kpis(company))
+
+
+def peer_comparison(
+    spark: SparkSession,
+    data_dir: str,
+    preferred_peers: Sequence[str] = PREFERRED_PEERS,
+    company: str | None = None,
+    peer: str | None = None,
+) -> DataFrame:
+    """Put two companies' latest figures side by side, choosing a peer where needed.
+
+    It answers the folder's `peer_requests`, or else compares `company` with `peer`. If both are named,
+    only their rows are read, and there is no result unless both are eligible.
+    """
     source = DataFolder(spark, data_dir)
-    return peers.compare(source.kpis(), source.peer_requests(), preferred_peers)
+    if company is None and peer is not None:
+        raise ValueError("A peer needs a company to be compared with")
+    if company is None:
+        return peers.compare(source.kpis(), source.peer_requests(), preferred_peers)
+    kpis = source.kpis() if peer is None else source.kpis().where(F.col("company_name").isin(company, peer))
+    request = small_table(spark, [(1, company, peer)], "request_id bigint, focus_name string, peer_name string")
+    return peers.compare(kpis, request, preferred_peers)
 
 
 def company_directory(spark: SparkSession, data_dir: str) -> DataFrame:

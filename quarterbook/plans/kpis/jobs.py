@@ -1,4 +1,4 @@
-"""Jobs that write the stored KPI table, `kpi_history` in the output folder."""
+"""Jobs that write the stored KPI table (`kpi_history` in the output folder), its versions, and the statements."""
 
 from __future__ import annotations
 
@@ -6,8 +6,8 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarterbook.catalog import KPI_TABLE_KEY, TABLES
-from quarterbook.operators import consolidation, integrity
+from quarterbook.catalog import FILINGS, KPI_TABLE_KEY, TABLES
+from quarterbook.operators import consolidation, facts, integrity, statements
 from quarterbook.operators.cleaning import Tables
 from quarterbook.operators.consolidation import Consolidation
 from quarterbook.operators.joins import join_null_safe
@@ -109,3 +109,26 @@ def merge_kpi_history(spark: SparkSession, data_dir: str, output: str | None = N
     table = kpi_table(output_folder(spark, output))
     actions = merge_deliveries(DataFolder(spark, data_dir), table).select(*KPI_TABLE_KEY, "action")
     return join_null_safe(table.read(), actions, KPI_TABLE_KEY, "left").fillna({"action": "untouched"})
+
+
+def point_in_time_kpis(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the KPI table as it was known on every day, so that a backtest never sees a later filing.
+
+    A row holds from `valid_from` until the day before `valid_to`. Filings without a filing date are left out.
+    """
+    source, table = DataFolder(spark, data_dir), ReportTable(output_folder(spark, output) / "kpi_versions")
+    with Scratch(spark) as scratch:
+        filing_kpis = consolidation_of(source).filing_kpis(scratch)
+        table.replace(consolidation.versions(filing_kpis, facts.unique_filings(source.cleaned(FILINGS))))
+    return table.read()
+
+
+def rebuild_statements(
+    spark: SparkSession, data_dir: str, output: str | None = None, quarter: str | None = None
+) -> DataFrame:
+    """Rebuild and store the printed statements of all quarters or one: each line with its labels and its value."""
+    table = ReportTable(output_folder(spark, output) / "statements")
+    with Scratch(spark) as scratch:
+        lines = statements.rebuild(DataFolder(spark, data_dir, quarter).all_cleaned(), scratch)
+        table.replace(lines, partition_by="quarter")
+    return table.read(lines.schema)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import datetime, timezone
 from functools import partial
 
@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from quarterbook.catalog import FACTS, TABLES, TableSpec, select_tables
 from quarterbook.functions.sql import choose, named
-from quarterbook.operators.cleaning import clean
-from quarterbook.operators.joins import union_all
+from quarterbook.operators import audit
+from quarterbook.operators.cleaning import EXTRA, clean
+from quarterbook.operators.joins import look_up, measured, union_all
 from quarterbook.operators.quality import validate
 from quarterbook.session import run_together
 from quarterbook.sources import archives
 from quarterbook.sources.data_folder import EXTRACTED, DataFolder
-from quarterbook.sources.delimited import read_text_tables
+from quarterbook.sources.delimited import TextFiles
 from quarterbook.sources.literals import no_rows
 from quarterbook.sources.published import ReportTable
 from quarterbook.sources.warehouse import MANIFEST, QUARANTINE, VALIDATION, Load, Warehouse
@@ -28,54 +29,88 @@ log = logging.getLogger(__name__)
 
 BACKFILL_CUTOFF = datetime(2025, 1, 1, tzinfo=timezone.utc)
 
+EXPECTED_QUARTERS = tuple(f"{year}q{number}" for year in range(2023, 2026) for number in range(1, 5))
 
-def _pending(
-    deliveries: DataFrame, warehouse: Warehouse, specs: Sequence[TableSpec], scratch: Scratch
-) -> DataFrame | None:
-    """The archives with the `tables` that the manifest does not list for them yet, or None if there are none."""
-    wanted = archives.wanting(deliveries, specs)
-    if not warehouse.exists():
-        return None if wanted.isEmpty() else wanted
-    # This is worked out without reading any archive's content.
-    done = warehouse.records(MANIFEST).groupBy("archive_id").agg(*named(done="collect_set(table_name)"))
-    left_to_do = named(tables="coalesce(array_except(tables, done), tables)")
-    todo = wanted.join(done, "archive_id", "left").select("archive_id", "received_at", *left_to_do)
-    todo = scratch.keep(todo.where("size(tables) > 0"))
-    (earliest,) = todo.selectExpr("unix_micros(min(received_at))").first()
-    if earliest is None:
-        return None
-    # The filter reaches the scan, which can then skip the files of older deliveries.
-    recent = deliveries.where(f"received_at >= timestamp_micros({earliest})")
-    return recent.join(todo.drop("received_at"), "archive_id")
-
-
-def load_archives(deliveries: DataFrame, warehouse: Warehouse, specs: Sequence[TableSpec] = TABLES) -> str | None:
-    """Load the members of `zip_deliveries` that the warehouse's manifest does not list yet.
-
-    The archives are inflated into a table of blocks. From that, the cleaned tables, quarantine,
-    validation report and manifest are written side by side and published together. Returns the
-    load's name, or None if nothing was new.
+# A load ends with the quarter that takes it past so many bytes of archives. A stop loses at most that work.
+LOAD_BYTES = 16 * 1024**3
+
+
+def _pending(deliveries: DataFrame, warehouse: Warehouse, specs: Sequence[TableSpec]) -> DataFrame:
+    """The archives, without their content, and the `tables` that are still to be loaded from each.
+
+    An archive that was found corrupt is tried again once its version has changed.
+    """
+    wanted = archives.wanting(deliveries.select("archive_id", "file_name", "version", "size_bytes"), specs)
+    tried = named(tried="collect_list(struct(table_name, status, version))")
+    done = "filter(tried, attempt -> attempt.status != 'corrupt' OR attempt.version <=> version).table_name"
+    known = wanted.join(warehouse.records(MANIFEST).groupBy("archive_id").agg(*tried), "archive_id", "left")
+    left_to_do = named(tables=f"coalesce(array_except(tables, {done}), tables)")
+    return known.select(*wanted.columns[:-1], *left_to_do).where("size(tables) > 0")
+
+
+def _pieces(
+    deliveries: DataFrame, warehouse: Warehouse, specs: Sequence[TableSpec], load_bytes: int, scratch: Scratch
+) -> Iterator[DataFrame]:
+    """The pending archives with their content and `tables`, some whole quarters at a time."""
+    resumed = warehouse.exists()
+    pending = scratch.keep(_pending(deliveries, warehouse, specs)) if resumed else deliveries
+    quarters = sorted(pending.groupBy("file_name").sum("size_bytes").collect())
+    names, size = [], 0
+    for number, (name, quarter_bytes) in enumerate(quarters, 1):
+        names, size = [*names, name], size + quarter_bytes
+        if size >= load_bytes or number == len(quarters):
+            # The filter reaches the scan, which can then skip the files of other quarters.
+            in_piece = F.col("file_name").isin(names)
+            if resumed:
+                todo = measured(pending.where(in_piece).select("archive_id", "version", "tables"))
+                yield look_up(deliveries.where(in_piece), todo, ["archive_id", "version"])
+            else:
+                yield archives.wanting(deliveries.where(in_piece), specs)
+            names, size = [], 0
+
+
+def load_archives(
+    deliveries: DataFrame,
+    warehouse: Warehouse,
+    specs: Sequence[TableSpec] = TABLES,
+    settings: archives.Settings | None = None,
+    keep_extra: bool = False,
+    load_bytes: int = LOAD_BYTES,
+) -> list[str]:
+    """Load the members of `zip_deliveries` that are not loaded yet, and return the names of the loads.
+
+    A backlog is published in several loads, so a restart goes on after the last finished one. A
+    quarter's waiting archives are never divided, so duplicates are counted across all of them.
     """
+    with Scratch(warehouse.spark) as scratch:
+        pieces = _pieces(deliveries, warehouse, specs, load_bytes, scratch)
+        names = [_load(archives.member_blocks(piece, settings), warehouse, specs, keep_extra) for piece in pieces]
+    if not names:
+        log.info("No archive is waiting to be loaded")
+    return names
+
+
+def _load(blocks: DataFrame, warehouse: Warehouse, specs: Sequence[TableSpec], keep_extra: bool) -> str:
+    """Store the blocks, write the tables and all records from them side by side, and publish those together."""
     load = Load(warehouse)
     with Scratch(warehouse.spark) as scratch:
-        pending = _pending(deliveries, warehouse, specs, scratch)
-        if pending is None:
-            log.info("No archive is waiting to be loaded")
-            return None
-        blocks = scratch.keep(archives.member_blocks(pending), partition_by="table_name")
-        tables = run_together(warehouse.spark, *(partial(archives.table_rows, blocks, spec) for spec in specs))
-        delivered = dict(zip(specs, tables))
+        blocks = scratch.keep(blocks, partition_by="table_name")
+        reads = (partial(archives.table_rows, blocks, spec, keep_extra) for spec in specs)
+        delivered = dict(zip(specs, run_together(warehouse.spark, *reads)))
+        lineage = ["archive_id", "quarter", *([EXTRA] if keep_extra else [])]
 
         def store(spec: TableSpec) -> None:
-            load.add_table(spec, clean(delivered[spec], spec, keep=("archive_id", "quarter")))
-
-        run_together(
-            warehouse.spark,
-            lambda: load.add_records(VALIDATION, validate(delivered)),
-            *(partial(store, spec) for spec in specs),
-            lambda: load.add_records(QUARANTINE, archives.malformed_lines(blocks)),
-            lambda: load.add_records(MANIFEST, archives.manifest(blocks)),
-        )
+            load.add_table(spec, clean(delivered[spec], spec, keep=lineage))
+
+        def account() -> None:
+            tally = scratch.keep(archives.tally(blocks))
+            load.add_records(QUARANTINE, archives.quarantine(tally))
+            load.add_records(MANIFEST, archives.manifest(tally, keep_extra))
+
+        def check() -> None:
+            load.add_records(VALIDATION, validate(delivered))
+
+        run_together(warehouse.spark, check, account, *(partial(store, spec) for spec in specs))
     load.publish()
     _log_load(warehouse, load.name)
     return load.name
@@ -94,17 +129,61 @@ def _log_load(warehouse: Warehouse, name: str) -> None:
         log.info("%s %s: %d", *line)
 
 
+def _deliveries(source: DataFolder, quarter: str | None = None) -> DataFrame:
+    deliveries = archives.zip_deliveries(source.archives(), quarter)
+    if quarter is not None and deliveries.isEmpty():
+        log.warning("Quarter %s has no archive in %s", quarter, source.root.path)
+    return deliveries
+
+
 def ingest_archives(
-    spark: SparkSession, data_dir: str, output: str | None = None, quarter: str | None = None, table: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    quarter: str | None = None,
+    table: str | None = None,
+    keep_extra: bool = False,
+    load_bytes: int = LOAD_BYTES,
 ) -> DataFrame:
     """Load delivered archives into the four cleaned tables and return the manifest.
 
-    A bad archive or member is recorded and stops nothing. Running again loads only what is new.
+    A bad archive or member is recorded and stops nothing. Running again loads only what is new, and
+    corrupt archives that have been replaced since.
     """
-    warehouse = Warehouse(output_folder(spark, output))
-    deliveries = archives.zip_deliveries(DataFolder(spark, data_dir).archives(), quarter)
-    load_archives(deliveries, warehouse, select_tables(table))
-    return warehouse.records(MANIFEST).drop("load")
+    source, warehouse = DataFolder(spark, data_dir), Warehouse(output_folder(spark, output))
+    settings = archives.task_settings(source.root)
+    load_archives(_deliveries(source, quarter), warehouse, select_tables(table), settings, keep_extra, load_bytes)
+    return warehouse.manifest().drop("version", "sha256", "column_names", "load")
+
+
+def ingest_extra_columns(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load archives without losing columns that the catalogue lacks, and list each stored quarter's columns.
+
+    Extra values are stored by name in the map `extra_columns`, so a later load may bring new ones.
+    """
+    folder = output_folder(spark, output)
+    ingest_archives(spark, data_dir, folder.path, keep_extra=True)
+    warehouse = Warehouse(folder)
+    return audit.stored_columns(warehouse.manifest(), {spec: warehouse.table(spec, with_extra=True) for spec in TABLES})
+
+
+def audit_deliveries(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    expected: Sequence[str] = EXPECTED_QUARTERS,
+    quarter: str | None = None,
+) -> DataFrame:
+    """Load archives and say per quarter whether it came, what came corrupt or twice, and if its tables fit together.
+
+    With `quarter`, no other quarter is loaded, checked or listed.
+    """
+    folder = output_folder(spark, output)
+    ingest_archives(spark, data_dir, folder.path, quarter)
+    warehouse, wanted = Warehouse(folder), F.lit(True) if quarter is None else F.col("quarter") == quarter
+    tables = {spec: warehouse.table(spec).where(wanted) for spec in TABLES}
+    listed = {name: name in expected for name in (expected if quarter is None else [quarter])}
+    return audit.deliveries(warehouse.manifest().where(wanted), tables, listed)
 
 
 def archive_validation_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -126,11 +205,11 @@ def resume_archive_ingest(
     backfill, a catch-up, and a last run that confirms nothing is left.
     """
     warehouse = Warehouse(output_folder(spark, output))
-    files = DataFolder(spark, data_dir).archives()
-    runs = {}
+    source = DataFolder(spark, data_dir)
+    files, settings, runs = source.archives(), archives.task_settings(source.root), {"": "int(NULL)"}
     for run, cutoff in enumerate(cutoffs, 1):
         received = files if cutoff is None else files.where(F.col("received_at") < cutoff)
-        runs[load_archives(archives.zip_deliveries(received), warehouse) or ""] = str(run)
+        runs |= dict.fromkeys(load_archives(archives.zip_deliveries(received), warehouse, settings=settings), str(run))
 
     stored = union_all(warehouse.table(spec).select("archive_id") for spec in TABLES).groupBy("archive_id").count()
     loaded_in_run = named(loaded_in_run=f"min(IF(status = 'corrupt', NULL, {choose('load', runs)}))")
@@ -145,21 +224,32 @@ def unpack_archives(
 
     Corrupt archives are listed as such and leave no files. Extracted ones are not touched again.
     """
-    deliveries = archives.zip_deliveries(DataFolder(spark, data_dir).archives(), quarter)
-    return materialise(archives.extract_members(deliveries, output_folder(spark, output) / EXTRACTED))
+    source, target = DataFolder(spark, data_dir), output_folder(spark, output) / EXTRACTED
+    return materialise(archives.extract_members(_deliveries(source, quarter), source.root, target))
 
 
 def read_extracted_facts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Extract the archives and read cleaned facts from the text files, which many tasks can share."""
+    """Extract the archives and read cleaned facts from the text files, which many tasks can share.
+
+    As with archives, a bad file or line stops nothing. The output folder's `extracted_manifest` accounts
+    for every file, and its `extracted_quarantine` holds the malformed lines.
+    """
     folder = output_folder(spark, output)
     if unpack_archives(spark, data_dir, folder.path).where("status = 'extracted'").isEmpty():
         return no_rows(spark, FACTS.schema)
-    return clean(read_text_tables(folder / EXTRACTED, FACTS), FACTS)
+    files = TextFiles(folder / EXTRACTED, FACTS)
+    run_together(
+        spark,
+        lambda: ReportTable(folder / "extracted_manifest").replace(files.manifest()),
+        lambda: ReportTable(folder / "extracted_quarantine").replace(files.quarantine()),
+    )
+    return clean(files.rows(), FACTS)
 
 
 def _blocks(spark: SparkSession, data_dir: str, specs: Sequence[TableSpec], headers_only: bool = False) -> DataFrame:
-    deliveries = archives.zip_deliveries(DataFolder(spark, data_dir).archives())
-    return archives.member_blocks(archives.wanting(deliveries, specs), headers_only)
+    source = DataFolder(spark, data_dir)
+    wanted = archives.wanting(_deliveries(source), specs)
+    return archives.member_blocks(wanted, archives.task_settings(source.root), headers_only)
 
 
 def archive_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from quarterbook.catalog import FACTS, FILINGS, PRESENTATION, TABLES, TAXONOMY, TableSpec, select_tables
 from quarterbook.functions.sql import choose, named, quoted
-from quarterbook.operators.cleaning import clean, null_out_tokens, standardise
+from quarterbook.operators.cleaning import EXTRA, clean, null_out_tokens, standardise, with_extra_columns
 from quarterbook.operators.joins import union_all
 from quarterbook.operators.profiling import narrow_types
 from quarterbook.operators.quality import validate
 from quarterbook.session import run_together
 from quarterbook.sources.data_folder import DataFolder
-from quarterbook.sources.warehouse import VALIDATION, Load, Warehouse
+from quarterbook.sources.warehouse import TEXT_MANIFEST, TEXT_QUARANTINE, VALIDATION, Load, Warehouse
 from quarterbook.sources.workspace import output_folder
 
 log = logging.getLogger(__name__)
@@ -30,30 +30,45 @@ ROLLOUT: Sequence[Selection] = (("2024q1", "num"), ("2024q1", None), ("1999q1",
 
 
 def load_delivered(
-    source: DataFolder, warehouse: Warehouse, quarter: str | None = None, table: str | None = None, checks: bool = False
+    source: DataFolder,
+    warehouse: Warehouse,
+    quarter: str | None = None,
+    table: str | None = None,
+    checks: bool = False,
+    keep_extra: bool = False,
 ) -> str | None:
     """Store the cleaned form of each selected table and quarter that has rows and is not stored yet.
 
-    With `checks`, the validation report on those rows is stored too. Returns the load's name, or
-    None if there was nothing to store. A table that lacks a required column raises `SchemaError`
-    before anything is written.
+    With `checks`, the validation report on those rows is stored too. Text files get their manifest and
+    their malformed lines stored with the load. Returns the load's name, or None if there was nothing to
+    store. A table that lacks a required column raises `SchemaError` before anything is written.
     """
     standard = {spec: standardise(rows, spec) for spec, rows in source.all_delivered(select_tables(table)).items()}
-    load, loaded = Load(warehouse), {}
+    load, loaded, manifests, quarantines = Load(warehouse), {}, [], []
 
     def store(spec: TableSpec) -> None:
-        stored = warehouse.quarters(spec)
+        stored, texts = warehouse.quarters(spec), source.text_files.get(spec)
         if quarter in stored:
             log.info("Quarter %s of %s is stored already", quarter, spec.name)
             return
-        rows = standard[spec].where(~F.col("quarter").isin(*stored) if quarter is None else F.col("quarter") == quarter)
+        is_new = ~F.col("quarter").isin(*stored) if quarter is None else F.col("quarter") == quarter
+        rows = (texts.rows(keep_extra) if texts else standard[spec]).where(is_new)
         if not rows.isEmpty():
-            load.add_table(spec, clean(rows, spec))
+            kept = with_extra_columns(rows, spec) if keep_extra else rows
+            load.add_table(spec, clean(kept, spec, keep=(EXTRA, "quarter") if keep_extra else ("quarter",)))
             loaded[spec] = rows
         elif quarter is not None:
             log.warning("Quarter %s of %s was not delivered", quarter, spec.name)
+        if texts:
+            files = texts.manifest().where(is_new).subtract(warehouse.records(TEXT_MANIFEST).drop("load"))
+            if not files.isEmpty():
+                manifests.append(files)
+                quarantines.append(texts.quarantine().join(files.select("file"), "file", "left_semi"))
 
     run_together(source.spark, *(partial(store, spec) for spec in standard))
+    if manifests:
+        load.add_records(TEXT_MANIFEST, union_all(manifests))
+        load.add_records(TEXT_QUARANTINE, union_all(quarantines))
     if checks and loaded:
         load.add_records(VALIDATION, validate(loaded))
     return load.name if load.publish() else None
@@ -66,11 +81,17 @@ def _stored_rows(warehouse: Warehouse) -> DataFrame:
 
 
 def load_tables(
-    spark: SparkSession, data_dir: str, output: str | None = None, quarter: str | None = None, table: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    quarter: str | None = None,
+    table: str | None = None,
+    keep_extra: bool = False,
 ) -> DataFrame:
     """Validate, clean and store the delivered tables, or one quarter or table of them, and list what is stored."""
     warehouse = Warehouse(output_folder(spark, output))
-    name = load_delivered(DataFolder(spark, data_dir), warehouse, quarter, table, checks=True)
+    source = DataFolder(spark, data_dir, quarter)
+    name = load_delivered(source, warehouse, quarter, table, checks=True, keep_extra=keep_extra)
     is_new = F.col("load").eqNullSafe(name).alias("is_new")
     return _stored_rows(warehouse).select("table_name", "quarter", is_new, "rows_stored")
 

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quarterbook.operators import market
+from quarterbook.catalog import FILINGS
+from quarterbook.operators import industries, market
 from quarterbook.sources.data_folder import DataFolder
 
 
@@ -39,21 +43,36 @@ def market_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.calendar(DataFolder(spark, data_dir).kpis())
 
 
-def quarter_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each company's 14 market metrics per calendar quarter."""
-    return market.snapshot(DataFolder(spark, data_dir).kpis())
+def quarter_snapshot(
+    spark: SparkSession, data_dir: str, current: str | None = None, companies: Sequence[str] | None = None
+) -> DataFrame:
+    """Give the 14 market metrics of every company and calendar quarter, or of the chosen ones."""
+    kpis = DataFolder(spark, data_dir).kpis()
+    return market.snapshot(kpis if companies is None else kpis.where(F.col("company_name").isin(*companies)), current)
 
 
-def market_movers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure every company's quarter-on-quarter change in each ranking metric."""
-    return market.movers(DataFolder(spark, data_dir).kpis())
+def market_movers(
+    spark: SparkSession, data_dir: str, metric: str | None = None, current: str | None = None, prior: str | None = None
+) -> DataFrame:
+    """Measure every company's change in each ranking metric, quarter on quarter or between two chosen ones."""
+    return market.movers(DataFolder(spark, data_dir).kpis(), metric=metric, current=current, prior=prior)
 
 
-def market_movers_year_ago(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_movers_year_ago(
+    spark: SparkSession, data_dir: str, metric: str | None = None, current: str | None = None
+) -> DataFrame:
     """Measure every company's change in each ranking metric since the same quarter a year before."""
-    return market.movers(DataFolder(spark, data_dir).kpis(), quarters_back=4)
+    return market.movers(DataFolder(spark, data_dir).kpis(), quarters_back=4, metric=metric, current=current)
+
+
+def market_stability(
+    spark: SparkSession, data_dir: str, metric: str | None = None, current: str | None = None
+) -> DataFrame:
+    """Measure how steady each company's ranking metrics are over every trailing four quarters, or the chosen."""
+    return market.stability(DataFolder(spark, data_dir).kpis(), metric, current)
 
 
-def market_stability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how steady each company's ranking metrics are over every trailing four quarters."""
-    return market.stability(DataFolder(spark, data_dir).kpis())
+def industry_benchmarks(spark: SparkSession, data_dir: str, current: str | None = None) -> DataFrame:
+    """Give every company's rank in its industry, and the industry's median, per quarter and ranking metric."""
+    source = DataFolder(spark, data_dir)
+    return industries.benchmarks(source.kpis(), source.cleaned(FILINGS), current)

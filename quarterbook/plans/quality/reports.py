@@ -1,10 +1,13 @@
-"""Reports on the quality of the delivered tables, per table and quarter."""
+"""Reports on the quality of the delivered tables, per table and quarter.
+
+`quarter` and `table` narrow a report in its scans, so checking a new delivery does not read all history.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarterbook.catalog import FACTS, FILINGS, PRESENTATION
+from quarterbook.catalog import FACTS, FILINGS, PRESENTATION, select_tables
 from quarterbook.operators import integrity, profiling, quality
 from quarterbook.sources.data_folder import DataFolder
 
@@ -14,66 +17,82 @@ def discover_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.quarter_inventory(DataFolder(spark, data_dir).all_cleaned())
 
 
-def table_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_overview(
+    spark: SparkSession, data_dir: str, quarter: str | None = None, table: str | None = None
+) -> DataFrame:
     """Describe each delivered table and quarter: rows, columns, types, and required columns that are absent."""
-    return profiling.overview(DataFolder(spark, data_dir).all_delivered())
+    return profiling.overview(DataFolder(spark, data_dir, quarter).all_delivered(select_tables(table)))
 
 
-def quarter_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarter_integrity(spark: SparkSession, data_dir: str, quarter: str | None = None) -> DataFrame:
     """Give each quarter a verdict on unique filings and on facts and statement lines without a filing."""
-    return integrity.verdicts(DataFolder(spark, data_dir).all_cleaned())
+    return integrity.verdicts(DataFolder(spark, data_dir, quarter).all_cleaned())
 
 
-def orphan_filing_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_filing_ids(spark: SparkSession, data_dir: str, quarter: str | None = None) -> DataFrame:
     """List the filing ids that facts or statement lines name but their quarter's filings lack."""
-    return integrity.orphans(DataFolder(spark, data_dir).all_cleaned([FILINGS, FACTS, PRESENTATION]))
+    return integrity.orphans(DataFolder(spark, data_dir, quarter).all_cleaned([FILINGS, FACTS, PRESENTATION]))
 
 
-def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def validation_report(
+    spark: SparkSession, data_dir: str, quarter: str | None = None, table: str | None = None
+) -> DataFrame:
     """Run every data check on every table and quarter, before and after cleaning, as one long report."""
-    return quality.validate(DataFolder(spark, data_dir).all_delivered())
+    return quality.validate(DataFolder(spark, data_dir, quarter).all_delivered(select_tables(table)))
 
 
-def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_summary(
+    spark: SparkSession, data_dir: str, quarter: str | None = None, table: str | None = None
+) -> DataFrame:
     """Summarise each cleaned table and quarter: size, null cells, duplicate rows and duplicate keys."""
-    return quality.summary(DataFolder(spark, data_dir).all_delivered())
+    return quality.summary(DataFolder(spark, data_dir, quarter).all_delivered(select_tables(table)))
 
 
-def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_value_profile(
+    spark: SparkSession, data_dir: str, quarter: str | None = None, table: str | None = None
+) -> DataFrame:
     """Count and rank the missing values of every column of every cleaned table and quarter."""
-    return quality.missing_values(DataFolder(spark, data_dir).all_delivered())
+    return quality.missing_values(DataFolder(spark, data_dir, quarter).all_delivered(select_tables(table)))
 
 
-def duplicate_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_fact_keys(spark: SparkSession, data_dir: str, quarter: str | None = None) -> DataFrame:
     """List repeated fact keys, telling exact copies and segment breakdowns from conflicting values."""
-    return quality.repeated_fact_keys(DataFolder(spark, data_dir).cleaned(FACTS))
+    return quality.repeated_fact_keys(DataFolder(spark, data_dir, quarter).cleaned(FACTS))
 
 
-def invalid_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def invalid_values(spark: SparkSession, data_dir: str, quarter: str | None = None) -> DataFrame:
     """Count absent and unreadable dates and numbers per table, quarter and column."""
-    return quality.invalid_values(DataFolder(spark, data_dir).all_delivered([FILINGS, FACTS, PRESENTATION]))
+    return quality.invalid_values(DataFolder(spark, data_dir, quarter).all_delivered([FILINGS, FACTS, PRESENTATION]))
 
 
-def categorical_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def categorical_profile(
+    spark: SparkSession, data_dir: str, quarter: str | None = None, table: str | None = None
+) -> DataFrame:
     """Count distinct and missing values of the categorical columns and mark those of low cardinality."""
-    return quality.categorical_profile(DataFolder(spark, data_dir).all_delivered())
+    return quality.categorical_profile(DataFolder(spark, data_dir, quarter).all_delivered(select_tables(table)))
 
 
-def null_token_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def null_token_audit(
+    spark: SparkSession, data_dir: str, quarter: str | None = None, table: str | None = None
+) -> DataFrame:
     """Show which delivered texts would be lost if the usual missing-value words were read as null."""
-    return profiling.null_tokens(DataFolder(spark, data_dir).all_delivered())
+    return profiling.null_tokens(DataFolder(spark, data_dir, quarter).all_delivered(select_tables(table)))
 
 
-def integer_narrowing(spark: SparkSession, data_dir: str) -> DataFrame:
+def integer_narrowing(
+    spark: SparkSession, data_dir: str, quarter: str | None = None, table: str | None = None
+) -> DataFrame:
     """Find the smallest integer type that holds each whole-number column of each table and quarter."""
-    return profiling.integer_ranges(DataFolder(spark, data_dir).all_cleaned())
+    return profiling.integer_ranges(DataFolder(spark, data_dir, quarter).all_cleaned(select_tables(table)))
 
 
-def float_narrowing(spark: SparkSession, data_dir: str) -> DataFrame:
+def float_narrowing(spark: SparkSession, data_dir: str, quarter: str | None = None) -> DataFrame:
     """Measure per quarter what storing reported values in single precision would lose."""
-    return profiling.float_loss(DataFolder(spark, data_dir).cleaned(FACTS), "reported_value")
+    return profiling.float_loss(DataFolder(spark, data_dir, quarter).cleaned(FACTS), "reported_value")
 
 
-def approx_cardinality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_cardinality_profile(
+    spark: SparkSession, data_dir: str, quarter: str | None = None, table: str | None = None
+) -> DataFrame:
     """Estimate the distinct values of every column across all quarters, where exact counts cost too much."""
-    return profiling.approximate_cardinality(DataFolder(spark, data_dir).all_cleaned())
+    return profiling.approximate_cardinality(DataFolder(spark, data_dir, quarter).all_cleaned(select_tables(table)))

@@ -7,7 +7,7 @@ of each other, so the lines of one very large archive can be parsed by many task
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark import cloudpickle
@@ -16,19 +16,61 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from quarterbook.catalog import TABLES, TableSpec
-from quarterbook.functions.sql import named, quoted
+from quarterbook.functions.sql import choose, named, quoted, quoted_list
 from quarterbook.sources import delimited, unzip
 from quarterbook.sources.files import Location
 
 cloudpickle.register_pickle_by_value(unzip)
 
+Settings = Mapping[str, str]
+
+_MEMBER = ("archive_id", "table_name", "quarter", "status")
+
+# What an archive in a table counts for when a load is sized. Its real size is not known before it is read.
+_ASSUMED_BYTES = 16 * 1024 * 1024
+
+
+def task_settings(*places: Location) -> Settings:
+    """What tasks need to know to open files in these places."""
+    return {name: place.setting(name) for place in places for name in unzip.setting_names(place.qualified())}
+
+
+def require_task_access(place: Location) -> None:
+    """Raise ValueError here, and not in every task, if tasks cannot open files in a place."""
+    unzip.file_system(place.qualified(), task_settings(place))
+
+
+def zip_files(folder: Location) -> DataFrame:
+    """Every zip file below a folder. Its id comes from its path within the folder, so it survives a move.
+
+    The rows name the files by `uri`. Only in a store that tasks cannot open themselves does Spark read
+    each file's `content` for them, which it refuses to do beyond 2 GB.
+    """
+    try:
+        require_task_access(folder)
+        source = named(uri="path", content="binary(NULL)")
+    except ValueError:
+        source = named(uri="string(NULL)", content="content")
+    described = named(
+        archive_id=f"shiftrightunsigned(xxhash64(substring(path, {len(folder.qualified()) + 1})), 1)",
+        file_name="substring_index(path, '/', -1)",
+        received_at="modificationTime",
+        size_bytes="length",
+    )
+    files = folder.spark.read.load(folder.path, "binaryFile", pathGlobFilter="*.zip", recursiveFileLookup=True)
+    return files.select(*described, *source)
+
 
 def zip_deliveries(files: DataFrame, quarter: str | None = None) -> DataFrame:
-    """The delivered files named `<quarter>.zip`, as (archive_id, quarter, received_at, content)."""
+    """The delivered files named `<quarter>.zip`, with that `quarter` and a `version` that changes with the file."""
+    if "uri" not in files.columns:
+        files = files.select("*", *named(size_bytes=f"{_ASSUMED_BYTES}L", uri="string(NULL)"))
     name = F.col("file_name")
     wanted = name.endswith(".zip") if quarter is None else name == f"{quarter}.zip"
-    stem = named(quarter="left(file_name, length(file_name) - 4)")
-    return files.where(wanted).select("archive_id", *stem, "received_at", "content")
+    added = named(
+        quarter="left(file_name, length(file_name) - 4)", version="concat(size_bytes, '@', unix_micros(received_at))"
+    )
+    return files.where(wanted).select("*", *added)
 
 
 def wanting(archives: DataFrame, specs: Sequence[TableSpec] = TABLES) -> DataFrame:
@@ -36,20 +78,22 @@ def wanting(archives: DataFrame, specs: Sequence[TableSpec] = TABLES) -> DataFra
     return archives.withColumn("tables", F.lit([spec.name for spec in specs]))
 
 
-def extract_members(archives: DataFrame, target: Location) -> DataFrame:
+def extract_members(archives: DataFrame, source: Location, target: Location) -> DataFrame:
     """One row per member, or per corrupt archive. Computing the rows writes the members under `target`."""
-    extract = partial(unzip.extract, target_uri=target.uri())
-    return archives.select("archive_id", "quarter", "content").mapInArrow(extract, from_arrow_schema(unzip.MEMBERS))
+    require_task_access(target)
+    extract = partial(unzip.extract, target=target.qualified(), settings=task_settings(source, target))
+    wanted = archives.select("archive_id", "quarter", "content", "uri")
+    return wanted.mapInArrow(extract, from_arrow_schema(unzip.MEMBERS))
 
 
-def member_blocks(archives: DataFrame, headers_only: bool = False) -> DataFrame:
+def member_blocks(archives: DataFrame, settings: Settings | None = None, headers_only: bool = False) -> DataFrame:
     """Blocks of lines, at least one per archive and wanted table.
 
     Each has the member's standardised `column_names`, its `missing_columns` and its `status`:
     'corrupt', 'missing', 'schema_failed' or 'loaded'. Only blocks of the last kind keep their text.
     """
-    read = partial(unzip.read_blocks, headers_only=headers_only)
-    wanted = archives.select("archive_id", "quarter", "content", "tables")
+    read = partial(unzip.read_blocks, headers_only=headers_only, settings=settings)
+    wanted = archives.select("archive_id", "quarter", "version", "content", "uri", "tables")
     return (
         delimited.read_headers(wanted.mapInArrow(read, from_arrow_schema(unzip.BLOCKS)))
         .select("*", *named(status="coalesce(problem, IF(size(missing_columns) > 0, 'schema_failed', 'loaded'))"))
@@ -70,20 +114,19 @@ def header_check(blocks: DataFrame) -> DataFrame:
     )
 
 
-def table_rows(blocks: DataFrame, spec: TableSpec) -> DataFrame:
+def table_rows(blocks: DataFrame, spec: TableSpec, keep_extra: bool = False) -> DataFrame:
     """The well-formed lines of one table as text columns under their cleaned names."""
     loaded = delimited.locate_fields(blocks.where(f"table_name = {quoted(spec.name)} AND status = 'loaded'"), spec)
     lines = loaded.selectExpr("*", "explode(split(text, '\n')) AS line")
-    return delimited.split_lines(lines, spec, "archive_id", "quarter")
+    return delimited.split_lines(lines, spec, "archive_id", "quarter", keep_extra=keep_extra)
 
 
 def _measured_lines(blocks: DataFrame) -> DataFrame:
     """Every line with its field count, which is null for empty lines and for members without text."""
-    tabs = "octet_length(line_text) - octet_length(replace(line_text, '\t', ''))"
     return (
         blocks.selectExpr("*", "size(column_names) AS expected_fields")
         .selectExpr("*", "posexplode_outer(split(text, '\n')) AS (line_in_block, line_text)")
-        .selectExpr("*", f"IF(line_text != '', {tabs} + 1, NULL) AS found_fields")
+        .selectExpr("*", f"{delimited.field_count('line_text')} AS found_fields")
     )
 
 
@@ -103,10 +146,26 @@ def malformed_lines(blocks: DataFrame) -> DataFrame:
     )
 
 
-def manifest(blocks: DataFrame) -> DataFrame:
-    """Per archive and table, the member's status and its numbers of accepted and rejected lines."""
-    counts = named(
-        rows_written="count_if(found_fields = expected_fields)",
-        lines_rejected="count_if(found_fields != expected_fields)",
-    )
-    return _measured_lines(blocks).groupBy("archive_id", "table_name", "quarter", "status").agg(*counts)
+def tally(blocks: DataFrame) -> DataFrame:
+    """From one pass over the lines: a count of each member's good ones, and a row for each `rejected` one."""
+    rejected = "struct(first_line_no + line_in_block AS line_no, expected_fields, found_fields, line_text)"
+    groups = *_MEMBER, *named(rejected=f"IF(found_fields != expected_fields, {rejected}, NULL)")
+    # Only a member's first line carries its description, so that all others are grouped by short keys.
+    is_first = "coalesce(first_line_no, 2) + coalesce(line_in_block, 0) = 2"
+    about = named(about=f"IF({is_first}, struct(version, sha256, column_names), NULL)")
+    lines = _measured_lines(blocks).groupBy(*groups, *about)
+    return lines.agg(*named(accepted="count_if(found_fields = expected_fields)"))
+
+
+def manifest(tallied: DataFrame, keep_extra: bool = False) -> DataFrame:
+    """Per archive and table of a `tally`: the status, the accepted and rejected lines, and the columns stored."""
+    counts = named(rows_written="sum(accepted)", lines_rejected="count(rejected)", about="max(about)")
+    known = choose("table_name", {spec.name: f"array({quoted_list(spec.columns)})" for spec in TABLES})
+    stored = named(column_names=f"array_intersect(about.column_names, {'about.column_names' if keep_extra else known})")
+    members = tallied.groupBy(*_MEMBER).agg(*counts)
+    return members.select("*", "about.version", "about.sha256", *stored).drop("about")
+
+
+def quarantine(tallied: DataFrame) -> DataFrame:
+    """The `malformed_lines` of a `tally`."""
+    return tallied.where("rejected IS NOT NULL").select("archive_id", "table_name", "rejected.*")

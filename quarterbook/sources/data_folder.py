@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from quarterbook.catalog import ARCHIVES_SCHEMA, KPI_TABLE_SCHEMA, TABLES, TableSpec
 from quarterbook.operators.cleaning import Tables, clean
 from quarterbook.session import run_together
-from quarterbook.sources.delimited import read_text_tables
+from quarterbook.sources.archives import zip_files
+from quarterbook.sources.delimited import TextFiles
 from quarterbook.sources.files import Location, fingerprint
 from quarterbook.sources.literals import no_rows, small_table
 from quarterbook.sources.published import kpi_table
@@ -25,16 +26,21 @@ from quarterbook.standard_tags import STANDARD_RULES, STANDARD_TAGS, TagRule
 
 EXTRACTED = "extracted"
 
-# Rules are settings that become part of the query, not data to be joined.
-MOST_RULES = 2_000
+# A stream's batch holds at most so many bytes of files, so that a backlog is committed in pieces.
+BATCH_BYTES = 16 * 1024**3
 
 
 class DataFolder:
-    """The tables of one folder. Each delivered table is listed once, so a job sees one state of it."""
+    """The tables of one folder. Each delivered table is listed once, so a job sees one state of it.
 
-    def __init__(self, spark: SparkSession, path: str):
+    With `quarter`, the delivered tables are narrowed to that quarter in their scans.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, quarter: str | None = None):
         self.spark = spark
         self.root = Location(spark, path)
+        self.quarter = quarter
+        self.text_files: dict[TableSpec, TextFiles] = {}
         self._delivered: dict[TableSpec, DataFrame] = {}
         self._cleaned: dict[TableSpec, DataFrame] = {}
 
@@ -42,7 +48,7 @@ class DataFolder:
         """A table as delivered: `raw_<name>.parquet`, or else the text files under `extracted`.
 
         Failing both, the table as it was loaded into this folder stands in. An optional table that is
-        nowhere has no rows.
+        nowhere has no rows. A text file that lacks a required column raises `SchemaError`.
         """
         if spec not in self._delivered:
             self._delivered[spec] = self._find_delivered(spec)
@@ -62,19 +68,10 @@ class DataFolder:
         return self._each(self.cleaned, specs)
 
     def archives(self) -> DataFrame:
-        """The delivered files: the `quarter_zips` table, or else every zip file below the folder.
-
-        A file's id comes from its path within the folder, so it survives moving the folder.
-        """
+        """The delivered files: the `quarter_zips` table, or else every zip file below the folder."""
         if self._place("quarter_zips").exists():
             return self._read("quarter_zips", ARCHIVES_SCHEMA)
-        files = self.spark.read.load(self.root.path, "binaryFile", pathGlobFilter="*.zip", recursiveFileLookup=True)
-        return files.selectExpr(
-            f"shiftrightunsigned(xxhash64(substring(path, {len(self.root.qualified()) + 1})), 1) AS archive_id",
-            "substring_index(path, '/', -1) AS file_name",
-            "modificationTime AS received_at",
-            "content",
-        )
+        return zip_files(self.root)
 
     def kpis(self, company: str | None = None) -> DataFrame:
         """The KPI table, or one company's rows of it."""
@@ -96,13 +93,11 @@ class DataFolder:
         return small_table(self.spark, entries, schema)
 
     def tag_rules(self) -> Sequence[TagRule]:
-        """The folder's `kpi_rules`, or the standard rules."""
+        """The folder's `kpi_rules`, or the standard rules. They are settings, which become part of the query."""
         if not self._place("kpi_rules").exists():
             return STANDARD_RULES
         schema = "rule_no bigint, applies_to string, kpi string, pattern string, unless_pattern string, stmt string"
-        rules = self._read("kpi_rules", schema).take(MOST_RULES + 1)
-        if len(rules) > MOST_RULES:
-            raise ValueError(f"kpi_rules has over {MOST_RULES} rules; list single tags in kpi_tags instead")
+        rules = self._read("kpi_rules", schema).collect()
         return sorted((TagRule(*rule) for rule in rules), key=lambda rule: rule.rule_no)
 
     def peer_requests(self) -> DataFrame:
@@ -117,16 +112,20 @@ class DataFolder:
         reader = self.spark.readStream.schema(schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        else:
+            reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
         # The file source takes a folder or a pattern, so a single file is given as a pattern.
         return reader.parquet(place.path if place.is_folder() else (self.root / f"{{{name}}}.parquet").path)
 
     def fingerprint(self, *names: str) -> str:
         """A short text that changes whenever one of the named tables does."""
-        state = [fingerprint(self.spark, *(place.path for place in map(self._place, names) if place.exists()))]
+        places, state = [self._place(name) for name in names], []
         if "kpi_history" in names:
             state += kpi_table(self.root).edition().folders
         if any(name.startswith("raw_") for name in names):
+            places.append(self.root / EXTRACTED)
             state += Warehouse(self.root).edition().folders
+        state.insert(0, fingerprint(self.spark, *(place.path for place in places if place.exists())))
         return hashlib.sha256(" ".join(state).encode()).hexdigest()[:24]
 
     def _each(self, read: Callable[[TableSpec], DataFrame], specs: Sequence[TableSpec]) -> Tables:
@@ -136,17 +135,22 @@ class DataFolder:
     def _find_delivered(self, spec: TableSpec) -> DataFrame:
         place, texts = self._place(f"raw_{spec.name}"), self.root / EXTRACTED
         if place.exists():
-            return self.spark.read.parquet(place.path)
+            return self._in_quarter(self.spark.read.parquet(place.path))
         if texts.exists():
-            return read_text_tables(texts, spec)
+            files = self.text_files[spec] = TextFiles(texts, spec, self.quarter)
+            files.check()
+            return files.rows()
         warehouse = Warehouse(self.root)
         if warehouse.exists():
-            self._cleaned[spec] = warehouse.table(spec).drop("archive_id", "load")
+            self._cleaned[spec] = self._in_quarter(warehouse.table(spec).drop("archive_id", "load"))
             return self._cleaned[spec]
         if spec.optional:
             return no_rows(self.spark, spec.schema)
         raise FileNotFoundError(f"No table raw_{spec.name} at {place.path}")
 
+    def _in_quarter(self, rows: DataFrame) -> DataFrame:
+        return rows if self.quarter is None else rows.where(F.col("quarter") == self.quarter)
+
     def _place(self, name: str) -> Location:
         return self.root / f"{name}.parquet"
 

@@ -7,14 +7,18 @@ lines are split here instead. Nothing is inferred: all fields stay text until th
 from __future__ import annotations
 
 import logging
+from functools import reduce
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quarterbook.catalog import TABLES, TableSpec
 from quarterbook.functions.parsing import strip
 from quarterbook.functions.sql import choose, computed_once, lookup, named, quoted, quoted_list
+from quarterbook.operators.cleaning import EXTRA, SchemaError
 from quarterbook.operators.joins import look_up, measured
+from quarterbook.sources import unzip
 from quarterbook.sources.files import Location
 from quarterbook.sources.workspace import materialise
 
@@ -41,39 +45,108 @@ def locate_fields(headers: DataFrame, spec: TableSpec) -> DataFrame:
     return headers.select("*", *named(places, expected_fields="size(column_names)"))
 
 
-def split_lines(lines: DataFrame, spec: TableSpec, *keep: str) -> DataFrame:
+def field_count(line: str) -> str:
+    """The number of fields in a line; null for an empty line, which is no data line."""
+    return f"IF({line} != '', octet_length({line}) - octet_length(replace({line}, '\t', '')) + 1, NULL)"
+
+
+def split_lines(lines: DataFrame, spec: TableSpec, *keep: str, keep_extra: bool = False) -> DataFrame:
     """The table's columns from each `line` that has as many fields as its header. An empty field is null."""
-    values = named({name: f"nullif(get(fields, {name}_at), '')" for name in spec.columns})
+    values = {name: f"nullif(get(fields, {name}_at), '')" for name in spec.columns}
+    if keep_extra:
+        unknown = f"array_except(column_names, array({quoted_list(spec.columns)}))"
+        value = strip("nullif(fields[array_position(column_names, name) - 1], '')")
+        values[EXTRA] = f"map_from_entries(transform({unknown}, name -> struct(name, {value})))"
     split = lines.select("*", computed_once(fields="split(line, '\t')"))
-    return split.where("size(fields) = expected_fields").select(*values, *keep)
+    return split.where("size(fields) = expected_fields").select(*named(values), *keep)
 
 
-def read_text_tables(root: Location, spec: TableSpec) -> DataFrame:
-    """The well-formed lines of every `<table>.txt` at any depth below `<root>/<quarter>/`, as a delivered table.
+class TextFiles:
+    """Every `<table>.txt` at any depth below `<root>/<quarter>/`, for all quarters or for one.
 
-    Unlike an archive, a large text file is read by many tasks. Files that lack a required column are
-    left out with a warning, and a header repeated further down is not taken for data.
+    Unlike an archive, a large text file is read by many tasks. Each data line of a usable file ends up
+    either in `rows` or in `quarantine`, and `manifest` accounts for every file.
     """
+
+    def __init__(self, root: Location, spec: TableSpec, quarter: str | None = None):
+        self._spec = spec
+        lines = _lines(root, spec, quarter)
+        described = named(
+            first_line="min_by(line, place)",
+            header="trim(LEADING '\N{BYTE ORDER MARK}' FROM min_by(line, place))",
+            table_name=quoted(spec.name),
+            quarter=_quarter_of("file", root),
+        )
+        starts = _numbered(lines.where("split_start = 0"))
+        self._headers = materialise(locate_fields(read_headers(starts.groupBy("file").agg(*described)), spec))
+        usable = measured(self._headers.where("size(missing_columns) = 0").drop("missing_columns"))
+        self._data = look_up(lines, usable, ["file"])
+
+        # A header that is repeated further down is no data either.
+        is_good = "found_fields = expected_fields AND line != first_line"
+        counted = look_up(_numbered(lines), usable, ["file"]).withColumn("found_fields", F.expr(field_count("line")))
+        odd = named(odd=f"IF(line != '' AND NOT ({is_good}), struct(place, found_fields, line), NULL)")
+        groups = counted.groupBy("file", "table_name", "expected_fields", "split_start", *odd)
+        self._tally = materialise(groups.agg(*named(lines="count(*)", first="min(place)", good=f"count_if({is_good})")))
+
+    def rows(self, keep_extra: bool = False) -> DataFrame:
+        """The well-formed lines of the files that have all required columns, as a delivered table."""
+        return split_lines(self._data.where("line != first_line"), self._spec, "quarter", keep_extra=keep_extra)
+
+    def quarantine(self) -> DataFrame:
+        """The other data lines of those files, with their line numbers."""
+        splits = self._tally.groupBy("file", "split_start").agg(*named(size="sum(lines)", first="min(first)"))
+        shift = "sum(size) OVER (PARTITION BY file ORDER BY split_start) - size - first + 1"
+        shifts = splits.select("file", "split_start", *named(shift=shift))
+        lines = self._tally.where("odd IS NOT NULL").join(shifts, ["file", "split_start"])
+        columns = "odd.place + shift AS line_no", "expected_fields", "odd.found_fields", "odd.line AS line_text"
+        return lines.selectExpr("file", "table_name", *columns).where("line_no > 1")
+
+    def manifest(self) -> DataFrame:
+        """Per file, whether it is 'loaded' or 'schema_failed', and its numbers of accepted and rejected lines."""
+        counts = self._tally.groupBy("file").agg(*named(good="sum(good)", rejected="count(odd) - 1"))
+        outcome = named(
+            status="IF(size(missing_columns) > 0, 'schema_failed', 'loaded')",
+            rows_written="coalesce(good, 0)",
+            lines_rejected="coalesce(rejected, 0)",
+        )
+        files = self._headers.join(counts, "file", "left")
+        return files.select("file", "table_name", "quarter", *outcome, "missing_columns")
+
+    def check(self) -> None:
+        """Raise `SchemaError` if a file lacks a required column, and warn of rejected lines."""
+        failed = "min(IF(status = 'loaded', NULL, struct(file, array_join(missing_columns, ', ') AS missing)))"
+        unusable, rejected = self.manifest().selectExpr(failed, "sum(lines_rejected)").first()
+        if unusable:
+            raise SchemaError(f"{unusable.file} lacks the required columns: {unusable.missing}")
+        if rejected:
+            log.warning("Left out %d malformed lines of %s; a load quarantines them", rejected, self._spec.name)
+
+
+def _lines(root: Location, spec: TableSpec, quarter: str | None) -> DataFrame:
     reader = root.spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"{spec.name}.txt", lineSep="\n")
     lines = reader.text(root.path).select(
         *named(
             file="_metadata.file_path",
             line="IF(endswith(value, '\r'), left(value, length(value) - 1), value)",
-            in_first_split="_metadata.file_block_start = 0",
+            split_start="_metadata.file_block_start",
         )
     )
-    folder = f"split_part(parse_url(file, 'PATH'), '/', {urlparse(root.uri()).path.count('/') + 2})"
-    described = named(
-        first_line="min_by(line, place)",
-        header="trim(LEADING '\N{BYTE ORDER MARK}' FROM min_by(line, place))",
-        table_name=quoted(spec.name),
-        quarter=f"url_decode(replace({folder}, '+', '%2B'))",
-    )
-    starts = lines.where("in_first_split").selectExpr("*", "monotonically_increasing_id() AS place")
-    headers = materialise(locate_fields(read_headers(starts.groupBy("file").agg(*described)), spec))
-    unusable, example = headers.where("size(missing_columns) > 0").selectExpr("count(*)", "min(file)").first()
-    if unusable:
-        log.warning("Left out %d files that lack required columns, such as %s", unusable, example)
-    usable = measured(headers.where("size(missing_columns) = 0").drop("column_names", "missing_columns"))
-    data = look_up(lines, usable, ["file"]).where("line != first_line")
-    return split_lines(data, spec, "quarter")
+    if quarter is None:
+        return lines
+    # Spark applies a filter on the path to its list of files, and never opens the others.
+    folder = urlparse((root / unzip.safe_name(quarter)).uri()).path
+    return lines.where(F.col("file").contains(f"{folder}/"))
+
+
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Add `place`, which rises by one from each line of a file's split to the next."""
+    return lines.withColumn("place", F.monotonically_increasing_id())
+
+
+def _quarter_of(file: str, root: Location) -> str:
+    """The name of a file's top folder below the root, with the escapes of URIs and of extraction undone."""
+    folder = f"split_part(parse_url({file}, 'PATH'), '/', {urlparse(root.uri()).path.count('/') + 2})"
+    name = rf"regexp_replace(url_decode(replace({folder}, '+', '%2B')), r'^%(?=\.*\z)', '')"
+    escapes = unzip.PATH_ESCAPES.items()
+    return reduce(lambda text, escape: f"replace({text}, '{escape[1]}', chr({ord(escape[0])}))", escapes, name)

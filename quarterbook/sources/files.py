@@ -40,6 +40,15 @@ class Location:
         system, path = self._open()
         return system.isDirectory(path)
 
+    def size(self) -> int:
+        """The bytes of all files at or below this path."""
+        system, path = self._open()
+        return system.getContentSummary(path).getLength()
+
+    def setting(self, name: str) -> str | None:
+        """A setting of Hadoop's file systems."""
+        return self.spark._jsc.hadoopConfiguration().get(name)
+
     def names(self, pattern: str) -> list[str]:
         """The names in this folder that match a glob pattern, sorted."""
         system, path = (self / pattern)._open()

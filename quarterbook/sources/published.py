@@ -8,17 +8,23 @@ leaves the earlier output in force, and nothing is ever overwritten or deleted.
 from __future__ import annotations
 
 import uuid
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quarterbook.catalog import KPI_TABLE_KEY, KPI_TABLE_SCHEMA
-from quarterbook.operators.joins import join_null_safe
+from quarterbook.operators.joins import Lookup, join_null_safe, look_up
+from quarterbook.operators.ranking import first_rows
 from quarterbook.sources.files import Location
 from quarterbook.sources.literals import no_rows
 
+# A partition's layers of appended rows are merged once there are more than so many.
+MOST_LAYERS = 8
+
 
 @dataclass(frozen=True)
 class Edition:
@@ -74,17 +80,22 @@ class Published:
 class ReportTable(Published):
     """A Parquet table that each run replaces."""
 
-    def replace(self, rows: DataFrame, stamp: str | None = None) -> None:
-        self.replace_with(lambda folder: rows.write.parquet(folder.path, compression="snappy"), stamp)
+    def replace(self, rows: DataFrame, stamp: str | None = None, partition_by: str | None = None) -> None:
+        writer = rows.write.option("compression", "snappy")
+        self.replace_with(lambda folder: writer.parquet(folder.path, partitionBy=partition_by), stamp)
 
-    def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.folder("table").path)
+    def read(self, schema: StructType | None = None) -> DataFrame:
+        """The stored rows. A partitioned table needs its schema, since folder names have no types."""
+        if schema is None:
+            return self.spark.read.parquet(self.folder("table").path)
+        return self.spark.read.schema(schema).parquet(self.folder("table").path).select(*schema.names)
 
 
 class KeyedTable(Published):
-    """A Parquet table with one row per key, where an upsert rewrites only the partitions it touches.
+    """A partitioned Parquet table with one row per key, null matching null.
 
-    `partition` is a formula for a non-null integer with few distinct values, fixed for each key.
+    `partition` is a formula for a non-null integer with few distinct values, fixed for each key. A
+    partition is one folder, and after `append` a few layers of them, of which the later ones win.
     """
 
     def __init__(self, root: Location, schema: str, key: Sequence[str], partition: str):
@@ -97,34 +108,66 @@ class KeyedTable(Published):
         """The partitions that these rows belong to."""
         return {row[0] for row in rows.selectExpr(self.partition).distinct().collect()}
 
-    def read(self, partitions: set[int] | None = None) -> DataFrame:
-        """The stored rows, of all partitions or of the given ones."""
-        return self._read(self.edition(), partitions)
+    def read(self, partitions: set[int] | None = None, matching: Lookup | None = None) -> DataFrame:
+        """The stored rows, of all partitions or of the given ones.
+
+        `matching` narrows them to its values of some columns, which must never change for a key.
+        """
+        return self._read(_in_partitions(self.edition(), partitions), matching)
 
     def replace(self, rows: DataFrame, stamp: str | None = None) -> None:
         base = self.edition()
         self.publish(base, self._write(base, rows), stamp)
 
-    def upsert(self, rows: DataFrame, stamp: str | None = None, partitions: set[int] | None = None) -> None:
-        """Store the rows in place of those with the same key, null matching null.
+    def upsert(self, rows: DataFrame, stamp: str | None = None) -> None:
+        """Store many rows in place of those with the same key, by rewriting the partitions that they touch.
 
-        The rows are read more than once, so they should be cheap to compute. Pass `partitions` if
-        the result of `partitions_of` is already known.
+        The rows are read more than once, so they should be cheap to compute.
         """
-        base = self.edition()
-        touched = self.partitions_of(rows) if partitions is None else partitions
-        folders = [folder for folder in base.folders if _partition_of(folder) not in touched]
+        base, touched = self.edition(), self.partitions_of(rows)
+        replaced = _in_partitions(base, touched)
+        folders = [folder for folder in base.folders if folder not in replaced]
         if touched:
-            staying = join_null_safe(self._read(base, touched), rows.select(self.key), self.key, "left_anti")
-            folders += self._write(base, staying.unionByName(rows))
+            folders += self._write(base, self._overlay(self._read(replaced), rows))
         if touched or stamp != base.stamp:
             self.publish(base, folders, stamp)
 
-    def _read(self, edition: Edition, partitions: set[int] | None) -> DataFrame:
-        wanted = [folder for folder in edition.folders if partitions is None or _partition_of(folder) in partitions]
-        if not wanted:
+    def append(self, rows: DataFrame, stamp: str | None = None) -> None:
+        """Store a few rows in place of those with the same key, by writing only them, as a new layer.
+
+        Crowded layers are then merged, apart from those larger than all later ones together. A row is
+        thus rewritten only each time the rows after it have about doubled.
+        """
+        base = self.edition()
+        self.publish(base, [*base.folders, *self._write(base, rows)], stamp)
+        base, merged = self.edition(), []
+        for partition, count in Counter(map(_partition_of, base.folders)).items():
+            if count > MOST_LAYERS:
+                layers = _in_partitions(base, {partition})
+                sizes = [(self.root / layer).size() for layer in layers]
+                merged += layers[next((at for at in range(count) if sizes[at] <= sum(sizes[at + 1 :])), count - 2) :]
+        if merged:
+            staying = [folder for folder in base.folders if folder not in merged]
+            self.publish(base, staying + self._write(base, self._read(merged)), stamp)
+
+    def _read(self, folders: Sequence[str], matching: Lookup | None = None) -> DataFrame:
+        def scan(some: Sequence[str], *added: str) -> DataFrame:
+            rows = self.spark.read.schema(self.schema).parquet(*((self.root / folder).path for folder in some))
+            rows = rows.selectExpr("*", *added) if added else rows
+            return rows if matching is None else look_up(rows, matching, matching.rows.columns)
+
+        if not folders:
             return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*((self.root / folder).path for folder in wanted))
+        lowest = {_partition_of(folder): folder for folder in reversed(folders)}.values()
+        later = [folder for folder in folders if folder not in lowest]
+        if not later:
+            return scan(folders)
+        changes = scan(later, "split_part(_metadata.file_path, '/', -3) AS layer")
+        newest = first_rows(changes, self.key, "length(layer) DESC, layer DESC").drop("layer")
+        return self._overlay(scan(list(lowest)), newest)
+
+    def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
+        return join_null_safe(older, newer.select(self.key), self.key, "left_anti").unionByName(newer)
 
     def _write(self, base: Edition, rows: DataFrame) -> list[str]:
         name = base.next_name()
@@ -134,6 +177,10 @@ class KeyedTable(Published):
         return [f"{name}/{part}" for part in (self.root / name).names("part=*")]
 
 
+def _in_partitions(edition: Edition, partitions: set[int] | None) -> list[str]:
+    return [folder for folder in edition.folders if partitions is None or _partition_of(folder) in partitions]
+
+
 def _partition_of(folder: str) -> int:
     return int(folder.rpartition("=")[2])
 

@@ -1,7 +1,8 @@
 """Zip decoding inside tasks: the one step of loading that Spark has no operator for.
 
-Members are streamed, never held whole. This module imports nothing from the package, so it can be
-sent to executors along with the tasks that use it.
+An archive comes as its `content` or as the `uri` of its file, which is then read in place and may be of
+any size. Members are streamed, never held whole. This module imports nothing from the package, so it
+can be sent to executors along with the tasks that use it.
 """
 
 from __future__ import annotations
@@ -12,10 +13,11 @@ import io
 import json
 import lzma
 import posixpath
+import re
 import uuid
 import zipfile
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from itertools import islice
 
 import pyarrow as pa
@@ -24,7 +26,16 @@ from pyarrow import fs
 BLOCK_BYTES = 32 * 1024
 _COPY_BYTES = 1024 * 1024
 _ROWS_PER_BATCH = 512
-_PATH_ESCAPES = {ord(character): f"%{ord(character):02X}" for character in "%/\\\0"}
+PATH_ESCAPES = {character: f"%{ord(character):02X}" for character in "/\\\0%"}
+
+# The Hadoop settings for S3 and the PyArrow options that they correspond to.
+_S3_OPTIONS = {
+    "fs.s3a.access.key": "access_key",
+    "fs.s3a.secret.key": "secret_key",
+    "fs.s3a.session.token": "session_token",
+    "fs.s3a.endpoint": "endpoint_override",
+    "fs.s3a.endpoint.region": "region",
+}
 
 # What zipfile raises for damaged, encrypted or unsupported content.
 _UNREADABLE = (
@@ -35,6 +46,8 @@ BLOCKS = pa.schema(
     {
         "archive_id": pa.int64(),
         "quarter": pa.string(),
+        "version": pa.string(),
+        "sha256": pa.string(),
         "table_name": pa.string(),
         "problem": pa.string(),
         "header": pa.string(),
@@ -55,26 +68,64 @@ MEMBERS = pa.schema(
 )
 
 
-def read_blocks(batches: Iterable[pa.RecordBatch], headers_only: bool = False) -> Iterator[pa.RecordBatch]:
-    """Turn rows of (archive_id, quarter, content, tables) into blocks of whole lines."""
+class StorageFailure(Exception):
+    """The store could not be read. That fails the task, to be tried again, and says nothing about the archive."""
+
+
+def setting_names(uri: str) -> list[str]:
+    """The Hadoop settings that `file_system` looks at for a path."""
+    scheme, authority, _ = _split(uri)
+    return list(_S3_OPTIONS) if scheme.startswith("s3") else [f"fs.azure.account.key.{authority.partition('@')[2]}"]
+
+
+def file_system(uri: str, settings: Mapping[str, str]) -> tuple[fs.FileSystem, str]:
+    """PyArrow's file system and path for a qualified Hadoop path. Raises ValueError if it has none."""
+    scheme, authority, path = _split(uri)
+    if scheme == "file":
+        return fs.LocalFileSystem(), path
+    if scheme in ("s3", "s3a", "s3n"):
+        options = {option: settings[name] for name, option in _S3_OPTIONS.items() if settings.get(name)}
+        return fs.S3FileSystem(**options), authority + path
+    if scheme == "gs":
+        return fs.GcsFileSystem(), authority + path
+    if scheme in ("abfs", "abfss", "wasb", "wasbs"):
+        container, _, host = authority.partition("@")
+        key = settings.get(f"fs.azure.account.key.{host}")
+        return fs.AzureFileSystem(host.partition(".")[0], account_key=key), container + path
+    if scheme == "hdfs":
+        try:
+            return fs.HadoopFileSystem.from_uri(f"hdfs://{authority}"), path
+        except OSError as problem:
+            raise ValueError(f"Tasks cannot open {uri}: {problem}") from problem
+    raise ValueError(f"Tasks cannot open {uri}; use a file, hdfs, s3a, gs, abfss or wasbs path")
+
+
+def read_blocks(
+    batches: Iterable[pa.RecordBatch], headers_only: bool = False, settings: Mapping[str, str] | None = None
+) -> Iterator[pa.RecordBatch]:
+    """Turn rows of (archive_id, quarter, content or uri, tables) into blocks of whole lines."""
 
     def blocks():
-        for archive_id, quarter, content, tables in _rows(batches):
-            archive = _open_verified(content)
-            for table in tables:
-                for block in _member_blocks(archive, f"{table}.txt", headers_only):
-                    yield archive_id, quarter, table, *block
+        for row in _rows(batches):
+            with _source(row, settings or {}) as source:
+                archive = _open_verified(source)
+                digest = None if archive is None or headers_only else _sha256(source)
+                for table in row["tables"]:
+                    for block in _member_blocks(archive, f"{table}.txt", headers_only):
+                        yield row["archive_id"], row["quarter"], row.get("version"), digest, table, *block
 
     return _batches(blocks(), BLOCKS)
 
 
-def extract(batches: Iterable[pa.RecordBatch], target_uri: str) -> Iterator[pa.RecordBatch]:
-    """Extract rows of (archive_id, quarter, content) to `<target>/<quarter>/<archive_id>/` and list them."""
-    system, target = fs.FileSystem.from_uri(target_uri)
+def extract(batches: Iterable[pa.RecordBatch], target: str, settings: Mapping[str, str]) -> Iterator[pa.RecordBatch]:
+    """Extract rows of (archive_id, quarter, content or uri) to `<target>/<quarter>/<archive_id>/` and list them."""
+    system, root = file_system(target, settings)
 
     def members():
-        for archive_id, quarter, content in _rows(batches):
-            listing = _extract_once(system, f"{target}/{_safe_name(quarter)}/{archive_id}", content)
+        for row in _rows(batches):
+            archive_id, quarter = row["archive_id"], row["quarter"]
+            with _source(row, settings) as source:
+                listing = _extract_once(system, f"{root}/{safe_name(quarter)}/{archive_id}", source)
             if listing is None:
                 yield archive_id, None, quarter, "corrupt", None, None
             for name, size, digest in listing or ():
@@ -83,10 +134,64 @@ def extract(batches: Iterable[pa.RecordBatch], target_uri: str) -> Iterator[pa.R
     return _batches(members(), MEMBERS)
 
 
-def _open_verified(content: bytes) -> zipfile.ZipFile | None:
+def _split(uri: str) -> tuple[str, str, str]:
+    """The scheme, authority and path. Hadoop paths have no query or fragment, and are not percent-encoded."""
+    return re.fullmatch(r"([^:]+):(?://([^/]*))?(.*)", uri, re.DOTALL).groups("")
+
+
+class _StoredFile(io.RawIOBase):
+    """A seekable view of a stored file that keeps failures of the store apart from those of zip decoding."""
+
+    def __init__(self, file: pa.NativeFile):
+        self._file, self._size, self._place = file, file.size(), 0
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        place = offset + (0, self._place, self._size)[whence]
+        if place < 0:
+            raise OSError("Cannot seek to before the start of a file")
+        self._place = place
+        return place
+
+    def readinto(self, buffer: memoryview) -> int:
+        wanted = min(len(buffer), self._size - self._place)
+        try:
+            data = self._file.read_at(wanted, self._place) if wanted > 0 else b""
+        except OSError as problem:
+            raise StorageFailure(str(problem)) from problem
+        buffer[: len(data)] = data
+        self._place += len(data)
+        return len(data)
+
+    def close(self) -> None:
+        self._file.close()
+        super().close()
+
+
+def _source(row: Mapping, settings: Mapping[str, str]) -> io.BufferedIOBase:
+    if row.get("uri") is None:
+        return io.BytesIO(row["content"])
+    system, path = file_system(row["uri"], settings)
+    return io.BufferedReader(_StoredFile(system.open_input_file(path)), _COPY_BYTES)
+
+
+def _sha256(source: io.BufferedIOBase) -> str:
+    digest = hashlib.sha256()
+    source.seek(0)
+    while chunk := source.read(_COPY_BYTES):
+        digest.update(chunk)
+    return digest.hexdigest()
+
+
+def _open_verified(source: io.BufferedIOBase) -> zipfile.ZipFile | None:
     """The archive, or None unless every member reads to its end and passes its checksum."""
     try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
+        archive = zipfile.ZipFile(source)
         return archive if archive.testzip() is None else None
     except _UNREADABLE:
         return None
@@ -112,28 +217,28 @@ def _decode(lines: bytes) -> str:
     return lines.replace(b"\r\n", b"\n").decode("utf-8", errors="replace")
 
 
-def _extract_once(system: fs.FileSystem, folder: str, content: bytes) -> list | None:
+def _extract_once(system: fs.FileSystem, folder: str, source: io.BufferedIOBase) -> list | None:
     """The (name, size, SHA-256) of each member. The listing is saved last and marks the folder as done."""
     listing_file = f"{folder}.json"
     if system.get_file_info(listing_file).is_file:
         with system.open_input_stream(listing_file) as stream:
             return json.loads(stream.read())
-    archive = _open_verified(content)
+    archive = _open_verified(source)
     if archive is None:
         return None
     listing = []
     for member in archive.infolist():
         if not member.is_dir():
-            path = "/".join([folder, *map(_safe_name, member.filename.split("/"))])
-            with archive.open(member) as source:
-                listing.append((member.filename, *_save(system, path, source)))
+            path = "/".join([folder, *map(safe_name, member.filename.split("/"))])
+            with archive.open(member) as inflated:
+                listing.append((member.filename, *_save(system, path, inflated)))
     _save(system, listing_file, io.BytesIO(json.dumps(listing).encode()))
     return listing
 
 
-def _safe_name(name: str) -> str:
+def safe_name(name: str) -> str:
     """A path component that cannot leave its folder, whatever an archive calls its members."""
-    return name.translate(_PATH_ESCAPES) if name.strip(".") else "%" + name
+    return name.translate(str.maketrans(PATH_ESCAPES)) if name.strip(".") else "%" + name
 
 
 def _save(system: fs.FileSystem, path: str, source: io.BufferedIOBase) -> tuple[int, str]:
@@ -151,10 +256,10 @@ def _save(system: fs.FileSystem, path: str, source: io.BufferedIOBase) -> tuple[
     return size, digest.hexdigest()
 
 
-def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for row in zip(*batch.columns):
-            yield [value.as_py() for value in row]
+            yield {name: value.as_py() for name, value in zip(batch.column_names, row)}
 
 
 def _batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:

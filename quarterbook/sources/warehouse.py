@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.catalog import TableSpec
+from quarterbook.operators.cleaning import EXTRA, EXTRA_TYPE
+from quarterbook.operators.ranking import first_rows
 from quarterbook.sources.files import Location
 from quarterbook.sources.literals import no_rows
 from quarterbook.sources.published import Published
@@ -19,15 +21,17 @@ from quarterbook.sources.published import Published
 MANIFEST = "manifest"
 QUARANTINE = "quarantine"
 VALIDATION = "validation"
+TEXT_MANIFEST = "text_manifest"
+TEXT_QUARANTINE = "text_quarantine"
+
+_OUTCOME = "table_name string, quarter string, status string, rows_written bigint, lines_rejected bigint"
+_BAD_LINE = "table_name string, line_no bigint, expected_fields int, found_fields int, line_text string"
 
 _RECORD_SCHEMAS = {
-    MANIFEST: (
-        "archive_id bigint, table_name string, quarter string, status string, "
-        "rows_written bigint, lines_rejected bigint"
-    ),
-    QUARANTINE: (
-        "archive_id bigint, table_name string, line_no bigint, expected_fields int, found_fields int, line_text string"
-    ),
+    MANIFEST: f"archive_id bigint, {_OUTCOME}, version string, sha256 string, column_names array<string>",
+    QUARANTINE: f"archive_id bigint, {_BAD_LINE}",
+    TEXT_MANIFEST: f"file string, {_OUTCOME}, missing_columns array<string>",
+    TEXT_QUARANTINE: f"file string, {_BAD_LINE}",
     VALIDATION: (
         "table_name string, quarter string, stage string, check_name string, column_name string, "
         "value bigint, passed boolean"
@@ -44,10 +48,18 @@ class Warehouse(Published):
     def __init__(self, folder: Location):
         super().__init__(folder / "cleaned")
 
-    def table(self, spec: TableSpec) -> DataFrame:
-        """A cleaned table with its lineage: `load`, and `archive_id` for rows from archives."""
-        rows = self._read(spec.name, f"archive_id bigint, {spec.schema}")
-        return rows.select(*spec.columns, F.expr("coalesce(quarter, '') AS quarter"), "archive_id", "load")
+    def table(self, spec: TableSpec, with_extra: bool = False) -> DataFrame:
+        """A cleaned table with its lineage: `load`, and `archive_id` for rows from archives.
+
+        `with_extra` adds the map of extra columns, which is null in the rows of loads that kept none.
+        """
+        rows = self._read(spec.name, f"archive_id bigint, {EXTRA} {EXTRA_TYPE}, {spec.schema}")
+        lineage = F.expr("coalesce(quarter, '') AS quarter"), "archive_id", "load"
+        return rows.select(*spec.columns, *lineage, *([EXTRA] if with_extra else []))
+
+    def manifest(self) -> DataFrame:
+        """One row per archive and table: that of the latest load, if a corrupt archive was tried again."""
+        return first_rows(self.records(MANIFEST), ["archive_id", "table_name"], "load DESC")
 
     def records(self, name: str) -> DataFrame:
         """The manifest, quarantine or validation rows of all loads, each with its `load`."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.catalog import KPI_TABLE_SCHEMA
@@ -9,8 +11,9 @@ from quarterbook.functions.finance import ALERT_REPORT, PRESENT_KPIS
 from quarterbook.functions.sql import named
 from quarterbook.operators import distress
 from quarterbook.operators.companies import is_eligible
+from quarterbook.operators.joins import measured
 from quarterbook.operators.risk_model import PROBABILITIES
-from quarterbook.plans.risk.model import saved_model
+from quarterbook.plans.risk.model import pinned_model
 from quarterbook.sources.data_folder import DataFolder
 from quarterbook.sources.files import Location
 from quarterbook.sources.published import KeyedTable
@@ -36,14 +39,21 @@ def alerts_table(folder: Location) -> KeyedTable:
     return KeyedTable(folder / "operating_alerts", _ALERTS_SCHEMA, ["company_name"], bucket)
 
 
-def update_alerts(table: KeyedTable, batch: DataFrame) -> None:
-    """Fold a batch of KPI rows into the stored rows of the companies that it names."""
+def update_alerts(table: KeyedTable, batch: DataFrame, batch_id: int) -> None:
+    """Fold a batch of KPI rows into the stored rows of the companies that it names, and write only those."""
+    stamp = f"batch {batch_id}"
+    if table.made_from(stamp):
+        return
     sightings = named(seen=PRESENT_KPIS, period=f"IF(report_period IS NULL, NULL, {_PERIOD})")
     known = batch.where("company_name IS NOT NULL").select("company_name", *sightings)
-    buckets = table.partitions_of(known)
-    stored = table.read(buckets).join(known.select("company_name").distinct(), "company_name", "left_semi")
-    known = known.unionByName(stored.selectExpr("company_name", "seen", "explode(array(latest, previous)) AS period"))
+    with Scratch(table.spark) as scratch:
+        if table.exists():
+            stored = table.read(matching=measured(scratch.keep(known.select("company_name").distinct())))
+            known = known.union(stored.selectExpr("company_name", "seen", "explode(array(latest, previous))"))
+        table.append(_alert_rows(known), stamp)
 
+
+def _alert_rows(known: DataFrame) -> DataFrame:
     # With one row per company and day, the calendar bounds each window.
     days = known.groupBy("company_name", "period.report_period").agg(*named(seen="bit_or(seen)", latest="max(period)"))
     newest_first = "PARTITION BY company_name ORDER BY report_period DESC NULLS LAST"
@@ -54,8 +64,7 @@ def update_alerts(table: KeyedTable, batch: DataFrame) -> None:
     )
     state = "company_name", "seen", "latest", "previous"
     companies = days.select("company_name", "latest", *folded).where("place = 1").select(*state, "latest.*")
-    with Scratch(table.spark) as scratch:
-        table.upsert(scratch.keep(companies.select(*state, "report_period", *named(ALERT_REPORT))), partitions=buckets)
+    return companies.select(*state, "report_period", *named(ALERT_REPORT))
 
 
 def stream_operating_alerts(
@@ -65,7 +74,7 @@ def stream_operating_alerts(
     folder = output_folder(spark, output)
     table = alerts_table(folder)
     arriving = DataFolder(spark, data_dir).stream("kpi_history", KPI_TABLE_SCHEMA, files_per_batch)
-    drain(arriving.writeStream.foreachBatch(lambda batch, _: update_alerts(table, batch)), folder, "operating_alerts")
+    drain(arriving.writeStream.foreachBatch(partial(update_alerts, table)), folder, "operating_alerts")
     current = table.read().where(f"{is_eligible('seen')} AND report_period IS NOT NULL")
     return current.select("company_name", "report_period", *ALERT_REPORT)
 
@@ -79,11 +88,12 @@ def stream_risk_scores(
 ) -> DataFrame:
     """Score arriving filings with the saved distress model, append them to a table, and return that table.
 
+    The first start copies the model into the output folder, and every later one scores with that copy.
     Spark's file sink logs the files of each finished batch, so no row is doubled after a stop.
     """
     source, folder = DataFolder(spark, data_dir), output_folder(spark, output)
     arriving = distress.serving_inputs(source.stream("kpi_history", KPI_TABLE_SCHEMA, files_per_batch))
-    scored = saved_model(source, model).score(arriving)
+    scored = pinned_model(source, model, folder).score(arriving)
     scores = scored.select("filing_id", "risk_label", "predicted_label", *PROBABILITIES)
     path = (folder / "filing_scores").path
     drain(scores.writeStream.format("parquet").option("path", path), folder, "filing_scores")

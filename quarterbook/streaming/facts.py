@@ -10,14 +10,13 @@ from quarterbook.functions.sql import named
 from quarterbook.operators import facts, integrity
 from quarterbook.operators.cleaning import clean
 from quarterbook.operators.consolidation import Consolidation, derive, one_per_period, spread
-from quarterbook.operators.joins import look_up, measured
+from quarterbook.operators.joins import measured
 from quarterbook.plans.kpis.stages import consolidation_of
-from quarterbook.session import run_together
 from quarterbook.sources.data_folder import DataFolder
 from quarterbook.sources.files import Location
 from quarterbook.sources.literals import no_rows
 from quarterbook.sources.published import PERIOD_YEAR, KeyedTable, ReportTable, kpi_table
-from quarterbook.sources.workspace import Scratch, output_folder
+from quarterbook.sources.workspace import Scratch, materialise, output_folder
 from quarterbook.streaming.drain import drain
 
 DELIVERED_FACTS_SCHEMA = (
@@ -27,6 +26,8 @@ DELIVERED_FACTS_SCHEMA = (
 
 _QUALITY_COUNTS = ("row_count", "invalid_dates", "invalid_values", "orphan_rows")
 
+_KPI_STAMP = "fact stream, batch"
+
 _CHOICE_TYPES = {
     **dict.fromkeys((*facts.FILING_KEY, "kpi", "source"), "string"),
     **{name: FILINGS.types[name] for name in FILING_DETAILS},
@@ -36,16 +37,17 @@ _CHOICE_TYPES = {
 }
 
 
-def add_fact_quality(totals: ReportTable, batch: DataFrame, batch_id: int, filings: DataFrame) -> None:
+def add_fact_quality(totals: ReportTable, batch: DataFrame, batch_id: int, filing_keys: DataFrame) -> None:
     """Add a batch's counts to the stored totals. These carry the batch's number, so a replay adds nothing."""
     stamp = f"batch {batch_id}"
     if totals.made_from(stamp):
         return
-    counts = integrity.fact_quality(batch, filings)
-    if totals.exists():
-        sums = named({name: f"sum({name})" for name in _QUALITY_COUNTS})
-        counts = counts.unionByName(totals.read()).groupBy("quarter").agg(*sums)
-    totals.replace(counts, stamp)
+    with Scratch(totals.spark) as scratch:
+        counts = integrity.fact_quality(batch, filing_keys, scratch)
+        if totals.exists():
+            sums = named({name: f"sum({name})" for name in _QUALITY_COUNTS})
+            counts = counts.unionByName(totals.read()).groupBy("quarter").agg(*sums)
+        totals.replace(counts, stamp)
 
 
 def stream_fact_quality(
@@ -53,7 +55,8 @@ def stream_fact_quality(
 ) -> DataFrame:
     """Keep running counts per quarter of facts, and of those without a date, a value or a filing."""
     source, folder = DataFolder(spark, data_dir), output_folder(spark, output)
-    totals, filings = ReportTable(folder / "fact_quality"), source.cleaned(FILINGS)
+    totals = ReportTable(folder / "fact_quality")
+    filings = materialise(source.cleaned(FILINGS).select(*facts.FILING_KEY).dropna().distinct())
     cleaned = clean(source.stream("raw_num", DELIVERED_FACTS_SCHEMA, files_per_batch), FACTS)
     arriving = cleaned.select(*facts.FILING_KEY, "report_date", "reported_value")
     writer = arriving.writeStream.foreachBatch(lambda batch, number: add_fact_quality(totals, batch, number, filings))
@@ -63,40 +66,46 @@ def stream_fact_quality(
     return no_rows(spark, ", ".join(["quarter string", *(f"{name} bigint" for name in _QUALITY_COUNTS)]))
 
 
-def upsert_kpis(folder: Location, batch: Consolidation) -> None:
+def upsert_kpis(folder: Location, batch: Consolidation, stamp: str) -> None:
     """Bring the KPI table up to date with the consolidation of one batch of facts.
 
     The table `chosen_facts` holds the best fact so far for each filing and KPI. The best of those
     and the batch's own is the best of all facts seen, so only the company periods that the batch
-    touches are consolidated again, from at most 17 rows per filing.
+    touches are consolidated again, from at most 17 rows per filing. Only they are written.
     """
     schema = ", ".join(f"{name} {sql_type}" for name, sql_type in _CHOICE_TYPES.items())
     choices = KeyedTable(folder / "chosen_facts", schema, (*facts.FILING_KEY, "kpi"), PERIOD_YEAR)
     with Scratch(folder.spark) as scratch:
         chosen = scratch.keep(facts.best_per_kpi(batch.candidates(scratch)))
-        years = choices.partitions_of(chosen)
+        changed = chosen
         if choices.exists():
             periods = measured(scratch.keep(chosen.select(*KPI_TABLE_KEY).distinct()))
-            rivals = look_up(choices.read(years), periods, KPI_TABLE_KEY)
-            chosen = scratch.keep(facts.best_per_kpi(chosen.unionByName(rivals)))
-        run_together(
-            folder.spark,
-            lambda: choices.upsert(chosen, partitions=years),
-            lambda: kpi_table(folder).upsert(scratch.keep(one_per_period(derive(spread(chosen)))), partitions=years),
-        )
+            rivals = scratch.keep(choices.read(choices.partitions_of(chosen), periods).select(chosen.columns))
+            chosen = scratch.keep(facts.best_per_kpi(chosen.union(rivals)))
+            changed = chosen.subtract(rivals)
+        # The KPI table's stamp marks the batch as done, so it is written last.
+        choices.append(changed)
+        kpi_table(folder).append(one_per_period(derive(spread(chosen))), stamp)
 
 
 def stream_kpi_upsert(
     spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Keep the stored KPI table equal to a consolidation of all facts so far, and return it."""
+    """Keep the stored KPI table equal to a consolidation of all facts so far, and return it.
+
+    It knows only the facts that it has seen itself, so it refuses a KPI table that another job wrote.
+    """
     source, folder = DataFolder(spark, data_dir), output_folder(spark, output)
+    table = kpi_table(folder)
+    if table.exists() and not (table.edition().stamp or "").startswith(_KPI_STAMP):
+        raise ValueError(f"The KPI table in {folder.path} is not this stream's own; give it another output folder")
     static = consolidation_of(source).prepared()
     # A batch's columns are fixed when it is handed over, so footnotes are dropped before that and never read.
     arriving = source.stream("raw_num", DELIVERED_FACTS_SCHEMA, files_per_batch).withColumn("footnote", F.lit(""))
 
-    def upsert(batch: DataFrame, _batch_id: int) -> None:
-        upsert_kpis(folder, static.with_facts(clean(batch, FACTS)))
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        if not table.made_from(stamp := f"{_KPI_STAMP} {batch_id}"):
+            upsert_kpis(folder, static.with_facts(clean(batch, FACTS)), stamp)
 
     drain(arriving.writeStream.foreachBatch(upsert), folder, "kpis")
-    return kpi_table(folder).read()
+    return table.read()
