@@ -101,3 +101,8 @@ def archive(archive_id: int, content: bytes, file_name: str = "2024q2.zip", year
 def files_under(folder: Path) -> dict[Path, int]:
     """Every file with its modification time, to tell whether a run wrote anything."""
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
+def rows_added(folder: Path, before: Iterable[Path]) -> int:
+    """The rows of all Parquet files under a folder that were not there before."""
+    return sum(pq.read_metadata(path).num_rows for path in set(folder.rglob("*.parquet")) - set(before))

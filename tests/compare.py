@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -77,3 +77,35 @@ def final_plan(result: DataFrame) -> str:
     """The physical plan as it was run."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
+
+
+@contextmanager
+def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that, after the block, holds the final physical plan of every query that ran in it."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+    listeners = spark.sparkContext._jsc.sc().listenerBus()
+
+    def last_id() -> int:
+        listeners.waitUntilEmpty()
+        return store.executionsList().last().executionId() if store.executionsCount() else -1
+
+    before = last_id()
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        yield plans
+    for number in range(before + 1, last_id() + 1):
+        plans.append(store.execution(number).get().physicalPlanDescription().split("+- == Initial Plan ==")[0])
+
+
+def shuffled_rows(result: DataFrame) -> int:
+    """Run a query, and count the rows that all its shuffles wrote."""
+
+    def below(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(below(node.children().apply(number)) for number in range(node.children().size()))
+
+    result.collect()
+    return below(result._jdf.queryExecution().executedPlan())

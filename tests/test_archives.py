@@ -114,7 +114,7 @@ def odd_archives(tmp_path_factory) -> str:
         stored.replace(b"all is well", b"all is lost"),
     ]
     files = [archive(number, content, year=2024 + number % 2) for number, content in enumerate(contents)]
-    names = ["a.ZIP", "a.zip.tmp", ".zip", "b c.zip"]
+    names = ["a.ZIP", "a.zip.tmp", ".zip", "b c.zip", "a%2Fb.zip"]
     files += [archive(number, zipped(GOOD), name) for number, name in enumerate(names, 20)]
     return deliver(tmp_path_factory.mktemp("archives"), quarter_zips=files)
 
@@ -129,7 +129,7 @@ def test_reading(spark, folder):
     assert_same_rows(jobs.unpack_archives(spark, folder), plain.members)
     assert_same_rows(jobs.archive_schema_check(spark, folder), plain.headers)
     assert_same_rows(jobs.read_archive_facts(spark, folder), plain.facts)
-    assert_same_rows(jobs.read_extracted_facts(spark, folder), [(*row[2:], row[1] or "%") for row in plain.facts])
+    assert_same_rows(jobs.read_extracted_facts(spark, folder), [(*row[2:], row[1]) for row in plain.facts])
     assert_same_rows(jobs.quarantine_malformed_lines(spark, folder), plain.quarantine)
 
 
@@ -230,3 +230,11 @@ def test_stream_loads_each_archive_once(spark, tmp_path):
     deliver(tmp_path / "in", quarter_zips=[archive(1, zipped(GOOD)), archive(3, header_only)])
     wanted = [("2024q2", "sub", 2, 2), ("2024q2", "num", 2, 4), ("2024q2", "pre", 1, 0)]
     assert_same_rows(stream_archive_ingest(spark, folder, output), wanted)
+
+
+def test_stream_equals_the_plain_reading(spark, sample):
+    totals = defaultdict(list)
+    for _, table, quarter, status, rows_written, _ in PlainReading.of(sample).manifest:
+        if status == "loaded":
+            totals[quarter, table].append(rows_written)
+    assert_same_rows(stream_archive_ingest(spark, sample), [(*key, len(n), sum(n)) for key, n in totals.items()])

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import json
+import shutil
 from collections import Counter, defaultdict
 from statistics import mean
 
 import pytest
+from pyspark import SparkContext
 
+from quarterbook.catalog import FACTS, FILINGS
 from quarterbook.operators import distress
 from quarterbook.operators.risk_model import RiskModel
 from quarterbook.plans.risk import features, model
@@ -16,7 +19,7 @@ from quarterbook.sources.files import Location
 from quarterbook.sources.literals import small_table
 from quarterbook.sources.published import ReportTable
 from quarterbook.streaming.companies import stream_risk_scores
-from tests.builders import deliver, fact, files_under, filing, kpi_row
+from tests.builders import deliver, fact, files_under, filing, kpi_row, tab_separated
 from tests.compare import assert_same_rows, by, in_duckdb
 
 
@@ -187,3 +190,50 @@ def test_refresh_goes_on_after_a_stop(spark, tmp_path, monkeypatch):
     added = files_under(output).keys() - finished.keys()
     assert {path.relative_to(output).parts[0] for path in added} == {"risk_scores"}
     assert ReportTable(Location(spark, output / "risk_scores")).read().count() == 20
+
+
+@pytest.mark.usefixtures("trained")
+def test_a_books_own_model_is_found_without_being_named(spark, saved, tmp_path, monkeypatch):
+    monkeypatch.delattr(RiskModel, "fit")
+    book = deliver(shutil.copytree(saved, tmp_path / "book"), kpi_history=[kpi_row("A", "2022-03-31")])
+    assert_same_rows(model.score_company_risk(spark, book), model.score_company_risk(spark, book, saved))
+
+
+@pytest.mark.usefixtures("trained")
+def test_a_resumed_stream_keeps_its_first_model(spark, sample, saved, tmp_path, monkeypatch):
+    monkeypatch.delattr(RiskModel, "fit")
+    table, output = tmp_path / "in" / "kpi_history.parquet", str(tmp_path / "out")
+    table.mkdir(parents=True)
+    for wave, named_model in enumerate([saved, None]):
+        shutil.copyfile(f"{sample}/kpi_history.parquet", table / f"{wave}.parquet")
+        scores = stream_risk_scores(spark, str(table.parent), output, named_model).collect()
+    assert set(Counter(scores).values()) == {2}
+    assert len(scores) >= 3000 and mean(row.risk_label == row.predicted_label for row in scores) >= 0.75
+
+
+def test_the_forest_does_not_depend_on_the_size_of_the_cluster(spark, tmp_path, monkeypatch):
+    history = [kpi_row("A", None, revenue=n % 97 / 20, equity=n % 13 / 10 - 0.2) for n in range(6500)]
+    examples = distress.examples(DataFolder(spark, deliver(tmp_path, kpi_history=history)).kpis())
+    scores = []
+    for cores in (2, 4):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        scores.append(RiskModel.fit(examples, trees=3, max_depth=3).score(examples))
+    assert_same_rows(*scores)
+
+
+def test_refreshed_scores_mostly_agree_with_the_rule(spark, sample):
+    scores = model.refresh_risk_scores(spark, sample).collect()
+    assert mean(row.risk_label == row.predicted_label for row in scores) >= 0.75
+
+
+def test_refresh_sees_a_new_quarter_of_text_files(spark, tmp_path):
+    folder, output = deliver(tmp_path / "in", kpi_history=[kpi_row("OLD INC", "2022-03-31")]), tmp_path / "out"
+    for quarter, name in (("2024q2", "FIRST INC"), ("2024q3", "SECOND INC")):
+        texts = tmp_path / "in" / "extracted" / quarter
+        texts.mkdir(parents=True)
+        (texts / "sub.txt").write_text(tab_separated(FILINGS, [filing(quarter, name=name)]))
+        facts = [fact(tag, 5, quarter) for tag in ("Revenues", "NetIncomeLoss")]
+        (texts / "num.txt").write_text(tab_separated(FACTS, facts))
+        assert name in by(model.refresh_risk_scores(spark, folder, str(output)), "company_name")
+    before = files_under(output)
+    assert model.refresh_risk_scores(spark, folder, str(output)).count() == 3 and files_under(output) == before

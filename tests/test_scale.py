@@ -8,15 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarterbook.catalog import FACTS
-from quarterbook.operators.joins import look_up, measured
+from quarterbook.operators.joins import estimated_counts, look_up, measured, might_match
 from quarterbook.plans.companies import reports as companies
+from quarterbook.plans.kpis import jobs as kpi_jobs
 from quarterbook.plans.kpis import stages
 from quarterbook.plans.loading import archives
 from quarterbook.plans.market import reports as market
 from quarterbook.plans.quality import reports as quality
 from quarterbook.sources.data_folder import DataFolder
 from tests.builders import deliver, fact, filing
-from tests.compare import AS_IF_LARGE, assert_same_rows, final_plan, settings
+from tests.compare import AS_IF_LARGE, assert_same_rows, final_plan, recorded_plans, settings, shuffled_rows
 
 
 def shuffles(plan: str) -> int:
@@ -92,3 +93,26 @@ def test_hot_keys_are_spread_without_adaptive_execution(spark, how):
         plain = rows.join(lookup, "key", how).select(joined.columns)
         assert joined.exceptAll(plain).isEmpty() and joined.count() == plain.count()
     assert max(load for _, load in loads) < 100_000
+
+
+def test_a_sample_finds_the_hot_keys_and_a_bit_set_loses_no_row(spark):
+    rows = spark.range(600_000).selectExpr("IF(id % 3 = 0, -7, id) AS key")
+    ((key, count),) = estimated_counts(rows, ["key"]).collect()
+    assert key == -7 and count == pytest.approx(200_000, rel=0.1)
+    keys = spark.range(-7, 3000).toDF("key")
+    passed = might_match(rows, keys, ["key"])
+    assert passed.where("key < 3000").count() == 202_000 and passed.count() < 202_100
+
+
+def test_large_consolidation_scans_the_facts_three_times_and_drops_stray_folders_first(spark, sample):
+    with settings(spark, AS_IF_LARGE), recorded_plans(spark) as plans:
+        kpi_jobs.consolidate_kpis(spark, sample)
+    scans = re.findall(r"(?s)FileScan parquet \[(.*?)\] (.*?)Location: .*?\[(.*?)\]", "".join(plans))
+    assert sum("/raw_num" in path for *_, path in scans) == 3
+    # Only the inventory of folders, which reads nothing but their names, sees the stray ones.
+    assert all("RLIKE(quarter" in filters for columns, filters, path in scans if "/raw_" in path and "," in columns)
+
+
+def test_validation_shuffles_little_more_than_two_rows_for_each(spark, sample):
+    delivered = sum(rows.count() for rows in DataFolder(spark, sample).all_delivered().values())
+    assert delivered < shuffled_rows(quality.validation_report(spark, sample)) <= 2.5 * delivered

@@ -7,6 +7,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from quarterbook.sources import published
 from quarterbook.sources.csv_export import CsvExport
 from quarterbook.sources.data_folder import DataFolder
 from quarterbook.sources.files import Location
@@ -31,6 +32,20 @@ def test_upsert_rewrites_only_touched_partitions(spark, tmp_path):
     assert earlier_reader.count() == 3
 
 
+def test_appended_rows_win_and_are_merged_without_rewriting_a_large_base(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(published, "MOST_LAYERS", 3)
+    table = KeyedTable(Location(spark, tmp_path), SCHEMA, ["name", "year"], "year")
+    wanted = {(f"name {number}", 1): 0 for number in range(5000)}
+    table.replace(small_table(spark, [(*key, amount) for key, amount in wanted.items()], SCHEMA))
+    (base,) = table.edition().folders
+    for batch in range(1, 6):
+        changes = dict.fromkeys([(None, 1), ("name 0", 1), (f"name {batch}", 1), (f"new {batch % 2}", 2)], batch)
+        table.append(small_table(spark, [(*key, amount) for key, amount in changes.items()], SCHEMA))
+        wanted |= changes
+        assert_same_rows(table.read(), [(*key, amount) for key, amount in wanted.items()])
+        assert base in table.edition().folders and len(table.edition().folders) <= 6
+
+
 def test_a_failed_write_leaves_the_earlier_edition(spark, tmp_path):
     table = ReportTable(Location(spark, tmp_path))
     table.replace(spark.range(3))

@@ -8,11 +8,12 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from quarterbook.plans.kpis.jobs import consolidate_kpis
 from quarterbook.streaming.companies import stream_operating_alerts
 from quarterbook.streaming.facts import stream_fact_quality, stream_kpi_upsert
 from tests.awkward_data import write_awkward_data
-from tests.builders import deliver, fact, filing
-from tests.compare import assert_same_rows, in_duckdb
+from tests.builders import deliver, fact, files_under, filing, kpi_row, rows_added
+from tests.compare import AS_IF_LARGE, assert_same_rows, in_duckdb, recorded_plans, settings
 
 
 def forget_last_commit(output: Path) -> None:
@@ -50,3 +51,44 @@ def test_a_late_null_can_hand_the_period_to_another_filing(spark, tmp_path):
     assert_same_rows(stream_kpi_upsert(spark, folder, output).select("filing_id", "revenue"), [("original", 5.0)])
     deliver(tmp_path / "in", raw_num=[fact("Revenues", None, "original")])
     assert_same_rows(stream_kpi_upsert(spark, folder, output).select("filing_id", "revenue"), [("amendment", None)])
+
+
+def test_a_small_batch_of_periods_writes_only_its_companies(spark, tmp_path):
+    output = tmp_path / "out"
+    folder = deliver(tmp_path / "in", kpi_history=[kpi_row(f"FIRM {n}", "2022-03-31") for n in range(5000)])
+    stream_operating_alerts(spark, folder, str(output))
+    before = files_under(output)
+    deliver(tmp_path / "in", kpi_history=[kpi_row(f"FIRM {n}", "2022-06-30", revenue=0.5) for n in range(60)])
+    alerts = stream_operating_alerts(spark, folder, str(output))
+    assert (alerts.count(), alerts.where("sales_contraction").count(), rows_added(output, before)) == (5000, 60, 60)
+
+
+def test_a_small_batch_of_facts_writes_only_its_periods(spark, tmp_path):
+    output = tmp_path / "out"
+    filings = [filing(f"f{n}", name=f"FIRM {n}") for n in range(2000)]
+    folder = deliver(tmp_path / "in", raw_sub=filings, raw_num=[fact("Revenues", 5, f"f{n}") for n in range(2000)])
+    stream_kpi_upsert(spark, folder, str(output))
+    before = files_under(output)
+    deliver(tmp_path / "in", raw_num=[fact("NetIncomeLoss", 1, f"f{n}") for n in range(60)])
+    with settings(spark, AS_IF_LARGE):
+        totals = stream_kpi_upsert(spark, folder, str(output)).groupBy().sum("revenue", "net_income")
+    assert_same_rows(totals, [(10_000.0, 60.0)])
+    assert rows_added(output / "kpi_history", before) == rows_added(output / "chosen_facts", before) == 60
+
+
+def test_filings_are_read_once_however_many_batches_come(spark, tmp_path):
+    for adsh in ("f1", "unknown", None):
+        deliver(tmp_path, raw_num=[fact("Assets", 5, adsh)])
+    with recorded_plans(spark) as plans:
+        totals = stream_fact_quality(spark, deliver(tmp_path, raw_sub=[filing()] * 2), files_per_batch=1)
+    assert_same_rows(totals, [("2024q2", 3, 0, 0, 2)])
+    assert sum("raw_sub.parquet" in plan for plan in plans) == 1
+
+
+def test_the_fact_stream_refuses_a_table_that_another_job_wrote(spark, tmp_path):
+    folder, book = deliver(tmp_path / "in", raw_sub=[filing()], raw_num=[fact("Revenues", 500)]), tmp_path / "book"
+    consolidate_kpis(spark, folder, str(book))
+    before = files_under(book)
+    with pytest.raises(ValueError, match="not this stream's own"):
+        stream_kpi_upsert(spark, folder, str(book))
+    assert files_under(book) == before
