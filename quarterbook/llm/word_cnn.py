@@ -23,7 +23,7 @@ _STEM_LENGTHS = (4, 6)
 _POOLED = 2
 _ROWS_PER_WORD = 4
 _PADDING_ROW = 0
-_EMBEDDING_RATE = 0.3
+_EMBEDDING_RATE = 1.0
 
 # Filters are applied to so many positions at a time, however long a text is.
 _POSITIONS_AT_ONCE = 4096
@@ -131,9 +131,9 @@ class WordCnn:
         for rows, label, weight in zip(present, labels, weights):
             counts[int(label), rows] += weight
         share = np.average(labels, weights=weights)
-        # The share of positive texts among those with the row, less its standard error, above the usual share.
+        # The share of positive texts among those with the row, less two standard errors, above the usual share.
         seen = counts.sum(axis=0) + 1
-        evidence = (counts[1] / seen - 0.5 / np.sqrt(seen) - share) / max(1 - share, 0.1)
+        evidence = (counts[1] / seen - 1 / np.sqrt(seen) - share) / max(1 - share, 0.1)
         self.embeddings[:, 0] = np.maximum(evidence, 0)
         self.filters[:, 0, 0] = 1
         self.output[:] = 4 / self.output.size
