@@ -118,10 +118,10 @@ class ByteCnn:
     def _responses(self, chunks: np.ndarray) -> Iterator[np.ndarray]:
         """The filters' responses by position, chunk and filter, for some chunks at a time."""
         taps = np.arange(0, self._chunk_bytes - self._width + 1, self._stride)[:, None] + np.arange(self._width)
+        filters = np.ascontiguousarray(self.filters.T)
         for start in range(0, len(chunks), _CHUNKS_AT_ONCE):
             symbols = chunks[start : start + _CHUNKS_AT_ONCE].take(taps, axis=1).swapaxes(0, 1)
-            windows = self.embeddings.take(symbols, axis=0).reshape(-1, self.filters.shape[1])
-            yield (windows @ self.filters.T).reshape(*symbols.shape[:2], -1)
+            yield self.embeddings.take(symbols, axis=0).reshape(*symbols.shape[:2], -1) @ filters
 
     def _features(self, pooled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """From the max-pooled responses of each chunk, its filter activations and its features."""

@@ -56,7 +56,7 @@ def assess_toxicity(
     rejected. Other columns are ignored, and no documents give no rows. No text is shuffled.
     """
     model, unused_labels = train_toxicity_model(docs, labels, bound)
-    scores = materialise(score_toxicity(docs, model).select(*document_key(), "lang", "score"))
+    scores = materialise(score_toxicity(docs, model).select(*document_key(), F.col("lang").cast("string"), "score"))
     thresholds = measured(materialise(language_thresholds(scores, unused_labels, default_threshold)))
     threshold = F.coalesce("threshold", F.lit(default_threshold))
     return look_up(scores, thresholds, ["lang"], "left").select(

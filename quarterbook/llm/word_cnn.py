@@ -24,9 +24,10 @@ _POOLED = 2
 _ROWS_PER_WORD = 4
 _PADDING_ROW = 0
 _EMBEDDING_RATE = 1.0
+_COMMON_TEXTS = 10
 
 # Filters are applied to so many positions at a time, however long a text is.
-_POSITIONS_AT_ONCE = 4096
+_POSITIONS_AT_ONCE = 1024
 
 
 class WordCnn:
@@ -135,6 +136,9 @@ class WordCnn:
         seen = counts.sum(axis=0) + 1
         evidence = (counts[1] / seen - 1 / np.sqrt(seen) - share) / max(1 - share, 0.1)
         self.embeddings[:, 0] = np.maximum(evidence, 0)
+        # Common words also differ a little at random, so that phrases can be learned where no one word tells.
+        common = np.flatnonzero(seen > _COMMON_TEXTS)
+        self.embeddings[common, 1:] = self._random.normal(0, 0.01, (len(common), self.embeddings.shape[1] - 1))
         self.filters[:, 0, 0] = 1
         self.output[:] = 4 / self.output.size
 
