@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from quarterbook.operators.joins import look_up, measured
+from quarterbook.operators.joins import look_up, measured, might_match
 from quarterbook.sources.files import Location
 from quarterbook.sources.workspace import materialise
 
@@ -56,6 +56,14 @@ def whole_row() -> Column:
     return F.struct("*").alias("row")
 
 
+def texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """(doc_id, text) of the rows with those ids. Where the ids are many, a bit set spares most others the shuffle."""
+    wanted, texts = measured(materialise(ids.select("doc_id").dropna().distinct())), docs.select("doc_id", "text")
+    if not wanted.is_small:
+        texts = might_match(texts, wanted.rows.select(F.col("doc_id").cast(texts.schema[0].dataType)), ["doc_id"])
+    return look_up(texts, wanted, ["doc_id"])
+
+
 def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows whose `DOCUMENT_KEY` is not among the keys. Texts are shuffled only if the keys are many."""
     listed = measured(materialise(keys.select(*DOCUMENT_KEY, F.lit(True).alias("listed")).distinct()))

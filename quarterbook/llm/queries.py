@@ -23,10 +23,8 @@ from quarterbook.llm import (
     toxicity,
     url_filter,
 )
-from quarterbook.llm.corpus import is_held_out, read_table, training_labels
+from quarterbook.llm.corpus import is_held_out, read_table, texts_of, training_labels
 from quarterbook.llm.pii_patterns import PATTERN_KINDS
-from quarterbook.operators.joins import look_up, measured
-from quarterbook.sources.workspace import materialise
 
 URL_RULES = (
     url_filter.UrlRule("block", "net"),
@@ -53,10 +51,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's counts and verdict by the quality rules. Documents labelled good are the trusted text."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    good = training_labels(read_table(spark, data_dir, "labels"), "quality").where("label = 1").distinct()
-    trusted = look_up(docs, measured(materialise(good)), ["doc_id"])
-    judged = quality_rules.apply_quality_rules(docs, quality_rules.fit_log_ratios(docs, trusted))
+    docs = read_table(spark, data_dir, "documents")
+    good = training_labels(read_table(spark, data_dir, "labels"), "quality").where("label = 1")
+    judged = quality_rules.apply_quality_rules(docs, quality_rules.fit_log_ratios(docs, texts_of(docs, good)))
     return judged.select("doc_id", *quality_rules.COUNTS, "base_failed", "kept", "log_ratio")
 
 

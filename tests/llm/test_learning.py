@@ -7,10 +7,10 @@ from random import Random
 
 import pytest
 
-from quarterbook.llm.corpus import training_labels
+from quarterbook.llm.corpus import texts_of, training_labels
 from quarterbook.llm.learning import SampleBound, best_thresholds, draw_sample
 from quarterbook.sources.literals import small_table
-from tests.compare import rows
+from tests.compare import AS_IF_LARGE, assert_same_rows, rows, settings
 from tests.llm.corpora import documents, labels
 
 
@@ -20,6 +20,14 @@ def test_held_out_and_null_labels_are_not_learned_from(spark):
     assert sorted(rows(training_labels(table, "toxic"))) == wanted
 
 
+@pytest.mark.parametrize("plan", [{}, AS_IF_LARGE], ids=["small", "large"])
+def test_texts_are_picked_by_id(spark, plan):
+    docs = documents(spark, [(1, "a"), (2, "b"), (2, None), (None, "c")])
+    with settings(spark, plan):
+        picked = texts_of(docs, small_table(spark, [(2,), (2,), (None,), (9,)], "doc_id int"))
+        assert_same_rows(picked, [(2, "b"), (2, None)])
+
+
 def test_sample_keeps_both_bounds_and_ignores_partitioning(spark):
     texts = [f"{number:010}" for number in range(100)] + ["x" * 500]
     known = labels(spark, [(number, number % 2) for number in range(20, 120)] + [(21, 0)])
