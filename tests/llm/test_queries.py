@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 from quarterbook.llm import queries
+from quarterbook.llm.__main__ import main
 from quarterbook.llm.quality_rules import COUNTS
 from tests.compare import assert_same_rows, by
 from tests.llm.test_near_duplicates import plain_groups
@@ -88,8 +89,9 @@ def test_url_verdicts(spark, sample):
     assert all(row.verdict == verdicts.get(row.rule, ["allow", "block"][row.score >= row.threshold]) for row in found)
 
 
-def test_licence_matches(spark, sample, texts):
-    found = by(queries.licence_matches(spark, sample), "doc_id")
+def test_licence_matches_from_the_command_line(spark, sample, texts, tmp_path):
+    main(["licence_matches", sample, "--save", str(tmp_path / "found")])
+    found = by(spark.read.parquet(str(tmp_path / "found")), "doc_id")
     stating = {doc_id for doc_id, text in texts.items() if "Released under the MIT License." in text.split("\n")}
     assert found.keys() == texts.keys() and stating and all("MIT" in found[doc_id].notices for doc_id in stating)
     assert all("licen" in texts[n].lower() or "rights" in texts[n].lower() for n, row in found.items() if row.notices)
