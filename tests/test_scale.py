@@ -113,6 +113,17 @@ def test_large_consolidation_scans_the_facts_three_times_and_drops_stray_folders
     assert all("RLIKE(quarter" in filters for columns, filters, path in scans if "/raw_" in path and "," in columns)
 
 
+def test_large_consolidation_splits_a_hot_filing(spark, tmp_path):
+    for _ in range(8):
+        deliver(tmp_path, raw_num=[fact("Revenues", 5)] * 10_000)
+    source = DataFolder(spark, deliver(tmp_path, raw_sub=[filing()]))
+    unaided = {"spark.sql.adaptive.enabled": "false", "spark.sql.files.minPartitionNum": "8"}
+    with settings(spark, AS_IF_LARGE | unaided):
+        candidates = stages.consolidation_of(source).candidates()
+        loads = [load for _, load in candidates.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 80_000 and max(loads) <= 40_000
+
+
 def test_validation_shuffles_little_more_than_two_rows_for_each(spark, sample):
     delivered = sum(rows.count() for rows in DataFolder(spark, sample).all_delivered().values())
     assert delivered < shuffled_rows(quality.validation_report(spark, sample)) <= 2.5 * delivered
