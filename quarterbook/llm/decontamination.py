@@ -40,6 +40,8 @@ class MatchRule:
 
     Every window within `radius` bits of an item's is verified, so a word-for-word copy is always found.
     The benchmark is searched in parts of about `part_words` words, with one pass over the corpus each.
+    Lowering the radius by four makes the index and the search about ten times smaller, and so allows
+    parts that much larger.
     """
 
     shingle_words: int = 5

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
-from itertools import combinations, repeat
+from itertools import combinations, islice, repeat
 
 import numpy as np
 import xxhash
@@ -42,7 +42,8 @@ def _fingerprints(shingle_words: int, texts: Sequence[str]) -> list[int]:
     majorities = np.zeros((len(texts), 64), bool)
     for number, text in enumerate(texts):
         words = text.encode().lower().split()
-        shingles = map(b" ".join, zip(*(words[first:] for first in range(min(shingle_words, len(words))))))
+        length = min(shingle_words, len(words))
+        shingles = map(b" ".join, zip(*(islice(words, first, None) for first in range(length))))
         hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64)
         ones = np.zeros(64, np.int64)
         for start in range(0, len(hashes), _SHINGLES_AT_ONCE):

@@ -11,7 +11,7 @@ nothing sends neutral messages. Messages are then only computed where something
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -39,7 +39,11 @@ _NAME = KINDS.index("name")
 _STEM_LENGTH = 6
 _MIN_FEATURE_COUNT = 4
 _TOLERANCE = 0.05
-_SPARE_ROUNDS = 30
+_SPARE_SWEEPS = 30
+
+
+def _tokenise(texts: Sequence[str]) -> Tokens:
+    return Tokens(texts, symbols=True, stem_lengths=[_STEM_LENGTH])
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:
@@ -67,9 +71,9 @@ class Beliefs:
     def connect(self, edge: int, tokens: np.ndarray, others: np.ndarray) -> None:
         self._neighbours[edge, tokens], self._neighbours[edge ^ 1, others] = others, tokens
 
-    def propagate(self, active: np.ndarray, rounds: int, tolerance: float = _TOLERANCE) -> None:
+    def propagate(self, active: np.ndarray, sweeps: int, tolerance: float = _TOLERANCE) -> None:
         """Send messages from the active tokens, then from those whose inbox changed, until all is calm."""
-        for _ in range(rounds):
+        for _ in range(sweeps):
             if not len(active):
                 return
             changed = [active[:0]]
@@ -112,7 +116,7 @@ class SkipChainCrf:
         The spans of the patterns are evidence for the field, and always stay. A plausible span that the
         field finds is added unless it lies within one of those, or overlaps one of its own kind.
         """
-        tokens, known = Tokens(texts, symbols=True), [pattern_spans(text) for text in texts]
+        tokens, known = _tokenise(texts), [pattern_spans(text) for text in texts]
         found, evidence = [[(*span, True) for span in spans] for spans in known], _labels(tokens, known)
         scores = self._infer(tokens, self._number(tokens, _attributes(tokens, evidence))).scores
         for text, label, first, last in _runs(tokens, scores):
@@ -130,7 +134,7 @@ class SkipChainCrf:
         prepared = []
         for first in range(0, len(examples), batch_size):
             texts, spans = zip(*examples[first : first + batch_size])
-            tokens = Tokens(texts, symbols=True)
+            tokens = _tokenise(texts)
             shown = [pattern_spans(text) if number % 2 else [] for number, text in enumerate(texts)]
             prepared.append((tokens, _attributes(tokens, _labels(tokens, shown)), _labels(tokens, spans)))
         for name in _TEMPLATES if prepared else ():
@@ -155,44 +159,42 @@ class SkipChainCrf:
             for offset in offsets
         }
 
-    def _number(self, tokens: Tokens, attributes: dict[str, np.ndarray]) -> dict[tuple[str, int], np.ndarray]:
-        """For each table of weights, every token's row in it."""
-        rows, around = {}, _Surroundings(tokens)
+    def _number(self, tokens: Tokens, attributes: dict[str, np.ndarray]) -> Iterator[np.ndarray]:
+        """For each table of weights in turn, every token's row in it."""
+        around = _Surroundings(tokens)
         for name, offsets in _TEMPLATES.items():
-            numbers = self._vocabularies[name].get_indexer(attributes[name]) + 1
-            rows |= {(name, offset): found for offset, found in zip(offsets, around(numbers, offsets))}
-        return rows
+            yield from around(self._vocabularies[name].get_indexer(attributes[name]) + 1, offsets)
 
-    def _infer(self, tokens: Tokens, rows: dict[tuple[str, int], np.ndarray]) -> Beliefs:
+    def _infer(self, tokens: Tokens, rows: Iterable[np.ndarray]) -> Beliefs:
         """Pass messages along the chain, draw skip edges for the tokens that it makes candidates, and go on."""
         unary, owners = np.tile(self._bias, (len(tokens), 1)), tokens.owners()
-        for template, weights in self._weights.items():
-            unary += weights.take(rows[template], axis=0)
+        for numbers, weights in zip(rows, self._weights.values()):
+            unary += weights.take(numbers, axis=0)
         beliefs = Beliefs(unary, owners, self.chain, self.skip)
         # A run of tokens can only beat label 0 if one of them would with the best possible neighbour.
-        beliefs.propagate(_any_above(unary, -max(self.chain.max(), 0)), _SPARE_ROUNDS)
+        beliefs.propagate(_any_above(unary, -max(self.chain.max(), 0)), _SPARE_SWEEPS)
 
         candidates = _any_above(beliefs.scores, -1)
-        kinds, lengths = tokens.kinds[tokens.starts], tokens.ends - tokens.starts
+        kinds, lengths = tokens.first_kinds, tokens.ends - tokens.starts
         linkable = ((kinds == UPPER) & (lengths > 1)) | ((kinds == DIGIT) & (lengths > 3))
         if linkable[candidates].any():
-            keys = tokens.stems(_STEM_LENGTH) + owners.astype(np.uint64)
+            keys = tokens.stems[0] + owners.astype(np.uint64)
             mentions = np.flatnonzero(linkable)
             mentions = mentions[np.isin(keys[mentions], keys[candidates[linkable[candidates]]])]
             mentions = mentions[np.argsort(keys[mentions], kind="stable")]
             similar = keys[mentions[1:]] == keys[mentions[:-1]]
             beliefs.connect(LATER, mentions[:-1][similar], mentions[1:][similar])
-            beliefs.propagate(mentions, _SPARE_ROUNDS + int(np.unique_counts(keys[mentions]).counts.max()))
+            beliefs.propagate(mentions, _SPARE_SWEEPS + int(np.unique_counts(keys[mentions]).counts.max()))
         return beliefs
 
     def _gradients(self, tokens: Tokens, attributes: dict[str, np.ndarray], labels: np.ndarray) -> list[np.ndarray]:
-        rows, truth = self._number(tokens, attributes), np.eye(len(KINDS) + 1)[labels, 1:]
+        rows, truth = list(self._number(tokens, attributes)), np.eye(len(KINDS) + 1)[labels, 1:]
         beliefs = self._infer(tokens, rows)
         errors = (_softmax(beliefs.scores)[:, 1:] - truth).astype(np.float32)
         wrong = _any_above(np.abs(errors), 1e-4)
         gradients = [1e-4 * weights for weights in self._weights.values()]
-        for template, gradient in zip(self._weights, gradients):
-            np.add.at(gradient, rows[template][wrong], errors[wrong])
+        for numbers, gradient in zip(rows, gradients):
+            np.add.at(gradient, numbers[wrong], errors[wrong])
         along_skips = beliefs.pair_gradient(LATER, truth)
         return [*gradients, errors.sum(axis=0), beliefs.pair_gradient(RIGHT, truth), along_skips + along_skips.T]
 
@@ -204,10 +206,10 @@ class _Surroundings:
         self._places = np.arange(len(tokens)) + _MARGIN * tokens.owners()
         self._size = len(tokens) + _MARGIN * (len(tokens.bounds) + 1)
 
-    def __call__(self, values: np.ndarray, offsets: Sequence[int]) -> list[np.ndarray]:
+    def __call__(self, values: np.ndarray, offsets: Sequence[int]) -> Iterator[np.ndarray]:
         spaced = np.zeros(self._size, values.dtype)
         spaced[_MARGIN:][self._places] = values
-        return [spaced[_MARGIN + offset :].take(self._places) if offset else values for offset in offsets]
+        return (spaced[_MARGIN + offset :].take(self._places) if offset else values for offset in offsets)
 
 
 def _any_above(scores: np.ndarray, floor: float) -> np.ndarray:
@@ -227,8 +229,8 @@ def _labels(tokens: Tokens, spans_by_text: Sequence[Sequence[Span]]) -> np.ndarr
 
 def _attributes(tokens: Tokens, pattern_labels: np.ndarray) -> dict[str, np.ndarray]:
     """Each token's value of each attribute. A shape keeps the look of a token and forgets its letters."""
-    first, last, lengths = tokens.kinds[tokens.starts], tokens.kinds[tokens.ends - 1], tokens.ends - tokens.starts
-    detail = np.where(first == SYMBOL, tokens.codes[tokens.starts], lengths > 1)
+    first, last, lengths = tokens.first_kinds, tokens.last_kinds, tokens.ends - tokens.starts
+    detail = np.where(first == SYMBOL, tokens.first_codes, lengths > 1)
     for number in np.flatnonzero(first == DIGIT).tolist():
         digits = tokens.joined[tokens.starts[number] : tokens.ends[number]]
         detail[number] = 2 * min(len(digits), 20) + (is_octet(digits) if len(digits) < 12 else is_card(digits))

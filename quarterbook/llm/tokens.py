@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import re
 import unicodedata
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
@@ -13,6 +14,10 @@ LOWER, UPPER, DIGIT, IDEOGRAPH, SYMBOL, SPACE = range(6)
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 
+# A long text is split in pieces of about so many characters, so that only its tokens take memory.
+_PIECE_LENGTH = 1 << 16
+_WHITE_SPACE = re.compile(r"\s")
+
 
 def _kind(character: str) -> int:
     category = unicodedata.category(character)
@@ -68,36 +73,26 @@ class Tokens:
     """The tokens of several texts, in order: words, ideographs and, if wanted, single symbols.
 
     `starts` and `ends` count code points in the joined texts, where text i begins at `origins[i]` and
-    has the tokens from `bounds[i]` to `bounds[i + 1]`. Hashes ignore case.
+    has the tokens from `bounds[i]` to `bounds[i + 1]`. `hashes` are of whole tokens, and each of `stems`
+    is of at most so many first characters. Both ignore case.
     """
 
-    def __init__(self, texts: Sequence[str], symbols: bool):
+    def __init__(self, texts: Sequence[str], symbols: bool, stem_lengths: Sequence[int] = ()):
         self.joined = "\n".join(["", *texts, ""])
-        self.codes = np.frombuffer(self.joined.encode("utf-32-le"), np.uint32).astype(np.int64)
-        self.kinds = _KINDS.take(self.codes, mode="clip")
-        in_word, wanted = self.kinds <= DIGIT, self.kinds <= (SYMBOL if symbols else IDEOGRAPH)
-        breaks = ~(in_word[1:] & in_word[:-1])
-        self.starts = np.flatnonzero(wanted[1:] & breaks) + 1
-        self.ends = np.flatnonzero(wanted[:-1] & breaks) + 1
+        columns = map(np.concatenate, zip(*_split(self.joined, symbols, stem_lengths)))
+        self.starts, self.ends, self.first_codes, self.first_kinds, self.last_kinds, self.hashes, *self.stems = columns
         self.origins = np.cumsum([1, *(len(text) + 1 for text in texts)])
         self.bounds = np.searchsorted(self.starts, self.origins)
-        self._lowered = self.codes + _TO_LOWER.take(self.codes, mode="clip")
-        self._hash_spans = SpanHasher(self._lowered)
-        self.hashes = self._hash_spans(self.starts, self.ends)
 
     def __len__(self) -> int:
         return len(self.starts)
 
-    def stems(self, length: int) -> np.ndarray:
-        """A hash of each token's first characters."""
-        return self._hash_spans(self.starts, np.minimum(self.ends, self.starts + length))
-
     def words(self, first: int, end: int) -> list[str]:
         """A range of tokens as lower-case text."""
         if first >= end:
             return []
         origin = self.starts[first]
-        text = self._lowered[origin : self.ends[end - 1]].astype(np.uint32).tobytes().decode("utf-32-le")
+        text = _lowered(_codes(self.joined[origin : self.ends[end - 1]])).astype("<u4").tobytes().decode("utf-32-le")
         starts, ends = (self.starts[first:end] - origin).tolist(), (self.ends[first:end] - origin).tolist()
         return [text[start:stop] for start, stop in zip(starts, ends)]
 
@@ -108,3 +103,30 @@ class Tokens:
     def by_text(self, values: np.ndarray) -> list[np.ndarray]:
         """Values given per token, as one array per text."""
         return [values[first:last] for first, last in zip(self.bounds, self.bounds[1:])]
+
+
+def _codes(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.int64)
+
+
+def _lowered(codes: np.ndarray) -> np.ndarray:
+    return codes + _TO_LOWER.take(codes, mode="clip")
+
+
+def _split(text: str, symbols: bool, stem_lengths: Sequence[int]) -> Iterator[list[np.ndarray]]:
+    """The columns of `Tokens`, piece by piece. Like the whole text, each piece begins and ends with white space."""
+    first = 0
+    while True:
+        last = _WHITE_SPACE.search(text, min(first + _PIECE_LENGTH, len(text) - 1)).start()
+        codes = _codes(text[first : last + 1])
+        kinds = _KINDS.take(codes, mode="clip")
+        in_word, wanted = kinds <= DIGIT, kinds <= (SYMBOL if symbols else IDEOGRAPH)
+        breaks = ~(in_word[1:] & in_word[:-1])
+        starts, ends = np.flatnonzero(wanted[1:] & breaks) + 1, np.flatnonzero(wanted[:-1] & breaks) + 1
+        hasher = SpanHasher(_lowered(codes))
+        stems = [hasher(starts, np.minimum(ends, starts + length)) for length in stem_lengths]
+        looks = codes[starts].astype(np.int32), kinds[starts], kinds[ends - 1]
+        yield [first + starts, first + ends, *looks, hasher(starts, ends), *stems]
+        if last == len(text) - 1:
+            return
+        first = last

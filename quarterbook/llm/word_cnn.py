@@ -77,8 +77,9 @@ class WordCnn:
 
     def _encode(self, texts: Sequence[str]) -> list[np.ndarray]:
         """For each text the table rows of its words, with padding so that even no words fill a window."""
-        tokens = Tokens(texts, symbols=False)
-        stems = [tokens.stems(length) >> np.uint64(length) for length in _STEM_LENGTHS]
+        tokens = Tokens(texts, symbols=False, stem_lengths=_STEM_LENGTHS)
+        # A short word is its own stem, so each row is found by other bits of the hash.
+        stems = [stem >> np.uint64(length) for stem, length in zip(tokens.stems, _STEM_LENGTHS)]
         hashes = np.stack([tokens.hashes, tokens.hashes >> np.uint64(32), *stems], axis=1).astype(np.uint32)
         rows = (hashes % np.uint32(len(self.embeddings) - 1) + np.uint32(1)).astype(np.int32)
         padding = np.full((self._reach, _ROWS_PER_WORD), _PADDING_ROW, np.int32)

@@ -80,7 +80,7 @@ def test_beliefs_equal_enumerated_marginals(skips, error):
     beliefs = Beliefs(unary.copy(), np.zeros(5, int), chain, skip)
     for earlier, later in skips:
         beliefs.connect(LATER, earlier, later)
-    beliefs.propagate(np.arange(5), rounds=100, tolerance=1e-9)
+    beliefs.propagate(np.arange(5), sweeps=100, tolerance=1e-9)
 
     exact = np.zeros((5, 3))
     unary, chain, skip = np.pad(unary, ((0, 0), (1, 0))), np.pad(chain, (1, 0)), np.pad(skip, (1, 0))

@@ -25,6 +25,14 @@ def test_a_hash_depends_on_the_word_alone():
     assert hashes[0] == hashes[2] == hashes[4] and len(set(hashes)) == 3
 
 
+def test_a_long_text_is_split_as_if_in_one_piece():
+    words = [f"w{number % 977}" for number in range(50_000)] + ["x" * 200_000, "w1"]
+    tokens = Tokens([" ".join(words), "w1"], symbols=True, stem_lengths=[2])
+    assert tokens.words(0, len(tokens)) == [*words, "w1"] and tokens.bounds.tolist() == [0, 50_002, 50_003]
+    assert len(set(tokens.hashes.tolist())) == 978 and len(set(tokens.stems[0].tolist())) == 11
+    assert len(Tokens([], symbols=True)) == 0
+
+
 @pytest.mark.parametrize("size", [1, 7, 255])
 def test_window_fingerprints_are_bit_majorities(size):
     features = np.random.default_rng(0).integers(0, 2**64, 900, np.uint64)
