@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Mapping, Sequence
-from datetime import date, timedelta
 from itertools import combinations
 
 from pyspark.sql import DataFrame
@@ -65,7 +64,7 @@ def _label(quarter_no: str) -> str:
 
 def quarter_number(label: str) -> int:
     """The number of a quarter written like '2022Q3'."""
-    match = re.fullmatch(r"([0-9]{1,4})[qQ]([1-4])", label)
+    match = re.fullmatch(r"([0-9]+)[qQ]([1-4])", label)
     if not match:
         raise ValueError(f"{label!r} is not a quarter like '2022Q3'")
     return int(match[1]) * 4 + int(match[2]) - 1
@@ -89,13 +88,11 @@ def _snapshot(kpis: DataFrame, excluded: DataFrame | None = None) -> DataFrame:
 def _in_quarters(kpis: DataFrame, quarter_nos: Sequence[int]) -> DataFrame:
     """The rows of some quarters, chosen by ranges of days so that the filter reaches the scan."""
 
-    def first_day(quarter_no: int) -> date:
-        return date(quarter_no // 4, quarter_no % 4 * 3 + 1, 1)
+    def first_day(quarter_no: int) -> str:
+        return f"make_date({quarter_no // 4}, {quarter_no % 4 * 3 + 1}, 1)"
 
-    wanted = F.lit(False)
-    for number in quarter_nos:
-        wanted |= F.col("report_period").between(first_day(number), first_day(number + 1) - timedelta(days=1))
-    return kpis.where(wanted)
+    ranges = [f"report_period >= {first_day(n)} AND report_period < {first_day(n + 1)}" for n in quarter_nos]
+    return kpis.where(" OR ".join(["false", *ranges]))
 
 
 def snapshot(kpis: DataFrame, current: str | None = None) -> DataFrame:

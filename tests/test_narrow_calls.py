@@ -23,7 +23,7 @@ IN_QUARTER = "quarter_label = '2022Q2'"
         ("quarter_integrity --quarter 2024q1", "", "quarter = '2024q1'", "EqualTo(quarter,2024q1)"),
         ("validation_report --quarter 2024q1 --table pre", "", "quarter = '2024q1' AND table_name = 'pre'", ",2024q1)"),
         ("market_movers --current 2022Q2 --metric fcf", "", f"{IN_QUARTER} AND metric = 'fcf'", "2022-01-01"),
-        ("market_movers --current 2022Q2 --prior 2021Q2", "market_movers_year_ago", IN_QUARTER, "2021-06-30"),
+        ("market_movers --current 2022Q2 --prior 2021Q2", "market_movers_year_ago", IN_QUARTER, "2021-04-01"),
         ("market_stability --current 2022Q2", "", IN_QUARTER, "2021-07-01"),
         ("market_overview --current 2022Q2", "", IN_QUARTER, "2021-07-01"),
         ("metric_matrix", "", "true", "GreaterThanOrEqual(report_period"),
@@ -52,6 +52,11 @@ def test_named_companies_are_picked_in_the_scan(spark, tmp_path):
     assert market.market_stability(spark, folder, current="1999Q1").isEmpty()
 
 
+def test_the_latest_quarter_may_be_the_last_that_a_date_can_hold(spark, tmp_path):
+    folder = deliver(tmp_path, kpi_history=[kpi_row("A", "2022-03-31"), kpi_row("A", "9999-12-31")])
+    assert_same_rows(market.metric_matrix(spark, folder, "ocf").select("board").distinct(), [("rising",)])
+
+
 def test_saved_statistics_are_found_in_the_data_folder(spark, tmp_path):
     company_missingness(spark, deliver(tmp_path / "in", kpi_history=[kpi_row("A", None)]), str(tmp_path / "book"))
     assert company_kpi_gaps(spark, str(tmp_path / "book")).count() == 18
