@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from quarterbook.functions.sql import named
-from quarterbook.llm.corpus import whole_row
 from quarterbook.operators.joins import Lookup, look_up, measured
 from quarterbook.sources.workspace import Scratch
 
@@ -125,16 +124,22 @@ def mix_sources(docs: DataFrame, target: MixTarget = MixTarget(), seed: int = 42
         "source_budget": "budget",
         "progress": "token_offset / budget",
     }
-    carried = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in added]
+    carried = [F.col(own).alias(name) for own, name in _numbered_columns(docs).items() if name.lower() not in added]
     return drawn.where("n_tokens > 0 AND token_offset < budget").select(*carried, *named(added))
 
 
+def _numbered_columns(docs: DataFrame) -> dict[str, str]:
+    """Names under which the columns cannot clash, and are still left out of the shuffle if nobody reads them."""
+    return {f"column_{number}": name for number, name in enumerate(docs.columns)}
+
+
 def _deal_into_blocks(docs: DataFrame, seed: int, scratch: Scratch) -> DataFrame:
     """Each row with its n_tokens, block and random place, under a source key that is never null."""
     source = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")).alias("source")
     sizes = measured(scratch.keep(docs.groupBy(source).count()))
-    tokens = F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0)).cast("long").alias("n_tokens")
-    rows = docs.select(whole_row(), source, tokens, F.xxhash64(F.lit(seed), "doc_id", "text").alias("place"))
+    tokens = F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0)).cast("long")
+    rows = docs.select("*", source, tokens, F.xxhash64(F.lit(seed), "doc_id", "text"))
+    rows = rows.toDF(*_numbered_columns(docs), "source", "n_tokens", "place")
     sized = look_up(rows, sizes, ["source"], counts=sizes.rows)
     return sized.withColumn("block", F.pmod("place", F.ceil(F.sqrt("count")))).drop("count")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter, defaultdict
 from itertools import accumulate, groupby
 from random import Random
@@ -11,7 +12,7 @@ import pytest
 
 from quarterbook.llm.mixing import MixTarget, mix_sources, source_weights
 from quarterbook.sources.literals import small_table
-from tests.compare import AS_IF_LARGE, assert_same_rows, by, settings
+from tests.compare import AS_IF_LARGE, assert_same_rows, by, final_plan, settings
 from tests.llm.corpora import assert_native, documents, odd_documents, odd_rows, prose
 
 TOKENS = {"web": 90_000, "books": 9_000, None: 1_000, "blank": 0}
@@ -75,6 +76,12 @@ def test_mixture_depends_on_the_seed_alone(spark, skewed):
     assert set(mix_sources(documents(spark, skewed), seed=1).collect()) != set(first)
 
 
+def test_texts_that_nobody_reads_are_not_shuffled(spark, skewed):
+    plan = final_plan(mix_sources(documents(spark, skewed)).drop("text"))
+    (shuffled,) = re.findall(r"Exchange hashpartitioning\(source#\d+, block.*\n(.*place.*)", plan)
+    assert "column_0" in shuffled and "column_1" not in shuffled
+
+
 def test_odd_rows_with_words_are_drawn_once_at_natural_shares(spark):
     found = mix_sources(odd_documents(spark), MixTarget(entropy=0))
     assert_same_rows(found.select("doc_id", "text", "lang", "source"), odd_rows()[3:])
