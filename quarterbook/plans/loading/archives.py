@@ -104,8 +104,8 @@ def _load(blocks: DataFrame, warehouse: Warehouse, specs: Sequence[TableSpec], k
 
         def account() -> None:
             tally = scratch.keep(archives.tally(blocks))
-            load.add_records(QUARANTINE, archives.quarantine(tally))
-            load.add_records(MANIFEST, archives.manifest(tally, keep_extra))
+            records = {QUARANTINE: archives.quarantine(tally), MANIFEST: archives.manifest(tally, keep_extra)}
+            run_together(warehouse.spark, *(partial(load.add_records, *record) for record in records.items()))
 
         def check() -> None:
             load.add_records(VALIDATION, validate(delivered))

@@ -59,7 +59,8 @@ class Warehouse(Published):
 
     def manifest(self) -> DataFrame:
         """One row per archive and table: that of the latest load, if a corrupt archive was tried again."""
-        return first_rows(self.records(MANIFEST), ["archive_id", "table_name"], "load DESC")
+        rows = self.records(MANIFEST)
+        return rows if self.edition().number <= 1 else first_rows(rows, ["archive_id", "table_name"], "load DESC")
 
     def records(self, name: str) -> DataFrame:
         """The manifest, quarantine or validation rows of all loads, each with its `load`."""
