@@ -6,7 +6,6 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -54,13 +53,10 @@ def draw_sample(docs: DataFrame, labels: DataFrame | None, bound: SampleBound) -
         sizes = sorted(stored.select("place", F.length("text")).collect())
         fitting = int(np.searchsorted(np.cumsum([size for _, size in sizes]), bound.max_bytes, "right"))
         end = sizes[fitting].place if fitting < len(sizes) else len(chosen)
-        table: pa.Table = stored.where(F.col("place") < end).toArrow().sort_by("place")
-    rows = [chosen[place] for place in table["place"].to_pylist()]
-    return Sample(
-        [row.doc_id for row in rows],
-        [text.as_py().decode(errors="replace") for text in table["text"]],
-        np.array([row.label for row in rows], np.float32),
-    )
+        fetched = stored.where(F.col("place") < end).toLocalIterator()
+        drawn = dict(sorted((row.place, row.text.decode(errors="replace")) for row in fetched))
+    rows = [chosen[place] for place in drawn]
+    return Sample([row.doc_id for row in rows], list(drawn.values()), np.array([row.label for row in rows], np.float32))
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:

@@ -12,7 +12,7 @@ unseen form of a known word shares half.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 
@@ -52,6 +52,16 @@ class WordCnn:
         self.output = np.zeros((_POOLED, len(self.filters)), np.float32)
         self.output_bias = np.full(1, -4, np.float32)
 
+    def __getstate__(self) -> tuple:
+        """Most rows of the table stay zero, and are not sent to the executors."""
+        used = np.flatnonzero(self.embeddings.any(axis=1)).astype(np.int32)
+        return {**vars(self), "embeddings": self.embeddings[used]}, used, self.embeddings.shape
+
+    def __setstate__(self, state: tuple) -> None:
+        attributes, used, shape = state
+        vars(self).update(attributes, embeddings=np.zeros(shape, np.float32))
+        self.embeddings[used] = attributes["embeddings"]
+
     def probabilities(self, texts: Sequence[str]) -> list[float]:
         """The probability of label 1 for each whole text. It does not depend on the other texts."""
         pooled = np.array([self._strongest(rows)[0] for rows in self._encode(texts)])
@@ -62,11 +72,12 @@ class WordCnn:
         """Train by backpropagation of the log loss: Adam for the filters, sparse steps for the embeddings."""
         if not labels.any():
             return self
-        encoded = [rows for at in range(0, len(texts), 32) for rows in self._encode(texts[at : at + 32])]
-        self._start_from_counts(encoded, labels)
+        # Encoded texts are several times their own size, so they are made when needed and not kept.
+        self._start_from_counts((self._encode([text])[0] for text in texts), labels)
         optimiser = Adam([self.filters, self.filter_bias, self.output, self.output_bias], 0.01, steps)
-        for batch in batches(len(encoded), batch_size, steps, self._random):
-            windows = np.array([self._strongest_windows(encoded[number]) for number in batch])
+        for batch in batches(len(texts), batch_size, steps, self._random):
+            encoded = self._encode([texts[number] for number in batch])
+            windows = np.array([self._strongest_windows(rows) for rows in encoded])
             row_gradients, gradients = self._gradients(windows, labels[batch])
             optimiser.step(gradients)
             cells = windows[..., None] * self.embeddings.shape[1] + np.arange(self.embeddings.shape[1])
@@ -120,7 +131,7 @@ class WordCnn:
             error.sum(),
         ]
 
-    def _start_from_counts(self, encoded: Sequence[np.ndarray], labels: np.ndarray) -> None:
+    def _start_from_counts(self, encoded: Iterable[np.ndarray], labels: np.ndarray) -> None:
         """Start the first dimension at each row's evidence for label 1, and let every filter listen to it.
 
         Max pooling passes a gradient to only one window per filter. From a random start it would rarely

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 from random import Random
 
 import numpy as np
@@ -49,6 +50,12 @@ def test_a_score_does_not_depend_on_neighbouring_texts(model):
     assert model.probabilities(texts) == [model.probabilities([text])[0] for text in texts]
 
 
+def test_a_pickled_model_is_small_and_scores_the_same(model):
+    texts, pickled = labelled_texts(20, seed=6)[0], pickle.dumps(model)
+    assert len(pickled) < model.embeddings.nbytes / 10
+    assert pickle.loads(pickled).probabilities(texts) == model.probabilities(texts)
+
+
 def test_wider_filters_learn_word_order():
     random = Random(3)
     truth = np.arange(500, dtype=np.float32) % 2
