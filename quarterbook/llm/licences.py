@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.functions.sql import named
-from quarterbook.llm.known_licences import wordings
+from quarterbook.llm.known_licences import DIGESTS, wordings
 from quarterbook.operators.joins import look_up, measured
 from quarterbook.sources.literals import small_table
 from quarterbook.sources.workspace import materialise
@@ -70,6 +70,12 @@ def licence_digests(catalogue: DataFrame) -> DataFrame:
     return names.where(F.col("digest") != _digest(F.lit("")))
 
 
+def standard_digests(spark: SparkSession) -> DataFrame:
+    """(digest, licence) for the built-in catalogue, and for long licences such as the GPL, whose texts it lacks."""
+    long_licences = small_table(spark, list(DIGESTS.items()), "licence string, digest string")
+    return licence_digests(standard_licences(spark)).unionByName(long_licences)
+
+
 def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
     """Per row: doc_id, the canonical digest of its text, `licence` if that text is one, and `notices`.
 
@@ -80,8 +86,8 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     Other columns are ignored, and no documents give no rows. While the catalogue is small enough to
     broadcast, only one short row per document is shuffled.
     """
-    catalogue = standard_licences(docs.sparkSession) if catalogue is None else catalogue
-    known = measured(materialise(licence_digests(catalogue)))
+    listed = standard_digests(docs.sparkSession) if catalogue is None else licence_digests(catalogue)
+    known = measured(materialise(listed))
     canonical = docs.select("doc_id", canonical_lines(F.col("text")).alias("lines"))
     paragraphs = F.when(F.col("lines").contains("\n\n"), F.split("lines", "\n\n")).otherwise(F.array())
     parts = F.concat(F.array("lines"), paragraphs, F.split("lines", "\n"))

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import hashlib
 import textwrap
+from pathlib import Path
 
-from quarterbook.llm.known_licences import TEXTS
+import pytest
+
+from quarterbook.llm.known_licences import DIGESTS, TEXTS
 from quarterbook.llm.licences import licence_digests, scan_licences, standard_licences
 from quarterbook.sources.literals import small_table
 from tests.compare import AS_IF_LARGE, assert_same_rows, settings
@@ -13,6 +16,8 @@ from tests.llm.corpora import assert_native, documents, odd_documents, odd_rows
 
 MIT, BSD = TEXTS["MIT"], TEXTS["BSD-3-Clause"]
 
+SYSTEM_LICENCES = Path("/usr/share/common-licenses")
+
 
 def test_entire_texts_paragraphs_and_lines(spark):
     commented = textwrap.indent(textwrap.fill(MIT, 40), " * ").replace("\n", "\r\n")
@@ -35,6 +40,17 @@ def test_entire_texts_paragraphs_and_lines(spark):
     assert_same_rows(found.drop("digest"), [(number, *case[1:]) for number, case in enumerate(cases)])
 
 
+@pytest.mark.skipif(not SYSTEM_LICENCES.is_dir(), reason="this system keeps no copies of the long licences")
+def test_long_licences_are_known_by_their_digests(spark):
+    texts = {path.name: path.read_text(encoding="utf-8") for path in SYSTEM_LICENCES.iterdir()}
+    texts["restyled"] = textwrap.indent(texts["GPL-3"].replace("License", "LICENCE"), "# ")
+    texts["altered"] = texts["GPL-3"].replace("NO WARRANTY", "A WARRANTY")
+    found = scan_licences(documents(spark, list(texts.values()))).orderBy("doc_id").collect()
+    found = {name: row.licence for name, row in zip(texts, found)}
+    assert set(found.values()) - {None} == set(DIGESTS)
+    assert (found["restyled"], found["altered"], found["LGPL-2.1"]) == ("GPL-3.0-only", None, "LGPL-2.1-only")
+
+
 def test_digest_is_that_of_the_canonical_form(spark):
     (found,) = scan_licences(documents(spark, ["Copyright © 2031 Example\nThe Licence, Été\n v2.0!"])).collect()
     assert found.digest == hashlib.sha256("thelicenseétév20".encode()).hexdigest()
