@@ -12,12 +12,12 @@ lengths; an item is entered by its first, middle and last window of that size.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.functions.sql import named
@@ -31,6 +31,7 @@ from quarterbook.sources.workspace import Scratch, materialise
 # In word pairs. They are odd, so that no bit is tied, and each is about two thirds of the next.
 _WINDOW_SIZES = (1, 3, 5, 7, 11, 15, 23, 31, 47, 63, 95, 127, 191, LONGEST_WINDOW)
 _WINDOWS_AT_ONCE = 8192
+_SCREEN_BYTES_PER_WORD, _MOST_SCREEN_BYTES = 16, 64 * 1024 * 1024
 _MATCH_FIELDS = "item_id: long, start: long, end: long, similarity: double"
 
 
@@ -39,9 +40,9 @@ class MatchRule:
     """What counts as holding an item, and how much of a benchmark is sent to the executors at once.
 
     Every window within `radius` bits of an item's is verified, so a word-for-word copy is always found.
-    The benchmark is searched in parts of about `part_words` words, with one pass over the corpus each.
-    Lowering the radius by four makes the index and the search about ten times smaller, and so allows
-    parts that much larger.
+    The benchmark is searched in parts of about `part_words` words. With several parts the corpus is still
+    read once, and each part searches the documents that pass the `ShingleScreen`. Lowering the radius by
+    four makes the index and the search about ten times smaller, and so allows parts that much larger.
     """
 
     shingle_words: int = 5
@@ -65,14 +66,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, rule: MatchRu
     similar passages the first is given. An item with fewer words than a shingle, or null, matches
     nothing, and neither does a null or empty document. No document is shuffled.
     """
-    spark = docs.sparkSession
-    found = [no_rows(spark, f"doc_id long, text_hash long, {_MATCH_FIELDS.replace(':', '')}")]
-    with Scratch(spark) as scratch:
-        for items in _parts(_weighted_items(benchmark, rule.shingle_words, scratch), rule.part_words):
-            matches = per_text(BenchmarkIndex(items, rule).matches, f"array<struct<{_MATCH_FIELDS}>>")
-            passages = docs.select(*document_key(), F.inline_outer(matches)).where("similarity IS NOT NULL")
-            found.append(materialise(passages))
-    return union_all(found)
+    with Scratch(docs.sparkSession) as scratch:
+        return _search(docs, _weighted_items(benchmark, rule.shingle_words, scratch), rule, scratch)
 
 
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule()) -> DataFrame:
@@ -92,13 +87,61 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = M
     return without(docs, find_benchmark_passages(docs, benchmark, rule))
 
 
+def _search(docs: DataFrame, items: DataFrame, rule: MatchRule, scratch: Scratch) -> DataFrame:
+    words = _word_count(items)
+    if words > rule.part_words and rule.min_similarity > 0:
+        size = min(words * _SCREEN_BYTES_PER_WORD, _MOST_SCREEN_BYTES)
+        screen = ShingleScreen(_parts(items, rule.part_words), rule, size)
+        docs = scratch.keep(docs.select("doc_id", "text").where(per_text(screen.passes, "boolean")))
+    found = [no_rows(docs.sparkSession, f"doc_id long, text_hash long, {_MATCH_FIELDS.replace(':', '')}")]
+    for part in _parts(items, rule.part_words):
+        passages = docs.select(*document_key(), F.inline_outer(_matches(part, rule)))
+        found.append(materialise(passages.where("similarity IS NOT NULL")))
+    return union_all(found)
+
+
+def _matches(items: Sequence[Item], rule: MatchRule) -> Column:
+    return per_text(BenchmarkIndex(items, rule).matches, f"array<struct<{_MATCH_FIELDS}>>")
+
+
+class ShingleScreen:
+    """A bit set of all items' shingles, which every text that holds an item passes, and few others.
+
+    A passage of similarity s shares at least s of its item's weight, and no shingle weighs over 1. So at
+    least that many of its shingles are in the set, and at least s of all. If k is that many for the
+    lightest item, some k of them lie within k * (2 / s - 1) places. A fuller set only lets more texts pass.
+    """
+
+    def __init__(self, parts: Iterable[Sequence[Item]], rule: MatchRule, size_bytes: int):
+        self._bits, self._shingle_words, lightest = np.zeros(size_bytes, np.uint8), rule.shingle_words, []
+        for items in parts:
+            np.bitwise_or.at(self._bits, *self._cells(_item_tokens(items)))
+            lightest.append(min(_weight(item, Counter(_shingles(item.words, rule.shingle_words))) for item in items))
+        self._hits = max(1, int(rule.min_similarity * min(lightest)))
+        self._reach = self._hits * (2 / rule.min_similarity - 1)
+
+    def passes(self, texts: Sequence[str]) -> list[bool]:
+        """For each text, False only if it cannot hold any item."""
+        tokens = Tokens(texts, symbols=False)
+        places, masks = self._cells(tokens)
+        hits = np.flatnonzero(self._bits[places] & masks)
+        lasts = hits[self._hits - 1 :]
+        close = lasts[lasts - hits[: len(lasts)] < self._reach]
+        return (np.bincount(tokens.owners()[close], minlength=len(texts)) > 0).tolist()
+
+    def _cells(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
+        """The byte and the bit mask of each shingle."""
+        cells = (ngram_hashes(tokens.hashes, self._shingle_words) % np.uint64(8 * len(self._bits))).astype(np.int64)
+        return cells >> 3, (1 << (cells & 7)).astype(np.uint8)
+
+
 class BenchmarkIndex:
     """Some items' window fingerprints, with one Hamming index per window size."""
 
     def __init__(self, items: Sequence[Item], rule: MatchRule):
         self._items, self._rule = items, rule
         fingerprints, self._origins = defaultdict(list), defaultdict(list)
-        tokens = Tokens([" ".join(item.words) for item in items], symbols=False)
+        tokens = _item_tokens(items)
         for number, hashes in enumerate(tokens.by_text(tokens.hashes)):
             size = max(size for size in _WINDOW_SIZES if size < len(hashes))
             windows = WindowHasher(ngram_hashes(hashes, 2)).fingerprints(size)
@@ -134,11 +177,15 @@ class BenchmarkIndex:
 def weighted_similarity(item: Item, words: Sequence[str], shingle_words: int) -> float:
     """The weight of the shingles that an item and a passage share, over the weight of those that either has."""
     own, other = Counter(_shingles(item.words, shingle_words)), Counter(_shingles(words, shingle_words))
+    return _weight(item, own & other) / _weight(item, own | other)
+
 
-    def weight(shingles: Counter) -> float:
-        return sum(count * item.weights.get(shingle, 1.0) for shingle, count in shingles.items())
+def _weight(item: Item, shingles: Counter) -> float:
+    return sum(count * item.weights.get(shingle, 1.0) for shingle, count in shingles.items())
 
-    return weight(own & other) / weight(own | other)
+
+def _item_tokens(items: Sequence[Item]) -> Tokens:
+    return Tokens([" ".join(item.words) for item in items], symbols=False)
 
 
 def _shingles(words: Sequence[str], length: int) -> Iterator[str]:
@@ -164,6 +211,10 @@ def _weighted_items(benchmark: DataFrame, shingle_words: int, scratch: Scratch)
     return items.join(weights, "wording", "left").select(*Item._fields)
 
 
+def _word_count(items: DataFrame) -> int:
+    return items.agg(F.sum(F.size("words"))).first()[0] or 0
+
+
 def _parts(items: DataFrame, part_words: int) -> Iterator[list[Item]]:
     """The items in lists of bounded size, fetched one partition at a time."""
     part, words = [], 0

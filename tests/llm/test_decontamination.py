@@ -7,13 +7,16 @@ from random import Random
 import pytest
 
 from quarterbook.llm.decontamination import (
+    Item,
     MatchRule,
+    ShingleScreen,
     drop_contaminated,
     find_benchmark_passages,
     flag_contamination,
+    weighted_similarity,
 )
 from quarterbook.sources.literals import small_table
-from tests.compare import AS_IF_LARGE, assert_same_rows, by, rows, settings
+from tests.compare import AS_IF_LARGE, assert_same_rows, by, recorded_plans, rows, settings
 from tests.llm.corpora import documents, odd_documents, odd_rows, prose, with_clashing_columns
 
 
@@ -66,6 +69,38 @@ def test_instructions_shared_by_many_items_count_little(spark):
     assert rows(found.select("doc_id", "item_id")) == [(1, 3)]
 
 
+@pytest.mark.parametrize("min_similarity", [0.3, 0.8, 1.0])
+def test_the_screen_passes_every_similar_passage_and_few_other_texts(min_similarity):
+    random, similar = Random(3), 0
+    for _ in range(300):
+        words = prose(random, random.randint(5, 90)).split()
+        item = Item(0, words, {" ".join(words[start : start + 5]): 0.1 for start in range(random.choice([0, 20]))})
+        passage = list(words)
+        for place in random.sample(range(len(words)), random.randint(0, 4)):
+            passage[place : place + random.randint(0, 1)] = ["edited"] * random.randint(0, 2)
+        screen = ShingleScreen([[item]], MatchRule(min_similarity=min_similarity), 100_000)
+        if weighted_similarity(item, passage, 5) >= min_similarity:
+            similar += 1
+            assert screen.passes(["", " ".join(passage), "ba"])[1]
+    assert similar > 50
+    items = [Item(number, prose(random, 30).split(), {}) for number in range(100)]
+    quoting = [f"{prose(random, 200)} {' '.join(item.words[:8])} {prose(random, 200)}" for item in items]
+    screen = ShingleScreen([items[:50], items[50:]], MatchRule(min_similarity=min_similarity), 48_000)
+    assert not any(screen.passes([*quoting, ""])) and screen.passes([""]) == [False]
+
+
+def test_a_benchmark_of_many_parts_reads_the_corpus_once(spark, tmp_path):
+    random = Random(4)
+    items = [prose(random, 40) for _ in range(3)]
+    with_clashing_columns(documents(spark, [*items, None, prose(random, 90)])).write.parquet(str(tmp_path / "corpus"))
+    docs, rule = spark.read.parquet(str(tmp_path / "corpus")), MatchRule(part_words=40)
+    with recorded_plans(spark) as plans:
+        found = find_benchmark_passages(docs, benchmark(spark, items), rule)
+    assert_same_rows(found.select("doc_id", "item_id"), [(0, 0), (1, 1), (2, 2)])
+    assert sum(str(tmp_path / "corpus") in plan for plan in plans) == 1
+    assert_same_rows(drop_contaminated(docs, benchmark(spark, items), rule), docs.where("doc_id > 2"))
+
+
 def test_odd_documents_and_items(spark):
     odd = odd_rows()
     items = [(0, odd[3][1]), (1, odd[5][1]), (1, odd[5][1]), (None, odd[8][1]), (2, None), (3, ""), (4, "naïve")]
