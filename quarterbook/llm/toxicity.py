@@ -7,10 +7,10 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.llm.corpus import document_key, one_label_each, per_text, without
+from quarterbook.llm.corpus import document_key, one_label_each, per_text, whole_row
 from quarterbook.llm.learning import SampleBound, best_thresholds, draw_sample
 from quarterbook.llm.word_cnn import WordCnn
-from quarterbook.operators.joins import look_up, measured
+from quarterbook.operators.joins import look_up, measured, might_match
 from quarterbook.sources.literals import small_table
 from quarterbook.sources.workspace import materialise
 
@@ -57,13 +57,27 @@ def assess_toxicity(
     """
     model, unused_labels = train_toxicity_model(docs, labels, bound)
     scores = materialise(score_toxicity(docs, model).select(*document_key(), F.col("lang").cast("string"), "score"))
-    thresholds = measured(materialise(language_thresholds(scores, unused_labels, default_threshold)))
-    threshold = F.coalesce("threshold", F.lit(default_threshold))
-    return look_up(scores, thresholds, ["lang"], "left").select(
-        *scores.columns, threshold.alias("threshold"), (F.col("score") >= threshold).alias("rejected")
-    )
+    return _judge(scores, language_thresholds(scores, unused_labels, default_threshold), default_threshold)
+
 
+def drop_toxic(
+    docs: DataFrame, labels: DataFrame, bound: SampleBound = SAMPLE, default_threshold: float = THRESHOLD
+) -> DataFrame:
+    """The rows that `assess_toxicity` does not reject, with all their columns.
 
-def drop_toxic(docs: DataFrame, labels: DataFrame, bound: SampleBound = SAMPLE) -> DataFrame:
-    """The rows that `assess_toxicity` does not reject, with all their columns."""
-    return without(docs, assess_toxicity(docs, labels, bound).where("rejected"))
+    The labelled documents are scored first, for the thresholds. All rows are then scored and filtered
+    in their scan, so no text is shuffled however many are rejected.
+    """
+    model, unused_labels = train_toxicity_model(docs, labels, bound)
+    doc_id, lang = F.col("doc_id").cast("long"), F.col("lang").cast("string")
+    labelled = might_match(docs.select(doc_id, lang, "text"), unused_labels.select(doc_id), ["doc_id"])
+    thresholds = language_thresholds(score_toxicity(labelled, model), unused_labels, default_threshold)
+    scored = score_toxicity(docs.select(whole_row(), lang, "text"), model).drop("text")
+    return _judge(scored, thresholds, default_threshold).where("NOT rejected").select("row.*")
+
+
+def _judge(scored: DataFrame, thresholds: DataFrame, default_threshold: float) -> DataFrame:
+    threshold = F.coalesce("threshold", F.lit(default_threshold))
+    return look_up(scored, measured(materialise(thresholds)), ["lang"], "left").select(
+        *scored.columns, threshold.alias("threshold"), (F.col("score") >= threshold).alias("rejected")
+    )

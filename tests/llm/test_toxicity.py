@@ -10,8 +10,10 @@ import pytest
 
 from quarterbook.llm.toxicity import assess_toxicity, drop_toxic, language_thresholds
 from quarterbook.llm.word_cnn import WordCnn
+from quarterbook.operators import joins
 from quarterbook.sources.literals import small_table
-from tests.compare import AS_IF_LARGE, assert_same_rows, rows, settings
+from quarterbook.sources.workspace import materialise
+from tests.compare import AS_IF_LARGE, assert_same_rows, rows, settings, shuffled_rows
 from tests.llm.corpora import documents, labels, odd_documents, odd_rows, prose, with_clashing_columns
 
 # Made up for the test, to stand for insults.
@@ -83,6 +85,17 @@ def test_toxic_rows_go_and_odd_rows_stay_whole(spark):
         assert_same_rows(kept, with_clashing_columns(documents(spark, clean)))
 
 
+def test_dropping_follows_the_assessment_and_shuffles_nothing_when_many_go(spark, monkeypatch):
+    texts, truth = labelled_texts(300, seed=7)
+    docs = materialise(documents(spark, [(n, text, ("en", "de", None)[n % 3]) for n, text in enumerate(texts)]))
+    known = labels(spark, [(number, int(label)) for number, label in enumerate(truth)])
+    # Room for the thresholds, but not for the keys of the rejected rows.
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
+    kept = drop_toxic(docs, known)
+    assert shuffled_rows(kept) == 0 and kept.count() < 250
+    assert_same_rows(kept.select("doc_id"), assess_toxicity(docs, known).where("NOT rejected").select("doc_id"))
+
+
 def test_without_toxic_examples_nothing_is_rejected(spark):
     found = assess_toxicity(odd_documents(spark), labels(spark, [(4, 0)])).collect()
     assert len(found) == len(odd_rows()) and all(0 < row.score < 0.3 and not row.rejected for row in found)
