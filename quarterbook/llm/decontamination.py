@@ -83,8 +83,17 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, rule: MatchRule =
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule()) -> DataFrame:
-    """The rows that `flag_contamination` does not flag, with all their columns."""
-    return without(docs, find_benchmark_passages(docs, benchmark, rule))
+    """The rows that `flag_contamination` does not flag, with all their columns.
+
+    With a benchmark of one part this is a filter in the scan, which shuffles nothing however many rows go.
+    """
+    with Scratch(docs.sparkSession) as scratch:
+        items = _weighted_items(benchmark, rule.shingle_words, scratch)
+        if _word_count(items) > rule.part_words:
+            return without(docs, _search(docs, items, rule, scratch))
+        for part in _parts(items, rule.part_words):
+            docs = docs.where(F.size(_matches(part, rule)) == 0)
+        return docs
 
 
 def _search(docs: DataFrame, items: DataFrame, rule: MatchRule, scratch: Scratch) -> DataFrame:

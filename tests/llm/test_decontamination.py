@@ -16,7 +16,8 @@ from quarterbook.llm.decontamination import (
     weighted_similarity,
 )
 from quarterbook.sources.literals import small_table
-from tests.compare import AS_IF_LARGE, assert_same_rows, by, recorded_plans, rows, settings
+from quarterbook.sources.workspace import materialise
+from tests.compare import AS_IF_LARGE, assert_same_rows, by, recorded_plans, rows, settings, shuffled_rows
 from tests.llm.corpora import documents, odd_documents, odd_rows, prose, with_clashing_columns
 
 
@@ -101,6 +102,14 @@ def test_a_benchmark_of_many_parts_reads_the_corpus_once(spark, tmp_path):
     assert_same_rows(drop_contaminated(docs, benchmark(spark, items), rule), docs.where("doc_id > 2"))
 
 
+def test_dropping_shuffles_nothing_without_broadcasts(spark):
+    item, other = prose(Random(5), 20), prose(Random(6), 20)
+    docs = materialise(documents(spark, [item, other] * 50))
+    with settings(spark, AS_IF_LARGE):
+        kept = drop_contaminated(docs, benchmark(spark, [item]))
+        assert shuffled_rows(kept) == 0 and [row.text for row in kept.collect()] == [other] * 50
+
+
 def test_odd_documents_and_items(spark):
     odd = odd_rows()
     items = [(0, odd[3][1]), (1, odd[5][1]), (1, odd[5][1]), (None, odd[8][1]), (2, None), (3, ""), (4, "naïve")]
