@@ -52,7 +52,7 @@ def whole_company_facts(facts: DataFrame) -> DataFrame:
 
 def in_own_period(facts: DataFrame, filings: Lookup) -> DataFrame:
     """The facts dated at their filing's period, with that filing's details from `usable_filings`."""
-    return look_up(facts, filings, PERIOD_KEY)
+    return look_up(facts, filings, PERIOD_KEY, streamed=True)
 
 
 def candidates(mapped: DataFrame, filings: Lookup, counts: DataFrame | None = None) -> DataFrame:
