@@ -31,3 +31,10 @@ def test_the_tag_map_sorts_no_facts_to_meet_many_filings(spark, labelled_facts):
         mapped = stages.tag_map(spark, labelled_facts)
         assert not re.search(r"Sort \[.*filing_id", final_plan(mapped))
         assert_same_rows(mapped, [("2024q2", "Own", "revenue", 90, "plabel")])
+
+
+def test_rule_matching_sorts_no_facts_to_meet_many_filings(spark, labelled_facts):
+    with settings(spark, AS_IF_LARGE):
+        matches = stages.tag_rule_matches(spark, labelled_facts)
+        assert not re.search(r"Sort \[.*filing_id", final_plan(matches))
+        assert_same_rows(matches, [("2024q2", "Own", 1, "plabel", "revenue")])
