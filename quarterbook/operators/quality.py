@@ -18,7 +18,7 @@ from quarterbook.functions.parsing import strip
 from quarterbook.functions.sql import bit_mask, choose, lookup, named, quoted, quoted_list, record, rows_of
 from quarterbook.operators.cleaning import Tables, clean, cleaning_formulas, converted, standardise
 from quarterbook.operators.facts import WHOLE_COMPANY
-from quarterbook.operators.joins import look_up, measured, union_all
+from quarterbook.operators.joins import might_match, union_all
 from quarterbook.sources.workspace import materialise
 
 _PER_QUARTER = ("table_name", "quarter")
@@ -133,14 +133,15 @@ def summary(delivered: Tables) -> DataFrame:
 def repeated_fact_keys(facts: DataFrame) -> DataFrame:
     """Business keys held by several cleaned facts. More than one whole-company value means a conflict.
 
-    Most keys occur once. Counting bare hashes first spares those facts the exact grouping.
+    Most keys occur once. Counting bare hashes first spares most of those facts the exact grouping,
+    which drops the ones that the filter of repeated hashes lets through.
     """
     key = ("quarter", *FACTS.business_key)
     hashed = facts.select("*", *named(key_hash=f"xxhash64({', '.join(key)})"))
-    repeated = materialise(hashed.groupBy("key_hash").count().where("count > 1"))
+    repeated = materialise(hashed.groupBy("key_hash").count().where("count > 1").select("key_hash"))
     rest = _fingerprint("rest", [name for name in FACTS.columns if name not in key])
     variant = named(rest, own_value=f"IF({WHOLE_COMPANY}, reported_value, NULL)")
-    suspects = look_up(hashed.select("key_hash", *key, *variant), measured(repeated), ["key_hash"], counts=repeated)
+    suspects = might_match(hashed, repeated, ["key_hash"]).select(*key, *variant)
     per_row = suspects.groupBy(*key, *rest, "own_value").agg(*named(repeats="count(*)"))
     counts = named(copies="sum(repeats)", distinct_rows="count(*)", whole_company_values="count(DISTINCT own_value)")
     return per_row.groupBy(*key).agg(*counts).where("copies > 1")

@@ -57,7 +57,8 @@ def missing_value_profile(
 
 def duplicate_fact_keys(spark: SparkSession, data_dir: str, quarter: str | None = None) -> DataFrame:
     """List repeated fact keys, telling exact copies and segment breakdowns from conflicting values."""
-    return quality.repeated_fact_keys(DataFolder(spark, data_dir, quarter).cleaned(FACTS))
+    source = DataFolder(spark, data_dir, quarter)
+    return source.in_small_tasks([FACTS], lambda: quality.repeated_fact_keys(source.cleaned(FACTS)))
 
 
 def invalid_values(spark: SparkSession, data_dir: str, quarter: str | None = None) -> DataFrame:

@@ -38,3 +38,12 @@ def test_rule_matching_sorts_no_facts_to_meet_many_filings(spark, labelled_facts
         matches = stages.tag_rule_matches(spark, labelled_facts)
         assert not re.search(r"Sort \[.*filing_id", final_plan(matches))
         assert_same_rows(matches, [("2024q2", "Own", 1, "plabel", "revenue")])
+
+
+def test_facts_with_a_key_of_their_own_stay_out_of_the_exact_grouping(spark, tmp_path):
+    repeated = [fact(None, 1), fact(None, 1), fact(None, 2), fact(None, 3, segments="East")]
+    folder = deliver(tmp_path, raw_num=[*repeated, *(fact(f"Tag{number}", 1) for number in range(5000))])
+    with settings(spark, AS_IF_LARGE):
+        found = reports.duplicate_fact_keys(spark, folder)
+        assert shuffled_rows(found) < 50
+        assert [(row.financial_tag, *row[-3:]) for row in found.collect()] == [(None, 4, 3, 2)]
