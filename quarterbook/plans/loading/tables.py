@@ -15,7 +15,7 @@ from quarterbook.operators.cleaning import EXTRA, clean, null_out_tokens, standa
 from quarterbook.operators.joins import union_all
 from quarterbook.operators.profiling import narrow_types
 from quarterbook.operators.quality import validate
-from quarterbook.session import run_together
+from quarterbook.session import run_together, tuned
 from quarterbook.sources.data_folder import DataFolder
 from quarterbook.sources.warehouse import TEXT_MANIFEST, TEXT_QUARANTINE, VALIDATION, Load, Warehouse
 from quarterbook.sources.workspace import output_folder
@@ -70,7 +70,8 @@ def load_delivered(
         load.add_records(TEXT_MANIFEST, union_all(manifests))
         load.add_records(TEXT_QUARANTINE, union_all(quarantines))
     if checks and loaded:
-        load.add_records(VALIDATION, validate(loaded))
+        with tuned(source.spark, source.task_settings(list(loaded))):
+            load.add_records(VALIDATION, validate(loaded))
     return load.name if load.publish() else None
 
 

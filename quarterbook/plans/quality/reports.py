@@ -38,7 +38,8 @@ def validation_report(
     spark: SparkSession, data_dir: str, quarter: str | None = None, table: str | None = None
 ) -> DataFrame:
     """Run every data check on every table and quarter, before and after cleaning, as one long report."""
-    return quality.validate(DataFolder(spark, data_dir, quarter).all_delivered(select_tables(table)))
+    source, specs = DataFolder(spark, data_dir, quarter), select_tables(table)
+    return source.in_small_tasks(specs, lambda: quality.validate(source.all_delivered(specs)))
 
 
 def quality_summary(

@@ -47,3 +47,15 @@ def test_facts_with_a_key_of_their_own_stay_out_of_the_exact_grouping(spark, tmp
         found = reports.duplicate_fact_keys(spark, folder)
         assert shuffled_rows(found) < 50
         assert [(row.financial_tag, *row[-3:]) for row in found.collect()] == [(None, 4, 3, 2)]
+
+
+def test_validation_gets_more_tasks_for_more_rows(spark, tmp_path, monkeypatch):
+    folder = deliver(tmp_path, raw_num=[fact(f"Tag{number % 190}", 1) for number in range(200)])
+    wanted = reports.validation_report(spark, folder, table="num").collect()
+    before = spark.conf.getAll
+    monkeypatch.setattr(data_folder, "ROWS_PER_TASK", 10, raising=False)
+    with recorded_plans(spark) as plans:
+        assert_same_rows(tables.load_tables(spark, folder, table="num"), [("num", "2024q2", True, 200)])
+        assert_same_rows(reports.validation_report(spark, folder, table="num"), wanted)
+    assert re.findall(r"Exchange hashpartitioning\(.*rest_b#\w+, (\d+)\)", "".join(plans)) == ["20", "20"]
+    assert spark.conf.getAll == before
