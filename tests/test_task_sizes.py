@@ -59,3 +59,15 @@ def test_validation_gets_more_tasks_for_more_rows(spark, tmp_path, monkeypatch):
         assert_same_rows(reports.validation_report(spark, folder, table="num"), wanted)
     assert re.findall(r"Exchange hashpartitioning\(.*rest_b#\w+, (\d+)\)", "".join(plans)) == ["20", "20"]
     assert spark.conf.getAll == before
+
+
+UNTUNED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "0", "spark.sql.optimizer.plannedWrite.enabled": "true"}
+
+
+def test_facts_are_stored_unsorted_in_any_session(spark, tmp_path):
+    facts = [fact("A", number, quarter=f"2024q{number % 4 + 1}") for number in range(40)]
+    with settings(spark, UNTUNED_WRITES), recorded_plans(spark) as plans:
+        stored = tables.clean_facts(spark, deliver(tmp_path, raw_num=facts))
+    assert "WriteFiles" in "".join(plans) and "Sort [" not in "".join(plans)
+    wanted = [(row["quarter"], float(row["value"])) for row in facts]
+    assert_same_rows(stored.select("quarter", "reported_value"), wanted)
