@@ -71,3 +71,15 @@ def test_facts_are_stored_unsorted_in_any_session(spark, tmp_path):
     assert "WriteFiles" in "".join(plans) and "Sort [" not in "".join(plans)
     wanted = [(row["quarter"], float(row["value"])) for row in facts]
     assert_same_rows(stored.select("quarter", "reported_value"), wanted)
+
+
+def test_tables_written_side_by_side_are_unsorted_and_leave_the_session_as_it_was(spark, tmp_path):
+    facts = [fact("A", 1, quarter=quarter) for quarter in ("2024q1", "2024q2", "2024q3", "2024q2")]
+    folder = deliver(tmp_path, raw_sub=[filing()], raw_num=facts, raw_pre=[statement_line("A", "a")])
+    with settings(spark, UNTUNED_WRITES), recorded_plans(spark) as plans:
+        before = spark.conf.getAll
+        stored = tables.load_selected_quarters(spark, folder)
+        assert spark.conf.getAll == before
+    assert "WriteFiles" in "".join(plans) and "Sort [" not in "".join(plans)
+    wanted = [("num", "2024q1", 1, 1), ("num", "2024q2", 5, 2), ("num", "2024q3", 5, 1)]
+    assert_same_rows(stored, [*wanted, ("sub", "2024q2", 4, 1), ("pre", "2024q2", 5, 1)])
