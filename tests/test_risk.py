@@ -5,13 +5,14 @@ from __future__ import annotations
 import json
 import shutil
 from collections import Counter, defaultdict
+from itertools import pairwise
 from statistics import mean
 
 import pytest
 from pyspark import SparkContext
 
 from quarterbook.catalog import FACTS, FILINGS
-from quarterbook.operators import distress
+from quarterbook.operators import distress, risk_model
 from quarterbook.operators.risk_model import RiskModel
 from quarterbook.plans.risk import features, model
 from quarterbook.sources.data_folder import DataFolder
@@ -221,6 +222,45 @@ def test_the_forest_does_not_depend_on_the_size_of_the_cluster(spark, tmp_path,
     assert_same_rows(*scores)
 
 
+@pytest.fixture
+def varied_filings(spark, tmp_path):
+    """Made-up filings whose ids say nothing of their ratios, and a large group without any amounts."""
+    amounts = ({"revenue": n * 37 % 97 / 20, "equity": n * 5 % 13 / 10 - 0.2} for n in range(3000))
+    history = [kpi_row("A", None, None, total_assets=1.0, **row) for row in amounts]
+    history += [kpi_row("A", None, None) for _ in range(500)]
+    return DataFolder(spark, deliver(tmp_path, kpi_history=history)).kpis()
+
+
+def mean_step(values) -> float:
+    return mean(abs(after - before) for before, after in pairwise(values))
+
+
+def test_long_training_meets_like_rows_together_and_loses_none(varied_filings, monkeypatch):
+    examples, turnover = distress.examples(varied_filings), distress.FEATURES.index("asset_turnover")
+    by_id = risk_model._weighted_examples(examples).collect()
+    monkeypatch.setattr(risk_model, "_MOST_ROWS_IN_ID_ORDER", 1000, raising=False)
+    by_likeness = risk_model._weighted_examples(examples).collect()
+    assert len(by_likeness) == 3500 and Counter(by_likeness) == Counter(by_id)
+    scattered, together = (mean_step(row.features[turnover] for row in rows) for rows in (by_id, by_likeness))
+    assert together < scattered / 5
+    assert risk_model._weighted_examples(examples.repartition(7)).collect() == by_likeness
+
+
+def test_examples_are_stored_for_scoring_with_like_rows_together(spark, varied_filings, tmp_path):
+    stored = model._train(varied_filings, model._model_store(Location(spark, tmp_path / "model")))
+    split = distress.stratified_split(distress.examples(varied_filings))
+    assert_same_rows(stored, split)
+    scattered, together = (mean_step(row.asset_turnover for row in rows.collect()) for rows in (split, stored))
+    assert together < scattered / 5
+
+
+def test_held_out_accuracy_of_long_training(spark, sample, tmp_path, monkeypatch):
+    monkeypatch.setattr(risk_model, "_MOST_ROWS_IN_ID_ORDER", 1000)
+    model.train_distress_model(spark, sample, str(tmp_path))
+    report = model.distress_model_report(spark, sample, str(tmp_path)).collect()
+    assert report[0].accuracy >= 0.8 and mean(row.recall for row in report) >= 0.7
+
+
 def test_refreshed_scores_mostly_agree_with_the_rule(spark, sample):
     scores = model.refresh_risk_scores(spark, sample).collect()
     assert mean(row.risk_label == row.predicted_label for row in scores) >= 0.75
