validation_report: shuffle less to count duplicates

Symptom: The report shuffled 538 MB for 48 MB of input.
Evidence: The duplicate checks wrote 496 MB of that. Every row sent two fingerprints (312 MB), then nearly every key was sent again (184 MB).
Fix: Count keys and whole rows separately, one 128-bit fingerprint each, and compare whole rows only where a fixed-size filter says the key may be repeated.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1071 -> 1083 s, shuffle 5.69 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 1.10 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 386 -> 436 MB; at 6 GB of input CPU 3787 -> 3435 s, shuffle 35.01 -> 18.72 GB, spill 0.00 -> 0.00 GB, read 5.73 -> 6.60 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 1577 -> 1577 MB; with hot keys, at 1 GB of input CPU 1026 -> 919 s, shuffle 5.69 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 1.14 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 503 -> 436 MB.

@@ -7,7 +7,7 @@ rows of one small common shape and aggregates their union, so four tables cost a
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import starmap
+from itertools import product, starmap
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType
@@ -25,6 +25,10 @@ _PER_QUARTER = ("table_name", "quarter")
 _STAGES = ("before", "after")
 _DUPLICATE_CHECKS = ("duplicate_rows", "duplicate_keys")
 
+# What a duplicate check compares, in the parts of a `_row_print`. Mixed with its key, the rest stands for the row.
+_KEY_PRINT = {"key_a": "{key_a}", "key_b": "{key_b}"}
+_WHOLE_ROW_PRINT = {"rest_a": "xxhash64({key_a}, {rest_a})", "rest_b": "xxhash64({key_b}, {rest_b})"}
+
 _PLAIN_LENGTHS = {"date": len("yyyyMMdd"), "timestamp": len("yyyy-MM-dd HH:mm:ss")}
 
 # No needless sign or leading zero, and at most 15 significant digits, which a double always tells apart.
@@ -195,7 +199,7 @@ def categorical_profile(delivered: Tables, threshold: float = 0.5) -> DataFrame:
 
 
 def validate(delivered: Tables) -> DataFrame:
-    """All checks at the stages 'before' and 'after' cleaning, one row per check and column, from two scans.
+    """All checks at the stages 'before' and 'after' cleaning, one row per check and column, from three scans.
 
     `passed` is null for the checks that only describe: 'missing' and 'distinct'.
     Raises `SchemaError` if a table lacks a required column.
@@ -229,39 +233,67 @@ def _spelling(standard: DataFrame, spec: TableSpec, columns: Sequence[str]) -> s
     return f"IF({' AND '.join(plain)}, {decimals}, NULL)"
 
 
-def _row_checks(standard: Tables) -> DataFrame:
-    """The duplicate checks of both stages.
+def _with_cleaned(standard: DataFrame, spec: TableSpec, columns: Sequence[str]) -> DataFrame:
+    """Add the cleaned values of some columns, each as `clean_<name>`."""
+    formulas = cleaning_formulas(standard, spec)
+    return standard.select("*", *named({f"clean_{name}": formulas[name] for name in columns}))
+
+
+def _count_copies(tables: Tables, whole_rows: bool) -> DataFrame:
+    """How often each business key or each whole row occurs `before` and `after` cleaning, and in which `spellings`.
 
     Most rows have a `_spelling`, and then one fingerprint serves both stages. Only the others send a second.
     """
+    halves = _WHOLE_ROW_PRINT if whole_rows else _KEY_PRINT
+
+    def fingerprint(spec: TableSpec, prefix: str = "") -> dict[str, str]:
+        return {name: half.format(**_row_print(spec, prefix)) for name, half in halves.items()}
 
     def prints(source: int, spec: TableSpec) -> DataFrame:
-        cleaned = {f"clean_{name}": formula for name, formula in cleaning_formulas(standard[spec], spec).items()}
-        spelling = _spelling(standard[spec], spec, spec.columns)
-        after = record({**_row_print(spec, prefix="clean_"), "spelling": spelling, "after": "1"})
-        delivered = {name: f"~{hashed}" for name, hashed in _row_print(spec).items()}
-        # A plainly written key must meet its equals, however the rest of its row is written.
-        plain_key = f"{_spelling(standard[spec], spec, spec.business_key)} IS NOT NULL"
-        delivered |= {name: f"IF({plain_key}, print.{name}, {delivered[name]})" for name in ("key_a", "key_b")}
+        spelling = _spelling(tables[spec], spec, spec.columns if whole_rows else spec.business_key)
+        after = record({**fingerprint(spec, prefix="clean_"), "spelling": spelling, "after": "1"})
+        delivered = {name: f"~{hashed}" for name, hashed in fingerprint(spec).items()}
         before = record({**delivered, "spelling": "0", "after": "0"})
-        rows = standard[spec].select("*", *named(cleaned)).select("*", *named(print=after))
         stages = f"inline(IF(print.spelling IS NULL, array(print, {before}), array(print)))"
-        return rows.selectExpr(f"{source} AS source", "quarter", stages)
+        return tables[spec].select("*", *named(print=after)).selectExpr(f"{source} AS source", "quarter", stages)
 
-    key = "source", "quarter", "key_a", "key_b"
     copies = named(before="count(spelling)", after="sum(after)", spellings="bit_or(shiftleft(1, spelling))")
-    per_row = union_all(starmap(prints, enumerate(standard))).groupBy(*key, "rest_a", "rest_b").agg(*copies)
-    distinct = {"before_distinct": "sum(bit_count(coalesce(spellings, 0)))", "after_distinct": "count_if(after > 0)"}
-    per_key = per_row.groupBy(*key).agg(*named(distinct, before="sum(before)", after="sum(after)"))
-    formulas = {"duplicate_rows": "sum({0} - {0}_distinct)", "duplicate_keys": "sum(IF({0} > 1, {0}, 0))"}
-    counts = {f"{stage}_{check}": formula.format(stage) for stage in _STAGES for check, formula in formulas.items()}
+    return union_all(starmap(prints, enumerate(tables))).groupBy("source", "quarter", *halves).agg(*copies)
+
+
+def _row_checks(standard: Tables) -> DataFrame:
+    """The duplicate checks of both stages, each of which shuffles only the fingerprint that it compares.
+
+    Keys are counted first. Only a row with a repeated key can be a copy, so most others are dropped in the scan.
+    """
+    keyed = {
+        spec: _with_cleaned(rows.select("quarter", *spec.columns), spec, spec.business_key)
+        for spec, rows in standard.items()
+    }
+    # The keys that occur once shrink to one row of zeros, which keeps a quarter without duplicates in the report.
+    sharing = named({f"{stage}_duplicate_keys": f"sum(IF({stage} > 1, {stage}, 0))" for stage in _STAGES})
+    if_repeated = named(key_hash="IF(after > 1, key_a, NULL)")
+    per_key = _count_copies(keyed, whole_rows=False).groupBy("source", "quarter", *if_repeated).agg(*sharing)
+    # Both sums are tested, so the filter and the report need the same columns and share the shuffles above.
+    repeated = per_key.where("before_duplicate_keys > 0 OR after_duplicate_keys > 0")
+
+    def suspects(spec: TableSpec) -> DataFrame:
+        hashed = keyed[spec].select("*", *named(key_hash=_row_print(spec, prefix="clean_")["key_a"]))
+        rest = [name for name in spec.columns if name not in spec.business_key]
+        return _with_cleaned(might_match(hashed, repeated, ["key_hash"]), spec, rest)
+
+    surplus = named(
+        before_duplicate_rows="before - bit_count(spellings)", after_duplicate_rows="greatest(after - 1, 0)"
+    )
+    per_row = _count_copies({spec: suspects(spec) for spec in keyed}, whole_rows=True)
+    found = per_row.select("source", "quarter", *surplus).unionByName(per_key, allowMissingColumns=True)
+    checks = list(product(_STAGES, _DUPLICATE_CHECKS))
+    counts = {f"{stage}_{check}": f"coalesce(sum({stage}_{check}), 0)" for stage, check in checks}
     lines = rows_of(
-        {"stage": quoted(stage), "check_name": quoted(check), "value": f"{stage}_{check}"}
-        for stage in _STAGES
-        for check in formulas
+        {"stage": quoted(stage), "check_name": quoted(check), "value": f"{stage}_{check}"} for stage, check in checks
     )
     labels = named(table_name=f"array({quoted_list(spec.name for spec in standard)})[source]", column_name="'*'")
-    return per_key.groupBy("source", "quarter").agg(*named(counts)).select("quarter", *labels, lines)
+    return found.groupBy("source", "quarter").agg(*named(counts)).select("quarter", *labels, lines)
 
 
 def _value_tests(standard: DataFrame, spec: TableSpec) -> dict[str, str]:

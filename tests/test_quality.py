@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from quarterbook.catalog import FACTS, TABLES
-from quarterbook.operators import profiling, quality
+from quarterbook.operators import joins, profiling, quality
 from quarterbook.operators.cleaning import SchemaError
 from quarterbook.plans.quality import reports
 from quarterbook.sources.data_folder import DataFolder
@@ -31,6 +31,33 @@ def test_validation_before_and_after_cleaning(spark, tmp_path):
     assert both_stages("distinct", "country") == [(0, None), (0, None)]
 
 
+@pytest.mark.parametrize("full_filter", [False, True])
+def test_duplicates_among_null_keys_and_other_spellings(spark, tmp_path, monkeypatch, full_filter):
+    if full_filter:
+        monkeypatch.setattr(joins, "_FILTER_WORDS", 1)
+    # The padded and unreadable values are made up for the test.
+    quarters = {
+        "unique": [fact(f"Tag{number}", 1) for number in range(200)],
+        "twice": [fact(f"Tag{number}", 1) for number in range(200)] * 2,
+        "nulls": [{}, {}, {"footnote": ""}, fact(None, None, None)],
+        "padded": [fact("A", 1), fact(" A", 1), fact(" A", 1), fact("B ", 1)],
+        "amounts": [fact("A", amount) for amount in ("1", "1.0", "1.00", "1e0", "1e0", "2")],
+        "unreadable": [fact("A", 1, ddate=day) for day in ("soon", "later", None)],
+    }
+    facts = [{**row, "quarter": quarter} for quarter, rows in quarters.items() for row in rows]
+    report = reports.validation_report(spark, deliver(tmp_path, raw_sub=[], raw_num=facts))
+    lines = by(report.where("column_name = '*'"), "quarter", "check_name", "stage")
+    checks = [(check, stage) for check in ("duplicate_rows", "duplicate_keys") for stage in ("before", "after")]
+    assert {quarter: [lines[(quarter, *check)].value for check in checks] for quarter in quarters} == {
+        "unique": [0, 0, 0, 0],
+        "twice": [200, 200, 400, 400],
+        "nulls": [1, 1, 3, 3],
+        "padded": [1, 2, 2, 3],
+        "amounts": [1, 4, 6, 6],
+        "unreadable": [0, 2, 0, 3],
+    }
+
+
 def test_rows_that_differ_only_in_where_the_null_is_are_not_duplicates(spark, tmp_path):
     differences = [{"segments": "x"}, {"coreg": "x"}, {"footnote": "x"}, {"segments": "x", "coreg": ""}]
     facts = [fact("A", 1, **difference) for difference in differences]

@@ -127,3 +127,15 @@ def test_large_consolidation_splits_a_hot_filing(spark, tmp_path):
 def test_validation_shuffles_little_more_than_two_rows_for_each(spark, sample):
     delivered = sum(rows.count() for rows in DataFolder(spark, sample).all_delivered().values())
     assert delivered < shuffled_rows(quality.validation_report(spark, sample)) <= 2.5 * delivered
+
+
+def test_validation_shuffles_a_fact_with_a_key_of_its_own_once(spark, tmp_path):
+    facts = [fact("A", 1, f"f{number}") for number in range(5000)]
+    folder = deliver(tmp_path, raw_num=[*facts, facts[0]])
+    assert 5000 <= shuffled_rows(quality.validation_report(spark, folder, table="num")) < 5100
+
+
+@pytest.mark.parametrize("narrowed", [{}, {"table": "num", "quarter": "2024q1"}])
+def test_validation_counts_the_keys_once_for_both_duplicate_checks(spark, sample, narrowed):
+    plan = final_plan(quality.validation_report(spark, sample, **narrowed))
+    assert len(set(re.findall(r"- Exchange hashpartitioning\(.*key_b.*plan_id=(\d+)", plan))) == 1
