@@ -10,41 +10,66 @@ from quarterbook.functions.sql import named
 from quarterbook.operators import facts
 from quarterbook.operators.cleaning import Tables
 from quarterbook.operators.facts import FILING_KEY, PROPER_QUARTER
-from quarterbook.operators.joins import Lookup, look_up, measured
+from quarterbook.operators.joins import Lookup, estimated_counts, join_null_safe, look_up, measured
+from quarterbook.operators.ranking import first_rows
 from quarterbook.session import run_together
 from quarterbook.sources.workspace import Scratch
 
 _TAG = ("financial_tag", "taxonomy_version")
 _LINE = ("report_number", "line_number", "statement_type", *_TAG, "presentation_label")
 
+# Where lines and facts meet. The tag leads, since rows sorted by it repeat their long texts and compress well.
+_VALUE_KEY = (*_TAG, *FILING_KEY)
+_LABEL_KEY = ("quarter", *_TAG)
+
+# The bound on the broadcast of hot value keys. Any other holds less than that share of the lines.
+_MOST_HOT_VALUES = 10_000
+
 # Of a filing's facts for one tag, that with the least of these structs is printed: the usual span first.
 _FACT_RANK = """struct(
     (quarters IN (0, IF(form_type = '10-K', 4, 1))) IS NOT TRUE, NOT unit <=> 'USD', quarters IS NULL, quarters,
-    reported_value IS NULL, -reported_value, unit IS NULL, unit, reported_value)"""
+    reported_value IS NULL, -reported_value AS negated_value, unit IS NULL, unit)"""
+_VALUE = {"quarters": "fact.quarters", "unit": "fact.unit", "reported_value": "-fact.negated_value"}
+
+
+def _distinct_lines(lines: DataFrame, counts: DataFrame) -> DataFrame:
+    """Each line once, divided and sorted by `_VALUE_KEY`, so that it meets its value without moving again.
+
+    The lines of the hot keys in `counts` lose their copies beforehand, since one task would get all of those.
+    """
+    hot = F.broadcast(counts.orderBy(F.desc("count"), *_VALUE_KEY).limit(_MOST_HOT_VALUES))
+    usual = join_null_safe(lines, hot, _VALUE_KEY, "left_anti")
+    thinned = join_null_safe(lines, hot, _VALUE_KEY, "left_semi").distinct()
+    dealt = usual.unionByName(thinned).sortWithinPartitions(*_TAG, "presentation_label").repartition(*_VALUE_KEY)
+    return first_rows(dealt, [*_VALUE_KEY, *(name for name in _LINE if name not in _TAG)], "line_number")
 
 
 def rebuild(cleaned: Tables, scratch: Scratch) -> DataFrame:
     """Each distinct statement line of a known filing, with its tag's standard label and its value for the period.
 
     Only properly named quarters with filings and facts count. A line without a fact or a definition
-    stays, with nulls. Facts are reduced to one per filing and tag before they meet the lines.
+    stays, with nulls. Facts are reduced to one per filing and tag before they meet the lines, and
+    standard labels and company names are added last, to keep them out of the shuffles.
     """
     tables = {spec: rows.where(PROPER_QUARTER) for spec, rows in cleaned.items()}
     known = facts.unique_filings(tables[FILINGS]).where("filing_id IS NOT NULL")
-    definitions = tables[TAXONOMY].groupBy("quarter", *_TAG).agg(*named(standard_label="min(label)")).dropna()
-    filings, labels, with_facts = run_together(
+    definitions = tables[TAXONOMY].groupBy(*_LABEL_KEY).agg(*named(standard_label="min(label)")).dropna()
+    filings, labels, hot_values, hot_labels, with_facts = run_together(
         scratch.spark,
         lambda: measured(scratch.keep(known.select(*FILING_KEY, "company_name", "report_period", "form_type"))),
-        lambda: measured(scratch.keep(definitions)),
-        tables[FACTS].select("quarter").distinct().collect,
+        # Filers coin their own tags, so the labels grow with the data and are not broadcast.
+        lambda: Lookup(scratch.keep(definitions), is_small=False),
+        lambda: scratch.keep(estimated_counts(cleaned[PRESENTATION], _VALUE_KEY)),
+        lambda: scratch.keep(estimated_counts(cleaned[PRESENTATION], _LABEL_KEY)),
+        cleaned[FACTS].select("quarter").distinct().collect,
     )
     dated = Lookup(filings.rows.where("report_period IS NOT NULL"), filings.is_small)
     current = facts.in_own_period(facts.whole_company_facts(tables[FACTS]), dated)
-    values = current.groupBy(*FILING_KEY, *_TAG).agg(*named(fact=f"min({_FACT_RANK})"))
+    values = current.groupBy(*_VALUE_KEY).agg(*named(fact=f"min({_FACT_RANK})"))
 
     printed = tables[PRESENTATION].where(F.col("quarter").isin([row.quarter for row in with_facts]))
-    lines = look_up(printed.select(*FILING_KEY, *_LINE).distinct(), filings, FILING_KEY)
-    labelled = look_up(lines, labels, ["quarter", *_TAG], "left", counts=printed.groupBy("quarter", *_TAG).count())
-    value = "fact.quarters", "fact.unit", "fact.reported_value"
-    filled = labelled.join(values, [*FILING_KEY, *_TAG], "left")
-    return filled.select(*FILING_KEY, "company_name", "report_period", *_LINE, "standard_label", *value)
+    lines = _distinct_lines(printed.select(*FILING_KEY, *_LINE), hot_values)
+    filled = lines.join(values, list(_VALUE_KEY), "left").select(*lines.columns, *named(_VALUE))
+    labelled = look_up(filled, labels, _LABEL_KEY, "left", counts=hot_labels, streamed=True)
+    filed = look_up(labelled, filings, FILING_KEY, counts=printed.groupBy(*FILING_KEY).count())
+    return filed.select(*FILING_KEY, "company_name", "report_period", *_LINE, "standard_label", *_VALUE)
