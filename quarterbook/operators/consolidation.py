consolidation_summary: move fewer rows on large input

Symptom: From 0.05 to 0.43 GB, shuffle rose from 23 to 450 MB and CPU from 15 to 250 s.
Evidence: Once filings and the tag map outgrow the broadcast limit, 22 million facts were stored, and nearly all were shuffled and sorted, though half were of other periods. Labels that meet no rule were shuffled twice.
Fix: Drop those facts in the scan and those labels after their first shuffle, and join the remaining facts to their filings unsorted.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1281 -> 1013 s, shuffle 0.46 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.68 GB, longest task 29 -> 23 s, peak JVM execution memory of a task 304 -> 134 MB; at 6 GB of input CPU 4356 -> 3071 s, shuffle 2.75 -> 2.18 GB, spill 0.15 -> 0.00 GB, read 5.08 -> 4.42 GB, longest task 46 -> 28 s, peak JVM execution memory of a task 956 -> 386 MB; with hot keys, at 1 GB of input CPU 1150 -> 975 s, shuffle 0.34 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.65 GB, longest task 29 -> 24 s, peak JVM execution memory of a task 304 -> 235 MB.

@@ -189,7 +189,8 @@ class Consolidation:
         """The facts that could supply a KPI. The tag map and the filings are stored and measured first.
 
         If either is too large to broadcast, the facts are still scanned only once more: those that may
-        be mapped are stored in a few columns, and the hot keys are estimated from a sample of these.
+        be mapped and of their filing's own period are stored in a few columns, and the hot keys are
+        estimated from a sample of these.
         """
         scratch = scratch or Scratch(self.filings.sparkSession)
         mapping, filings = run_together(
@@ -201,7 +202,9 @@ class Consolidation:
         if mapping.is_small and filings.is_small:
             return facts.candidates(tag_mapping.with_kpis(company_facts, mapping, self.dictionary), filings)
 
-        likely = scratch.keep(might_match(company_facts, mapping.rows, tag_mapping.TAG_KEY))
+        likely = might_match(company_facts, mapping.rows, tag_mapping.TAG_KEY)
+        # For one batch of facts, a filter of all filings would cost more than it saves.
+        likely = scratch.keep(likely if self.stored_filings else might_match(likely, filings.rows, PERIOD_KEY))
         if self.stored_filings and not filings.is_small:
             # One batch of facts names few filings, so the others need not be shuffled for each.
             periods = measured(scratch.keep(likely.select(*PERIOD_KEY).distinct()))

@@ -60,7 +60,7 @@ def candidates(mapped: DataFrame, filings: Lookup, counts: DataFrame | None = No
 
     `counts` names the hot values of `PERIOD_KEY`, which spares a second run of the mapping to find them.
     """
-    current = look_up(mapped.where(_POSSIBLE_SPAN), filings, PERIOD_KEY, counts=counts)
+    current = look_up(mapped.where(_POSSIBLE_SPAN), filings, PERIOD_KEY, counts=counts, streamed=True)
     return current.select("*", *named(span_score=f"int(quarters != {_EXPECTED_SPAN})"))
 
 

@@ -117,7 +117,9 @@ def _map_by_rules(facts: DataFrame, labels: DataFrame, rules: Sequence[TagRule])
 
     def first_met(chunk: dict[int, str]) -> DataFrame:
         branches = " ".join(f"WHEN {condition} THEN {place}" for place, condition in chunk.items())
-        return texts.select("*", *named(place=f"CASE WHEN text IS NULL THEN int(NULL) {branches} END"))
+        placed = texts.select("*", *named(place=f"CASE WHEN text IS NULL THEN int(NULL) {branches} END"))
+        # Labels that meet no rule tell nothing. Without their tags they shrink to one row before the next shuffle.
+        return placed.withColumn("financial_tag", F.expr("IF(place >= 0 OR applies_to = 'tag', financial_tag, NULL)"))
 
     rule = _rule_at_place(ranked)
     priority = choose(rule["applies_to"], {source: str(number) for source, number in RULE_PRIORITIES.items()})

@@ -16,7 +16,7 @@ from quarterbook.plans.loading import archives
 from quarterbook.plans.market import reports as market
 from quarterbook.plans.quality import reports as quality
 from quarterbook.sources.data_folder import DataFolder
-from tests.builders import deliver, fact, filing
+from tests.builders import definition, deliver, fact, filing
 from tests.compare import AS_IF_LARGE, assert_same_rows, final_plan, recorded_plans, settings, shuffled_rows
 
 
@@ -124,6 +124,42 @@ def test_large_consolidation_splits_a_hot_filing(spark, tmp_path):
     assert sum(loads) == 80_000 and max(loads) <= 40_000
 
 
+def test_large_consolidation_shuffles_only_current_facts_and_sorts_none(spark, tmp_path):
+    names = [f"f{number}" for number in range(100)]
+    facts = [fact("Revenues", 5, name, ddate=f"{year}0331") for name in names for year in range(2005, 2025)]
+    folder = deliver(tmp_path, raw_sub=map(filing, names), raw_num=facts)
+    with settings(spark, AS_IF_LARGE):
+        assert shuffled_rows(stages.filing_kpis_derived(spark, folder)) < 3.1 * len(names)
+        summary = stages.consolidation_summary(spark, folder)
+        assert not re.search(r"Sort \[.*filing_id", final_plan(summary))
+        assert_same_rows(summary, [(1, 100, 1, 99, 1)])
+
+
+def test_labels_that_meet_no_rule_are_shuffled_once(spark, tmp_path):
+    tags = [definition("Own", "Total revenues"), definition("Assets", None), definition(None, "Total revenues")]
+    tags += [definition(f"Tag{number}", "Sundry") for number in range(1000)]
+    facts = [fact(tag, 1) for tag in ("Own", "Assets", "Tag1", None)]
+    source = DataFolder(spark, deliver(tmp_path, raw_sub=[filing()], raw_num=facts, raw_tag=tags * 2))
+    mapped = stages.consolidation_of(source).tag_map()
+    assert shuffled_rows(mapped) < 1.2 * len(tags)
+    assert_same_rows(mapped.select("financial_tag", "source"), [("Own", "tlabel"), ("Assets", "dictionary")])
+
+
+@pytest.mark.parametrize("copies", [2, 30_000], ids=["even", "hot"])
+def test_large_consolidation_of_null_and_repeated_rows(spark, tmp_path, copies):
+    filings = [filing(), filing(), filing("again"), filing("unnamed", name=None), filing("undated", period=None)]
+    facts = [fact("Revenues", 5)] * copies + [fact("Revenues", None, name) for name in ("again", "unnamed", None)]
+    facts += [fact("Revenues", 1, "undated", ddate=None), fact("Revenues", 1, "unknown"), fact(None, 1)]
+    folder = deliver(tmp_path, raw_sub=[*filings, filing(None)], raw_num=facts)
+    with settings(spark, AS_IF_LARGE):
+        assert_same_rows(stages.consolidation_summary(spark, folder), [(1, 3, 2, 1, 1)])
+
+
+def test_large_consolidation_of_nothing(spark, tmp_path):
+    with settings(spark, AS_IF_LARGE):
+        assert_same_rows(stages.consolidation_summary(spark, deliver(tmp_path, raw_sub=[], raw_num=[])), [(0,) * 5])
+
+
 def test_validation_shuffles_little_more_than_two_rows_for_each(spark, sample):
     delivered = sum(rows.count() for rows in DataFolder(spark, sample).all_delivered().values())
     assert delivered < shuffled_rows(quality.validation_report(spark, sample)) <= 2.5 * delivered
